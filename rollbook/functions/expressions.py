@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The brace is escaped because Spark would substitute a setting for ${...}, even inside a literal.
+_SQL_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -34,7 +37,7 @@ def sql_strings(texts: Iterable[str]) -> str:
 
     Wide projections are written as SQL, because each ``Column`` call is a trip to the JVM.
     """
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return ", ".join(f"'{text.translate(_SQL_ESCAPES)}'" for text in texts)
 
 
 def string_array(texts: Iterable[str]) -> Column:

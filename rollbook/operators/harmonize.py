@@ -30,20 +30,38 @@ def without_null_token(cell: str, null_tokens: Sequence[str] = NULL_TOKENS) -> s
     return f"if({cell} IN ({sql_strings(null_tokens)}), NULL, {cell})" if null_tokens else cell
 
 
-def _layouts(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Per file, the header position of each canonical column (-1 if absent) and unknown column."""
+def _with_layout(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Replace ``header_cells`` by the position of each canonical (-1 if absent) and unknown column."""
 
     def positions(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
 
     extra_names = unknown_names("names")
-    return files.withColumn("names", resolved_names("header_cells", aliases)).select(
-        "file_id",
-        *_FILE_LINEAGE,
-        positions(string_array(_READ_FROM_CELLS)).alias("positions"),
-        extra_names.alias("extra_names"),
-        positions(extra_names).alias("extra_positions"),
-    )
+    layout = {
+        "positions": positions(string_array(_READ_FROM_CELLS)),
+        "extra_names": extra_names,
+        "extra_positions": positions(extra_names),
+    }
+    named = files.withColumn("names", resolved_names("header_cells", aliases))
+    return named.withColumns(layout).drop("names", "header_cells")
+
+
+def _canonical_columns(extraction_ts: str, null_tokens: Sequence[str]) -> list[str]:
+    """SQL for the canonical columns of a row that has ``cells``, a layout and its file's lineage."""
+
+    def cell_at(position: str) -> str:
+        return without_null_token(f"get(cells, {position})", null_tokens)
+
+    values = {name: cell_at(f"get(positions, {at})") for at, name in enumerate(_READ_FROM_CELLS)}
+    extras = f"transform(extra_positions, position -> coalesce({cell_at('position')}, ''))"
+    values[OVERFLOW_COLUMN] = f"""if(
+        size(extra_names) = 0,
+        {values[OVERFLOW_COLUMN]},
+        to_json(map_from_arrays(extra_names, {extras}))
+    )"""
+    values["schema_version"] = sql_strings([SCHEMA_VERSION])
+    values["extraction_ts"] = sql_strings([extraction_ts])
+    return [f"{values.get(name, name)} AS {name}" for name in CANONICAL_COLUMNS]
 
 
 def harmonize(
@@ -62,22 +80,10 @@ def harmonize(
 
     Rows are not shuffled as long as the files' layouts are small enough to broadcast.
     """
-
-    def cell_at(position: str) -> str:
-        return without_null_token(f"get(cells, {position})", null_tokens)
-
-    values = {name: cell_at(f"get(positions, {at})") for at, name in enumerate(_READ_FROM_CELLS)}
-    extras = f"transform(extra_positions, position -> coalesce({cell_at('position')}, ''))"
-    values[OVERFLOW_COLUMN] = f"""if(
-        size(extra_names) = 0,
-        {values[OVERFLOW_COLUMN]},
-        to_json(map_from_arrays(extra_names, {extras}))
-    )"""
-    values["schema_version"] = sql_strings([SCHEMA_VERSION])
-    values["extraction_ts"] = sql_strings([extraction_ts])
-    return rows.join(broadcast_if_small(_layouts(files, aliases)), "file_id").selectExpr(
+    layouts = _with_layout(files.select("file_id", "header_cells", *_FILE_LINEAGE), aliases)
+    return rows.join(broadcast_if_small(layouts), "file_id").selectExpr(
         *(name for name in rows.columns if name != "cells"),
-        *(f"{values.get(name, name)} AS {name}" for name in CANONICAL_COLUMNS),
+        *_canonical_columns(extraction_ts, null_tokens),
     )
 
 
@@ -88,16 +94,17 @@ def conform(
     federation: str,
     extraction_ts: str,
     aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Harmonize an ordinary wide DataFrame, taking its column names as the header."""
     file = table.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(0).alias("file_id"),
         string_array(table.columns).alias("header_cells"),
         F.lit(snapshot_period).alias("snapshot_period"),
         F.lit(source_file).alias("source_file"),
         F.lit(federation).alias("federation"),
     )
+    layout = _with_layout(file, aliases).select(F.struct("*")).scalar()
     names = [f"cell_{position}" for position in range(len(table.columns))]
-    cells = ", ".join(f"CAST({name} AS string)" for name in names)
-    rows = table.toDF(*names).selectExpr("0 AS file_id", f"array({cells}) AS cells")
-    return harmonize(file, rows, extraction_ts, aliases).drop("file_id")
+    cells = F.expr("array(" + ", ".join(f"CAST({name} AS string)" for name in names) + ")")
+    rows = table.toDF(*names).select(cells.alias("cells"), layout.alias("file"))
+    return rows.select("cells", "file.*").selectExpr(*_canonical_columns(extraction_ts, null_tokens))

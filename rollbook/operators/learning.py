@@ -8,11 +8,10 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,11 +176,16 @@ def closure_risks(establishments: DataFrame, first_test_year: int = 2021) -> Dat
         return examples.select(*columns, F.lit(0.5).alias("risk"))
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=0.01, tol=1e-3, predictionCol="risk"
-        ),
+        LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(training).transform(examples).select(*columns, "risk")
+    encoder, model = Pipeline(stages=stages).fit(training).stages
+    weights = F.map_from_arrays(string_array(encoder.vocabulary), F.lit(model.coefficients.toArray()))
+    log_odds = F.aggregate(
+        "traits",
+        F.lit(model.intercept),
+        lambda total, trait: total + F.coalesce(F.try_element_at(weights, trait), F.lit(0.0)),
+    )
+    return examples.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def area_under_roc(risks: DataFrame) -> DataFrame:

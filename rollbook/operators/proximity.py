@@ -143,9 +143,9 @@ def _search_crowds(
             rows.join(grid, keys)
             .withColumn(f"{own}_tile", F.pmod(F.xxhash64(own), f"{own}_tiles"))
             .withColumn(f"{other}_tile", F.explode(F.expr(f"sequence(0L, {other}_tiles - 1)")))
-            .select(*tile_keys, own, "point.*", *carried)
+            .select(*(F.col(key).alias(key) for key in tile_keys), own, "point.*", *carried)
             .repartition(n_partitions, *tile_keys)
-            .groupBy(*map(F.col, tile_keys))
+            .groupBy(tile_keys)
         )
 
     columns = [*keys, "probe", "weight", "site", "distance_m"]

@@ -90,6 +90,7 @@ def frequent_names(establishments: DataFrame, one_in: int = 1000) -> DataFrame:
         .where("name IS NOT NULL")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
+        .groupBy(F.lit("all"))  # Unlike a global aggregate, this has no row to make of no input.
         .agg(F.expr(top).alias("top"), F.sum("n_rows").alias("n_rows"))
         .select("n_rows", F.inline("top").alias("name", "approx_rows"))
         .where(F.col("approx_rows") * one_in >= F.col("n_rows"))

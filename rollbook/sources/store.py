@@ -79,6 +79,11 @@ class ParquetStore:
         stored = self.spark.read.schema(StructType(self.schema.fields + _PARTITION_FIELDS))
         return stored.parquet(self.folder).selectExpr("table_name", *map(_quoted, self.schema.names))
 
+    def read_stream(self) -> DataFrame:
+        """The stored rows as a stream, which goes on with those of later loads."""
+        stream = self.spark.readStream.schema(self.schema)
+        return stream.parquet(self.folder, recursiveFileLookup=True)
+
 
 class CatalogStore(ParquetStore):
     """A Parquet store whose periods are also tables of a catalog database, queryable by name.
@@ -101,25 +106,27 @@ class CatalogStore(ParquetStore):
         return f"{_quoted(self.database)}.{_quoted(name)}"
 
     def append(self, rows: DataFrame, load_id: str | None = None, few_files: bool = False) -> int:
+        """Append as :class:`ParquetStore` does, creating the database and tables that are absent."""
+        self._claim_database()
         n_rows = super().append(rows, load_id, few_files)
-        self.register_tables()
+        catalog = self.spark.catalog
+        for name in self.table_names():
+            table, location = self._table(name), f"{self.folder}/table_name={name}"
+            if catalog.tableExists(table):
+                catalog.refreshTable(table)
+            else:
+                catalog.createTable(table, location, "parquet", self.schema, recursiveFileLookup="true")
         return n_rows
 
-    def register_tables(self) -> None:
-        """Create the database and the tables that are absent, and refresh the others."""
-        catalog = self.spark.catalog
+    def _claim_database(self) -> None:
+        """Create the database, or make sure that the existing one serves this store."""
+        name, purpose = _quoted(self.database), f"Snapshot tables of {self.folder}"
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
-            {"location": f"{self.folder}/_database"},
+            f"CREATE DATABASE IF NOT EXISTS {name} COMMENT :purpose LOCATION :location",
+            {"purpose": purpose, "location": f"{self.folder}/_database"},
         )
-        for name in self.table_names():
-            if catalog.tableExists(self._table(name)):
-                catalog.refreshTable(self._table(name))
-            else:
-                location = f"{self.folder}/table_name={name}"
-                catalog.createTable(
-                    self._table(name), location, "parquet", self.schema, recursiveFileLookup="true"
-                )
+        if self.spark.catalog.getDatabase(name).description != purpose:
+            raise ValueError(f"The database {name} is in use for another store or purpose")
 
     def read(self) -> DataFrame:
         """All stored rows, led by ``table_name``, as the catalog serves them."""

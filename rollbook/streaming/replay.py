@@ -7,21 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources import folders
+from rollbook.streaming.sinks import await_all
 from rollbook.workspace import new_folder
 
 StartQueries = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, stop the others too."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(table: DataFrame, start: StartQueries, deliveries: int = 3) -> None:
     """Pass every row of ``table`` to a streaming job once, in several deliveries and in no order.
 

@@ -1,6 +1,6 @@
 """The ways in which the streaming jobs write. Each start takes all available input, then stops."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,3 +20,13 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``write`` with each batch's new or changed rows and its id, which a replay repeats."""
     return _writer(stream, checkpoint_dir).outputMode("update").foreachBatch(write).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, stop the others too."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
