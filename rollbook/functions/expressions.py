@@ -23,7 +23,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def computed_once(*values: Column) -> Column:
+def computed_once(*values: ColumnOrName) -> Column:
     """Select the named values such that a later filter uses them instead of recomputing them.
 
     The optimizer copies a projection's expressions into the filters that it pushes below it, however

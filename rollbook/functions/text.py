@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName, as_column
 
-# Every character with the Unicode White_Space property. Spark's own trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+# Spark's own trim knows only U+0020, and \s only ASCII.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -21,14 +18,20 @@ def first_match(text: ColumnOrName, pattern: str) -> Column:
     return null_if_empty(F.regexp_extract(text, pattern, 1))
 
 
+def has_content(text: ColumnOrName) -> Column:
+    """Whether the text holds anything but white space."""
+    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def folded(text: ColumnOrName) -> Column:
-    """The text trimmed, single-spaced and upper-cased, with its accents; null if nothing is left."""
-    return F.upper(null_if_empty(F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))))
+    """The text trimmed, single-spaced and upper-cased, accents kept; null if nothing is left."""
+    single_spaced = F.regexp_replace(text, f"{WHITE_SPACE}+", " ")
+    return F.when(has_content(text), F.upper(F.trim(single_spaced)))
 
 
 def match_form(text: ColumnOrName) -> Column:
@@ -41,6 +44,11 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def may_be_garbled(text: ColumnOrName) -> Column:
+    """A quick test that all garbled text passes: it holds what would start a UTF-8 sequence."""
+    return as_column(text).rlike(r"[\xC2-\xF4][\x80-\xBF]")
+
+
 def ungarbled(text: ColumnOrName) -> Column:
     """The original of UTF-8 text that was read as Latin-1; null for any other text."""
     text = as_column(text)

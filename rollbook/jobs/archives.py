@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import naming
 from rollbook.operators import inventory, manifest
+from rollbook.operators.joins import join_lookup
 from rollbook.plans.load import stage_archives
 from rollbook.sources import downloads
 from rollbook.sources.tables import read_aliases, read_table, spread
@@ -65,7 +66,7 @@ def scan_zipped_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     files = save(staging.files, f"{folder}/files")
     rows = save(staging.rows, f"{folder}/rows")
     sound = files.where("fault IS NULL").selectExpr("file_id", "url", "size(header_cells) AS width")
-    return rows.join(sound, "file_id").selectExpr(
+    return join_lookup(rows, sound, "file_id").selectExpr(
         "url",
         "row_no",
         "size(cells) AS n_cells",

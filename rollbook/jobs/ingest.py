@@ -195,7 +195,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     options = ReadOptions(aliases=read_aliases(spark, data_dir))
     job = IncrementalIngest(store, f"{folder}/state", options, FIXED_CLOCK)
     archives = spread(read_table(spark, data_dir, "portal_archives"))
-    replay(archives, lambda stream: job.start(stream, source="body"))
+    replay(archives, f"{folder}/replay", lambda stream: job.start(stream, source="body"))
     return (
         store.read()
         .groupBy(F.col("source_file").alias("url"), "snapshot_period", "federation")

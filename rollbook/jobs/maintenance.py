@@ -9,7 +9,7 @@ from rollbook.operators.harmonize import harmonize
 from rollbook.schema import CANONICAL_COLUMNS
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.store import CatalogStore, write_store
-from rollbook.sources.tables import read_aliases, read_table
+from rollbook.sources.tables import read_aliases, read_table, spread
 from rollbook.workspace import checkpoint, output_folder, save
 
 
@@ -41,7 +41,7 @@ def promote_extra_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Migrate the store to schema v2, recovering the values stranded in the overflow JSON."""
-    migrated = repairs.promote_extras(_stored(spark, data_dir))
+    migrated = repairs.promote_extras(spread(_stored(spark, data_dir)))
     write_store(migrated.drop("n_filled"), f"{output_folder(spark, output_dir)}/store")
     return migrated.select(
         "id", "source_file", "extraction_ts", *repairs.V2_PROMOTIONS, "n_filled", "schema_version"
@@ -59,7 +59,7 @@ def repair_numeric_codes(
 
 def repair_garbled_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the store with its misread UTF-8 restored, and return the log of replacements."""
-    folder, stored = output_folder(spark, output_dir), _stored(spark, data_dir)
+    folder, stored = output_folder(spark, output_dir), spread(_stored(spark, data_dir))
     write_store(repairs.repair_text(stored), f"{folder}/store")
     return save(repairs.garbled_values(stored), f"{folder}/replacements")
 
@@ -68,17 +68,10 @@ def reroute_misdated_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the store with files of a day-first date in their true year, and list the moves."""
-    stored = _stored(spark, data_dir)
-    rerouted = repairs.reroute(stored).drop("old_period", "release_date")
-    write_store(rerouted, f"{output_folder(spark, output_dir)}/store")
-    return repairs.reroute(stored.groupBy("source_file", "snapshot_period").count()).selectExpr(
-        "source_file",
-        "old_period",
-        "release_date",
-        "snapshot_period AS new_period",
-        "snapshot_period != old_period AS moved",
-        "count AS n_rows",
-    )
+    folder, stored = output_folder(spark, output_dir), _stored(spark, data_dir)
+    corrections = save(repairs.period_corrections(stored), f"{folder}/corrections")
+    write_store(repairs.reroute(stored, corrections), f"{folder}/store")
+    return corrections
 
 
 def rollback_failed_loads(
@@ -101,7 +94,7 @@ def typed_establishments(
 ) -> DataFrame:
     """Publish sound rows with real types, quarantine the others as they are, and return both."""
     folder = output_folder(spark, output_dir)
-    checked = repairs.with_problems(_stored(spark, data_dir))
+    checked = repairs.with_problems(spread(_stored(spark, data_dir)))
     published = save(repairs.typed(checked.where("problems = ''")), f"{folder}/typed")
     quarantined = save(checked.where("problems != ''"), f"{folder}/quarantine")
     return published.unionByName(repairs.typed(quarantined))

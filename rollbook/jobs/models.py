@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import learning, typology
-from rollbook.sources.tables import read_aliases, read_table
+from rollbook.sources.tables import read_aliases, read_table, spread
 from rollbook.workspace import output_folder, save
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def match_columns_by_content(
     """Recognize source columns from their cells, to map the headers that no alias explains."""
     folder = output_folder(spark, output_dir)
     files, rows = (read_table(spark, data_dir, name) for name in ("raw_files", "raw_rows"))
-    predicted = learning.columns_from_content(files, rows, read_aliases(spark, data_dir))
+    predicted = learning.columns_from_content(files, spread(rows), read_aliases(spark, data_dir))
     predictions = save(predicted, f"{folder}/predictions")
     _report(learning.accuracy(predictions, "known_name", "predicted_name"), folder)
     return predictions

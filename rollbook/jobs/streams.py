@@ -14,14 +14,14 @@ from rollbook.workspace import output_folder
 def stream_new_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Queue each harvested archive link once as anchors arrive, and return the known links."""
     watcher = LinkWatcher(spark, output_folder(spark, output_dir))
-    replay(read_table(spark, data_dir, "page_anchors"), watcher.start)
+    replay(read_table(spark, data_dir, "page_anchors"), f"{watcher.folder}/replay", watcher.start)
     return watcher.known.read()
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise each kind of header drift once as staged files arrive, and return its tally."""
     watcher = DriftWatcher(spark, output_folder(spark, output_dir), read_aliases(spark, data_dir))
-    replay(read_table(spark, data_dir, "raw_files"), watcher.start)
+    replay(read_table(spark, data_dir, "raw_files"), f"{watcher.folder}/replay", watcher.start)
     return watcher.tally.read()
 
 
@@ -30,7 +30,7 @@ def stream_current_registry(
 ) -> DataFrame:
     """Keep each business's newest record as rows arrive, and return that table."""
     registry = CurrentRegistry(spark, output_folder(spark, output_dir))
-    replay(read_table(spark, data_dir, "establishments"), registry.start)
+    replay(read_table(spark, data_dir, "establishments"), f"{registry.folder}/replay", registry.start)
     return registry.table.read()
 
 
@@ -39,12 +39,12 @@ def stream_load_sessions(
 ) -> DataFrame:
     """Group arriving rows into each federation's bursts of loading, and return those sessions."""
     monitor = LoadSessions(spark, output_folder(spark, output_dir))
-    replay(read_table(spark, data_dir, "establishments"), monitor.start)
+    replay(read_table(spark, data_dir, "establishments"), f"{monitor.folder}/replay", monitor.start)
     return monitor.sessions.read()
 
 
 def stream_run_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum run reports over sliding weeks as they arrive, flagging the weeks of low completeness."""
     monitor = RunHealth(spark, output_folder(spark, output_dir))
-    replay(read_table(spark, data_dir, "run_reports"), monitor.start)
+    replay(read_table(spark, data_dir, "run_reports"), f"{monitor.folder}/replay", monitor.start)
     return monitor.windows.read()

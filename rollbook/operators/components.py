@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.workspace import checkpoint, checkpoint_measured, new_folder, save
+from rollbook.operators.joins import join_lookup
+from rollbook.workspace import checkpoint_measured, new_folder, save
 
 # Once no more edges than this are left, one task finishes faster than further passes would.
 REMAINDER_EDGES = 250_000
@@ -26,8 +27,8 @@ def shared_key_links(keyed: DataFrame) -> DataFrame:
     """
     keyed = keyed.where("key IS NOT NULL")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    shared = hubs.where("a != last")
-    return keyed.join(shared, "key").where("a != node").select("a", F.col("node").alias("b"))
+    shared = hubs.where("a != last").drop("last")
+    return join_lookup(keyed, shared, "key").where("a != node").selectExpr("a", "node AS b")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -41,13 +42,14 @@ def _contract(edges: DataFrame, seed: int, folder: str) -> tuple[DataFrame, Data
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     heads = save(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
+        edges.withColumn("best", F.least(ranked("a"), ranked("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.min("best")["node"].alias("head")),
         f"{folder}/heads-{seed}",
     )
     for end in ("a", "b"):
-        edges = edges.join(heads.toDF(end, "head"), end).drop(end).withColumnRenamed("head", end)
+        edges = join_lookup(edges, heads.toDF(end, "head"), end).drop(end).withColumnRenamed("head", end)
     return heads, save(_simplified(edges), f"{folder}/edges-{seed}")
 
 
@@ -80,17 +82,15 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         n_edges = edges.count()
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
     if not passes:
-        return checkpoint(labels)
+        return labels
     for heads in reversed(passes):
-        labels = heads.join(labels.toDF("head", "component"), "head", "left").select(
-            "node", F.coalesce("component", "head").alias("component")
-        )
+        labels = with_component(heads, "head", labels, "component").select("node", "component")
     labels = save(labels, f"{folder}/labels")
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return checkpoint(labels.join(smallest, "component").selectExpr("node", "smallest AS component"))
+    return join_lookup(labels, smallest, "component").selectExpr("node", "smallest AS component")
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, the smallest node that ``edges`` connect to the row's ``node``, or that itself."""
-    components = connected_components(edges).toDF(node, name)
-    return rows.join(components, node, "left").withColumn(name, F.coalesce(name, node))
+def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, the component of each row's ``node``. A node without edges is its own."""
+    labelled = join_lookup(rows, components.toDF(node, name), node, "left")
+    return labelled.withColumn(name, F.coalesce(name, node))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.snapshots import dated_rows, latest_per_year
 from rollbook.workspace import checkpoint
 
@@ -78,7 +79,7 @@ def colocated_activities(establishments: DataFrame, min_blocks: int = 5) -> Data
     items = checkpoint(rows.drop("id").distinct())
     support = checkpoint(items.groupBy("activity").count().where(F.col("count") >= min_blocks))
     together = (
-        items.join(support, "activity", "left_semi")
+        join_lookup(items, support, "activity", "left_semi")
         .groupBy(basket)
         .agg(F.sort_array(F.collect_list("activity")).alias("codes"))
         .select("codes", F.posexplode("codes").alias("at", "activity_a"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import sql_strings, string_array
 from rollbook.functions.records import resolved_names, unknown_names
+from rollbook.operators.joins import join_lookup
 from rollbook.schema import (
     CANONICAL_COLUMNS,
     DEFAULT_ALIASES,
@@ -19,7 +20,6 @@ from rollbook.schema import (
     SCHEMA_VERSION,
     SOURCE_COLUMNS,
 )
-from rollbook.workspace import broadcast_if_small
 
 _FILE_LINEAGE = ("snapshot_period", "source_file", "federation")
 _READ_FROM_CELLS = (*SOURCE_COLUMNS, OVERFLOW_COLUMN)
@@ -81,7 +81,7 @@ def harmonize(
     Rows are not shuffled as long as the files' layouts are small enough to broadcast.
     """
     layouts = _with_layout(files.select("file_id", "header_cells", *_FILE_LINEAGE), aliases)
-    return rows.join(broadcast_if_small(layouts), "file_id").selectExpr(
+    return join_lookup(rows, layouts, "file_id").selectExpr(
         *(name for name in rows.columns if name != "cells"),
         *_canonical_columns(extraction_ts, null_tokens),
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import fields
 from rollbook.functions.text import folded
-from rollbook.operators.components import shared_key_links, with_component
+from rollbook.operators.components import connected_components, shared_key_links, with_component
+from rollbook.operators.joins import join_lookup
 from rollbook.workspace import checkpoint
 
 
@@ -19,13 +20,10 @@ def lasting_identities(establishments: DataFrame) -> DataFrame:
     )
     years = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
     ids = keyed.groupBy(F.col("node").alias("id")).agg(*years)
-    members = with_component(ids, "id", shared_key_links(keyed), "identity_id")
+    members = with_component(ids, "id", connected_components(shared_key_links(keyed)), "identity_id")
     identities = members.groupBy("identity_id").agg(F.count("*").alias("n_ids"), *years)
-    return (
-        members.select("id", "identity_id")
-        .join(identities, "identity_id")
-        .select("id", *identities.columns)
-    )
+    described = join_lookup(members.select("id", "identity_id"), identities, "identity_id")
+    return described.select("id", *identities.columns)
 
 
 def owner_networks(establishments: DataFrame) -> DataFrame:
@@ -38,6 +36,6 @@ def owner_networks(establishments: DataFrame) -> DataFrame:
         .distinct()
     )
     ids = keyed.select(F.col("node").alias("id")).distinct()
-    members = with_component(ids, "id", shared_key_links(keyed), "network_id")
+    members = with_component(ids, "id", connected_components(shared_key_links(keyed)), "network_id")
     networks = members.groupBy("network_id").agg(F.count("*").alias("n_ids"))
-    return members.join(networks, "network_id").select("id", *networks.columns)
+    return join_lookup(members, networks, "network_id").select("id", *networks.columns)

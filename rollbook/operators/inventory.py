@@ -12,6 +12,7 @@ from rollbook.functions import naming
 from rollbook.functions.expressions import comma_list
 from rollbook.functions.records import resolved_names, split_cells
 from rollbook.functions.text import trimmed
+from rollbook.operators.joins import join_lookup
 from rollbook.schema import DATASET, UNKNOWN
 from rollbook.sources.archives import BAD_ZIP, NO_CSV, member_digest, members, read_records
 from rollbook.workspace import checkpoint
@@ -103,7 +104,7 @@ def find_copies(archives: DataFrame, source: str) -> DataFrame:
     groups = digests.groupBy("data_sha256").agg(
         F.count("*").alias("n_copies"), F.min_by("url", age).alias("keeper_url")
     )
-    return digests.join(groups, "data_sha256").select("url", "data_sha256", "n_copies", "keeper_url")
+    return join_lookup(digests, groups, "data_sha256").select("url", *groups.columns)
 
 
 def compare_dictionaries(archives: DataFrame, source: str, aliases: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
@@ -28,8 +28,9 @@ from rollbook.operators.snapshots import (
 from rollbook.schema import NULL_TOKENS, SOURCE_COLUMNS
 from rollbook.workspace import checkpoint, checkpoint_measured
 
-# A column is described as if it had this many cells, whatever its length.
-_CELLS_PER_COLUMN = 12
+# A column of any length is described by this many traits, and the commonest has this weight.
+_TRAITS_PER_COLUMN = 24
+_TRAIT_WEIGHT = 8
 
 
 def _classify(examples: DataFrame, label: str, n_features: int, smoothing: float) -> DataFrame:
@@ -82,17 +83,19 @@ def sectors_from_names(establishments: DataFrame, first_test_year: int = 2022) -
 
 
 def _cell_traits(cell: Column) -> Column:
-    """What a cell looks like, from its whole value down to its pattern of letters and digits."""
+    """What a cell looks like: its value, its pattern of letters and digits, and its outer words.
+
+    Each trait is hashed together with its kind, and is null if it is absent.
+    """
     shape = F.regexp_replace(F.translate(cell, "012345678", "9" * 9), r"[^\x00-\x40]+", "a")
-    traits = {
-        "value": cell,
-        "shape": shape,
-        "start": F.concat(F.substring(cell, 1, 1), shape),
-        "first": F.substring_index(cell, " ", 1),
-        "last": F.substring_index(cell, " ", -1),
-        "case": F.concat((cell == F.upper(cell)).cast("string"), F.substring(shape, 1, 1)),
-    }
-    return F.array(*(F.concat(F.lit(f"{kind}:"), trait) for kind, trait in traits.items()))
+    has_words = cell.contains(" ")
+    return F.array(
+        F.hash(F.lit("value"), cell),
+        F.hash(F.lit("shape"), shape, cell == F.upper(cell)),
+        F.hash(F.lit("start"), F.substring(cell, 1, 1), F.length(cell)),
+        F.when(has_words, F.hash(F.lit("first word"), F.substring_index(cell, " ", 1))),
+        F.when(has_words, F.hash(F.lit("last word"), F.substring_index(cell, " ", -1))),
+    )
 
 
 def columns_from_content(
@@ -103,30 +106,27 @@ def columns_from_content(
 ) -> DataFrame:
     """Recognize the source column at each header position from its cells alone.
 
-    A column is described by the traits of its cells, in proportion to how many cells have them.
-    Traits are counted before the shuffle, and a description has bounded size for a file of any size.
+    The traits of all cells are counted, and the commonest ones, weighted by their counts, are the
+    column's features.
     """
     column = ["file_id", "col_pos"]
-    values = checkpoint(
+    counts = (
         rows.select("file_id", F.posexplode("cells").alias("col_pos", "cell"))
         .where(~F.col("cell").isin(*NULL_TOKENS))
-        .groupBy(*column, "cell")
+        .select(*column, F.explode(_cell_traits(F.col("cell"))).alias("trait"))
+        .where("trait IS NOT NULL")
+        .groupBy(*column, "trait")
         .count()
     )
-    sizes = values.groupBy(column).agg(F.sum("count").alias("n_cells"), F.count("*").alias("n_values"))
-    weight = F.round(_CELLS_PER_COLUMN * F.col("count") / F.col("n_cells")).cast("int")
-    variety = F.format_string("variety:%d", F.expr("if(n_cells < 3, -1, 4 * (n_values - 1) DIV n_cells)"))
+    # The limit on the rank is applied ahead of the shuffle too, so a long column never fills a task.
+    by_count = Window.partitionBy(column).orderBy(F.desc("count"), "trait")
+    repeats = f"CAST(ceil({_TRAIT_WEIGHT} * t.count / most) AS int)"
     described = (
-        values.select(*column, "count", F.explode(_cell_traits(F.col("cell"))).alias("trait"))
-        .groupBy(*column, "trait")
-        .agg(F.sum("count").alias("count"))
-        .join(sizes, column)
-        .groupBy(*column, variety.alias("variety"))
-        .agg(F.collect_list(F.when(weight > 0, F.array_repeat("trait", weight))).alias("traits"))
-        .select(
-            *column,
-            F.concat(F.flatten("traits"), F.array_repeat("variety", _CELLS_PER_COLUMN)).alias("tokens"),
-        )
+        counts.withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= _TRAITS_PER_COLUMN)
+        .groupBy(column)
+        .agg(F.collect_list(F.struct("trait", "count")).alias("top"), F.max("count").alias("most"))
+        .selectExpr(*column, f"flatten(transform(top, t -> array_repeat(t.trait, {repeats}))) AS tokens")
     )
     headers = (
         with_names(files, aliases)
@@ -148,17 +148,19 @@ def closure_risks(establishments: DataFrame, first_test_year: int = 2021) -> Dat
     All inputs are categories, so the logistic regression is fitted on weighted combinations of them
     and its iterations do not read the businesses again.
     """
-    age_years = F.floor(fields.age_months(fields.year(), fields.registered()) / 12)
+    age = fields.age_months(fields.year(), fields.registered())
     inputs = {
         "sector": fields.sector(),
         "size_band": F.length(F.bin(fields.size())),
-        "age_band": F.when(age_years > 4, 5).when(age_years >= 0, age_years),
-        "is_company": fields.company().isNotNull(),
+        "age_band": F.width_bucket(age, F.lit(0), F.lit(60), 5),
+        "is_company": F.isnotnull("raz_social"),
         "has_phone": fields.phone().isNotNull(),
-        "has_mail": fields.mail().isNotNull(),
+        "has_mail": F.col("correoelec").contains("@"),
         "has_site": F.isnotnull("www"),
     }
-    traits = F.array(*(F.format_string(f"{name}=%s", value) for name, value in inputs.items()))
+    traits = F.array(
+        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in inputs.items())
+    )
     is_last = F.lead("year").over(through_the_years()).isNull()
     is_settled = F.col("year") < F.array_max(table_years(establishments))
     examples = checkpoint(

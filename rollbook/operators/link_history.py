@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import naming
 from rollbook.functions.urls import without_query
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.manifest import archive_anchors
 from rollbook.operators.ordering import number_rows
 from rollbook.schema import DATASET, MIRROR_ROOT
@@ -19,7 +20,7 @@ def link_changes(anchors: DataFrame, dataset: str = DATASET) -> DataFrame:
     own visit and at the next, and is a change wherever only one of the two turns up.
     """
     visits = number_rows(anchors.select(_VISIT).distinct(), _VISIT, "visit_no")
-    links = archive_anchors(anchors, dataset).join(visits, _VISIT)
+    links = join_lookup(archive_anchors(anchors, dataset), visits, _VISIT)
     sightings = links.select(
         "page_url", "url", F.expr("stack(2, visit_no, true, visit_no + 1, false) AS (visit_no, now)")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import commonest
 from rollbook.functions.geo import distance_m
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.ordering import exact_medians
 from rollbook.operators.snapshots import latest_per_year, read_fields, through_the_years
 from rollbook.workspace import checkpoint
@@ -73,7 +74,7 @@ def outliers(establishments: DataFrame, max_distance_m: float = 50_000) -> DataF
     entries = checkpoint(read_fields(establishments, "id", *place, "point").dropna().distinct())
     centres = exact_medians(entries.select("id", *place, "point.*"), place, ["lat", "lon"], tie="id")
     return (
-        entries.join(centres, place)
+        join_lookup(entries, centres, place)
         .select(
             "id",
             *place,
@@ -102,14 +103,13 @@ def impute_points(establishments: DataFrame) -> DataFrame:
     ).where("area IS NOT NULL")
     donors = memberships.where("point IS NOT NULL").select("area", "id", "point.*")
     chosen = checkpoint(
-        memberships.where("point IS NULL")
-        .join(donors.groupBy("area").count(), "area")
+        join_lookup(memberships.where("point IS NULL"), donors.groupBy("area").count(), "area")
         .groupBy("year", "id")
         .agg(F.min(F.struct("level", "area", "count")).alias("finest"))
         .select("year", "id", "finest.*")
     )
-    used = donors.join(chosen.select("area").distinct(), "area", "left_semi")
-    imputed = chosen.join(exact_medians(used, ["area"], ["lat", "lon"], tie="id"), "area")
+    used = join_lookup(donors, chosen.select("area").distinct(), "area", "left_semi")
+    imputed = join_lookup(chosen, exact_medians(used, ["area"], ["lat", "lon"], tie="id"), "area")
     return (
         businesses.where("point IS NULL")
         .join(imputed, ["year", "id"], "left")

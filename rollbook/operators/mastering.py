@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import column_array
 from rollbook.functions.text import folded, match_form
-from rollbook.operators.components import shared_key_links, with_component
+from rollbook.operators.components import connected_components, shared_key_links, with_component
 from rollbook.operators.similarity import similar_neighbours
 from rollbook.operators.snapshots import read_fields
 from rollbook.schema import SOURCE_COLUMNS
@@ -127,7 +127,7 @@ def resolve(establishments: DataFrame) -> tuple[DataFrame, DataFrame]:
     A master is named by its smallest record. Each of its values is the newest that is not null.
     """
     seen = checkpoint(observations(establishments))
-    assigned = with_component(seen, "record", match_links(seen), "master_id")
+    assigned = with_component(seen, "record", connected_components(match_links(seen)), "master_id")
     newest = (
         F.max(F.when(F.isnotnull(name), F.struct("seen", name)))[name].alias(name)
         for name in _SURVIVING

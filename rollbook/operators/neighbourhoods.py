@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.components import shared_key_links, with_component
+from rollbook.operators.components import connected_components, with_component
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.proximity import (
     CELL,
     distinct_sites,
+    in_cells_around,
     in_own_cell,
     nearest_first,
     sites_within,
@@ -16,6 +18,10 @@ from rollbook.operators.proximity import (
 from rollbook.operators.snapshots import latest_per_year
 from rollbook.workspace import checkpoint
 
+# A cell of the district grid with more sites than this is packed.
+_PACKED_SITES = 24
+_BORDER = "border"
+
 
 def competitors(establishments: DataFrame, radius_m: float = 1000) -> DataFrame:
     """For each business and year, the others of its activity within the radius, and the nearest."""
@@ -25,25 +31,84 @@ def competitors(establishments: DataFrame, radius_m: float = 1000) -> DataFrame:
     sites = checkpoint(distinct_sites(businesses, market))
     around = (
         sites_within(sites, sites, market, radius_m, cell_m=2 * radius_m)
-        .groupBy("year", F.col("probe").alias("home"))
-        .agg(F.sum("weight").alias("weight"), nearest_first("distance_m", "site").alias("nearest"))
+        .groupBy("year", "probe")
+        .agg(F.sum("weight").alias("in_reach"), nearest_first("distance_m", "site").alias("nearest"))
+        .withColumnRenamed("probe", "site")
     )
     # On a shared site the nearest is its smallest id, and for that business the second smallest.
-    located = businesses.join(sites.selectExpr(*market, "point", "site AS home"), [*market, "point"])
-    seconds = located.where("id != home").groupBy("year", "home").agg(F.min("id").alias("second"))
-    return (
-        located.join(around.join(seconds, ["year", "home"], "left"), ["year", "home"])
-        .selectExpr(
-            "year",
-            "id",
-            "weight - 1 AS n_competitors",
-            "if(id != home, home, coalesce(second, nearest.site)) AS nearest_id",
-            "if(second IS NOT NULL, 0D, nearest.distance_m) AS nearest_m",
-        )
+    spot = [*market, "point"]
+    seconds = (
+        join_lookup(businesses, sites.where("weight > 1"), spot)
+        .where("id != site")
+        .groupBy("year", "site")
+        .agg(F.min("id").alias("second"))
+    )
+    described = sites.join(around, ["year", "site"]).join(seconds, ["year", "site"], "left")
+    return businesses.join(described, spot).selectExpr(
+        "year",
+        "id",
+        "in_reach - 1 AS n_competitors",
+        "if(id != site, site, coalesce(second, nearest.site)) AS nearest_id",
+        "if(weight > 1, 0D, nearest.distance_m) AS nearest_m",
+    )
+
+
+def _cell_label() -> Column:
+    return F.concat_ws("/", *(F.col(name).cast("string") for name in ("year", *CELL)))
+
+
+def _mark_cores(sites: DataFrame, radius_m: float, min_neighbours: int) -> DataFrame:
+    """Add ``is_core``, and of the site's cell the ``first_site`` and whether it ``is_packed``."""
+    cells = sites.groupBy("cell").agg(
+        F.sum("weight").alias("in_cell"),
+        (F.count("*") > max(_PACKED_SITES, min_neighbours)).alias("is_packed"),
+        F.min("site").alias("first_site"),
+    )
+    sites = join_lookup(sites, cells, "cell")
+    unsure = sites.where(F.col("in_cell") < min_neighbours)
+    counted = (
+        sites_within(unsure, sites, ["year"], radius_m, cell_m=2 * radius_m)
+        .groupBy("year", F.col("probe").alias("site"))
+        .agg(F.sum("weight").alias("in_reach"))
     )
+    is_core = F.coalesce("in_reach", "in_cell") >= min_neighbours
+    return sites.join(counted, ["year", "site"], "left").withColumn("is_core", is_core)
 
 
-def districts(establishments: DataFrame, radius_m: float = 150, min_neighbours: int = 5) -> DataFrame:
+def _link_cells(sites: DataFrame, radius_m: float, cell_m: float) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``(a, b)`` in which node ``a`` reaches a core of cell ``b``, and the components.
+
+    Packed cells nearly always join their neighbours through any one site. So only their first site
+    searches, and the others follow only where a packed neighbour is still in another component.
+    """
+    cores = sites.where("is_core")
+
+    def search(probes: DataFrame) -> DataFrame:
+        found = sites_within(probes.withColumn("site", F.col("node")), cores, ["year"], radius_m, cell_m)
+        return checkpoint(found.select(F.col("probe").alias("a"), _cell_label().alias("b")).distinct())
+
+    def connect(links: DataFrame) -> DataFrame:
+        return checkpoint(connected_components(links.where(~F.col("a").startswith(_BORDER))))
+
+    links = search(sites.where("NOT is_packed OR site = first_site"))
+    components = connect(links)
+    packed = sites.where("is_packed")
+    if packed.isEmpty():
+        return links, components
+    cells = with_component(packed.where("site = first_site"), "node", components, "component")
+    contested = (
+        in_cells_around(cells, 2 * radius_m, cell_m)
+        .groupBy(_cell_label().alias("cell"))
+        .agg((F.min("component") != F.max("component")).alias("is_contested"))
+        .where("is_contested")
+    )
+    links = links.union(search(packed.join(contested, "cell", "left_semi")))
+    return links, connect(links)
+
+
+def districts(
+    establishments: DataFrame, radius_m: float = 150, min_neighbours: int = 5
+) -> DataFrame:
     """Each year's dense clusters of businesses, by exact DBSCAN on a grid (Gan and Tao, 2015).
 
     A business is a core if enough lie within the radius, itself included. Neighbouring cores share
@@ -51,41 +116,27 @@ def districts(establishments: DataFrame, radius_m: float = 150, min_neighbours:
     the cores in its reach.
 
     A cell's diagonal is shorter than the radius. So a full cell holds only cores, with no search,
-    and the cores of one cell always share a district: the graph to connect has cells for nodes.
+    and the cores of one cell always share a district: they are one ``node`` of the graph.
     """
-    cell_m, cell = 0.999 * radius_m / math.sqrt(2), ["year", *CELL]
+    cell_m = 0.999 * radius_m / math.sqrt(2)
     businesses = checkpoint(latest_per_year(establishments, "point", required=["point"]))
-    sites = checkpoint(in_own_cell(distinct_sites(businesses, ["year"]), cell_m))
-
-    is_sparse = F.col("weight") < min_neighbours
-    sparse_cells = sites.groupBy(cell).agg(F.sum("weight").alias("weight")).where(is_sparse)
-    lonely = (
-        sites_within(sites.join(sparse_cells, cell, "left_semi"), sites, ["year"], radius_m, 2 * radius_m)
-        .groupBy("year", F.col("probe").alias("site"))
-        .agg(F.sum("weight").alias("weight"))
-        .where(is_sparse)
-        .select("year", "site", F.lit(False).alias("is_core"))
-    )
-    sites = checkpoint(sites.join(lonely, ["year", "site"], "left").fillna(True, "is_core"))
-
-    # A cell's node is its year and its smallest core id, so a component's smallest node names it.
-    cores = sites.where("is_core")
-    nodes = cores.groupBy(cell).agg(F.format_string("%04d%s", "year", F.min("site")).alias("node"))
-    reached = checkpoint(
-        sites_within(sites, cores, ["year"], radius_m, cell_m)
-        .select(*cell, F.col("probe").alias("site"))
-        .distinct()
-        .join(nodes, cell)
-        .select("year", "site", "node")
+    sites = checkpoint(distinct_sites(businesses, ["year"]))
+    sites = in_own_cell(sites, cell_m).withColumn("cell", _cell_label())
+    border = F.concat_ws("/", F.lit(_BORDER), "cell", "site")
+    sites = checkpoint(
+        _mark_cores(sites, radius_m, min_neighbours).withColumn(
+            "node", F.when(F.col("is_core"), F.col("cell")).otherwise(border)
+        )
     )
-    # A core reaches its own cell too, so the cells that one core reaches belong together.
-    by_core = reached.join(cores, ["year", "site"], "left_semi")
-    edges = shared_key_links(by_core.select("node", F.struct("year", "site").alias("key")))
+    links, components = _link_cells(sites, radius_m, cell_m)
+    core_cells = sites.where("is_core").groupBy(F.col("node").alias("b")).agg(F.min("site").alias("site"))
+    core_cells = with_component(core_cells, "b", components, "component")
+    names = core_cells.groupBy("component").agg(F.min("site").alias("district_id"))
     assigned = (
-        with_component(reached, "node", edges, "district")
-        .groupBy("year", "site")
-        .agg(F.substr(F.min("district"), F.lit(len("YYYY") + 1)).alias("district_id"))
+        links.join(join_lookup(core_cells, names, "component"), "b")
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("district_id").alias("district_id"))
     )
-    return businesses.join(sites.join(assigned, ["year", "site"], "left"), ["year", "point"]).select(
+    return businesses.join(sites.join(assigned, "node", "left"), ["year", "point"]).select(
         "year", "id", "is_core", "district_id"
     )

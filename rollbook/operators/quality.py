@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions import fields
 from rollbook.functions.expressions import bind, column_array, commonest, string_array
 from rollbook.functions.overflow import entry_value, json_entries
-from rollbook.functions.text import folded, trimmed
+from rollbook.functions.text import folded, has_content
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.snapshots import (
     dated_rows,
     latest_per_year,
@@ -83,7 +84,7 @@ def profile_columns(establishments: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("n_rows"),
             F.sum(rows_where(value.isNull())).alias("n_null"),
-            F.sum(rows_where(trimmed(value) == "")).alias("n_blank"),
+            F.sum(rows_where(~has_content(value))).alias("n_blank"),
             F.count(value).alias("n_distinct"),
             F.max(F.length(value)).alias("max_length"),
             commonest(value, "count").alias("top_value"),
@@ -130,7 +131,7 @@ def id_conflicts(establishments: DataFrame) -> DataFrame:
         lambda at: F.get(string_array(SOURCE_COLUMNS), at),
     )
     return (
-        establishments.join(repeated, keys, "left_semi")
+        join_lookup(establishments, repeated.select(keys), keys, "left_semi")
         .groupBy(*keys, column_array(SOURCE_COLUMNS).alias("variant"))
         .count()
         .select(*keys, "count", F.posexplode("variant").alias("at", "value"))

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
 from rollbook.functions.expressions import bind, column_array, string_array
 from rollbook.functions.naming import release_date
 from rollbook.functions.overflow import entry_value, json_string_entries
-from rollbook.functions.text import folded, ungarbled
+from rollbook.functions.text import has_content, may_be_garbled, ungarbled
+from rollbook.operators.joins import join_lookup
+from rollbook.operators.snapshots import read_fields
 from rollbook.schema import CANONICAL_COLUMNS, OVERFLOW_COLUMN, SOURCE_COLUMNS
-from rollbook.workspace import broadcast_if_small
 
 # The number of digits that each code has when it is published.
 CODE_WIDTHS = {
@@ -65,28 +66,32 @@ def repair_codes(establishments: DataFrame, widths: Mapping[str, int] = CODE_WID
     )
 
 
+def _is_suspect() -> Column:
+    """Whether any source value of the row may be garbled. One test spares most rows 42."""
+    return may_be_garbled(F.concat_ws(" ", column_array(SOURCE_COLUMNS)))
+
+
 def repair_text(establishments: DataFrame) -> DataFrame:
     """Restore every source value that was UTF-8 but was read as Latin-1."""
-    values = F.transform(column_array(SOURCE_COLUMNS), lambda text: F.coalesce(ungarbled(text), text))
-    repaired = {name: f"repaired[{at}] AS {name}" for at, name in enumerate(SOURCE_COLUMNS)}
-    return establishments.withColumn("repaired", values).selectExpr(
-        *(repaired.get(name, name) for name in establishments.columns)
+    values = column_array(SOURCE_COLUMNS)
+    mended = F.when(_is_suspect(), F.transform(values, lambda text: F.coalesce(ungarbled(text), text)))
+    repaired = {name: f"get(mended, {at})" for at, name in enumerate(SOURCE_COLUMNS)}
+    return establishments.withColumn("mended", mended.otherwise(values)).selectExpr(
+        *(f"{repaired.get(name, name)} AS {name}" for name in establishments.columns)
     )
 
 
 def garbled_values(establishments: DataFrame) -> DataFrame:
-    """Each replacement that :func:`repair_text` makes, per column, with the rows that it concerns."""
+    """Each replacement that :func:`repair_text` makes, per column, with its number of rows."""
+    values = F.when(_is_suspect(), column_array(SOURCE_COLUMNS))
+    pairs = F.transform(values, lambda text: F.array(text, ungarbled(text)))
     return (
-        establishments.select(F.posexplode(column_array(SOURCE_COLUMNS)).alias("at", "garbled"))
-        .where(ungarbled("garbled").isNotNull())
-        .groupBy("at", "garbled")
+        establishments.select(F.posexplode(pairs).alias("at", "pair"))
+        .selectExpr("at", "pair[0] AS garbled", "pair[1] AS repaired")
+        .where("repaired IS NOT NULL")
+        .withColumn("column_name", F.get(string_array(SOURCE_COLUMNS), "at"))
+        .groupBy("column_name", "garbled", "repaired")
         .agg(F.count("*").alias("n_rows"))
-        .select(
-            F.get(string_array(SOURCE_COLUMNS), "at").alias("column_name"),
-            "garbled",
-            ungarbled("garbled").alias("repaired"),
-            "n_rows",
-        )
     )
 
 
@@ -112,16 +117,36 @@ def promote_extras(
     )
 
 
-def reroute(rows: DataFrame) -> DataFrame:
-    """Set ``snapshot_period`` to the year of the date in ``source_file``, where it has one.
+def period_corrections(establishments: DataFrame) -> DataFrame:
+    """For each file and period, the ``new_period`` that the date in the file's name calls for.
 
     The period rule takes the first ``20dd`` of a name, so a file of 20 May (``20052019``) went to
-    2005. Adds ``old_period`` and ``release_date``.
+    2005. A file without a date keeps its period.
     """
-    year = F.year("release_date").cast("string")
-    return rows.withColumns(
-        {"old_period": F.col("snapshot_period"), "release_date": release_date("source_file")}
-    ).withColumn("snapshot_period", F.coalesce(year, "old_period"))
+    return (
+        establishments.groupBy("source_file", F.col("snapshot_period").alias("old_period"))
+        .count()
+        .withColumn("release_date", release_date("source_file"))
+        .selectExpr(
+            "source_file",
+            "old_period",
+            "release_date",
+            "coalesce(string(year(release_date)), old_period) AS new_period",
+            "new_period != old_period AS moved",
+            "count AS n_rows",
+        )
+    )
+
+
+def reroute(establishments: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Give each row the period that :func:`period_corrections` found for it."""
+    keys = ["source_file", "snapshot_period"]
+    moves = corrections.where("moved").select("source_file", "old_period", "new_period")
+    return (
+        join_lookup(establishments, moves.toDF(*keys, "new_period"), keys, "left")
+        .withColumn("snapshot_period", F.coalesce("new_period", "snapshot_period"))
+        .selectExpr(*establishments.columns)
+    )
 
 
 def failed_loads(establishments: DataFrame, run_reports: DataFrame) -> DataFrame:
@@ -156,34 +181,35 @@ def failed_loads(establishments: DataFrame, run_reports: DataFrame) -> DataFrame
 
 def roll_back(establishments: DataFrame, run_reports: DataFrame) -> DataFrame:
     """The store without the rows that failed loads left in it."""
-    failed = broadcast_if_small(failed_loads(establishments, run_reports))
-    kept = establishments.join(failed, failed.columns, "left_anti")
+    failed = failed_loads(establishments, run_reports)
+    kept = join_lookup(establishments, failed, failed.columns, "left_anti")
     return kept.selectExpr(*establishments.columns)
 
 
 def with_problems(establishments: DataFrame) -> DataFrame:
     """Add ``problems``: the required values that are unusable, comma-joined; empty if none is."""
-    required = {
-        "id": fields.numeric_id(),
-        "name": fields.name(),
-        "activity": fields.activity(),
-        "state": fields.state(),
-        "state_name": folded("entidad"),
+    usable = {
+        "id": fields.numeric_id().isNotNull(),
+        "name": has_content("nom_estab"),
+        "activity": fields.activity().isNotNull(),
+        "state": fields.state().isNotNull(),
+        "state_name": has_content("entidad"),
     }
-    problems = F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in required.items()))
-    return establishments.withColumn("problems", problems)
+    problems = (F.when(is_usable, None).otherwise(name) for name, is_usable in usable.items())
+    return establishments.withColumn("problems", F.concat_ws(",", *problems))
 
 
 def typed(checked: DataFrame) -> DataFrame:
     """The main values of the rows from :func:`with_problems`, with real types."""
-    registered = fields.registered()
-    return checked.withColumn("point", fields.point()).select(
+    plain = ("name", "year", "activity", "state", "municipality", "size")
+    others = ("source_file", "point", "registered", "load_time", "problems")
+    return read_fields(checked, fields.numeric_id().alias("id"), *plain, *others).selectExpr(
         "source_file",
-        fields.numeric_id().alias("id"),
-        *map(fields.reading, ("name", "year", "activity", "state", "municipality", "size")),
-        F.col("point.lat").alias("latitude"),
-        F.col("point.lon").alias("longitude"),
-        F.when(F.year(registered) >= _EARLIEST_REGISTRATION, registered).alias("registered"),
-        fields.load_time().alias("loaded_at"),
+        "id",
+        *plain,
+        "point.lat AS latitude",
+        "point.lon AS longitude",
+        f"if(year(registered) >= {_EARLIEST_REGISTRATION}, registered, NULL) AS registered",
+        "load_time AS loaded_at",
         "problems",
     )

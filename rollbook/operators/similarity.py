@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.geo import distance_m
 from rollbook.functions.text import match_form, trigrams
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.proximity import CELL, CROWD, in_cells_around, in_own_cell
 from rollbook.operators.snapshots import latest_per_year
 from rollbook.workspace import checkpoint, checkpoint_measured
@@ -25,7 +26,7 @@ def _rarest_trigrams(entries: DataFrame, min_similarity: float) -> DataFrame:
     uses = entries.select("name").distinct().select("name", F.explode(trigrams("name")).alias("trigram"))
     length = F.size("ordered") - F.ceil(F.size("ordered") * min_similarity - _SLACK) + 1
     return (
-        uses.join(uses.groupBy("trigram").count(), "trigram")
+        join_lookup(uses, uses.groupBy("trigram").count(), "trigram")
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("ordered"))
         .select("name", F.posexplode(F.slice("ordered", 1, length.cast("int"))).alias("rank", "trigram"))
@@ -103,8 +104,7 @@ def near_duplicates(
         .selectExpr("year", "entry AS a", "entry AS b", "1D AS similarity", "0D AS distance_m")
     )
     return (
-        similar_neighbours(businesses, ["year"], radius_m, min_similarity)
-        .unionByName(identical)
+        checkpoint(similar_neighbours(businesses, ["year"], radius_m, min_similarity).unionByName(identical))
         .join(members.toDF("year", "a", "one"), ["year", "a"])
         .join(members.toDF("year", "b", "other"), ["year", "b"])
         .where("a != b OR one < other")

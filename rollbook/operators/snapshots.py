@@ -17,7 +17,7 @@ from rollbook.functions.expressions import ColumnOrName, computed_once
 def read_fields(establishments: DataFrame, *wanted: ColumnOrName) -> DataFrame:
     """Select typed readings and verbatim columns by name, or named expressions."""
     columns = (fields.reading(field) if isinstance(field, str) else field for field in wanted)
-    return establishments.select(computed_once(*columns))
+    return establishments.select(*columns).select(computed_once("*"))
 
 
 def dated_rows(

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -51,6 +52,7 @@ def municipality_types(establishments: DataFrame, k: int = 5, starts: int = 4) -
     k = min(k, n_profiles)
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
+    @inheritable_thread_target(establishments.sparkSession)
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=0, weightCol="count")
         return kmeans.setPredictionCol("cluster_no").fit(vectors)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.snapshots import (
     dated_rows,
     latest_per_year,
@@ -78,9 +79,9 @@ def registry_changes(registry: DataFrame, staged: DataFrame, files: DataFrame) -
     whose file was staged last wins.
     """
     record = F.struct("year", *_CURRENT)
+    dated = dated_rows(staged, "file_id", "row_no", *_CURRENT)
     incoming = (
-        dated_rows(staged, "file_id", "row_no", *_CURRENT)
-        .join(files.select("file_id", "staged_at"), "file_id")
+        join_lookup(dated, files.select("file_id", "staged_at"), "file_id")
         .groupBy("id")
         .agg(F.max_by(record, F.struct("year", "staged_at", "file_id", "row_no")).alias("incoming"))
     )

@@ -33,6 +33,7 @@ from rollbook.workspace import checkpoint, new_folder, once
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
 _NO_LINKS = (0, 0)
 
 
@@ -60,6 +61,14 @@ class IngestOptions:
     read: ReadOptions = ReadOptions()
 
 
+def _landed(downloads: DataFrame) -> DataFrame:
+    """The landed archives, in as many tasks as their size calls for, however few downloaded them."""
+    n_bytes = downloads.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(downloads.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    landed = downloads.where("path IS NOT NULL").selectExpr("link_no", "href AS url", "path")
+    return landed.repartition(n_tasks, "link_no")
+
+
 class IngestRun:
     """One ingest of ``pages``, which has ``page_id``, ``url`` and rendered ``html``.
 
@@ -160,8 +169,7 @@ class IngestRun:
 
         def load() -> DataFrame:
             downloads = once(self.spark, f"{folder}/downloads", download)
-            landed = downloads.where("path IS NOT NULL").selectExpr("link_no", "href AS url", "path")
-            staging = stage_archives(landed, "path", f"{folder}/staging", options.read)
+            staging = stage_archives(_landed(downloads), "path", f"{folder}/staging", options.read)
             rows = staging.harmonized(options.extraction_ts or self._facts["started_at"])
             self.store.append(rows, load_id=f"run-{self._facts['run_id']}-{first}")
             failures = accounting.failed_download_outcomes(downloads, "link_no")

@@ -8,6 +8,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not optimize longer methods, which rows of 48 columns can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Waves and micro-batches repeat their plans, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that are later tested for completeness. A cluster may turn it off.
+MARK_COMPLETED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,11 +30,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def create(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -45,9 +43,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_completed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has committed."""
+    system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return system.exists(marker)
+
+
 def completed(spark: SparkSession, folder: str) -> list[str]:
     """Return the children of ``folder`` that a Spark write has committed."""
-    return [name for name in children(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
+    return [name for name in children(spark, folder) if is_completed(spark, f"{folder}/{name}")]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_lookup
 from rollbook.sources import folders
 
 _FULL, _CHANGES = "full", "changes"
@@ -44,7 +45,7 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         live = self._live_versions()
         if len(live) > self.max_changes:
-            kept = self.read().join(changes, self.keys, "left_anti")
+            kept = join_lookup(self.read(), changes.select(self.keys).distinct(), self.keys, "left_anti")
             self.replace(rows.unionByName(kept), version)
         else:
             self._write(changes, _CHANGES if live else _FULL, version)
@@ -54,12 +55,11 @@ class KeyedTable:
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         rows = self._scan(live)
+        columns = rows.drop("_version", "_cleared").columns
         if len(live) > 1:
-            newest = self._scan(live[1:]).groupBy(self.keys).agg(F.max("_version").alias("_version"))
-            superseded = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
-            superseded.append(F.col("old._version") < F.col("new._version"))
-            rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
-        return rows.where(~F.col("_cleared")).drop("_version", "_cleared")
+            newest = self._scan(live[1:]).groupBy(self.keys).agg(F.max("_version").alias("_newest"))
+            rows = join_lookup(rows, newest, self.keys, "left").where("(_version < _newest) IS NOT TRUE")
+        return rows.where("NOT _cleared").select(columns)
 
     def _scan(self, versions: list[str]) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in versions]
@@ -69,7 +69,7 @@ class KeyedTable:
         """The folders of the newest full version and of those after it, oldest first."""
         live = []
         for name in reversed(folders.children(self.spark, self.folder)):
-            if folders.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if folders.is_completed(self.spark, f"{self.folder}/{name}"):
                 live.insert(0, name)
                 if name.endswith(_FULL):
                     break
@@ -83,5 +83,5 @@ class KeyedTable:
             # A stream commits its state only for batches that were evaluated.
             rows.write.format("noop").mode("append").save()
         else:
-            attempt = folders.unique_name()
-            rows.write.parquet(f"{self.folder}/_version={version:012d}-{attempt}-{kind}")
+            path = f"{self.folder}/_version={version:012d}-{folders.unique_name()}-{kind}"
+            rows.write.options(**folders.MARK_COMPLETED).parquet(path)

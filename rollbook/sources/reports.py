@@ -28,7 +28,8 @@ def _write_json(reports: DataFrame, folder: str) -> None:
     published = reports.withColumns(
         {name: to_iso(name) for name in _TIMES} | {"completeness_ratio": completeness_ratio()}
     )
-    published.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    writer = published.write.options(**folders.MARK_COMPLETED)
+    writer.json(folder, mode="overwrite", ignoreNullFields=False)
 
 
 def write_reports(reports: DataFrame, report_dir: str) -> None:
@@ -42,7 +43,7 @@ def archive_report(report: DataFrame, report_dir: str, run_id: int) -> None:
 
 
 def is_archived(spark: SparkSession, report_dir: str, run_id: int) -> bool:
-    return folders.exists(spark, f"{report_dir}/history/run-{run_id}/_SUCCESS")
+    return folders.is_completed(spark, f"{report_dir}/history/run-{run_id}")
 
 
 def read_reports(spark: SparkSession, report_dir: str, history: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ class LoadSessions:
 
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 6 * 3600):
         self.folder = folder
-        self.pause_micros = pause_seconds * MICROS_PER_SECOND
+        self.pause_seconds = pause_seconds
         self.sessions = KeyedTable(spark, f"{folder}/sessions", ["federation", "session_start"])
         self._counts = KeyedTable(spark, f"{folder}/counts", ["federation", "slot", "source_file"])
 
@@ -32,7 +32,7 @@ class LoadSessions:
         counts = (
             read_fields(establishments, "federation", "source_file", "id", "load_time")
             .where("load_time IS NOT NULL")
-            .withColumn("slot", F.expr(f"unix_micros(load_time) DIV {self.pause_micros // 2}"))
+            .withColumn("slot", F.window("load_time", f"{self.pause_seconds} seconds")["start"])
             .groupBy(self._counts.keys)
             .agg(
                 F.min("load_time").alias("first"),
@@ -52,11 +52,11 @@ class LoadSessions:
         # The window sees one row per slot, so the calendar bounds it however busy a federation is.
         in_time = Window.partitionBy("federation").orderBy("slot")
         pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-        opens = F.when(pause.isNull() | (pause > self.pause_micros), F.col("first"))
+        is_first = pause.isNull() | (pause > self.pause_seconds * MICROS_PER_SECOND)
         starts = (
             counts.groupBy("federation", "slot")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .withColumn("opens", opens)
+            .withColumn("opens", F.when(is_first, F.col("first")))
             .select("federation", "slot", F.max("opens").over(in_time).alias("session_start"))
         )
         return (

@@ -8,28 +8,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources import folders
 from rollbook.streaming.sinks import await_all
-from rollbook.workspace import new_folder
 
 StartQueries = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
-def replay(table: DataFrame, start: StartQueries, deliveries: int = 3) -> None:
+def replay(table: DataFrame, work_dir: str, start: StartQueries, deliveries: int = 3) -> None:
     """Pass every row of ``table`` to a streaming job once, in several deliveries and in no order.
 
     After each delivery the job is started, takes what is new and stops, as it would on a schedule.
-    Every start but the first therefore resumes from the job's checkpoint.
+    Every start but the first therefore resumes from the job's checkpoint. Called again with the
+    same ``work_dir``, it delivers only what has not been delivered yet.
     """
-    spark = table.sparkSession
-    pending, inbox = new_folder(spark, "pending"), new_folder(spark, "inbox")
-    delivery = F.floor(F.rand(seed=0) * deliveries)
-    table.withColumn("delivery", delivery).write.parquet(pending, partitionBy="delivery")
-    names = [name for name in folders.children(spark, pending) if name.startswith("delivery=")]
-    if not names:
-        # An empty table still makes one empty batch, so that the job creates its outputs.
-        names = ["empty"]
-        table.write.parquet(f"{pending}/empty")
+    spark, outbox, inbox = table.sparkSession, f"{work_dir}/outbox", f"{work_dir}/inbox"
+    if not folders.completed(spark, outbox):
+        dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        writer = dealt.write.options(**folders.MARK_COMPLETED).partitionBy("delivery")
+        writer.parquet(f"{outbox}/{folders.unique_name()}")
+    dealt_dir = f"{outbox}/{folders.completed(spark, outbox)[0]}"
+    pending = [name for name in folders.children(spark, dealt_dir) if name.startswith("delivery=")]
+
     folders.create(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-    for number, name in enumerate(names):
-        folders.move(spark, f"{pending}/{name}", f"{inbox}/{number}")
+    for name in pending:
+        folders.move(spark, f"{dealt_dir}/{name}", f"{inbox}/{name.removeprefix('delivery=')}")
+        await_all(start(stream))
+    if not pending:
+        # An empty batch lets the job finish an interrupted one, or create its empty outputs.
+        table.where(F.lit(False)).write.parquet(f"{inbox}/{folders.unique_name()}")
         await_all(start(stream))

@@ -3,14 +3,15 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources import folders
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+# Small row groups, so that what one task wrote can be shared among many in the next step.
+_FINE_SPLITS = {"parquet.block.size": 4 * 1024 * 1024}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,16 +56,13 @@ def checkpoint_measured(rows: DataFrame, measure: Column | None = None) -> tuple
     return saved, observation.get.get("value") or 0
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; otherwise the join shuffles."""
-    saved, n_bytes = checkpoint_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(saved) if n_bytes <= max_bytes else saved
-
-
-def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, partition_by: str | None = None, options: Mapping | None = None
+) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as stored, with the same schema."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def once(spark: SparkSession, step_dir: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -75,4 +73,5 @@ def once(spark: SparkSession, step_dir: str, compute: Callable[[], DataFrame]) -
     completed = folders.completed(spark, step_dir)
     if completed:
         return spark.read.parquet(f"{step_dir}/{completed[0]}")
-    return save(compute(), f"{step_dir}/attempt-{folders.unique_name()}")
+    options = folders.MARK_COMPLETED | _FINE_SPLITS
+    return save(compute(), f"{step_dir}/attempt-{folders.unique_name()}", options=options)

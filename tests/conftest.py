@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.operators import joins
 from rollbook.session import build_session
 from tests.support import odd_tables
 
@@ -65,3 +66,10 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def salted_joins(monkeypatch, many_partitions):
+    """Make every lookup count as too large to broadcast, and every repeated key as hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)

@@ -43,11 +43,6 @@ def test_harmonizing_shuffles_no_rows(spark, small_dir, plan_of, many_partitions
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
 
 
-def test_side_that_measures_too_large_is_not_broadcast(spark, plan_of, many_partitions):
-    side = workspace.broadcast_if_small(spark.range(1000), max_bytes=1000)
-    assert "Broadcast" not in plan_of(spark.range(10).join(side, "id"))
-
-
 def test_analyses_read_only_the_columns_that_they_use(spark, small_dir, plan_of):
     plan = plan_of(analytics.cohort_survival(spark, small_dir))
     assert columns_read(plan) == {"id", "snapshot_period", "codigo_act"}

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.cli import find_jobs
+from rollbook.functions.geo import degrees
 from rollbook.jobs.sql import definitions
+from rollbook.operators.neighbourhoods import districts
 from rollbook.operators.proximity import nearest_first, sites_within
 from rollbook.operators.similarity import similar_neighbours
 from tests.support import odd_tables
-from tests.support.builders import LINEAGE
+from tests.support.builders import LINEAGE, stored_rows
 from tests.support.compare import assert_same_rows, run_sql
 
 POINT = "point struct<lat: double, lon: double>"
@@ -90,3 +92,18 @@ def test_jobs_match_their_definitions_in_a_crowded_town(spark, tmp_path, small_d
     ]
     folder = odd_tables.write(tmp_path, {"establishments": rows}, like=small_dir)
     assert_same_rows(find_jobs()[name](spark, folder), run_sql(definitions()[name], folder))
+
+
+def test_packed_cells_join_through_any_of_their_sites(spark):
+    """Three packed strips, of which the first two come within reach only at their last sites."""
+
+    def strip(name, start_m, step_m):
+        latitudes = (degrees(20_000 * 0.999 * 150 / math.sqrt(2) + start_m + n * step_m) for n in range(40))
+        return [
+            {"id": f"{name}{n:02}", "latitud": f"{lat:.7f}", "longitud": "-99"}
+            for n, lat in enumerate(latitudes)
+        ]
+
+    rows = strip("a", 5, 2.4) + strip("b", 315, -2.4) + strip("c", 470, 1)
+    found = districts(stored_rows(spark, rows)).select("id", "district_id")
+    assert_same_rows(found, [(row["id"], "c00" if row["id"] > "c" else "a00") for row in rows])
