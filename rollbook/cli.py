@@ -19,6 +19,7 @@ from rollbook.session import build_session
 from rollbook.sources.archives import DEFAULT_ENCODING
 from rollbook.sources.downloads import FetchPolicy
 from rollbook.sources.store import ParquetStore, open_store
+from rollbook.sources.tables import read_pages
 from rollbook.streaming.ingest import IncrementalIngest, landed_stream
 from rollbook.streaming.sinks import await_all
 
@@ -58,7 +59,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         fetch=FetchPolicy(first_wait_seconds=args.retry_wait, connections=args.connections),
         read=_read_options(args),
     )
-    summarize(ingest(spark.read.parquet(args.pages), options).outcomes()).show()
+    pages = read_pages(spark, args.pages, args.page_url)
+    summarize(ingest(pages, options).outcomes()).show()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("ingest", parents=[loading], help="download and load a catalog")
     command.add_argument("--pages", required=True, help="Parquet table of page_id, url and html")
+    command.add_argument("--page-url", help="read --pages as HTML files saved from this address")
     command.add_argument("--report-dir", required=True, help="folder of the JSON run reports")
     command.add_argument("--federations", help="only these, as in 09,15,31-33")
     command.add_argument("--max-files", type=int, help="only the first links, after that filter")

@@ -27,6 +27,23 @@ def distance_m(a: ColumnOrName, b: ColumnOrName) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(half_chord)
 
 
+def on_sphere(point: ColumnOrName) -> list[Column]:
+    """The point as ``x``, ``y`` and ``z`` in metres, where chords order distances as arcs do."""
+    lat, lon = (F.radians(as_column(point)[axis]) for axis in ("lat", "lon"))
+    unit = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return [(EARTH_RADIUS_M * value).alias(name) for name, value in unit.items()]
+
+
+def chord_m(arc: float) -> float:
+    """The straight line between the ends of a great-circle distance."""
+    return 2 * EARTH_RADIUS_M * math.sin(arc / (2 * EARTH_RADIUS_M))
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance between the ends of a straight line."""
+    return 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+
+
 def cell_index(coordinate: Column, cell_m: float) -> Column:
     """A coordinate's row or column in a grid whose cells are at most ``cell_m`` on each side."""
     return F.floor(coordinate / degrees(cell_m))

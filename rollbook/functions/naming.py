@@ -71,7 +71,7 @@ def period_from_metadata(first_line: ColumnOrName) -> Column:
 def table_name(period: ColumnOrName, dataset: str = DATASET) -> Column:
     """A period's table name, safe in SQL and in paths. Different periods can share one."""
     safe = F.btrim(F.regexp_replace(F.lower(period), "[^a-z0-9_]+", "_"), F.lit("_"))
-    return F.concat(F.lit(f"{dataset}_"), F.coalesce(null_if_empty(safe), F.lit(UNKNOWN)))
+    return F.concat(F.lit(f"{dataset.lower()}_"), F.coalesce(null_if_empty(safe), F.lit(UNKNOWN)))
 
 
 def release_date(path: ColumnOrName) -> Column:

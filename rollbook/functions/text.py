@@ -34,9 +34,9 @@ def folded(text: ColumnOrName) -> Column:
     return F.when(has_content(text), F.upper(F.trim(single_spaced)))
 
 
-def match_form(text: ColumnOrName) -> Column:
-    """The folded text without Spanish accents, for comparing spellings."""
-    return F.translate(folded(text), "ÁÉÍÓÚÑ", "AEIOUN")
+def without_accents(folded_text: ColumnOrName) -> Column:
+    """Folded text without its Spanish accents, for comparing spellings."""
+    return F.translate(folded_text, "ÁÉÍÓÚÑ", "AEIOUN")
 
 
 def trigrams(text: ColumnOrName) -> Column:

@@ -1,8 +1,7 @@
 """Ready-made jobs over a folder of input tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. A job that writes also takes an
-``output_dir``, by default a new folder under ``spark.checkpoint.dir``, and returns what it reads back
-from there. No job changes its input.
+``output_dir``, by default a new folder under ``spark.checkpoint.dir``. No job changes its input.
 """
 
 # The load time that these jobs stamp on rows, so that their results are repeatable.

@@ -144,10 +144,14 @@ def append_release_to_history(
 def resume_stopped_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stop an ingest halfway, resume it, and count what the store holds from each link."""
+    """Stop an ingest halfway, resume it, and count what the store holds from each link.
+
+    A third start follows, as a scheduler's retry would, and finds nothing left to do.
+    """
     options = _options(spark, data_dir, output_dir, sink="parquet")
     stopped = _start(spark, data_dir, options)
     stopped.load_wave(max_links=stopped.selected_links // 2)
+    _start(spark, data_dir, options).finish()
     resumed = _start(spark, data_dir, options).finish()
     stored = resumed.store.read().groupBy("source_file").agg(
         F.count("*").alias("stored_rows"), F.countDistinct("id").alias("stored_ids")

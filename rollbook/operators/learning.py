@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import fields
 from rollbook.functions.expressions import string_array
-from rollbook.functions.text import match_form
+from rollbook.functions.text import without_accents
 from rollbook.operators.drift import with_names
 from rollbook.operators.snapshots import (
     dated_rows,
@@ -33,7 +33,7 @@ _TRAITS_PER_COLUMN = 24
 _TRAIT_WEIGHT = 8
 
 
-def _classify(examples: DataFrame, label: str, n_features: int, smoothing: float) -> DataFrame:
+def _classify(examples: DataFrame, label: str, n_features: int) -> DataFrame:
     """Learn ``label`` from the ``tokens`` of the rows that are not ``is_test``, by naive Bayes.
 
     Adds ``predicted`` and its ``confidence`` to all rows; null and 0 if there was nothing to learn.
@@ -45,7 +45,7 @@ def _classify(examples: DataFrame, label: str, n_features: int, smoothing: float
     stages = [
         StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features),
-        NaiveBayes(smoothing=smoothing),
+        NaiveBayes(smoothing=0.3),
     ]
     indexer, hasher, bayes = Pipeline(stages=stages).fit(examples.where(is_training)).stages
     return bayes.transform(hasher.transform(examples)).select(
@@ -74,10 +74,10 @@ def sectors_from_names(establishments: DataFrame, first_test_year: int = 2022) -
             "id",
             "first.sector",
             (-F.col("first.earliness") >= first_test_year).alias("is_test"),
-            F.regexp_extract_all(match_form("first.name"), F.lit(r"\p{L}+"), 0).alias("tokens"),
+            F.regexp_extract_all(without_accents("first.name"), F.lit(r"\p{L}+"), 0).alias("tokens"),
         )
     )
-    return _classify(examples, "sector", n_features=2**15, smoothing=0.3).selectExpr(
+    return _classify(examples, "sector", n_features=2**15).selectExpr(
         "id", "sector", "is_test", "predicted AS predicted_sector"
     )
 
@@ -137,7 +137,8 @@ def columns_from_content(
             (F.col("staged_at") >= test_from).alias("is_test"),
         )
     )
-    return _classify(described.join(headers, column), "known_name", n_features=2**14, smoothing=0.3).selectExpr(
+    examples = described.join(headers, column)
+    return _classify(examples, "known_name", n_features=2**14).selectExpr(
         *column, "known_name", "is_test", "predicted AS predicted_name", "confidence"
     )
 

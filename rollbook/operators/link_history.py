@@ -32,9 +32,9 @@ def link_changes(anchors: DataFrame, dataset: str = DATASET) -> DataFrame:
     previous = visits.selectExpr(
         "page_url", "visit_no + 1 AS visit_no", "seen_at AS previous_seen_at"
     )
+    timeline = visits.join(previous, ["page_url", "visit_no"], "left")
     return (
-        changes.join(visits, ["page_url", "visit_no"])
-        .join(previous, ["page_url", "visit_no"], "left")
+        join_lookup(changes, timeline, ["page_url", "visit_no"])
         .withColumn("change", F.when(F.col("is_listed"), "added").otherwise("removed"))
         .select(*_VISIT, "url", "change", "previous_seen_at")
     )

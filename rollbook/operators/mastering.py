@@ -13,15 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import column_array
-from rollbook.functions.text import folded, match_form
+from rollbook.functions.text import folded, without_accents
 from rollbook.operators.components import connected_components, shared_key_links, with_component
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.similarity import similar_neighbours
 from rollbook.operators.snapshots import read_fields
 from rollbook.schema import SOURCE_COLUMNS
 from rollbook.workspace import checkpoint
 
 # What exact agreement on each kind of evidence weighs, and the weight that makes a match.
-WEIGHTS = {"clee": 8, "point": 4, "name": 3, "address": 3, "activity": 2, "contact": 2, "registered": 2}
+WEIGHTS = {
+    "clee": 8,
+    "point": 4,
+    "name": 3,
+    "address": 3,
+    "activity": 2,
+    "contact": 2,
+    "registered": 2,
+}
 MATCH_WEIGHT = 10
 
 # A similar name a few metres away stands in for an equal name and point, and weighs less.
@@ -77,7 +86,7 @@ def record_key() -> Column:
 def observations(establishments: DataFrame) -> DataFrame:
     """Each distinct description of each record, with its rows and when it was seen."""
     door = F.regexp_replace(folded("numero_ext"), r"\.0\z", "")
-    street = match_form("nom_vial")
+    street = without_accents(folded("nom_vial"))
     rows = read_fields(
         establishments,
         record_key().alias("record"),
@@ -93,32 +102,43 @@ def observations(establishments: DataFrame) -> DataFrame:
     )
 
 
-def match_links(seen: DataFrame) -> DataFrame:
-    """Edges between the records of :func:`observations` that describe the same business."""
-    evidence = seen.select(
-        F.col("record").alias("node"),
-        *("clee", "point", "activity", "registered"),
-        match_form("name").alias("name"),
-        F.expr("concat(state, '/', municipality, '/', address) AS address"),
-        F.coalesce("phone", "mail").alias("contact"),
-    )
-    exact = shared_key_links(evidence.select("node", _match_keys(WEIGHTS, MATCH_WEIGHT)))
-
-    # Records with the same point, name and key match exactly, so one of them speaks for all.
+def _look_alike_links(evidence: DataFrame) -> DataFrame:
+    """Edges between records with similar names at nearly one point, and enough else in common."""
+    pairs = checkpoint(similar_neighbours(evidence, [], LOOK_ALIKE_RADIUS_M, LOOK_ALIKE_SIMILARITY))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
+    entries = evidence.withColumn("entry", F.struct("point", "name"))
     others = {name: weight for name, weight in WEIGHTS.items() if name not in ("point", "name")}
-    speakers = (
-        evidence.dropna(subset=["point", "name"])
-        .select("*", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
+    # Records with the same point, name and key match exactly, so one of them speaks for all.
+    speakers = checkpoint(
+        join_lookup(entries, paired, "entry", "left_semi")
+        .select("entry", "node", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
         .where("key IS NOT NULL")
-        .groupBy(F.struct("point", "name").alias("entry"), "key")
+        .groupBy("entry", "key")
         .agg(F.min("node"))
     )
-    look_alikes = (
-        similar_neighbours(evidence, [], LOOK_ALIKE_RADIUS_M, LOOK_ALIKE_SIMILARITY)
-        .join(speakers.toDF("a", "key", "one"), "a")
+    return (
+        pairs.join(speakers.toDF("a", "key", "one"), "a")
         .join(speakers.toDF("b", "key", "other"), ["b", "key"])
+        .selectExpr("one AS a", "other AS b")
     )
-    return exact.unionByName(look_alikes.selectExpr("one AS a", "other AS b"))
+
+
+def match_links(seen: DataFrame) -> DataFrame:
+    """Edges between the records of :func:`observations` that describe the same business."""
+    evidence = checkpoint(
+        seen.select(
+            F.col("record").alias("node"),
+            "clee",
+            "point",
+            without_accents("name").alias("name"),
+            F.expr("concat(state, '/', municipality, '/', address) AS address"),
+            "activity",
+            F.coalesce("phone", "mail").alias("contact"),
+            "registered",
+        ).distinct()
+    )
+    exact = shared_key_links(evidence.select("node", _match_keys(WEIGHTS, MATCH_WEIGHT)))
+    return exact.unionByName(_look_alike_links(evidence))
 
 
 def resolve(establishments: DataFrame) -> tuple[DataFrame, DataFrame]:

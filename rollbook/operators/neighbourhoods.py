@@ -12,7 +12,7 @@ from rollbook.operators.proximity import (
     distinct_sites,
     in_cells_around,
     in_own_cell,
-    nearest_first,
+    nearest_site,
     sites_within,
 )
 from rollbook.operators.snapshots import latest_per_year
@@ -32,7 +32,7 @@ def competitors(establishments: DataFrame, radius_m: float = 1000) -> DataFrame:
     around = (
         sites_within(sites, sites, market, radius_m, cell_m=2 * radius_m)
         .groupBy("year", "probe")
-        .agg(F.sum("weight").alias("in_reach"), nearest_first("distance_m", "site").alias("nearest"))
+        .agg(F.sum("weight").alias("in_reach"), nearest_site().alias("nearest"))
         .withColumnRenamed("probe", "site")
     )
     # On a shared site the nearest is its smallest id, and for that business the second smallest.

@@ -1,11 +1,11 @@
 """Exact radius searches that stay bounded where points crowd together.
 
-A *site* is a distinct point, with a unique text label ``site`` and a ``weight``, the number of rows
-that stand on it. So any number of businesses at one address cost as much as one. Sites lie in one
-grid cell each, and a *probe* visits the few cells that its circle touches.
+A *site* is a distinct point, with a text label ``site`` and a ``weight``, the number of rows that
+stand on it. So any number of businesses at one address cost as much as one. A site lies in one grid
+cell, and a *probe* visits the few cells that its circle touches.
 
-In an ordinary cell a probe meets its few sites in a join. A crowded cell is cut into tiles of
-bounded size, which are searched in parallel. They give one summary per probe and never pairs.
+A visit gives one summary, never pairs. An ordinary cell holds its few sites in an array, which the
+probe scans. A crowded cell is cut into tiles of bounded size, which NumPy searches in parallel.
 """
 
 import math
@@ -14,20 +14,22 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rollbook.functions.geo import EARTH_RADIUS_M, cell_index, cell_span, degrees, distance_m
+from rollbook.functions.expressions import computed_once
+from rollbook.functions.geo import arc_m, cell_index, cell_span, chord_m, on_sphere
+from rollbook.operators.joins import join_lookup
 from rollbook.workspace import checkpoint_measured
 
 CELL = ["cell_y", "cell_x"]
 
 # A cell with more sites than this is crowded.
-CROWD = 128
+CROWD = 64
 TILE_SITES = 32_768
 
 # Distances are compared to the micrometre, so that equal ones tie whatever the arithmetic.
-_TIE_DECIMALS = 6
+_STEPS_PER_METRE = 1_000_000
 _BUNCH_PROBES = 64
 
 
@@ -51,17 +53,29 @@ def in_cells_around(rows: DataFrame, radius_m: float, cell_m: float) -> DataFram
     return rows
 
 
-def nearest_first(distance: str, label: str) -> Column:
-    """Aggregate: ``struct<label, distance>`` of the nearest, ties going to the smallest label."""
-    rank = F.floor(F.col(distance) * 10**_TIE_DECIMALS + 0.5)
-    return F.min(F.when(F.isnotnull(label), F.struct(rank, label, distance)))
+def nearest_site() -> Column:
+    """Aggregate: the nearest ``site`` and its ``distance_m``, ties going to the smallest label."""
+    steps = F.rint(F.col("distance_m") * _STEPS_PER_METRE)
+    return F.min(F.when(F.isnotnull("site"), F.struct(steps, "site", "distance_m")))
 
 
-def _on_sphere(table: pa.Table) -> np.ndarray:
-    """Points as metres in three dimensions, where straight lines order distances as arcs do."""
-    lat, lon = (np.radians(table[axis].to_numpy()) for axis in ("lat", "lon"))
-    unit = (np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat))
-    return EARTH_RADIUS_M * np.stack(unit)
+def _search_cells(probes: DataFrame, sites: DataFrame, keys: list[str], reach: float) -> DataFrame:
+    residents = F.collect_list(F.struct("site", "weight", "x", "y", "z")).alias("residents")
+    chord = "sqrt(pow(s.x - x, 2) + pow(s.y - y, 2) + pow(s.z - z, 2))"
+    near = F.expr(f"filter(residents, s -> {chord} <= {reach!r}D) AS near")
+    ranked = f"struct(rint({chord} * {_STEPS_PER_METRE}), s.site AS site, {chord} AS chord)"
+    return (
+        join_lookup(probes, sites.groupBy(keys).agg(residents), keys)
+        .select(*keys, "probe", "x", "y", "z", computed_once(near))
+        .where("size(near) > 0")
+        .selectExpr(
+            *keys,
+            "probe",
+            "aggregate(near, 0L, (total, s) -> total + s.weight) AS weight",
+            f"array_min(transform(near, s -> if(s.site = probe, NULL, {ranked}))) AS nearest",
+        )
+        .select(*keys, "probe", "weight", "nearest.site", "nearest.chord")
+    )
 
 
 def _squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -77,17 +91,17 @@ def _bunches(
     of it, and the sites that can be nearest to one of its probes.
     """
     every_site = np.arange(sites.shape[1])
-    pending = [(np.arange(probes.shape[1]), 0, every_site, every_site)]
+    pending = [(np.arange(probes.shape[1]), 0, every_site, every_site)] if probes.size else []
     while pending:
         bunch, settled, unsure, close = pending.pop()
         low, high = probes[:, bunch].min(axis=1), probes[:, bunch].max(axis=1)
-        centre, spread = (low + high)[:, None] / 2, math.dist(low, high) / 2 + 1e-5
-        gap = np.sqrt(_squared_chords(centre, sites[:, unsure])[0])
+        centre, spread = (low + high) / 2, math.dist(low, high) / 2 + 1 / _STEPS_PER_METRE
+        gap = np.sqrt(_squared_chords(centre, sites[:, unsure]))
         settled += weights[unsure[gap < reach - spread]].sum()
         unsure = unsure[(gap >= reach - spread) & (gap <= reach + spread)]
         if len(close) > 2:
-            # The closest site to the centre may be the probe itself, so the second gives the bound.
-            gap = np.sqrt(_squared_chords(centre, sites[:, close])[0])
+            # The site closest to the centre may be the probe itself, so the second sets the bound.
+            gap = np.sqrt(_squared_chords(centre, sites[:, close]))
             close = close[gap <= min(np.partition(gap, 1)[1] + spread, reach) + spread]
         if len(bunch) <= _BUNCH_PROBES or not len(close):
             yield bunch, settled, unsure, close
@@ -96,66 +110,61 @@ def _bunches(
             pending += [(half, settled, unsure, close) for half in np.array_split(ordered, 2)]
 
 
-def _search_tile(probes: pa.Table, sites: pa.Table, radius_m: float) -> pa.Table:
-    """Add to each probe the ``weight`` within the radius and its nearest other ``site``."""
+def _search_tile(probes: pa.Table, sites: pa.Table, reach: float) -> pa.Table:
+    """Add to each probe the ``weight`` in reach, its nearest other ``site`` and their ``chord``."""
     sites = sites.sort_by("site")
-    probe_points, site_points = _on_sphere(probes), _on_sphere(sites)
+    probe_points, site_points = (np.stack([rows[axis] for axis in "xyz"]) for rows in (probes, sites))
     weights = sites["weight"].to_numpy()
     own = pc.index_in(probes["probe"], sites["site"]).fill_null(-1).to_numpy()
-    reach = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
     total, nearest = np.zeros((2, len(probes)), dtype=np.int64)
     chord = np.full(len(probes), np.inf)
-    if len(probes):
-        for bunch, settled, unsure, close in _bunches(probe_points, site_points, weights, reach):
-            points = probe_points[:, bunch]
-            within = _squared_chords(points, site_points[:, unsure]) <= reach**2
-            total[bunch] = settled + within @ weights[unsure]
-            if len(close):
-                chords = np.sqrt(_squared_chords(points, site_points[:, close]))
-                chords[own[bunch, None] == close] = np.inf
-                nearest[bunch] = close[chords.round(_TIE_DECIMALS).argmin(axis=1)]
-                chord[bunch] = chords.min(axis=1)
-    alone = chord > reach
-    arc = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord, reach) / (2 * EARTH_RADIUS_M))
+    for bunch, settled, unsure, close in _bunches(probe_points, site_points, weights, reach):
+        points = probe_points[:, bunch]
+        within = _squared_chords(points, site_points[:, unsure]) <= reach**2
+        total[bunch] = settled + within @ weights[unsure]
+        if len(close):
+            chords = np.sqrt(_squared_chords(points, site_points[:, close]))
+            chords[own[bunch, None] == close] = np.inf
+            nearest[bunch] = close[np.rint(chords * _STEPS_PER_METRE).argmin(axis=1)]
+            chord[bunch] = chords.min(axis=1)
     return (
         probes.append_column("weight", pa.array(total))
-        .append_column("site", sites["site"].take(pa.array(nearest, mask=alone)))
-        .append_column("distance_m", pa.array(arc, mask=alone))
+        .append_column("site", sites["site"].take(pa.array(nearest, mask=chord > reach)))
+        .append_column("chord", pa.array(chord, mask=chord > reach))
         .filter(pa.array(total > 0))
     )
 
 
 def _search_crowds(
-    probes: DataFrame, sites: DataFrame, crowds: DataFrame, keys: list[str], radius_m: float, tile: int
+    probes: DataFrame, sites: DataFrame, crowds: DataFrame, keys: list[str], reach: float, tile: int
 ) -> DataFrame:
-    grid = (
-        probes.join(crowds, keys)
+    tilings, n_tasks = checkpoint_measured(
+        join_lookup(probes, crowds, keys)
         .groupBy(*keys, F.ceil(F.col("count") / tile).alias("site_tiles"))
-        .agg(F.ceil(F.count("*") / tile).alias("probe_tiles"))
+        .agg(F.ceil(F.count("*") / tile).alias("probe_tiles")),
+        F.expr("sum(site_tiles * probe_tiles)"),
     )
-    grid, n_tasks = checkpoint_measured(grid, F.expr("sum(site_tiles * probe_tiles)"))
     # A tile is small in bytes but heavy in work, so adaptive execution must not merge the tasks.
     n_partitions = max(1, min(n_tasks, 4 * probes.sparkSession.sparkContext.defaultParallelism))
     tile_keys = [*keys, "probe_tile", "site_tile"]
 
-    def tiled(rows: DataFrame, own: str, other: str, *carried: str):
-        return (
-            rows.join(grid, keys)
-            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(own), f"{own}_tiles"))
-            .withColumn(f"{other}_tile", F.explode(F.expr(f"sequence(0L, {other}_tiles - 1)")))
-            .select(*(F.col(key).alias(key) for key in tile_keys), own, "point.*", *carried)
-            .repartition(n_partitions, *tile_keys)
-            .groupBy(tile_keys)
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        rows = (
+            join_lookup(rows, tilings, keys)
+            .withColumn(f"{own}_tile", F.pmod(F.xxhash64("x", "y"), f"{own}_tiles"))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
         )
+        # Naming the columns anew keeps apart two sides that stem from one DataFrame.
+        return rows.toDF(*rows.columns).repartition(n_partitions, *tile_keys).groupBy(tile_keys)
 
-    columns = [*keys, "probe", "weight", "site", "distance_m"]
     schema = probes.select(*keys, "probe").schema.toNullable()
-    schema = schema.add("weight", "long").add("site", "string").add("distance_m", "double")
-    return (
-        tiled(probes, "probe", "site")
-        .cogroup(tiled(sites, "site", "probe", "weight"))
-        .applyInArrow(lambda left, right: _search_tile(left, right, radius_m).select(columns), schema)
-    )
+    schema = schema.add("weight", "long").add("site", "string").add("chord", "double")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _search_tile(left, right, reach).select(schema.names)
+
+    tiles = tiled(probes, "probe", "site").cogroup(tiled(sites, "site", "probe"))
+    return tiles.applyInArrow(search, schema)
 
 
 def sites_within(
@@ -169,23 +178,18 @@ def sites_within(
 ) -> DataFrame:
     """Search around each of the sites ``probes`` for the ``sites`` that have the same ``keys``.
 
-    Gives partial results ``(keys, cell_y, cell_x, probe, weight, site, distance_m)`` for the cells
-    in which something was found. A probe's weights sum to all weight within the radius, its own
-    included, and its nearest other site is among the non-null ``site`` values.
+    Gives ``(keys, cell_y, cell_x, probe, weight, site, distance_m)`` for each cell, or tile of one,
+    in which a probe found something: the weight within the radius, its own included, and the
+    nearest other site, if there is one.
     """
-    keys = [*keys, *CELL]
-    probes = in_cells_around(probes, radius_m, cell_m).select(*keys, F.col("site").alias("probe"), "point")
-    sites = in_own_cell(sites, cell_m).select(*keys, "site", "point", "weight")
+    keys, reach = [*keys, *CELL], chord_m(radius_m)
+    probes = probes.select("*", F.col("site").alias("probe"), *on_sphere("point"))
+    probes = in_cells_around(probes, radius_m, cell_m).select(*keys, "probe", "x", "y", "z")
+    sites = in_own_cell(sites, cell_m).select(*keys, "site", "weight", *on_sphere("point"))
     crowds, n_crowds = checkpoint_measured(sites.groupBy(keys).count().where(F.col("count") > crowd))
-    ordinary = sites.join(crowds, keys, "left_anti") if n_crowds else sites
-    found = (
-        probes.withColumnRenamed("point", "origin")
-        .join(ordinary, keys)
-        .where(F.abs(F.col("origin.lat") - F.col("point.lat")) <= degrees(radius_m + 1))
-        .withColumn("distance_m", distance_m("origin", "point"))
-        .where(F.col("distance_m") <= radius_m)
-        .select(*keys, "probe", "weight", F.nullif("site", "probe").alias("site"), "distance_m")
-    )
-    if not n_crowds:
-        return found
-    return found.unionByName(_search_crowds(probes, sites, crowds, keys, radius_m, tile))
+    if n_crowds:
+        found = _search_cells(probes, join_lookup(sites, crowds, keys, "left_anti"), keys, reach)
+        found = found.unionByName(_search_crowds(probes, sites, crowds, keys, reach, tile))
+    else:
+        found = _search_cells(probes, sites, keys, reach)
+    return found.withColumn("distance_m", arc_m(F.col("chord"))).drop("chord")

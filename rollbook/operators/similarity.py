@@ -1,8 +1,12 @@
 """An exact join of nearby entries with similar names.
 
-Only entries within the radius are compared. Where a cell is crowded, as in a market hall, they must
-also share one of their rarest trigrams. That is the prefix and position filter of Xiao, Wang, Lin
-and Yu (WWW 2008), which provably loses no pair.
+Three filters keep the comparisons few, and none of them can lose a pair:
+
+* An entry meets only those in the grid cells that its radius touches.
+* In a crowded cell, such as a market hall, two entries must also share one of their rarest
+  trigrams (the prefix and position filters of Xiao, Wang, Lin and Yu, 2008).
+* Each name has a 64-bit signature of its trigrams. Every bit in which two signatures differ proves
+  a trigram that only one name has (the bitmap filter of Sandes, Teodoro and Melo, 2017).
 """
 
 from collections.abc import Sequence
@@ -10,26 +14,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.expressions import computed_once
 from rollbook.functions.geo import distance_m
-from rollbook.functions.text import match_form, trigrams
+from rollbook.functions.text import trigrams, without_accents
 from rollbook.operators.joins import join_lookup
-from rollbook.operators.proximity import CELL, CROWD, in_cells_around, in_own_cell
-from rollbook.operators.snapshots import latest_per_year
+from rollbook.operators.proximity import CELL, in_cells_around, in_own_cell
+from rollbook.operators.snapshots import dated_rows, latest_of
 from rollbook.workspace import checkpoint, checkpoint_measured
 
+# A cell with more entries than this is crowded.
+CROWD = 512
+
 # Keeps a product such as 0.6 * 5 from counting as more than it is.
 _SLACK = 1e-9
 
 
+def _signed(entries: DataFrame) -> DataFrame:
+    """Add the ``size`` and the ``signature`` of each name's set of trigrams."""
+    return entries.withColumn("trigrams", trigrams("name")).selectExpr(
+        *entries.columns,
+        "size(trigrams) AS size",
+        "aggregate(trigrams, 0L, (bits, one) -> bits | shiftleft(1L, hash(one) & 63)) AS signature",
+    )
+
+
 def _rarest_trigrams(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """``(name, rank, trigram)`` for as many rare trigrams as a similar name cannot all lack."""
-    uses = entries.select("name").distinct().select("name", F.explode(trigrams("name")).alias("trigram"))
-    length = F.size("ordered") - F.ceil(F.size("ordered") * min_similarity - _SLACK) + 1
+    """Per ``name``, as many of its ``rarest`` trigrams as a similar name cannot all lack."""
+    uses = entries.select("name").distinct().withColumn("trigram", F.explode(trigrams("name")))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    length = F.count("*") - F.ceil(F.count("*") * min_similarity - _SLACK) + 1
     return (
         join_lookup(uses, uses.groupBy("trigram").count(), "trigram")
         .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("ordered"))
-        .select("name", F.posexplode(F.slice("ordered", 1, length.cast("int"))).alias("rank", "trigram"))
+        .agg(F.slice(ordered, 1, length.cast("int")).alias("rarest"))
+    )
+
+
+def _candidates(
+    visitors: DataFrame, residents: DataFrame, on: list[str], min_similarity: float
+) -> DataFrame:
+    """The entries ``a < b`` that agree in ``on`` and that neither bound rules out.
+
+    ``rank`` is the number of rarer trigrams that an entry has before the one it is joined on.
+    """
+    a, b = (
+        rows.selectExpr(
+            *on,
+            f"struct(point, name) AS {side}",
+            *(f"{name} AS {side}_{name}" for name in ("size", "signature", "rank")),
+        )
+        for rows, side in ((visitors, "a"), (residents, "b"))
+    )
+    both = F.col("a_size") + F.col("b_size")
+    must_share = both * (min_similarity / (1 + min_similarity)) - _SLACK
+    # The planner does not see how much the rows have multiplied, and might broadcast them.
+    return (
+        a.join(b.hint("merge"), on)
+        .where(both - F.expr("bit_count(a_signature ^ b_signature)") >= 2 * must_share)
+        .where(F.expr("least(a_size - a_rank, b_size - b_rank)") >= must_share)
+        .where("a < b")
     )
 
 
@@ -44,44 +87,36 @@ def similar_neighbours(
 
     ``similarity`` is the Jaccard index of the names' trigrams, and ``distance_m`` their distance.
     """
-    cell_m, cell = 2 * radius_m, [*keys, *CELL]
-    entries = checkpoint(entries.where("length(name) >= 3").select(*keys, "point", "name").distinct())
+    cell_m, cell, pair = 2 * radius_m, [*keys, *CELL], [*keys, "a", "b"]
+    usable = entries.where("point IS NOT NULL AND length(name) >= 3")
+    entries = checkpoint(_signed(usable.select(*keys, "point", "name").distinct()))
     visitors, residents = in_cells_around(entries, radius_m, cell_m), in_own_cell(entries, cell_m)
     crowds, n_crowds = checkpoint_measured(
         residents.groupBy(cell).count().where(F.col("count") > crowd)
     )
 
-    def pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        a, b = (
-            rows.select(
-                *on,
-                F.struct("point", "name").alias(side),
-                trigrams("name").alias(f"{side}_set"),
-                F.col("rank").alias(f"{side}_rank"),
-            )
-            for rows, side in ((left, "a"), (right, "b"))
-        )
-        both = F.size("a_set") + F.size("b_set")
-        at_most_shared = F.least(F.size("a_set") - F.col("a_rank"), F.size("b_set") - F.col("b_rank"))
-        shared = F.size(F.array_intersect("a_set", "b_set"))
-        return (
-            a.join(b, on)
-            .where(at_most_shared * (1 + min_similarity) >= both * min_similarity - _SLACK)
-            .where("a < b")
-            .withColumn("distance_m", distance_m("a.point", "b.point"))
-            .where(F.col("distance_m") <= radius_m)
-            .where(shared * (1 + min_similarity) >= both * min_similarity - _SLACK)
-            .select(*keys, "a", "b", (shared / (both - shared)).alias("similarity"), "distance_m")
+    ordinary = join_lookup(residents, crowds, cell, "left_anti") if n_crowds else residents
+    whole = (rows.withColumn("rank", F.lit(0)) for rows in (visitors, ordinary))
+    candidates = _candidates(*whole, cell, min_similarity).select(pair)
+    if n_crowds:
+        crowded = [join_lookup(rows, crowds, cell, "left_semi") for rows in (visitors, residents)]
+        rarest = checkpoint(_rarest_trigrams(crowded[0], min_similarity))
+        by_trigram = (
+            join_lookup(rows, rarest, "name").selectExpr("*", "posexplode(rarest) AS (rank, trigram)")
+            for rows in crowded
         )
+        in_crowds = _candidates(*by_trigram, [*cell, "trigram"], min_similarity)
+        candidates = candidates.union(in_crowds.select(pair).distinct())
 
-    ordinary = residents.join(crowds, cell, "left_anti") if n_crowds else residents
-    found = pairs(visitors.withColumn("rank", F.lit(0)), ordinary.withColumn("rank", F.lit(0)), cell)
-    if not n_crowds:
-        return found
-    visitors, residents = (rows.join(crowds, cell, "left_semi") for rows in (visitors, residents))
-    rarest = checkpoint(_rarest_trigrams(visitors, min_similarity))
-    in_crowds = pairs(visitors.join(rarest, "name"), residents.join(rarest, "name"), [*cell, "trigram"])
-    return found.unionByName(in_crowds.distinct())
+    sets = trigrams("a.name"), trigrams("b.name")
+    similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
+    return (
+        candidates.withColumn("distance_m", distance_m("a.point", "b.point"))
+        .where(F.col("distance_m") <= radius_m)
+        .withColumn("similarity", similarity)
+        .select(*pair, computed_once("similarity"), "distance_m")
+        .where(F.col("similarity") >= min_similarity)
+    )
 
 
 def near_duplicates(
@@ -91,11 +126,9 @@ def near_duplicates(
 
     Businesses with the same point and name are compared as one, and told apart only in the result.
     """
-    name = match_form("nom_estab")
-    long_name = F.when(F.length(name) >= 3, name).alias("name")
-    businesses = checkpoint(
-        latest_per_year(establishments, "point", long_name, required=["point", "name"])
-    )
+    rows = dated_rows(establishments, "extraction_ts", "point", "name", required=["point"])
+    named = rows.where("length(name) >= 3").withColumn("name", without_accents("name"))
+    businesses = checkpoint(latest_of(named))
     members = businesses.select("year", F.struct("point", "name").alias("entry"), "id")
     identical = (
         members.groupBy("year", "entry")
@@ -103,12 +136,12 @@ def near_duplicates(
         .where("count > 1")
         .selectExpr("year", "entry AS a", "entry AS b", "1D AS similarity", "0D AS distance_m")
     )
+    similar = similar_neighbours(businesses, ["year"], radius_m, min_similarity)
+    # Each join streams the businesses, so the pairs of one large group come from many tasks.
+    firsts = join_lookup(members.toDF("year", "a", "one"), similar.union(identical), ["year", "a"])
     return (
-        checkpoint(similar_neighbours(businesses, ["year"], radius_m, min_similarity).unionByName(identical))
-        .join(members.toDF("year", "a", "one"), ["year", "a"])
-        .join(members.toDF("year", "b", "other"), ["year", "b"])
+        join_lookup(members.toDF("year", "b", "other"), firsts, ["year", "b"])
         .where("a != b OR one < other")
-        .selectExpr(
-            "year", "least(one, other) AS id_a", "greatest(one, other) AS id_b", "similarity", "distance_m"
-        )
+        .withColumns({"id_a": F.least("one", "other"), "id_b": F.greatest("one", "other")})
+        .select("year", "id_a", "id_b", "similarity", "distance_m")
     )

@@ -28,20 +28,24 @@ def dated_rows(
     return rows.dropna(subset=["year", *required])
 
 
-def latest_per_year(
-    establishments: DataFrame, *wanted: ColumnOrName, required: Sequence[str] = ()
-) -> DataFrame:
-    """Like :func:`dated_rows`, with one row per id and year: the one loaded last.
+def latest_of(rows: DataFrame) -> DataFrame:
+    """Of the rows of each ``id`` and ``year``, the one with the greatest ``extraction_ts``.
 
-    Ties go to the greatest values in the order of ``wanted``, so the choice is repeatable. It is a
-    maximum, which every task reduces before the shuffle, however often an id repeats.
+    Ties go to the greatest values in column order, so the choice is repeatable. It is a maximum,
+    which every task reduces before the shuffle, however often an id repeats.
     """
-    rows = dated_rows(establishments, "extraction_ts", *wanted, required=required)
-    values = F.struct(*rows.drop("id", "year").columns)
+    values = F.struct("extraction_ts", *rows.drop("id", "year", "extraction_ts").columns)
     latest = rows.groupBy("id", "year").agg(F.max(values).alias("latest"))
     return latest.select("id", "year", "latest.*").drop("extraction_ts")
 
 
+def latest_per_year(
+    establishments: DataFrame, *wanted: ColumnOrName, required: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`dated_rows`, with one row per id and year: the one loaded last."""
+    return latest_of(dated_rows(establishments, "extraction_ts", *wanted, required=required))
+
+
 def table_years(establishments: DataFrame) -> Column:
     """The years that have dated rows, as an array. Four digits bound its length."""
     periods = establishments.where("id IS NOT NULL").select("snapshot_period").distinct()

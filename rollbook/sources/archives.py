@@ -145,10 +145,9 @@ def _cut_records(texts: Iterator[str]) -> Iterator[list[str]]:
         if len(rest) > _MAX_RECORD_CHARS:
             raise ArchiveFault(BAD_CSV, "A record does not end")
         yield without_line_ends(lines)
-    rest = rest.removesuffix("\n")
-    if not _RECORD.fullmatch(rest):
+    if not _RECORD.fullmatch(rest.removesuffix("\n")):
         raise ArchiveFault(BAD_CSV, "A quote is never closed")
-    yield without_line_ends([rest + "\n"])
+    yield without_line_ends([rest if rest.endswith("\n") else rest + "\r\n"])
 
 
 def _count_cells(record: str) -> int:

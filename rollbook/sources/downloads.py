@@ -9,7 +9,7 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.naming import file_name
@@ -55,7 +55,7 @@ def request_url(url: str, timeout_seconds: float) -> Iterator[bytes]:
         raise RequestFailed(str(error)) from error
 
 
-def _request_recording(response: dict, attempt: int) -> Iterator[bytes]:
+def _request_recording(response: Row, attempt: int) -> Iterator[bytes]:
     if response["body"] is None:
         raise RequestFailed("The portal does not serve this URL")
     if attempt <= response["failing_requests"]:
@@ -111,7 +111,7 @@ def fetch_archives(
     ``portal`` is a recording ``(url, failing_requests, body)`` to use in place of the network.
     """
 
-    def fetch(link: dict) -> dict:
+    def fetch(link: Row) -> dict:
         def request(attempt: int) -> Iterator[bytes]:
             if "body" in link:
                 return _request_recording(link, attempt)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import to_iso
+from rollbook.functions.times import from_iso, to_iso
 from rollbook.sources import folders
 from rollbook.sources.tables import SCHEMAS
 
@@ -46,7 +46,16 @@ def is_archived(spark: SparkSession, report_dir: str, run_id: int) -> bool:
     return folders.is_completed(spark, f"{report_dir}/history/run-{run_id}")
 
 
-def read_reports(spark: SparkSession, report_dir: str, history: bool = False) -> DataFrame:
-    """The latest reports, or with ``history`` all archived ones, with their times as text."""
-    reader = spark.read.schema(_PUBLISHED_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
-    return reader.json(f"{report_dir}/{'history' if history else 'latest'}")
+def _read_json(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.json(folder, _PUBLISHED_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+
+
+def read_reports(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The latest reports as they were published, with their times as text."""
+    return _read_json(spark, f"{report_dir}/latest")
+
+
+def read_history(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The archived reports in the form of the ``run_reports`` table, ready for the audits of runs."""
+    archived = _read_json(spark, f"{report_dir}/history")
+    return archived.withColumns({name: from_iso(name) for name in _TIMES})

@@ -70,8 +70,9 @@ class ParquetStore:
         return written.get.get("n_rows", 0)
 
     def table_names(self) -> list[str]:
-        names = (name.partition("table_name=") for name in folders.children(self.spark, self.folder))
-        return [name for before, _, name in names if not before]
+        """The tables that hold rows."""
+        names = folders.children(self.spark, self.folder)
+        return [name.removeprefix("table_name=") for name in names if name.startswith("table_name=")]
 
     def read(self) -> DataFrame:
         """All stored rows, led by ``table_name``. A filter on it skips the other folders."""
@@ -80,7 +81,10 @@ class ParquetStore:
         return stored.parquet(self.folder).selectExpr("table_name", *map(_quoted, self.schema.names))
 
     def read_stream(self) -> DataFrame:
-        """The stored rows as a stream, which goes on with those of later loads."""
+        """The stored rows as a stream, which goes on with those of later loads.
+
+        A load that is written again after a crash has new files, so a stream may see it twice.
+        """
         stream = self.spark.readStream.schema(self.schema)
         return stream.parquet(self.folder, recursiveFileLookup=True)
 
@@ -88,7 +92,7 @@ class ParquetStore:
 class CatalogStore(ParquetStore):
     """A Parquet store whose periods are also tables of a catalog database, queryable by name.
 
-    A database serves one store. Without a name, it gets one that is derived from the folder.
+    Without a name, the database gets one that is derived from the folder.
     """
 
     def __init__(
@@ -101,32 +105,41 @@ class CatalogStore(ParquetStore):
     ):
         super().__init__(spark, folder, schema, dataset)
         self.database = database or f"rollbook_{folders.fingerprint(self.folder)}"
+        self._description = f"A snapshot of the store at {self.folder}"
 
     def _table(self, name: str) -> str:
         return f"{_quoted(self.database)}.{_quoted(name)}"
 
     def append(self, rows: DataFrame, load_id: str | None = None, few_files: bool = False) -> int:
         """Append as :class:`ParquetStore` does, creating the database and tables that are absent."""
-        self._claim_database()
+        registered = self._registered_tables()
         n_rows = super().append(rows, load_id, few_files)
-        catalog = self.spark.catalog
         for name in self.table_names():
-            table, location = self._table(name), f"{self.folder}/table_name={name}"
-            if catalog.tableExists(table):
-                catalog.refreshTable(table)
+            if name in registered:
+                self.spark.catalog.refreshTable(self._table(name))
             else:
-                catalog.createTable(table, location, "parquet", self.schema, recursiveFileLookup="true")
+                self.spark.catalog.createTable(
+                    self._table(name),
+                    path=f"{self.folder}/table_name={name}",
+                    source="parquet",
+                    schema=self.schema,
+                    description=self._description,
+                    recursiveFileLookup="true",
+                )
         return n_rows
 
-    def _claim_database(self) -> None:
-        """Create the database, or make sure that the existing one serves this store."""
-        name, purpose = _quoted(self.database), f"Snapshot tables of {self.folder}"
+    def _registered_tables(self) -> set[str]:
+        """This store's tables in the catalog. Those of another store would hide the new rows."""
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {name} COMMENT :purpose LOCATION :location",
-            {"purpose": purpose, "location": f"{self.folder}/_database"},
+            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
+            {"location": f"{self.folder}/_database"},
         )
-        if self.spark.catalog.getDatabase(name).description != purpose:
-            raise ValueError(f"The database {name} is in use for another store or purpose")
+        tables = self.spark.catalog.listTables(_quoted(self.database), f"{self.dataset}_*")
+        tables = [table for table in tables if not table.isTemporary]
+        for table in tables:
+            if table.description != self._description:
+                raise ValueError(f"The table {self._table(table.name)} belongs to another store")
+        return {table.name for table in tables}
 
     def read(self) -> DataFrame:
         """All stored rows, led by ``table_name``, as the catalog serves them."""

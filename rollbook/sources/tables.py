@@ -1,8 +1,10 @@
 """The input tables: their schemas, and how they are read from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.ordering import number_rows
 from rollbook.schema import CANONICAL_SCHEMA
 
 FILE_REPORT = """struct<
@@ -40,6 +42,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_pages(spark: SparkSession, path: str, page_url: str | None = None) -> DataFrame:
+    """Read a Parquet table of pages or, given the address they were saved from, HTML files.
+
+    Files are numbered in the order of their names.
+    """
+    if page_url is None:
+        return spark.read.parquet(path)
+    files = spark.read.text(path, wholetext=True).select(
+        F.lit(page_url).alias("url"), F.col("value").alias("html"), "_metadata.file_path"
+    )
+    return number_rows(files, ["file_path"], "page_id").drop("file_path")
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few splits to occupy them.
 

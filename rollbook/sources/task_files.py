@@ -88,7 +88,7 @@ class _StoredFile(io.RawIOBase):
 
 def open_seekable(source: str | bytes) -> io.BufferedIOBase:
     """Open a file's location, or its content, for random access."""
-    if isinstance(source, bytes):
+    if not isinstance(source, str):
         return io.BytesIO(source)
     try:
         return io.BufferedReader(_StoredFile(source), _READ_BUFFER_BYTES)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rollbook.jobs import ingest
-from rollbook.sources.reports import read_reports
+from rollbook.sources.reports import read_history
 from rollbook.sources.store import ParquetStore
 from tests.support import plain_ingest
 from tests.support.compare import assert_same_rows
@@ -95,7 +95,7 @@ def test_resumed_run_stores_each_link_once(spark, data_dir):
 
 def test_resumed_run_has_one_report_for_both_starts(spark, small_dir, tmp_path):
     ingest.resume_stopped_ingest(spark, small_dir, str(tmp_path))
-    (report,) = read_reports(spark, str(tmp_path / "reports"), history=True).collect()
+    (report,) = read_history(spark, str(tmp_path / "reports")).collect()
     assert len(list(tmp_path.glob("runs/*/waves/*"))) == 2
     assert len(report.file_reports) == len(plain_ingest.manifest(small_dir))
 

@@ -11,7 +11,7 @@ from rollbook.cli import find_jobs
 from rollbook.functions.geo import degrees
 from rollbook.jobs.sql import definitions
 from rollbook.operators.neighbourhoods import districts
-from rollbook.operators.proximity import nearest_first, sites_within
+from rollbook.operators.proximity import nearest_site, sites_within
 from rollbook.operators.similarity import similar_neighbours
 from tests.support import odd_tables
 from tests.support.builders import LINEAGE, stored_rows
@@ -55,7 +55,7 @@ def test_weight_in_reach_and_nearest_site_are_exact(spark, crowd, tile):
     found = (
         sites_within(sites, sites, ["g"], 120, 240, crowd, tile)
         .groupBy("probe")
-        .agg(F.sum("weight").alias("weight"), nearest_first("distance_m", "site").alias("nearest"))
+        .agg(F.sum("weight").alias("weight"), nearest_site().alias("nearest"))
     )
     assert_same_rows(found.select("probe", "weight", "nearest.site", "nearest.distance_m"), expected)
 
