@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import identity, mastering, similarity
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_table, spread
 from rollbook.workspace import output_folder, save
 
 
@@ -30,6 +30,6 @@ def master_establishments(
 ) -> DataFrame:
     """Write one master record per real business, and the table from stored records to masters."""
     folder = output_folder(spark, output_dir)
-    masters, assignments = mastering.resolve(read_table(spark, data_dir, "establishments"))
+    masters, assignments = mastering.resolve(spread(read_table(spark, data_dir, "establishments")))
     save(assignments, f"{folder}/assignments")
     return save(masters, f"{folder}/masters")

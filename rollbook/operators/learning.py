@@ -182,6 +182,7 @@ def closure_risks(establishments: DataFrame, first_test_year: int = 2021) -> Dat
         LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4),
     ]
     encoder, model = Pipeline(stages=stages).fit(training).stages
+    # Scored as an expression: the fitted model refers to the session, which cannot be sent to tasks.
     weights = F.map_from_arrays(string_array(encoder.vocabulary), F.lit(model.coefficients.toArray()))
     log_odds = F.aggregate(
         "traits",

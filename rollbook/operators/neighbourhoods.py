@@ -75,6 +75,19 @@ def _mark_cores(sites: DataFrame, radius_m: float, min_neighbours: int) -> DataF
     return sites.join(counted, ["year", "site"], "left").withColumn("is_core", is_core)
 
 
+def _contested_sites(packed: DataFrame, components: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
+    """The sites of packed cells that might reach a packed cell of another component."""
+    firsts = with_component(packed.where("site = first_site"), "node", components, "component")
+    # A site lies within the radius of its cell's first site, so what it reaches lies within twice that.
+    contested = (
+        in_cells_around(firsts, 2 * radius_m, cell_m)
+        .groupBy(_cell_label().alias("cell"))
+        .agg((F.min("component") != F.max("component")).alias("is_contested"))
+        .where("is_contested")
+    )
+    return join_lookup(packed, contested, "cell", "left_semi")
+
+
 def _link_cells(sites: DataFrame, radius_m: float, cell_m: float) -> tuple[DataFrame, DataFrame]:
     """The pairs ``(a, b)`` in which node ``a`` reaches a core of cell ``b``, and the components.
 
@@ -88,22 +101,17 @@ def _link_cells(sites: DataFrame, radius_m: float, cell_m: float) -> tuple[DataF
         return checkpoint(found.select(F.col("probe").alias("a"), _cell_label().alias("b")).distinct())
 
     def connect(links: DataFrame) -> DataFrame:
-        return checkpoint(connected_components(links.where(~F.col("a").startswith(_BORDER))))
+        return connected_components(links.where(~F.col("a").startswith(_BORDER)))
 
     links = search(sites.where("NOT is_packed OR site = first_site"))
     components = connect(links)
     packed = sites.where("is_packed")
-    if packed.isEmpty():
-        return links, components
-    cells = with_component(packed.where("site = first_site"), "node", components, "component")
-    contested = (
-        in_cells_around(cells, 2 * radius_m, cell_m)
-        .groupBy(_cell_label().alias("cell"))
-        .agg((F.min("component") != F.max("component")).alias("is_contested"))
-        .where("is_contested")
-    )
-    links = links.union(search(packed.join(contested, "cell", "left_semi")))
-    return links, connect(links)
+    if not packed.isEmpty():
+        contested = _contested_sites(packed, components, radius_m, cell_m)
+        if not contested.isEmpty():
+            links = links.union(search(contested))
+            components = connect(links)
+    return links, components
 
 
 def districts(

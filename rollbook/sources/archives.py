@@ -49,8 +49,8 @@ _UNREADABLE = (
 )
 
 # A quote opens a quoted cell only at the start of a cell; anywhere else it is ordinary text.
-_QUOTED = re.compile(r'"(?<![^,\n]")(?:[^"]++|"")*+"')
-_RECORD = re.compile(rf'(?:[^"\n]++|{_QUOTED.pattern}|(?<=[^,\n])")*+')
+_QUOTED = re.compile(r'"(?<![^,\n]")[^"]*+(?:""[^"]*+)*+"')
+_RECORD = re.compile(rf'[^"\n]*+(?:(?:{_QUOTED.pattern}|(?<=[^,\n])")[^"\n]*+)*+')
 _LINE_OR_REST = re.compile(rf"{_RECORD.pattern}\n|.+", re.DOTALL)
 
 _ASCII_BYTES = bytes(range(0x80))

@@ -88,12 +88,15 @@ def download(request: Callable[[int], Iterator[bytes]], path: str, policy: Fetch
 
 
 def _landing_path(spark: SparkSession, landing_dir: str, url: str) -> Column:
-    """A folder of its own for each URL, so that equal file names never overwrite each other."""
+    """A folder of its own for each URL, so that equal file names never overwrite each other.
+
+    The folders lie in 256 shards, which keeps any one listing short.
+    """
     folders.create(spark, landing_dir)
     # A leading "." or "_" would hide the file, and ".." would lead out of its folder.
     name = F.regexp_replace(file_name(url), "^[._]", "file$0")
-    root = F.lit(folders.qualify(spark, landing_dir))
-    return F.concat_ws("/", root, F.substring(F.sha2(url, 256), 1, 32), name)
+    root, digest = F.lit(folders.qualify(spark, landing_dir)), F.sha2(url, 256)
+    return F.concat_ws("/", root, F.substring(digest, 1, 2), F.substring(digest, 3, 30), name)
 
 
 def fetch_archives(

@@ -20,15 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder that lasts as long as the process.
     A cluster must name one, because its machines do not share their disks.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="rollbook-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir() or ""
+    if configured and not in_use.startswith(f"{folders.qualify(spark, configured)}/"):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="rollbook-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

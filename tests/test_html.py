@@ -1,7 +1,10 @@
+import random
+
 from pyspark.sql import functions as F
 
 from rollbook.functions import html
 from tests.support.compare import assert_maps, evaluate
+from tests.support.plain_ingest import Page
 
 
 def links(page):
@@ -67,6 +70,18 @@ def test_span_is_found_by_its_exact_id(spark):
     assert_maps(spark, lambda page: html.span_text(page, "n"), cases)
 
 
+def test_any_jumble_of_markup_reads_as_an_html_parser_reads_it(spark):
+    pieces = [
+        *('<a href="x&amp;y">', "<A title='>' HREF=z>", "<a name=n>", '<a href="">', "</a>", "</A >"),
+        *("<abbr href=x>", "</abbr>", '<img alt="</a>">', "<b>", "<br/>", "<!-- <a href=c> -->"),
+        *("<script></script>", " ", "\n", "é", " < ", ">", "'", '"', "&lt;", "&#65;", "&nbsp;"),
+    ]
+    pick = random.Random(7)
+    pages = ["".join(pick.choices(pieces, k=25)) for _ in range(2000)]
+    parsed = {page: Page({"page_id": 0, "url": "", "html": page}).anchors for page in pages}
+    assert_maps(spark, links, {page: list(map(list, anchors)) for page, anchors in parsed.items()})
+
+
 def test_pages_of_megabytes_are_read_whole(spark):
     filler = "<p class='x'>word</p><!-- c --> < " * 60_000
     page = f"{filler}<a href=1>{'<b>x</b>' * 60_000}</a>{filler}<a href=2>end</a>{filler}"
