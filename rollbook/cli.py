@@ -14,12 +14,12 @@ from rollbook import jobs
 from rollbook.operators.accounting import summarize
 from rollbook.plans.ingest import IngestOptions, ingest
 from rollbook.plans.load import ReadOptions, load_landed
-from rollbook.schema import DATASET
+from rollbook.schema import DATASET, DEFAULT_ALIASES
 from rollbook.session import build_session
 from rollbook.sources.archives import DEFAULT_ENCODING
 from rollbook.sources.downloads import FetchPolicy
 from rollbook.sources.store import ParquetStore, open_store
-from rollbook.sources.tables import read_pages
+from rollbook.sources.tables import read_aliases, read_pages
 from rollbook.streaming.ingest import IncrementalIngest, landed_stream
 from rollbook.streaming.sinks import await_all
 
@@ -41,8 +41,9 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore:
     return open_store(spark, args.sink, args.store_dir, args.database, args.dataset)
 
 
-def _read_options(args: argparse.Namespace) -> ReadOptions:
-    return ReadOptions(dataset=args.dataset, encoding=args.encoding)
+def _read_options(spark: SparkSession, args: argparse.Namespace) -> ReadOptions:
+    aliases = read_aliases(spark, args.aliases_dir) if args.aliases_dir else DEFAULT_ALIASES
+    return ReadOptions(dataset=args.dataset, aliases=aliases, encoding=args.encoding)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +58,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         strict_names=args.strict_names,
         run_dir=args.run_dir,
         fetch=FetchPolicy(first_wait_seconds=args.retry_wait, connections=args.connections),
-        read=_read_options(args),
+        read=_read_options(spark, args),
     )
     pages = read_pages(spark, args.pages, args.page_url)
     summarize(ingest(pages, options).outcomes()).show()
@@ -65,12 +66,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     store, now = _store(spark, args), datetime.now(UTC).isoformat()
-    outcomes = load_landed(args.landing_dir, store, args.quarantine_dir, now, _read_options(args))
+    outcomes = load_landed(args.landing_dir, store, args.quarantine_dir, now, _read_options(spark, args))
     summarize(outcomes).show()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = IncrementalIngest(_store(spark, args), args.state_dir, _read_options(args))
+    job = IncrementalIngest(_store(spark, args), args.state_dir, _read_options(spark, args))
     await_all(job.start(landed_stream(spark, args.landing_dir)))
 
 
@@ -92,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--database", default="rollbook", help="database of the table sink")
     loading.add_argument("--dataset", default=DATASET, help="the registry's name in URLs and tables")
     loading.add_argument("--encoding", default=DEFAULT_ENCODING, help="encoding of the CSV files")
+    loading.add_argument("--aliases-dir", help="folder of a column_aliases table to map headers with")
 
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     parser.add_argument("--log-level", default="INFO", type=str.upper)

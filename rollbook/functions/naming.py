@@ -10,10 +10,19 @@ from rollbook.functions.text import first_match, null_if_empty, trimmed
 from rollbook.functions.urls import last_segment, url_path, without_query
 from rollbook.schema import DATASET, UNKNOWN
 
-_FULL_DATE = "[0-9]{8}"
-_ANY_DATE = "[0-9]{8}|[0-9]{4}(?:_[0-9]{2})?"
-_DICTIONARY_MEMBER = "(?i)diccionario_de_datos"
+# The portal's conventions. DATASET stands for the registry's name, and DATE for a date pattern.
+_ARCHIVE_PATH = r"(?i)/contenidos/masiva/DATASET/\d{4}/DATASET_\d\d(?:-\d\d)?_(?:DATE)_csv\.zip\z"
+_FULL_DATE = r"\d{8}"
+_ANY_DATE = r"\d{8}|\d{4}|\d{4}_\d\d"
+_FEDERATION = r"(?i)DATASET_(\d{1,2}(?:-\d{1,2})?)_"
+_YEAR = r"(20\d\d)"
+_DEFAULT_FILE_NAME = "DATASET_download_csv.zip"
 _CSV_MEMBER = r"(?i)\.csv\z"
+_DICTIONARY_MEMBER = "(?i)diccionario_de_datos"
+_METADATA_MEMBER = "metadatos_DATASET"
+_METADATA_LABEL = "Identifier:"
+
+# The first and last year that a date in a file name can plausibly mean.
 _RELEASE_YEARS = (2000, 2030)
 
 
@@ -22,21 +31,19 @@ def is_archive_link(url: ColumnOrName, dataset: str = DATASET, strict: bool = Fa
 
     The date in the name has eight digits or, unless ``strict``, the form ``YYYY`` or ``YYYY_MM``.
     """
-    name, date = re.escape(dataset), _FULL_DATE if strict else _ANY_DATE
-    folder = f"/contenidos/masiva/{name}/[0-9]{{4}}/"
-    file = rf"{name}_[0-9]{{2}}(?:-[0-9]{{2}})?_(?:{date})_csv\.zip"
-    return url_path(url).rlike(rf"(?i){folder}{file}\z")
+    pattern = _ARCHIVE_PATH.replace("DATE", _FULL_DATE if strict else _ANY_DATE)
+    return url_path(url).rlike(pattern.replace("DATASET", re.escape(dataset)))
 
 
 def url_federation(url: ColumnOrName, dataset: str = DATASET) -> Column:
     """The federation that a URL names, such as ``09`` or ``31-33``; null if it names none."""
-    token = first_match(url, f"(?i){re.escape(dataset)}_([0-9]{{1,2}}(?:-[0-9]{{1,2}})?)_")
-    return F.regexp_replace(token, r"^[0-9]\z", "0$0")
+    token = first_match(url, _FEDERATION.replace("DATASET", re.escape(dataset)))
+    return F.regexp_replace(token, r"^\d\z", "0$0")
 
 
 def file_name(url: ColumnOrName, dataset: str = DATASET) -> Column:
     """The name that a download gets."""
-    return F.coalesce(last_segment(url), F.lit(f"{dataset}_download_csv.zip"))
+    return F.coalesce(last_segment(url), F.lit(_DEFAULT_FILE_NAME.replace("DATASET", dataset)))
 
 
 def mirrored_path(url: ColumnOrName, root: str) -> Column:
@@ -54,17 +61,17 @@ def is_dictionary_member(member: Column) -> Column:
 
 def metadata_marker(dataset: str = DATASET) -> str:
     """What the lower-cased name of a metadata member contains."""
-    return f"metadatos_{dataset}".lower()
+    return _METADATA_MEMBER.replace("DATASET", dataset.lower())
 
 
 def period_from_name(url: ColumnOrName) -> Column:
     """The first ``20dd`` in the URL's file name; null if there is none."""
-    return first_match(last_segment(url), "(20[0-9]{2})")
+    return first_match(last_segment(url), _YEAR)
 
 
 def period_from_metadata(first_line: ColumnOrName) -> Column:
     """The label in the first line of a metadata member; null if the line holds none."""
-    label = trimmed(F.replace(first_line, F.lit("Identifier:")))
+    label = trimmed(F.replace(first_line, F.lit(_METADATA_LABEL)))
     return null_if_empty(F.lower(F.translate(label, ".-", "__")))
 
 

@@ -44,6 +44,7 @@ class IngestOptions:
     ``sink`` is ``table``, for catalog tables in ``database`` over ``store_dir``, or ``parquet``.
     ``strict_names`` accepts only archives with an eight-digit date. Name a ``run_dir`` to be able to
     resume the run. ``extraction_ts`` is stamped on every row and defaults to the run's start.
+    ``links_per_wave`` bounds the work that a stop can cost, and keeps a wave's layouts broadcastable.
     """
 
     landing_dir: str
@@ -56,7 +57,7 @@ class IngestOptions:
     strict_names: bool = False
     run_dir: str | None = None
     extraction_ts: str | None = None
-    links_per_wave: int = 100_000
+    links_per_wave: int = 50_000
     fetch: FetchPolicy = FetchPolicy()
     read: ReadOptions = ReadOptions()
 
@@ -139,6 +140,7 @@ class IngestRun:
             report = checkpoint(accounting.run_report(self._facts | times, self.outcomes()))
             reports.write_reports(report, report_dir)
             reports.archive_report(report, report_dir, run_id)
+            log.info("Wrote the report of run %d to %s", run_id, report_dir)
         return self
 
     def outcomes(self) -> DataFrame:

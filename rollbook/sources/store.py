@@ -112,13 +112,22 @@ class CatalogStore(ParquetStore):
 
     def append(self, rows: DataFrame, load_id: str | None = None, few_files: bool = False) -> int:
         """Append as :class:`ParquetStore` does, creating the database and tables that are absent."""
-        registered = self._registered_tables()
+        self._refuse_foreign_tables()
         n_rows = super().append(rows, load_id, few_files)
-        for name in self.table_names():
-            if name in registered:
-                self.spark.catalog.refreshTable(self._table(name))
-            else:
-                self.spark.catalog.createTable(
+        for name in self.register_tables():
+            self.spark.catalog.refreshTable(self._table(name))
+        return n_rows
+
+    def register_tables(self) -> list[str]:
+        """Enter the stored tables that the catalog does not know yet, and return the names of all."""
+        names, catalog = self.table_names(), self.spark.catalog
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
+            {"location": f"{self.folder}/_database"},
+        )
+        for name in names:
+            if not catalog.tableExists(self._table(name)):
+                catalog.createTable(
                     self._table(name),
                     path=f"{self.folder}/table_name={name}",
                     source="parquet",
@@ -126,29 +135,24 @@ class CatalogStore(ParquetStore):
                     description=self._description,
                     recursiveFileLookup="true",
                 )
-        return n_rows
-
-    def _registered_tables(self) -> set[str]:
-        """This store's tables in the catalog. Those of another store would hide the new rows."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
-            {"location": f"{self.folder}/_database"},
-        )
-        tables = self.spark.catalog.listTables(_quoted(self.database), f"{self.dataset}_*")
-        tables = [table for table in tables if not table.isTemporary]
-        for table in tables:
-            if table.description != self._description:
-                raise ValueError(f"The table {self._table(table.name)} belongs to another store")
-        return {table.name for table in tables}
+        return names
 
     def read(self) -> DataFrame:
         """All stored rows, led by ``table_name``, as the catalog serves them."""
         tables = [
             self.spark.table(self._table(name)).select(F.lit(name).alias("table_name"), "*")
-            for name in self.table_names()
+            for name in self.register_tables()
         ]
         return reduce(DataFrame.union, tables) if tables else super().read()
 
+    def _refuse_foreign_tables(self) -> None:
+        """A table of the same name that belongs to another store would hide the new rows."""
+        catalog, database = self.spark.catalog, _quoted(self.database)
+        if catalog.databaseExists(database):
+            for table in catalog.listTables(database, f"{self.dataset}_*"):
+                if not table.isTemporary and table.description != self._description:
+                    raise ValueError(f"The table {self._table(table.name)} belongs to another store")
+
 
 def open_store(
     spark: SparkSession, sink: str, folder: str, database: str | None = None, dataset: str = DATASET

@@ -15,8 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Checksum files would double the many tiny files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -50,9 +51,9 @@ def empty_dir(tmp_path_factory, small_dir) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), tables, like=small_dir)
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=["odd", pytest.param("sample", marks=pytest.mark.slow)])
 def data_dir(request) -> str:
-    """Runs a test on the sample tables, and again on tables full of odd rows."""
+    """Runs a test on tables full of odd rows, and again on the sample tables."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

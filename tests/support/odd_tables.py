@@ -11,8 +11,8 @@ from zipfile import ZIP_BZIP2
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rollbook.schema import DEFAULT_ALIASES, SOURCE_COLUMNS
-from tests.support.builders import HEADER, damaged, zipped
+from rollbook.schema import CANONICAL_COLUMNS, DEFAULT_ALIASES
+from tests.support.builders import HEADER, LINEAGE, damaged, zipped
 
 HOST = "https://portal.example"
 FOLDER = "/contenidos/masiva/padron/2024/"
@@ -24,7 +24,7 @@ FILES = [f"data/downloads/portal.example{FOLDER}padron_09_{date}_csv.zip" for da
 VALUES = {
     "id": [None, "", "007", "7", " 7", "T-1", "9" * 18, "9" * 19, "é", "😀", *map(str, range(100, 190))],
     "nom_estab": [
-        *(None, "", " \t", "AB", "CAFÉ", "café ", "CAFÃ\x89", "Ã", "TALLER \u0085LUNA"),
+        *(None, "", " \t", "AB", "CAFÉ", "café ", "CAFÃ\x89", "Ã", "TALLER\u00a0\u0085LUNA"),
         *("TALLER LUNA", "TALLER LUNA II", "TALLER LUNAS", "PEÑA\nAZUL", "PENA AZUL", "😀😀😀 SOL", "€Ã©"),
     ],
     "raz_social": [None, None, ".,", "SOL, S.A. DE C.V.", "sol  sa de cv", "LUNA SA", "LÚNA SA"],
@@ -92,14 +92,28 @@ def _establishments(pick: random.Random) -> list[dict]:
         return tuple(f"{centre + pick.randint(-6, 6) * scale:.7f}" for centre in (19.29, -99.07))
 
     rows = [
-        dict.fromkeys(SOURCE_COLUMNS)
+        dict.fromkeys(CANONICAL_COLUMNS)
         | {name: pick.choice(values) for name, values in VALUES.items()}
         | dict(zip(("latitud", "longitud"), point()))
         for _ in range(1200)
     ]
     reruns = [row | {"extraction_ts": pick.choice(VALUES["extraction_ts"])} for row in rows[:100]]
     conflicts = [row | {"per_ocu": pick.choice(VALUES["per_ocu"])} for row in rows[80:300]]
-    return rows + reruns + conflicts + rows[:20]
+    return rows + reruns + conflicts + rows[:20] + _linked_chains()
+
+
+def _linked_chains() -> list[dict]:
+    """Groups of ids, of one year and one file, in which each id shares a key with the next only."""
+    return [
+        dict.fromkeys(CANONICAL_COLUMNS)
+        | LINEAGE
+        | {"id": f"{group}-{n}", "federation": "15", "clee": f"{group}-{n + step}"}
+        | ({"telefono": f"55555501{group}{n + step}"} if (n + step) % 2 else {})
+        | ({} if (n + step) % 2 else {"correoelec": f"{group}{n + step}@x.example"})
+        for group, length in enumerate((2, 3, 5))
+        for n in range(length)
+        for step in (0, 1)
+    ]
 
 
 def _page_anchors(pick: random.Random) -> list[dict]:
@@ -109,7 +123,7 @@ def _page_anchors(pick: random.Random) -> list[dict]:
         visit = {"visit_id": visit_id, "page_url": page_url}
         visit["seen_at"] = START + timedelta(days=pick.randrange(6))
         for pos in range(pick.choice([1, 1, 12])):
-            text = pick.choice([None, "", " ", " Norte\n", "CSV"])
+            text = pick.choice([None, "", "\u00a0", " Norte\n", "CSV"])
             rows.append(visit | {"pos": pos, "href": pick.choice(HREFS), "link_text": text})
     return rows + rows[:25]
 
@@ -129,8 +143,11 @@ def _raw_files(pick: random.Random) -> list[dict]:
 
 
 def _raw_rows(pick: random.Random) -> list[dict]:
+    def cell() -> str | None:
+        return pick.choice(CELLS) if pick.random() < 0.7 else str(pick.randrange(150, 200))
+
     return [
-        {"file_id": file_id, "row_no": row_no, "cells": pick.choices(CELLS, k=pick.randrange(10))}
+        {"file_id": file_id, "row_no": row_no, "cells": [cell() for _ in range(pick.randrange(10))]}
         for file_id in range(2, 22)
         for row_no in range(1, pick.choice([1, 5, 15]))
     ]
@@ -163,6 +180,7 @@ def _run_reports(pick: random.Random) -> list[dict]:
                 "errors": pick.choice([[], ["one"]]),
             }
         )
+    rows[0]["file_reports"].append(LINEAGE | {"written_rows": len(_linked_chains())})
     return rows + rows[:10]
 
 
@@ -177,7 +195,7 @@ def _portal_archives() -> list[dict]:
         "05_1124": damaged(("metadatos_padron.txt", "FLIP"), data, ("diccionario_de_datos.csv", "FLIP")),
         "06_1124": zipped(("metadatos_padron", "(corte/ñ)"), data, compression=ZIP_BZIP2),
         "07_2024": zipped(("data.csv", HEADER), ("Diccionario_de_Datos/a.csv", "name\n")),
-        "08_2024": zipped(("data.csv", ("﻿" + HEADER + "1,CAFÉ\n").encode())),
+        "08_2024": zipped(("data.csv", ("\ufeff" + HEADER + "1,CAFÉ\n").encode())),
         "09_2024": b"",
         "09_2025": zipped(data)[:-30],
         "10_2024": zipped(),

@@ -21,7 +21,7 @@ def test_chains_stars_and_tangles_are_connected(spark, many_partitions, remainde
     edges = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(300)]
     edges += [("hub", f"leaf{n}") for n in range(300)]
     edges += [(str(pick.randrange(500)), str(pick.randrange(500))) for _ in range(300)]
-    edges += [("loop", "loop"), ("", "😀"), ("😀", ""), ("￿", "😀")]
+    edges += [("loop", "loop"), ("", "😀"), ("😀", ""), ("\uffff", "😀")]
     table = spark.createDataFrame(edges, "a string, b string")
     assert_same_rows(connected_components(table, remainder_edges), merged_sets(edges))
 

@@ -54,8 +54,8 @@ def test_entities_are_decoded_once(spark):
     cases = {
         "a&amp;b&lt;&gt;&quot;&nbsp;": 'a&b<>"\xa0',
         "&amp;lt; &#38;amp;": "&lt; &amp;",
-        "&#237;&#xF3;&#X1F600;&#00065;&#xFEFF;": "íó😀A﻿",
-        "&#0;&#xD800;&#99999999999;": "�" * 3,
+        "&#237;&#xF3;&#X1F600;&#00065;&#xFEFF;": "íó😀A\ufeff",
+        "&#0;&#xD800;&#99999999999;": "\ufffd" * 3,
         "R&D &copy; &amp &#; &": "R&D &copy; &amp &#; &",
     }
     assert_maps(spark, html.decode_entities, cases)

@@ -30,6 +30,7 @@ def columns_read(plan):
     return {field.split(":")[0] for schema in schemas for field in schema.split(",")}
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", find_jobs())
 def test_every_job_accepts_empty_tables_and_plans_no_cross_join(spark, empty_dir, plan_of, name):
     result = find_jobs()[name](spark, empty_dir)

@@ -47,6 +47,12 @@ def test_catalog_tables_are_queryable_by_name(spark, tmp_path):
     assert_same_rows(table, rows.where("snapshot_period = '2020'"))
 
 
+def test_new_catalog_picks_up_an_existing_store(spark, tmp_path):
+    ParquetStore(spark, str(tmp_path)).append(periods(spark, "2020", "2020"))
+    assert CatalogStore(spark, str(tmp_path), "adopted").register_tables() == ["padron_2020"]
+    assert spark.table("adopted.padron_2020").count() == 2
+
+
 def test_table_of_another_store_is_not_mistaken_for_ones_own(spark, tmp_path):
     CatalogStore(spark, str(tmp_path / "one"), "taken").append(periods(spark, "2020"))
     with pytest.raises(ValueError, match="another"):

@@ -10,7 +10,7 @@ from tests.support.compare import assert_maps, evaluate
 
 
 def test_folding_knows_unicode_white_space_and_keeps_accents(spark):
-    cases = {"  peña\u0085\t azul　": "PEÑA AZUL", " \n": None, None: None, "a\x1fb": "A\x1fB"}
+    cases = {"\u00a0 peña\u0085\t azul\u3000": "PEÑA AZUL", " \n": None, None: None, "a\x1fb": "A\x1fB"}
     assert_maps(spark, text.folded, cases)
 
 
