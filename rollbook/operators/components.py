@@ -17,7 +17,7 @@ from rollbook.operators.joins import join_lookup
 from rollbook.workspace import checkpoint_measured, new_folder, save
 
 # Once no more edges than this are left, one task finishes faster than further passes would.
-REMAINDER_EDGES = 250_000
+REMAINDER_EDGES = 1_000_000
 
 
 def shared_key_links(keyed: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ from rollbook.workspace import checkpoint, new_folder, once
 log = logging.getLogger(__name__)
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
+
+# The only wave of a run without links. It gives the empty outcomes their columns.
 _NO_LINKS = (0, 0)
 
 
@@ -156,7 +158,9 @@ class IngestRun:
         return f"{self._folder}/waves/{first}-{last}"
 
     def _next_wave(self, max_links: int) -> tuple[int, int]:
-        first, last = max(self._waves(), default=(0, 0))
+        if max_links < 1:
+            raise ValueError("A wave needs at least one link")
+        first, last = max(self._waves(), default=_NO_LINKS)
         if last and not folders.completed(self.spark, f"{self._wave_folder(first, last)}/outcomes"):
             return first, last
         return last + 1, min(last + max_links, self.selected_links)

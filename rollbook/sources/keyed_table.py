@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
 from rollbook.sources import folders
+from rollbook.workspace import checkpoint
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -17,7 +18,7 @@ class KeyedTable:
     A version is one Spark write and counts once that has committed, so readers see all of it or
     none. Writing a version that exists changes nothing, which makes replayed batches harmless.
     Once ``max_changes`` versions of changes have piled up, the next is written in full, and the
-    folders before it are no longer read. A table has one writer at a time.
+    folders before it are no longer read. Keys are never null, and there is one writer at a time.
     """
 
     def __init__(
@@ -45,12 +46,14 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         live = self._live_versions()
         if len(live) > self.max_changes:
+            changes = checkpoint(changes)
             kept = join_lookup(self.read(), changes.select(self.keys).distinct(), self.keys, "left_anti")
-            self.replace(rows.unionByName(kept), version)
+            self.replace(changes.where("NOT _cleared").drop("_cleared").unionByName(kept), version)
         else:
             self._write(changes, _CHANGES if live else _FULL, version)
 
     def read(self) -> DataFrame:
+        """The current rows: for each key, those of the newest version that mentions it."""
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")

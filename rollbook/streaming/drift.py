@@ -41,4 +41,5 @@ class DriftWatcher:
 
     def alerts(self) -> DataFrame:
         """Each finding, with a file of the batch that first showed it."""
-        return self.spark.read.parquet(f"{self.folder}/alerts")
+        schema = "kind string, column_name string, file_id bigint, staged_at timestamp"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts")

@@ -42,4 +42,4 @@ class LinkWatcher:
 
     def queue(self) -> DataFrame:
         """``(href, federation)`` of every queued link, ready for ``fetch_archives``."""
-        return self.spark.read.parquet(f"{self.folder}/queue")
+        return self.spark.read.schema("href string, federation string").parquet(f"{self.folder}/queue")

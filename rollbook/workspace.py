@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     in_use = context.getCheckpointDir() or ""
-    if configured and not in_use.startswith(f"{folders.qualify(spark, configured)}/"):
+    if configured and not in_use.startswith(folders.qualify(spark, configured).rstrip("/") + "/"):
         context.setCheckpointDir(configured)
     elif not in_use:
         if not context.master.startswith("local"):
