@@ -6,41 +6,82 @@ which is the usual case here. So the choice between broadcasting and salting is
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollbook.workspace import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 500_000
 
-# Only this many keys are salted. Any other holds less than that fraction of the rows.
+# Only this many keys are salted. Any other gives less than that fraction of the joined rows.
 _MAX_HOT_KEYS = 10_000
 
+# What a row takes in a join's hash table besides its values, and what any one value takes at least.
+_ROW_BYTES, _VALUE_BYTES = 64, 8
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case T.ArrayType(elementType=element):
+            content = F.aggregate(value, F.expr("0L"), lambda total, one: total + _value_bytes(one, element))
+        case T.MapType(keyType=key, valueType=item):
+            keys = _value_bytes(F.map_keys(value), T.ArrayType(key))
+            content = keys + _value_bytes(F.map_values(value), T.ArrayType(item))
+        case _:
+            return F.lit(_VALUE_BYTES)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _VALUE_BYTES
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """``lookup``, computed once, and whether it is small enough to broadcast."""
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in lookup.schema)
+    lookup, n_bytes = checkpoint_measured(lookup, F.sum(sum(values) + _ROW_BYTES))
+    return lookup, n_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute ``lookup`` once, and mark it for broadcast if it proves small. For keys that are not hot."""
+    lookup, small = _measured(lookup)
+    return F.broadcast(lookup) if small else lookup
+
+
+def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], fans_out: bool) -> DataFrame:
+    """The keys that give more joined rows than one task should make, and the ``_slices`` each needs."""
+    counts = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
+    joined = F.col("_rows").cast("double")
+    if fans_out:
+        partners = lookup.groupBy(keys).agg(F.count("*").alias("_partners"))
+        counts, joined = counts.join(partners, keys, "left"), joined * F.coalesce("_partners", F.lit(1))
+    slices = F.least(F.ceil(joined / ROWS_PER_SLICE), "_rows").alias("_slices")
+    return counts.select(*keys, slices).where("_slices > 1").orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", stored: bool = False
 ) -> DataFrame:
     """Give what ``rows.join(lookup, keys, how)`` gives, for an inner, left, semi or anti join.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast, and ``rows`` are not
     shuffled at all. Otherwise each hot key is cut into slices, which get a copy of its lookup rows.
+    That reads ``rows`` twice, so they are checkpointed first unless they are ``stored`` already.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    lookup, n_bytes = checkpoint_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if n_bytes <= BROADCAST_BYTES:
+    lookup, small = _measured(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = checkpoint(
-        rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_HOT_KEYS)
-    )
+    rows = rows if stored else checkpoint(rows)
+    hot = checkpoint(_hot_keys(rows, lookup, keys, fans_out=how in ("inner", "left")))
     slices = F.coalesce("_slices", F.lit(1))
-    # A row's partition is the same when a lost task is repeated, which a random salt is not.
-    salts = (F.pmod(F.spark_partition_id(), slices), F.explode(F.sequence(F.lit(0), slices - 1)))
+    # A row's hash is the same when a lost task is repeated, which a random salt is not.
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    salts = (F.pmod(row_hash, slices), F.explode(F.sequence(F.lit(0), slices - 1)))
     rows, lookup = (
         side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_slices")
         for side, salt in zip((rows, lookup), salts)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from rollbook.cli import find_jobs
 from rollbook.jobs.sql import definitions
+from rollbook.operators import joins
 from rollbook.operators.joins import join_lookup
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -23,10 +24,40 @@ def test_salted_join_equals_a_plain_one(rows, lookup, salted_joins, how):
     assert_same_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
-def test_large_lookup_is_not_broadcast_and_its_hot_key_is_shared_out(rows, lookup, salted_joins):
-    hot = join_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id()).where("key = 0")
+def largest_share_of_hot_key(joined) -> float:
+    hot = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
     shares = dict(hot.groupBy("task").count().collect())
-    assert len(shares) <= 8 and max(shares.values()) < sum(shares.values()) / 3
+    return max(shares.values()) / sum(shares.values())
+
+
+def test_hot_key_is_shared_out_even_if_it_comes_from_one_partition(rows, lookup, salted_joins):
+    assert largest_share_of_hot_key(join_lookup(rows.coalesce(1), lookup, "key")) < 1 / 3
+
+
+def test_key_with_few_rows_but_many_partners_is_shared_out(spark, salted_joins, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 1000)
+    few, many = (spark.range(0, n, 1, 1).selectExpr("id DIV 5000 AS key", f"id AS n{n}") for n in (500, 900))
+    assert largest_share_of_hot_key(join_lookup(few, many, "key")) < 1 / 3
+
+
+def test_derived_rows_are_computed_once(spark, rows, lookup, salted_joins):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    join_lookup(rows.coalesce(4).mapInArrow(counting, rows.schema), lookup, "key").count()
+    assert computed.value == 3200
+
+
+def test_nested_values_count_towards_the_broadcast_limit(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    for length, broadcast in ((10, True), (10_000, False)):
+        nested = spark.range(2).selectExpr("id", f"array(struct(map(id, repeat('x', {length})))) AS value")
+        plan = spark.range(9).join(joins.broadcast_if_small(nested), "id")._jdf.queryExecution().toString()
+        assert ("BroadcastHashJoin" in plan) == broadcast
 
 
 @pytest.mark.parametrize(
