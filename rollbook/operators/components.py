@@ -1,96 +1,110 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local merging and randomized contraction.
 
-In each pass every node merges into the member of its neighbourhood with the smallest hash. That
-shrinks any graph by a constant factor, so long chains need only a logarithmic number of passes.
-A pass is one aggregation and two joins, and no node's neighbours are ever gathered in one place.
+In each pass every task reduces the edges that it holds to stars, each named after its smallest
+node. Every node then joins one of its stars, chosen by a hash that changes with the pass, and only
+the edges between different stars go on. The random choice shrinks even a long chain by a constant
+factor per pass (Bögeholz, Brand and Todor, ICDE 2020). Passes repeat until no edge is left.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_lookup
-from rollbook.workspace import checkpoint_measured, new_folder, save
+from rollbook.workspace import checkpoint_measured
 
-# Once no more edges than this are left, one task finishes faster than further passes would.
-REMAINDER_EDGES = 1_000_000
+# A task merges this many edges at a time, which bounds its memory.
+EDGES_PER_MERGE = 500_000
 
 
-def shared_key_links(keyed: DataFrame) -> DataFrame:
+def shared_key_links(keyed: DataFrame, stored: bool = False) -> DataFrame:
     """Edges ``(a, b)`` that connect the nodes of ``(node, key)`` with an equal, non-null key.
 
     Each node is linked to its key's smallest node, which takes n - 1 edges and not all pairs.
+    ``keyed`` is read twice, so keys that are costly to compute should be ``stored`` first.
     """
     keyed = keyed.where("key IS NOT NULL")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"))
     shared = hubs.where("a != last").drop("last")
-    return join_lookup(keyed, shared, "key").where("a != node").selectExpr("a", "node AS b")
+    return join_lookup(keyed, shared, "key", stored=stored).where("a != node").selectExpr("a", "node AS b")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of the edges, with the smallest node that they connect it to."""
+    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch({"node": nodes, "star": nodes.take(root)})
+
+
+def _merge_locally(edges: DataFrame) -> DataFrame:
+    kind, at_a_time = edges.schema["a"].dataType.simpleString(), EDGES_PER_MERGE
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_a_time:
+                yield _stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.Table.from_batches(held))
 
-def _contract(edges: DataFrame, seed: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """One pass: each node's ``head``, and the edges that are left between heads."""
+    return edges.select("a", "b").mapInArrow(merge, f"node {kind}, star {kind}")
 
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    heads = save(
-        edges.withColumn("best", F.least(ranked("a"), ranked("b")))
-        .withColumn("node", F.explode(F.array("a", "b")))
+def _choose_heads(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each node's ``stars`` and its ``head`` among them, and the number of bridges between stars.
+
+    However many edges a node has, it is in at most one star per merge.
+    """
+    ranked = F.struct(F.xxhash64(F.lit(seed), "star").alias("rank"), "star")
+    heads = (
+        _merge_locally(edges.where("a != b"))
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("head")),
-        f"{folder}/heads-{seed}",
+        .agg(F.sort_array(F.collect_set(ranked))["star"].alias("stars"))
+        .withColumn("head", F.col("stars")[0])
     )
-    for end in ("a", "b"):
-        edges = join_lookup(edges, heads.toDF(end, "head"), end).drop(end).withColumnRenamed("head", end)
-    return heads, save(_simplified(edges), f"{folder}/edges-{seed}")
+    return checkpoint_measured(heads, F.sum(F.size("stars") - 1))
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of a small edge list with the smallest node that it can reach."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+def _edges_between_heads(heads: DataFrame) -> DataFrame:
+    moved = heads.where("node != head").select("node", "head")
+    spokes = heads.selectExpr("head AS a", "explode(stars) AS star")
+    return with_component(spokes, "star", moved, "b", stored=True).where("a != b").select("a", "b").distinct()
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """``(node, component)`` for the text nodes of ``edges(a, b)``; a component is its smallest node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for the text or integer nodes of ``edges(a, b)``.
 
-    A node without an edge to another is left out. Every pass is written to the shared folder.
+    A component is named after its smallest node. A node without an edge to another is left out.
+    ``edges`` is computed once and merged where it is made, so it may be dense or hold repeats.
     """
-    edges, n_edges = checkpoint_measured(_simplified(edges))
-    folder, passes = new_folder(edges.sparkSession, "components"), []
-    while n_edges > remainder_edges:
-        heads, edges = _contract(edges, len(passes), folder)
-        passes.append(heads)
-        n_edges = edges.count()
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
-    if not passes:
-        return labels
+    passes = []
+    while True:
+        heads, n_bridges = _choose_heads(edges, seed=len(passes))
+        passes.append(heads.select("node", "head"))
+        if not n_bridges:
+            break
+        edges = _edges_between_heads(heads).coalesce(math.ceil(n_bridges / EDGES_PER_MERGE))
+    labels = passes.pop().toDF("node", "component")
     for heads in reversed(passes):
-        labels = with_component(heads, "head", labels, "component").select("node", "component")
-    labels = save(labels, f"{folder}/labels")
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return join_lookup(labels, smallest, "component").selectExpr("node", "smallest AS component")
+        labels = with_component(heads, "head", labels, "component", stored=True).select("node", "component")
+    return labels
 
 
-def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, components: DataFrame, name: str, stored: bool = False
+) -> DataFrame:
     """Add ``name``, the component of each row's ``node``. A node without edges is its own."""
-    labelled = join_lookup(rows, components.toDF(node, name), node, "left")
+    labelled = join_lookup(rows, components.toDF(node, name), node, "left", stored)
     return labelled.withColumn(name, F.coalesce(name, node))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from rollbook.operators import components
 from rollbook.operators.components import connected_components, shared_key_links
 from tests.support.compare import assert_same_rows
 
@@ -15,15 +16,33 @@ def merged_sets(edges):
     return [(node, min(members)) for node, members in sets.items()]
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, 10_000])
-def test_chains_stars_and_tangles_are_connected(spark, many_partitions, remainder_edges):
+@pytest.mark.parametrize("edges_per_merge", [20, 10_000])
+def test_chains_stars_and_tangles_are_connected(spark, many_partitions, monkeypatch, edges_per_merge):
+    monkeypatch.setattr(components, "EDGES_PER_MERGE", edges_per_merge)
     pick = random.Random(3)
     edges = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(300)]
     edges += [("hub", f"leaf{n}") for n in range(300)]
     edges += [(str(pick.randrange(500)), str(pick.randrange(500))) for _ in range(300)]
     edges += [("loop", "loop"), ("", "😀"), ("😀", ""), ("\uffff", "😀")]
-    table = spark.createDataFrame(edges, "a string, b string")
-    assert_same_rows(connected_components(table, remainder_edges), merged_sets(edges))
+    table = spark.createDataFrame(edges, "a string, b string").repartition(8)
+    assert_same_rows(connected_components(table), merged_sets(edges))
+
+
+def test_a_small_graph_is_merged_in_every_partition_and_then_contracted(spark, monkeypatch):
+    tasks, merge_locally = [], components._merge_locally
+
+    def counting(edges):
+        tasks.append(edges.rdd.getNumPartitions())
+        return merge_locally(edges)
+
+    monkeypatch.setattr(components, "_merge_locally", counting)
+    chain = spark.range(0, 1000, 1, 8).selectExpr("id AS a", "id + 1 AS b")
+    assert_same_rows(connected_components(chain), [(node, 0) for node in range(1001)])
+    assert tasks[0] == 8 and len(tasks) == 2
+
+
+def test_no_edges_give_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
 def test_shared_key_takes_one_edge_per_node(spark):
