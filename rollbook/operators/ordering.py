@@ -4,11 +4,14 @@ A window or ``median`` brings each group to a single task. These operators sort
 which cuts a large group into as many slices as it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook.workspace import checkpoint
 
@@ -16,21 +19,44 @@ from rollbook.workspace import checkpoint
 _POSITION_BITS = 33
 
 
+def _sum_before(rows: DataFrame, partition: Column, value: Column) -> Column:
+    """The sum of ``value`` over the partitions before each row's. One sum per partition is collected."""
+    sums = dict(rows.groupBy(partition).agg(F.sum(value)).collect())
+    starts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    return F.get(F.expr("array(" + ", ".join(f"{n}L" for n in starts) + ")"), partition)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts from 1 without gaps in the given order.
 
-    Rows that tie in ``order`` share a task, so it should be unique or nearly so. Only one count
-    per partition is collected.
+    Rows that tie in ``order`` share a task, so it should be unique or nearly so.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(tagged.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr("array(" + ", ".join(f"{n}L" for n in starts) + ")"), partition)
+    start = _sum_before(tagged, F.shiftright(name, _POSITION_BITS).cast("int"), F.lit(1)) + 1
     return tagged.withColumn(name, start + F.col(name).bitwiseAND(2**_POSITION_BITS - 1))
 
 
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the non-null integers ``value`` up to and including each row.
+
+    Rows that tie in ``order`` share a task, and are added one after the other.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in batches:
+            values = batch[value].cast(pa.int64())
+            yield batch.append_column(name, pc.cumulative_sum(values, start=carried))
+            carried += pc.sum(values, min_count=0).as_py()
+
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = ordered.mapInArrow(add_up, StructType([*rows.schema, StructField(name, LongType())]))
+    tagged = checkpoint(local.withColumn("_partition", F.spark_partition_id()))
+    start = _sum_before(tagged, F.col("_partition"), F.col(value))
+    return tagged.withColumn(name, start + F.col(name)).drop("_partition")
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], tie: str) -> DataFrame:
     """The median of each of ``values`` per group, averaging the middle two and ignoring nulls.
 

@@ -43,6 +43,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def is_completed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has committed."""
     system, marker = _locate(spark, f"{folder}/_SUCCESS")

@@ -1,9 +1,10 @@
 import random
 import statistics
+from itertools import accumulate
 
 import pytest
 
-from rollbook.operators.ordering import exact_medians, number_rows
+from rollbook.operators.ordering import exact_medians, number_rows, running_total
 from tests.support.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -16,6 +17,13 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     assert rows_of(numbered.select("n", "value")) == list(enumerate(sorted(values), 1))
 
 
+def test_running_totals_continue_across_partitions(spark):
+    rows = spark.range(30_000).selectExpr("-id AS key", "id % 7 AS value")
+    totals = rows_of(running_total(rows, ["key"], "value", "total"))
+    assert [total for _, _, total in totals] == list(accumulate(value for _, value, _ in totals))
+    assert running_total(rows.limit(0), ["key"], "value", "total").isEmpty()
+
+
 def test_medians_are_exact_for_a_group_that_spans_partitions(spark):
     pick = random.Random(2)
     groups = {f"g{size}": [pick.uniform(-5, 5) for _ in range(size)] for size in (1, 2, 3, 4, 1500)}
