@@ -1,6 +1,8 @@
 """Hashed character n-grams of a batch of texts, computed in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -50,11 +52,9 @@ def text_blocks(texts: Iterable[str], fold: Callable[[str], str], overlap: int =
 def ngram_buckets(block: Block, orders: range, bits: int) -> Iterator[np.ndarray]:
     """For each order, the bucket of the n-gram that starts at each position of the block.
 
-    An n-gram that runs past the end of its piece, or starts in the overlap, gets bucket ``2 ** bits``.
+    An n-gram that runs past the end of its piece gets the extra bucket ``2 ** bits``.
     """
-    n_points, ends = len(block.points), np.cumsum(block.lengths)
-    n_own = n_points - max(block.lengths[-1] - BLOCK_CHARS, 0)
-    hashes = np.ones(n_points, np.uint64)
+    hashes, ends = np.ones(len(block.points), np.uint64), np.cumsum(block.lengths)
     for order in range(1, orders.stop):
         following = block.points[order - 1 :]
         hashes[: len(following)] += following
@@ -62,27 +62,20 @@ def ngram_buckets(block: Block, orders: range, bits: int) -> Iterator[np.ndarray
         if order in orders:
             buckets = (hashes >> np.uint64(64 - bits)).view(np.int64)
             buckets[np.maximum(ends[:, None] - np.arange(1, order), 0)] = 1 << bits
-            buckets[n_own:] = 1 << bits
             yield buckets
 
 
-def ngram_counts(
-    texts: Iterable[str], fold: Callable[[str], str], orders: range, bits: int, wanted: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(rows, buckets, counts)`` of the texts' n-grams, in row order and with each pair once.
+def ngrams_by_text(
+    texts: Iterable[str], fold: Callable[[str], str], orders: range, bits: int, overlap: int = 0
+) -> Iterator[Iterator[np.ndarray]]:
+    """For each text its pieces, as the buckets of all orders at one position after the other.
 
-    ``wanted`` may mark the buckets to count. A text that spans blocks takes at most one count per bucket.
+    Any ``overlap + 1`` consecutive positions of a text have all their n-grams in one piece.
     """
-    mask = (1 << bits) - 1
-    open_keys = open_counts = np.empty(0, np.int64)
-    for block in text_blocks(texts, fold, overlap=orders[-1] - 1):
-        owners, found = np.repeat(block.rows << bits, block.lengths), [open_keys]
-        for buckets in ngram_buckets(block, orders, bits):
-            at = np.flatnonzero(buckets <= mask if wanted is None else wanted[buckets])
-            found.append(owners[at] | buckets[at])
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        counts[np.searchsorted(keys, open_keys)] += open_counts - 1
-        n_closed = np.searchsorted(keys, owners[-1])
-        yield keys[:n_closed] >> bits, keys[:n_closed] & mask, counts[:n_closed]
-        open_keys, open_counts = keys[n_closed:], counts[n_closed:]
-    yield open_keys >> bits, open_keys & mask, open_counts
+
+    def pieces() -> Iterator[tuple[int, np.ndarray]]:
+        for block in text_blocks(texts, fold, overlap + orders[-1] - 1):
+            buckets = np.column_stack(list(ngram_buckets(block, orders, bits))).ravel()
+            yield from zip(block.rows.tolist(), np.split(buckets, len(orders) * np.cumsum(block.lengths)))
+
+    return (map(itemgetter(1), own) for _, own in groupby(pieces(), itemgetter(0)))

@@ -2,8 +2,8 @@
 
 The ratios say how much likelier an n-gram is in toxic than in clean text, and a logistic regression
 on the scaled features learns how far to trust each (Wang and Manning, ACL 2012). Each n-gram gives
-two features: its presence, which no amount of harmless padding dilutes, and its rate, which tells
-abuse from a chance match in a long text. Weights are not negative, so nothing cancels abuse out.
+two features: its presence anywhere in the text, and its rate in the text's worst passage. Weights are
+not negative, so no amount of harmless text around an abusive passage dilutes or cancels it.
 """
 
 from collections.abc import Iterator
@@ -11,23 +11,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import each_text
 from rollbook.llm.logistic import SparseRows, fit_logistic, sigmoid
-from rollbook.llm.ngrams import ngram_counts
+from rollbook.llm.ngrams import ngrams_by_text
 from rollbook.workspace import checkpoint, checkpoint_measured
 
 ORDERS = range(3, 7)
 HASH_BITS = 22
+PASSAGE_CHARS = 2000
 THRESHOLD = 0.7
 
 _SMOOTHING = 4.0
 # An n-gram's ratio counts if it is at least this, and if its G statistic is significant at 0.1 %.
 _MIN_RATIO, _MIN_EVIDENCE = float(np.log(2)), 10.83
-# Rates are per so many characters. Texts count as padded, lest one match in a short one weigh too much.
+# Rates are per so many characters. Passages count as padded, lest one match in a short text weigh too much.
 _RATE_CHARS, _PADDING_CHARS = 5000, 1000
 
 
@@ -42,16 +42,29 @@ class ScaledNgrams:
     buckets: np.ndarray
     ratios: np.ndarray
 
-    def features(self, texts: pa.Array) -> Iterator[SparseRows]:
-        """The batch's feature matrix in row order, a block at a time: presence and rate per n-gram."""
+    def _worst_passage(self, positions: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Of the n-grams found at ascending positions, those of the passage with the largest sum of ratios."""
+        ends, sums = np.searchsorted(positions, positions + PASSAGE_CHARS), np.append(0, self.ratios[found].cumsum())
+        start = (sums[ends] - sums[:-1]).argmax()
+        return found[start : ends[start]]
+
+    def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's sparse ``(columns, values)``. All presences come before all rates."""
         wanted = np.zeros(2**HASH_BITS + 1, bool)
         wanted[self.buckets] = True
-        dilution = _RATE_CHARS / (pc.utf8_length(texts).fill_null(0).to_numpy() + _PADDING_CHARS)
-        for rows, buckets, counts in ngram_counts(each_text(texts), _fold, ORDERS, HASH_BITS, wanted):
-            index = np.searchsorted(self.buckets, buckets)
-            values = self.ratios[index, None] * np.column_stack([counts > 0, counts * dilution[rows]])
-            columns = np.column_stack([2 * index, 2 * index + 1])
-            yield SparseRows(rows.repeat(2), columns.ravel(), values.ravel(), (len(texts), 2 * len(self.ratios)))
+        for pieces in ngrams_by_text(each_text(texts), _fold, ORDERS, HASH_BITS, PASSAGE_CHARS):
+            present = worst = np.empty(0, np.intp)
+            n_chars = 0
+            for buckets in pieces:
+                n_chars += len(buckets) // len(ORDERS)
+                if len(at := np.flatnonzero(wanted[buckets])):
+                    found = np.searchsorted(self.buckets, buckets[at])
+                    present, passage = np.union1d(present, found), self._worst_passage(at // len(ORDERS), found)
+                    worst = max(worst, passage, key=lambda ngrams: self.ratios[ngrams].sum())
+            dense, counts = np.unique(worst, return_counts=True)
+            rates = counts * (_RATE_CHARS / (min(n_chars, PASSAGE_CHARS) + _PADDING_CHARS))
+            columns = np.append(present, len(self.buckets) + dense)
+            yield columns, np.append(self.ratios[present], self.ratios[dense] * rates)
 
 
 @dataclass(frozen=True)
@@ -61,10 +74,8 @@ class ToxicityModel:
     intercept: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        margins = np.full(len(texts), self.intercept)
-        for block in self.ngrams.features(texts):
-            margins += block.times(self.weights)
-        return sigmoid(margins)
+        margins = [(self.weights[columns] * values).sum() for columns, values in self.ngrams.features(texts)]
+        return sigmoid(np.array(margins) + self.intercept)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -87,12 +98,18 @@ def _training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> Data
 
 
 def _count_texts_with_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_texts = np.zeros((2, 2**HASH_BITS), np.int32)
+    n_texts = np.zeros((2, 2**HASH_BITS + 1), np.int32)
+    last_text, serial = np.zeros(2**HASH_BITS + 1, np.int32), 0
     for batch in batches:
-        toxic = batch["toxic"].to_numpy().astype(np.int64)
-        for rows, buckets, _ in ngram_counts(each_text(batch["text"]), _fold, ORDERS, HASH_BITS):
-            np.add.at(n_texts.reshape(-1), (toxic[rows] << HASH_BITS) + buckets, np.int32(1))
-    seen = np.flatnonzero(n_texts[0] | n_texts[1])
+        by_text = ngrams_by_text(each_text(batch["text"]), _fold, ORDERS, HASH_BITS)
+        for toxic, pieces in zip(batch["toxic"].to_pylist(), by_text):
+            serial += 1
+            for buckets in pieces:
+                # An indexed increment adds one, however often the index repeats.
+                fresh = buckets[last_text[buckets] != serial]
+                n_texts[toxic][fresh] += 1
+                last_text[fresh] = serial
+    seen = np.flatnonzero(last_text[:-1] > 0)
     yield pa.record_batch({"bucket": seen, "n_clean": n_texts[0, seen], "n_toxic": n_texts[1, seen]})
 
 
@@ -121,13 +138,11 @@ def _collect_features(sample: DataFrame, ngrams: ScaledNgrams) -> tuple[SparseRo
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = (block[:3] for block in ngrams.features(batch["text"]))
-            rows, columns, values = map(np.concatenate, zip(*blocks))
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            columns, values = zip(*ngrams.features(batch["text"]))
             yield (
                 batch.drop_columns("text")
-                .append_column("columns", pa.ListArray.from_arrays(offsets, columns.astype(np.int32)))
-                .append_column("values", pa.ListArray.from_arrays(offsets, values.astype(np.float32)))
+                .append_column("columns", pa.array(columns).cast(pa.list_(pa.int32())))
+                .append_column("values", pa.array(values).cast(pa.list_(pa.float32())))
             )
 
     vectors = (
