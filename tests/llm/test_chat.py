@@ -99,7 +99,8 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         ("result_before_call", [result(6, 0, "a"), calling(6, 1, call("a"))]),
         ("unknown_dependency", [calling(7, 0, after("a", "b")), result(7, 1, "a")]),
         ("call_without_id unknown_tool", [calling(8, 0, None)]),
-        ("", [calling(9, 0, call("a", None, "now")), result(9, 1, "a"), calling(9, 2, after("b", "a")), result(9, 3, "b")]),
+        ("", [calling(9, 0, call("a", None, "now")), result(9, 1, "a")]),
+        ("", [calling(10, 0, call("a")), result(10, 1, "a"), calling(10, 2, after("b", "a")), result(10, 3, "b")]),
     ]
     found = records(spark, [turn for _, turns in cases for turn in turns])
     assert [(row.problems, row.n_messages) for row in found] == [(names.split(), len(turns)) for names, turns in cases]
@@ -113,7 +114,7 @@ def test_a_long_conversation_continues_in_further_records(spark, many_partitions
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None, None), (None, 1, "user", ""), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
+    rows = [(None, None, None, None), (None, 1, "user", ""), (2, 0, "user", "b")] + [(2, 0, "user", "a")] * 2
     rows += [(2, None, "system", "\x00" + "x" * 2_000_000)]
     turns = table(spark, rows, "conversations").selectExpr("*", "1 AS json", "2 AS conversation", "3 AS calls")
     found = {row.conv_id: json.loads(row.json)["messages"] for row in format_chats(turns, TOOLS).collect()}
@@ -124,5 +125,6 @@ def test_odd_rows(spark):
 
 def test_conversations_without_tools_make_a_round_trip(spark, small_dir):
     found = sorted(format_chats(read_table(spark, small_dir, "conversations"), {}).collect())
-    read_back = [(row.conv_id, one["role"], one["content"]) for row in found for one in json.loads(row.json)["messages"]]
+    messages = [(row.conv_id, message) for row in found for message in json.loads(row.json)["messages"]]
+    read_back = [(conv_id, message["role"], message["content"]) for conv_id, message in messages]
     assert read_back == [(conv_id, *said) for conv_id, _, *said in sorted(stored_rows(small_dir, "conversations"))]

@@ -104,9 +104,10 @@ def test_empty_tables(spark, no_docs):
 
 
 def test_job_equals_a_scan(spark, sample_dir):
+    measures = expected_measures(stored_rows(sample_dir), stored_rows(sample_dir, "benchmark"))
     expected = [
         (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
-        for *counts, ids, contaminated in expected_measures(stored_rows(sample_dir), stored_rows(sample_dir, "benchmark"))
+        for *counts, ids, contaminated in measures
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(jobs.benchmark_overlap(spark, sample_dir).drop("n_near_items"), expected)

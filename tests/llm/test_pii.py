@@ -40,7 +40,8 @@ def base_spans(text):
 
 
 def test_base_kinds_equal_a_search_by_patterns_on_tangled_text():
-    parts = [*"@@..  --++()019aZ_%é😀İ\n:٣", "255", "256", "007", "1.2", "a@b.c", "4111 1111 1111 1111", "+1 555 010 99"]
+    parts = [*"@@..  --++()019aZ_%é😀İ\n:٣", "255", "256", "007", "1.2", "a@b.c"]
+    parts += ["4111 1111 1111 1111", "+1 555 010 99"]
     pick, scanner, seen = random.Random(0), Scanner(), set()
     for _ in range(20_000):
         text = "".join(pick.choices(parts, k=pick.randrange(25)))

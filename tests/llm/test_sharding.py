@@ -64,7 +64,9 @@ def test_stored_rows_are_not_copied_and_land_alike_however_they_are_split(spark,
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("repeats", ["array(1, 2)", "if(id = 3, array(), array(1))", "if(id % 2 = 0, array(), array(1, 2))"])
+@pytest.mark.parametrize(
+    "repeats", ["array(1, 2)", "if(id = 3, array(), array(1))", "if(id % 2 = 0, array(), array(1, 2))"]
+)
 def test_rows_filtered_or_repeated_after_reading_get_exact_shards(spark, tmp_path, repeats):
     spark.range(0, 100, 1, 1).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows").selectExpr("id", f"explode({repeats}) AS n")

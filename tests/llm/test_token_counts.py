@@ -54,7 +54,8 @@ def test_counts_equal_both_public_encoders_where_ties_abound(tmp_path, monkeypat
     monkeypatch.setattr(token_counts, "_SPLIT_CHARS", 9)
     for seed in range(20):
         pick, later = random.Random(seed), "abcé" + "▁" * (not within_words)
-        pieces = ["▁", "▁▁"] + [pick.choice("abcé▁") + "".join(pick.choices(later, k=pick.randrange(4))) for _ in range(30)]
+        pieces = ["▁", "▁▁"]
+        pieces += [pick.choice("abcé▁") + "".join(pick.choices(later, k=pick.randrange(4))) for _ in range(30)]
         path = tmp_path / f"{seed}.model"
         path.write_bytes(sentencepiece_model({piece: -pick.randint(1, 4) for piece in pieces}, byte_fallback))
         vocabulary = UnigramVocabulary.from_sentencepiece(str(path))
@@ -74,4 +75,5 @@ def test_odd_rows(odd_docs, no_docs, vocabulary):
 
 def test_job_counts_what_the_encoder_makes(spark, small_dir, vocabulary):
     expected = hugging_face_counter(vocabulary)
-    assert_same_rows(jobs.token_counts(spark, small_dir), [(row[0], expected(row[1])) for row in stored_rows(small_dir)])
+    counts = [(doc_id, expected(text)) for doc_id, text, *_ in stored_rows(small_dir)]
+    assert_same_rows(jobs.token_counts(spark, small_dir), counts)

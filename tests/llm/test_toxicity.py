@@ -84,7 +84,7 @@ def test_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(spark
 
     found = {row.doc_id: row for row in jobs.toxicity_scores(spark, sample_dir).collect()}
     labels = stored_rows(sample_dir, "labels")
-    assert all(row.held_out == held_out(doc_id) and row.predicted == (row.score >= 0.7) for doc_id, row in found.items())
+    assert all(row.held_out == held_out(n) and row.predicted == (row.score >= 0.7) for n, row in found.items())
     assert np.mean([found[doc_id].predicted == toxic for doc_id, _, toxic in labels if held_out(doc_id)]) > 0.92
 
     flipped = [(doc_id, quality, toxic ^ held_out(doc_id)) for doc_id, quality, toxic in labels]
