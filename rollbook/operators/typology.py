@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.snapshots import read_fields
 from rollbook.workspace import checkpoint, checkpoint_measured
 
@@ -37,7 +38,7 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile")), F.col("count")))
     means = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
     squares = "aggregate(zip_with(profile, mean, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x)"
-    return assigned.join(means, "cluster_no").selectExpr(
+    return join_lookup(assigned, means, "cluster_no", stored=True).selectExpr(
         "profile", "count", "cluster_no", f"{squares} AS squared_distance"
     )
 
@@ -58,7 +59,7 @@ def municipality_types(establishments: DataFrame, k: int = 5, starts: int = 4) -
         return kmeans.setPredictionCol("cluster_no").fit(vectors)
 
     if k < 2:
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
+        assigned = checkpoint(profiles.withColumn("cluster_no", F.lit(0)))
     else:
         with ThreadPoolExecutor(starts) as pool:
             best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -6,10 +6,27 @@ import pytest
 from rollbook.operators import joins
 from rollbook.session import build_session
 from tests.support import odd_tables
+from tests.support.event_log import EventLog
+
+# Operators that compare all pairs of rows, or send rows to Python one at a time.
+UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_log(tmp_path_factory):
+    return EventLog(tmp_path_factory.mktemp("events"))
+
+
+@pytest.fixture(autouse=True)
+def scalable_plans(request, event_log):
+    """Fails a test if any plan that it executed, including those that only save a step, cannot scale."""
+    yield
+    if "spark" in request.fixturenames:
+        assert not UNSCALABLE_OPERATORS & {operator for plan in event_log.new_plans() for operator in plan}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_log):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -23,6 +40,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Not UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Mexico_City",
+            **event_log.settings,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,14 +48,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
