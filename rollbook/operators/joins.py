@@ -38,7 +38,7 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(content.cast("long"), F.lit(0)) + _VALUE_BYTES
 
 
-def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+def measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """``lookup``, computed once, and whether it is small enough to broadcast."""
     values = (_value_bytes(F.col(field.name), field.dataType) for field in lookup.schema)
     lookup, n_bytes = checkpoint_measured(lookup, F.sum(sum(values) + _ROW_BYTES))
@@ -47,7 +47,7 @@ def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute ``lookup`` once, and mark it for broadcast if it proves small. For keys that are not hot."""
-    lookup, small = _measured(lookup)
+    lookup, small = measured(lookup)
     return F.broadcast(lookup) if small else lookup
 
 
@@ -62,28 +62,37 @@ def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], fans_out: boo
     return counts.select(*keys, slices).where("_slices > 1").orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two stored tables, cutting each hot key's ``rows`` into slices that get a copy of its ``lookup`` rows."""
+    keys = list(keys)
+    hot = checkpoint(_hot_keys(rows, lookup, keys, fans_out=how in ("inner", "left")))
+    slices = F.coalesce("_slices", F.lit(1))
+    # A row's hash is the same when a lost task is repeated, which a random salt is not.
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    salts = (F.pmod(row_hash, slices), F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Slices are cut by their work. Left to itself, Spark would merge or broadcast them by their bytes.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, lookup = (
+        side.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", salt)
+        .drop("_slices")
+        .repartition(n_tasks, *keys, "_salt")
+        for side, salt in zip((rows, lookup), salts)
+    )
+    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", stored: bool = False
 ) -> DataFrame:
     """Give what ``rows.join(lookup, keys, how)`` gives, for an inner, left, semi or anti join.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast, and ``rows`` are not
-    shuffled at all. Otherwise each hot key is cut into slices, which get a copy of its lookup rows.
-    That reads ``rows`` twice, so they are checkpointed first unless they are ``stored`` already.
+    shuffled at all. Otherwise the join is salted. That reads ``rows`` twice, so they are checkpointed
+    first unless they are ``stored`` already.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    lookup, small = _measured(lookup)
+    lookup, small = measured(lookup)
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
-
-    rows = rows if stored else checkpoint(rows)
-    hot = checkpoint(_hot_keys(rows, lookup, keys, fans_out=how in ("inner", "left")))
-    slices = F.coalesce("_slices", F.lit(1))
-    # A row's hash is the same when a lost task is repeated, which a random salt is not.
-    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
-    salts = (F.pmod(row_hash, slices), F.explode(F.sequence(F.lit(0), slices - 1)))
-    rows, lookup = (
-        side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_slices")
-        for side, salt in zip((rows, lookup), salts)
-    )
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows if stored else checkpoint(rows), lookup, keys, how)

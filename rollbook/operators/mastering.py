@@ -6,6 +6,7 @@ enough. Records are never compared in pairs for that. Every smallest sufficient
 evidence is a match key, and records that share a key are linked through it.
 """
 
+import math
 from collections.abc import Mapping
 from itertools import combinations
 
@@ -13,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import column_array
+from rollbook.functions.geo import cell_index, degrees
 from rollbook.functions.text import folded, without_accents
 from rollbook.operators.components import connected_components, shared_key_links, with_component
 from rollbook.operators.joins import join_lookup
+from rollbook.operators.proximity import sites_within
 from rollbook.operators.similarity import similar_neighbours
 from rollbook.operators.snapshots import read_fields
 from rollbook.schema import SOURCE_COLUMNS
@@ -38,6 +41,9 @@ LOOK_ALIKE_WEIGHT = 5
 LOOK_ALIKE_RADIUS_M = 30
 LOOK_ALIKE_SIMILARITY = 0.6
 
+# A grid whose cells have a diagonal just short of that radius.
+_CELL_M = 0.999 * LOOK_ALIKE_RADIUS_M / math.sqrt(2)
+
 # Sorts after digits and letters, so that a business with an id is named by an id.
 _NO_ID_PREFIX = "~"
 _SURVIVING = (
@@ -83,14 +89,18 @@ def record_key() -> Column:
     return F.coalesce("id", F.concat(F.lit(_NO_ID_PREFIX), digest))
 
 
+def street_address() -> Column:
+    """A row's street and, if it has one, its door, in comparable spelling."""
+    door = F.regexp_replace(folded("numero_ext"), r"\.0\z", "")
+    return F.concat(without_accents(folded("nom_vial")), F.coalesce(F.concat(F.lit(" "), door), F.lit("")))
+
+
 def observations(establishments: DataFrame) -> DataFrame:
     """Each distinct description of each record, with its rows and when it was seen."""
-    door = F.regexp_replace(folded("numero_ext"), r"\.0\z", "")
-    street = without_accents(folded("nom_vial"))
     rows = read_fields(
         establishments,
         record_key().alias("record"),
-        F.concat(street, F.coalesce(F.concat(F.lit(" "), door), F.lit(""))).alias("address"),
+        street_address().alias("address"),
         folded("clee").alias("clee"),
         *(name for name in _SURVIVING if name not in ("address", "clee")),
         *("registered", "year", "extraction_ts"),
@@ -102,25 +112,36 @@ def observations(establishments: DataFrame) -> DataFrame:
     )
 
 
+def _spot() -> Column:
+    """A name at the centre of its grid cell. All records of one spot look alike."""
+    centre = ((cell_index(F.col("point")[axis], _CELL_M) + 0.5) * degrees(_CELL_M) for axis in ("lat", "lon"))
+    return F.struct(F.struct(*centre).cast("struct<lat: double, lon: double>").alias("point"), "name")
+
+
 def _look_alike_links(evidence: DataFrame) -> DataFrame:
-    """Edges between records with similar names at nearly one point, and enough else in common."""
-    pairs = checkpoint(similar_neighbours(evidence, [], LOOK_ALIKE_RADIUS_M, LOOK_ALIKE_SIMILARITY))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct()
-    entries = evidence.withColumn("entry", F.struct("point", "name"))
+    """Edges that connect records with similar names at nearly one point, and enough else in common.
+
+    Names are compared between spots, not between records. The records of a spot that share a key form
+    a star. Each also links to the nearest such record of every similar spot in its reach, so a crowd
+    gives a few edges per record, and they connect exactly what all pairs would.
+    """
+    located = evidence.where("point IS NOT NULL AND length(name) >= 3").withColumn("spot", _spot())
+    pairs = similar_neighbours(located.select("spot.*"), [], 2 * LOOK_ALIKE_RADIUS_M, LOOK_ALIKE_SIMILARITY)
+    alike = checkpoint(pairs.selectExpr("stack(2, a, b.name, b, a.name) AS (spot, sought)").distinct())
+    scattered = located.groupBy("spot").agg(F.expr("min(point) != max(point) AS varies")).where("varies")
     others = {name: weight for name, weight in WEIGHTS.items() if name not in ("point", "name")}
     # Records with the same point, name and key match exactly, so one of them speaks for all.
-    speakers = checkpoint(
-        join_lookup(entries, paired, "entry", "left_semi")
-        .select("entry", "node", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
+    sites = checkpoint(
+        join_lookup(located, alike.select("spot").union(scattered.select("spot")), "spot", "left_semi", stored=True)
+        .select("spot", "point", "name", "node", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
         .where("key IS NOT NULL")
-        .groupBy("entry", "key")
-        .agg(F.min("node"))
-    )
-    return (
-        pairs.join(speakers.toDF("a", "key", "one"), "a")
-        .join(speakers.toDF("b", "key", "other"), ["b", "key"])
-        .selectExpr("one AS a", "other AS b")
+        .groupBy("spot", "point", "name", F.hex("key").alias("key"))
+        .agg(F.min("node").alias("site"), F.count("*").alias("weight"))
     )
+    within = shared_key_links(sites.selectExpr("site AS node", "struct(spot, key) AS key"), stored=True)
+    probes = join_lookup(sites, alike, "spot", stored=True).selectExpr("key", "sought AS name", "point", "site")
+    between = sites_within(probes, sites, ["key", "name"], LOOK_ALIKE_RADIUS_M, _CELL_M)
+    return within.union(between.where("site IS NOT NULL").select("probe", "site"))
 
 
 def match_links(seen: DataFrame) -> DataFrame:
@@ -137,8 +158,8 @@ def match_links(seen: DataFrame) -> DataFrame:
             "registered",
         ).distinct()
     )
-    exact = shared_key_links(evidence.select("node", _match_keys(WEIGHTS, MATCH_WEIGHT)))
-    return exact.unionByName(_look_alike_links(evidence))
+    keyed = checkpoint(evidence.select("node", _match_keys(WEIGHTS, MATCH_WEIGHT)).dropna())
+    return shared_key_links(keyed, stored=True).unionByName(_look_alike_links(evidence))
 
 
 def resolve(establishments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -145,6 +145,6 @@ def districts(
         .groupBy(F.col("a").alias("node"))
         .agg(F.min("district_id").alias("district_id"))
     )
-    return businesses.join(sites.join(assigned, "node", "left"), ["year", "point"]).select(
-        "year", "id", "is_core", "district_id"
-    )
+    placed = join_lookup(sites.select("year", "point", "is_core", "node"), assigned, "node", "left", stored=True)
+    members = join_lookup(businesses, placed.drop("node"), ["year", "point"], stored=True)
+    return members.select("year", "id", "is_core", "district_id")

@@ -4,20 +4,21 @@ Three filters keep the comparisons few, and none of them can lose a pair:
 
 * An entry meets only those in the grid cells that its radius touches.
 * In a crowded cell, such as a market hall, two entries must also share one of their rarest
-  trigrams (the prefix and position filters of Xiao, Wang, Lin and Yu, 2008).
+  trigrams (the prefix and position filters of Xiao, Wang, Lin and Yu, 2008). A pair is made only at
+  the rarest that it shares, and a trigram that many entries of a cell have is cut into slices.
 * Each name has a 64-bit signature of its trigrams. Every bit in which two signatures differ proves
   a trigram that only one name has (the bitmap filter of Sandes, Teodoro and Melo, 2017).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import computed_once
 from rollbook.functions.geo import distance_m
 from rollbook.functions.text import trigrams, without_accents
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, join_salted
 from rollbook.operators.proximity import CELL, in_cells_around, in_own_cell
 from rollbook.operators.snapshots import dated_rows, latest_of
 from rollbook.workspace import checkpoint, checkpoint_measured
@@ -50,29 +51,36 @@ def _rarest_trigrams(entries: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _candidates(
-    visitors: DataFrame, residents: DataFrame, on: list[str], min_similarity: float
-) -> DataFrame:
-    """The entries ``a < b`` that agree in ``on`` and that neither bound rules out.
+def _side(entries: DataFrame, side: str, on: list[str], *more: str) -> DataFrame:
+    fields = (f"{name} AS {side}_{name}" for name in ("size", "signature", *more))
+    return entries.selectExpr(*on, f"struct(point, name) AS {side}", *fields)
 
-    ``rank`` is the number of rarer trigrams that an entry has before the one it is joined on.
-    """
-    a, b = (
-        rows.selectExpr(
-            *on,
-            f"struct(point, name) AS {side}",
-            *(f"{name} AS {side}_{name}" for name in ("size", "signature", "rank")),
-        )
-        for rows, side in ((visitors, "a"), (residents, "b"))
-    )
+
+def _may_match(shareable: str, radius_m: float, min_similarity: float) -> Column:
+    """The join condition for entries ``a < b`` that have at most ``shareable`` trigrams in common."""
     both = F.col("a_size") + F.col("b_size")
     must_share = both * (min_similarity / (1 + min_similarity)) - _SLACK
-    # The planner does not see how much the rows have multiplied, and might broadcast them.
     return (
-        a.join(b.hint("merge"), on)
-        .where(both - F.expr("bit_count(a_signature ^ b_signature)") >= 2 * must_share)
-        .where(F.expr("least(a_size - a_rank, b_size - b_rank)") >= must_share)
-        .where("a < b")
+        (both - F.expr("bit_count(a_signature ^ b_signature)") >= 2 * must_share)
+        & (F.expr(shareable) >= must_share)
+        & F.expr("a < b")
+        & (distance_m("a.point", "b.point") <= radius_m)
+    )
+
+
+def _pairs_in_crowds(
+    visitors: DataFrame, residents: DataFrame, cell: list[str], radius_m: float, min_similarity: float
+) -> DataFrame:
+    rarest, on = checkpoint(_rarest_trigrams(visitors, min_similarity)), [*cell, "trigram"]
+
+    def by_trigram(entries: DataFrame, side: str) -> DataFrame:
+        ranked = join_lookup(entries, rarest, "name").selectExpr("*", "posexplode(rarest) AS (rank, trigram)")
+        return checkpoint(_side(ranked.withColumn("rarer", F.slice("rarest", 1, "rank")), side, on, "rank", "rarer"))
+
+    return (
+        join_salted(by_trigram(visitors, "a"), by_trigram(residents, "b"), on)
+        .where("NOT arrays_overlap(a_rarer, b_rarer)")
+        .where(_may_match("least(a_size - a_rank, b_size - b_rank)", radius_m, min_similarity))
     )
 
 
@@ -96,23 +104,17 @@ def similar_neighbours(
     )
 
     ordinary = join_lookup(residents, crowds, cell, "left_anti") if n_crowds else residents
-    whole = (rows.withColumn("rank", F.lit(0)) for rows in (visitors, ordinary))
-    candidates = _candidates(*whole, cell, min_similarity).select(pair)
+    # The planner does not see how much the rows have multiplied, and might broadcast them.
+    meetings = _side(visitors, "a", cell).join(_side(ordinary, "b", cell).hint("merge"), cell)
+    candidates = meetings.where(_may_match("least(a_size, b_size)", radius_m, min_similarity)).select(pair)
     if n_crowds:
-        crowded = [join_lookup(rows, crowds, cell, "left_semi") for rows in (visitors, residents)]
-        rarest = checkpoint(_rarest_trigrams(crowded[0], min_similarity))
-        by_trigram = (
-            join_lookup(rows, rarest, "name").selectExpr("*", "posexplode(rarest) AS (rank, trigram)")
-            for rows in crowded
-        )
-        in_crowds = _candidates(*by_trigram, [*cell, "trigram"], min_similarity)
-        candidates = candidates.union(in_crowds.select(pair).distinct())
+        crowded = (join_lookup(rows, crowds, cell, "left_semi", stored=True) for rows in (visitors, residents))
+        candidates = candidates.union(_pairs_in_crowds(*crowded, cell, radius_m, min_similarity).select(pair))
 
     sets = trigrams("a.name"), trigrams("b.name")
     similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
     return (
         candidates.withColumn("distance_m", distance_m("a.point", "b.point"))
-        .where(F.col("distance_m") <= radius_m)
         .withColumn("similarity", similarity)
         .select(*pair, computed_once("similarity"), "distance_m")
         .where(F.col("similarity") >= min_similarity)
@@ -137,10 +139,10 @@ def near_duplicates(
         .selectExpr("year", "entry AS a", "entry AS b", "1D AS similarity", "0D AS distance_m")
     )
     similar = similar_neighbours(businesses, ["year"], radius_m, min_similarity)
-    # Each join streams the businesses, so the pairs of one large group come from many tasks.
-    firsts = join_lookup(members.toDF("year", "a", "one"), similar.union(identical), ["year", "a"])
+    # The last join is salted by its fan-out, so the pairs of one large group come from many tasks.
+    firsts = join_lookup(members.toDF("year", "a", "one"), similar.union(identical), ["year", "a"], stored=True)
     return (
-        join_lookup(members.toDF("year", "b", "other"), firsts, ["year", "b"])
+        join_salted(members.toDF("year", "b", "other"), checkpoint(firsts), ["year", "b"])
         .where("a != b OR one < other")
         .withColumns({"id_a": F.least("one", "other"), "id_b": F.greatest("one", "other")})
         .select("year", "id_a", "id_b", "similarity", "distance_m")

@@ -1,9 +1,17 @@
+import math
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
+from rollbook.functions.geo import degrees
 from rollbook.jobs import matching
 from rollbook.operators import identity, mastering
+from rollbook.operators.components import connected_components
 from rollbook.sources.tables import read_table
 from tests.support.builders import stored_rows
+from tests.support.compare import assert_same_rows
+from tests.test_components import merged_sets
 
 # A business made up for the tests.
 SHOP = {
@@ -47,6 +55,42 @@ def test_one_business_is_told_from_its_neighbours_and_branches(spark):
     assert (shop.address, shop.latitude, shop.phone) == ("PINO 12", 19.5, "5555550101")
 
 
+def stall(number, name, north_m, east_m, activity="311812"):
+    lat, lon = 19.4 + degrees(north_m), -99.1 + degrees(east_m) / math.cos(math.radians(19.4))
+    return SHOP | {
+        "id": f"{number:05}",
+        "nom_estab": name,
+        "codigo_act": activity,
+        "telefono": None,
+        "latitud": f"{lat:.10f}",
+        "longitud": f"{lon:.10f}",
+    }
+
+
+def test_a_crowd_of_one_name_takes_a_few_edges_per_record(spark):
+    pick = random.Random(0)
+    crowd = [stall(n, "TACOS DEL SOL", pick.uniform(0, 21), pick.uniform(0, 21)) for n in range(20_000)]
+    rows = stored_rows(spark, [*crowd, stall(20_000, "TACOS DEL SOL", 55, 10)])
+    edges = mastering.match_links(mastering.observations(rows)).checkpoint()
+    assert edges.count() < 6 * len(crowd)
+    assert connected_components(edges).groupBy("component").count().collect() == [("00000", len(crowd))]
+
+
+def test_look_alikes_are_connected_exactly_as_all_their_pairs_would_be(spark):
+    pick, kinds = random.Random(1), {"TACOS DEL SOL": 0, "TACOS DEL SOL 2": 0, "FERRETERIA": 1}
+    stalls = [
+        (n, pick.choice(list(kinds)), pick.uniform(0, 400), pick.uniform(0, 400), pick.choice(["311812", "461110"]))
+        for n in range(500)
+    ]
+    pairs = [
+        (f"{a[0]:05}", f"{b[0]:05}")
+        for a, b in combinations(stalls, 2)
+        if (kinds[a[1]], a[4]) == (kinds[b[1]], b[4]) and math.dist(a[2:4], b[2:4]) <= 30
+    ]
+    edges = mastering.match_links(mastering.observations(stored_rows(spark, [stall(*one) for one in stalls])))
+    assert_same_rows(connected_components(edges), merged_sets(pairs))
+
+
 def test_every_stored_row_belongs_to_exactly_one_master(spark, data_dir, tmp_path):
     stored = read_table(spark, data_dir, "establishments")
     masters = matching.master_establishments(spark, data_dir, str(tmp_path))
