@@ -1,4 +1,4 @@
-"""Command line: ingest a portal, load or watch a landing folder, or run a ready-made job."""
+"""Command line: ingest a portal, load or watch a landing folder, query a store, or run a ready-made job."""
 
 import argparse
 import inspect
@@ -16,12 +16,11 @@ from rollbook.plans.ingest import IngestOptions, ingest
 from rollbook.plans.load import ReadOptions, load_landed
 from rollbook.schema import DATASET, DEFAULT_ALIASES
 from rollbook.session import build_session
-from rollbook.sources.archives import DEFAULT_ENCODING
+from rollbook.sources.archives import BLOCK_BYTES, DEFAULT_ENCODING
 from rollbook.sources.downloads import FetchPolicy
-from rollbook.sources.store import ParquetStore, open_store
+from rollbook.sources.store import CatalogStore, ParquetStore, open_store
 from rollbook.sources.tables import read_aliases, read_pages
-from rollbook.streaming.ingest import IncrementalIngest, landed_stream
-from rollbook.streaming.sinks import await_all
+from rollbook.streaming.ingest import BATCH_BYTES, IncrementalIngest
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -43,7 +42,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ParquetStore:
 
 def _read_options(spark: SparkSession, args: argparse.Namespace) -> ReadOptions:
     aliases = read_aliases(spark, args.aliases_dir) if args.aliases_dir else DEFAULT_ALIASES
-    return ReadOptions(dataset=args.dataset, aliases=aliases, encoding=args.encoding)
+    return ReadOptions(dataset=args.dataset, aliases=aliases, encoding=args.encoding, block_bytes=args.block_bytes)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,8 +59,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         fetch=FetchPolicy(first_wait_seconds=args.retry_wait, connections=args.connections),
         read=_read_options(spark, args),
     )
-    pages = read_pages(spark, args.pages, args.page_url)
-    summarize(ingest(pages, options).outcomes()).show()
+    listing = spark.read.parquet(args.links) if args.links else read_pages(spark, args.pages, args.page_url)
+    summarize(ingest(listing, options).outcomes()).show()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,8 +70,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = IncrementalIngest(_store(spark, args), args.state_dir, _read_options(spark, args))
-    await_all(job.start(landed_stream(spark, args.landing_dir)))
+    store, options = _store(spark, args), _read_options(spark, args)
+    IncrementalIngest(store, args.state_dir, options, batch_bytes=args.batch_bytes).catch_up(args.landing_dir)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = CatalogStore(spark, args.store_dir, dataset=args.dataset)
+    if not args.sql:
+        print(*store.table_names(), sep="\n")
+    elif args.output_dir:
+        store.sql(args.sql).write.parquet(args.output_dir)
+    else:
+        store.sql(args.sql).show(truncate=False)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--database", default="rollbook", help="database of the table sink")
     loading.add_argument("--dataset", default=DATASET, help="the registry's name in URLs and tables")
     loading.add_argument("--encoding", default=DEFAULT_ENCODING, help="encoding of the CSV files")
+    loading.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="CSV bytes that a task decodes at a time")
     loading.add_argument("--aliases-dir", help="folder of a column_aliases table to map headers with")
 
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
@@ -100,7 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("ingest", parents=[loading], help="download and load a catalog")
-    command.add_argument("--pages", required=True, help="Parquet table of page_id, url and html")
+    listing = command.add_mutually_exclusive_group(required=True)
+    listing.add_argument("--pages", help="Parquet table of page_id, url and html")
+    listing.add_argument("--links", help="Parquet table of url and, to override the archive's own, snapshot_period")
     command.add_argument("--page-url", help="read --pages as HTML files saved from this address")
     command.add_argument("--report-dir", required=True, help="folder of the JSON run reports")
     command.add_argument("--federations", help="only these, as in 09,15,31-33")
@@ -119,8 +131,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("watch", parents=[loading], help="load newly landed archives")
     command.add_argument("--state-dir", required=True, help="folder that remembers what is loaded")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="archive bytes to commit at a time")
     command.set_defaults(action=_watch)
 
+    command = commands.add_parser("query", help="reopen a store, and list its tables or query them by name")
+    command.add_argument("sql", nargs="?", help="a query over the tables' names; without it, they are listed")
+    command.add_argument("--store-dir", required=True, help="folder of the snapshot store")
+    command.add_argument("--dataset", default=DATASET, help="the registry's name in its tables")
+    command.add_argument("--output-dir", help="new folder for the result; without it, rows are shown")
+    command.set_defaults(action=_query)
+
     command = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     command.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="%(choices)s")
     command.add_argument("--data-dir", required=True, help="folder of the input tables")

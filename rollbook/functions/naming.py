@@ -17,11 +17,14 @@ _ANY_DATE = r"\d{8}|\d{4}|\d{4}_\d\d"
 _FEDERATION = r"(?i)DATASET_(\d{1,2}(?:-\d{1,2})?)_"
 _YEAR = r"(20\d\d)"
 _DEFAULT_FILE_NAME = "DATASET_download_csv.zip"
-_CSV_MEMBER = r"(?i)\.csv\z"
-_DICTIONARY_MEMBER = "(?i)diccionario_de_datos"
+_CSV_MEMBER = ".csv"
+_DICTIONARY_MEMBER = "diccionario_de_datos"
 _METADATA_MEMBER = "metadatos_DATASET"
 _METADATA_LABEL = "Identifier:"
 
+# What a CSV member can hold.
+DATA, DICTIONARY = "data", "dictionary"
+
 # The first and last year that a date in a file name can plausibly mean.
 _RELEASE_YEARS = (2000, 2030)
 
@@ -51,12 +54,11 @@ def mirrored_path(url: ColumnOrName, root: str) -> Column:
     return F.concat(F.lit(root), F.regexp_replace(without_query(url), "^[^:/]*://", ""))
 
 
-def is_data_member(member: Column) -> Column:
-    return member.rlike(_CSV_MEMBER) & ~member.rlike(_DICTIONARY_MEMBER)
-
-
-def is_dictionary_member(member: Column) -> Column:
-    return member.rlike(_CSV_MEMBER) & member.rlike(_DICTIONARY_MEMBER)
+def csv_content(member: str) -> str | None:
+    """``DATA`` or ``DICTIONARY``, by the whole path of a member and in any case; None if it is no CSV."""
+    if not member.lower().endswith(_CSV_MEMBER):
+        return None
+    return DICTIONARY if _DICTIONARY_MEMBER in member.lower() else DATA
 
 
 def metadata_marker(dataset: str = DATASET) -> str:

@@ -46,13 +46,27 @@ def canonical_name(name: Column, aliases: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(meanings, name), name)
 
 
-def _number_repeats(names: Column) -> Column:
-    def numbered(name: Column, position: Column) -> Column:
-        earlier = position - F.size(F.array_remove(F.slice(names, 1, position), name))
-        return F.when(earlier == 0, name).otherwise(F.format_string("%s__%d", name, earlier + 1))
+def number_repeats(names: Column) -> Column:
+    """Give the second and later uses of a name ``__2``, ``__3`` and so on. Uses are counted by sorting."""
 
+    def numbered(entry: Column, use: Column) -> Column:
+        name = F.when(use == 1, entry["name"]).otherwise(F.format_string("%s__%d", entry["name"], use))
+        return F.struct(entry["at"], name.alias("name"))
+
+    def in_header_order(ordered: Column) -> Column:
+        def uses(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+            return F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(1), length)))
+
+        def ends_run(n: Column) -> Column:
+            return ~F.get(ordered, n)["name"].eqNullSafe(ordered[n - 1]["name"])
+
+        run_ends = F.filter(F.sequence(F.lit(1), F.size(ordered)), ends_run)
+        return F.sort_array(F.zip_with(ordered, bind(run_ends, uses), numbered))["name"]
+
+    entries = F.transform(names, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.transform(names, numbered)).otherwise(names)
+    return F.when(has_repeats, bind(F.sort_array(entries), in_header_order)).otherwise(names)
 
 
 def resolved_names(header: ColumnOrName, aliases: Mapping[str, str]) -> Column:
@@ -62,7 +76,7 @@ def resolved_names(header: ColumnOrName, aliases: Mapping[str, str]) -> Column:
     leftmost keeps it and the others get ``__2``, ``__3`` and so on, so that no value is lost.
     """
     names = F.transform(F.transform(header, snake_case), lambda name: canonical_name(name, aliases))
-    return bind(names, _number_repeats)
+    return bind(names, number_repeats)
 
 
 def unknown_names(names: ColumnOrName) -> Column:

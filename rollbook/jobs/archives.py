@@ -37,11 +37,10 @@ def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_data_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the CSV that each archive would load, and count the other data CSVs that it would skip."""
-    names = F.col("members.member")
-    candidates = F.array_size(F.filter(names, naming.is_data_member))
+    candidates = F.array_size(F.filter("members.content", lambda content: content == naming.DATA))
     return inventory.inspect_archives(_archives(spark, data_dir), "body").select(
         "url",
-        F.get(names, "member_pos").alias("member"),
+        F.get(F.filter("members", lambda member: member["is_data"]), 0)["member"].alias("member"),
         F.greatest(candidates - 1, F.lit(0)).alias("n_skipped"),
         "fault",
     )
@@ -66,7 +65,7 @@ def scan_zipped_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     files = save(staging.files, f"{folder}/files")
     rows = save(staging.rows, f"{folder}/rows")
     sound = files.where("fault IS NULL").selectExpr("file_id", "url", "size(header_cells) AS width")
-    return join_lookup(rows, sound, "file_id").selectExpr(
+    return join_lookup(rows, sound, "file_id", stored=True).selectExpr(
         "url",
         "row_no",
         "size(cells) AS n_cells",

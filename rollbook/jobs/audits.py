@@ -76,11 +76,10 @@ def run_completeness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_file_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the files that keep failing from those that recovered, to decide on retries."""
-    return run_history.failure_streaks(read_table(spark, data_dir, "run_reports"))
+    return run_history.failure_streaks(run_history.file_reports(read_table(spark, data_dir, "run_reports")))
 
 
 def reconcile_reports_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each file that the store holds as many rows as the runs reported writing."""
-    return run_history.reconcile_with_store(
-        read_table(spark, data_dir, "run_reports"), read_table(spark, data_dir, "establishments")
-    )
+    reported = run_history.file_reports(read_table(spark, data_dir, "run_reports"))
+    return run_history.reconcile_with_store(reported, read_table(spark, data_dir, "establishments"))

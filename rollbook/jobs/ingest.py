@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import comma_list
+from rollbook.functions.text import first_match
 from rollbook.jobs import FIXED_CLOCK
 from rollbook.operators import accounting
+from rollbook.operators.link_history import never_received
 from rollbook.operators.manifest import Federations
 from rollbook.plans.ingest import IngestOptions, IngestRun
 from rollbook.plans.load import ReadOptions, load_landed
+from rollbook.session import sibling_session
 from rollbook.sources import folders
 from rollbook.sources.downloads import FetchPolicy, land_bodies
-from rollbook.sources.reports import completeness_ratio, read_reports
-from rollbook.sources.store import ParquetStore
+from rollbook.sources.reports import completeness_ratio, read_latest, read_problems
+from rollbook.sources.store import CatalogStore, ParquetStore
 from rollbook.sources.tables import read_aliases, read_table, spread
 from rollbook.streaming.ingest import IncrementalIngest
-from rollbook.streaming.replay import replay
-from rollbook.workspace import checkpoint, output_folder, save
+from rollbook.streaming.sinks import await_all
+from rollbook.workspace import checkpoint, once, output_folder
 
 
 def _options(spark: SparkSession, data_dir: str, output_dir: str | None, **choices) -> IngestOptions:
@@ -94,8 +97,7 @@ def ingest_selected_federations(
 def ingest_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all linked archives, and return the totals of the saved JSON report."""
     run = _ingest(spark, data_dir, output_dir, sink="parquet")
-    report = read_reports(spark, run.options.report_dir).where("part = 0")
-    return report.selectExpr(
+    return read_latest(spark, run.options.report_dir).selectExpr(
         "discovered_links",
         "selected_links",
         "expected_files",
@@ -109,18 +111,51 @@ def ingest_run_report(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def ingest_warning_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest all linked archives, and return the saved log of failed requests, failed files and doubtful badges."""
+    run = _ingest(spark, data_dir, output_dir, sink="parquet")
+    return read_problems(spark, run.options.report_dir).where(F.col("run_id") == run.run_id).drop("run_id")
+
+
+def ingest_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the advertised archives that the historical store never received, and tell which are still missing.
+
+    Each goes to the year of the portal's folder that holds it, whatever its own name suggests.
+    """
+    anchors, portal = (read_table(spark, data_dir, name) for name in ("page_anchors", "portal_archives"))
+    options = _options(spark, data_dir, output_dir, sink="parquet")
+    store = ParquetStore(spark, options.store_dir)
+    store.append(read_table(spark, data_dir, "establishments"), load_id="history")
+
+    def missing() -> DataFrame:
+        return never_received(anchors, store.read(), portal, store.origins()).select("url")
+
+    listing = missing().withColumn("snapshot_period", first_match("url", r"/([0-9]{4})/[^/]*\z"))
+    outcomes = IngestRun(listing, options, portal).finish().outcomes()
+    stored = store.read().groupBy("source_file", "snapshot_period").agg(
+        F.count("*").alias("stored_rows"), F.countDistinct("id").alias("stored_ids")
+    )
+    return (
+        outcomes.join(stored, ["source_file", "snapshot_period"], "left")
+        .join(missing().withColumn("still_missing", F.lit(True)), "url", "left")
+        .withColumn("status", F.coalesce("error", F.lit("loaded")))
+        .select("url", "federation", "snapshot_period", "status", "stored_rows", "stored_ids", "still_missing")
+        .fillna({"stored_rows": 0, "stored_ids": 0, "still_missing": False})
+    )
+
+
 def file_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all linked archives, and tell for each the rows decoded and written, and any error."""
     outcomes = _ingest(spark, data_dir, output_dir, sink="parquet").outcomes()
     findings = {name: comma_list(name) for name in ("missing_required_columns", "unknown_columns")}
-    return outcomes.withColumns(findings).drop("source_file")
+    return outcomes.withColumns(findings).drop("source_file", "request_errors")
 
 
 def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all linked archives, and total the run per federation to show where it fell short."""
     outcomes = _ingest(spark, data_dir, output_dir, sink="parquet").outcomes()
     totals = accounting.summarize(outcomes, "federation")
-    return totals.withColumn("completeness_ratio", completeness_ratio())
+    return totals.withColumn("completeness_ratio", completeness_ratio(totals))
 
 
 def append_release_to_history(
@@ -164,15 +199,20 @@ def resume_stopped_ingest(
     )
 
 
-def _land_and_load(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _land(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Put the portal's files in a landing folder, and return their ``url``, ``path`` and ``n_bytes``."""
     archives = spread(read_table(spark, data_dir, "portal_archives"))
+    return once(spark, f"{folder}/origins", lambda: land_bodies(archives, f"{folder}/landing"))
+
+
+def _land_and_load(spark: SparkSession, data_dir: str, folder: str, store: ParquetStore | None = None) -> DataFrame:
     return load_landed(
         landing_dir=f"{folder}/landing",
-        store=ParquetStore(spark, f"{folder}/store"),
+        store=store or ParquetStore(spark, f"{folder}/store"),
         quarantine_dir=f"{folder}/quarantine",
         extraction_ts=FIXED_CLOCK,
         options=ReadOptions(aliases=read_aliases(spark, data_dir)),
-        origins=save(land_bodies(archives, f"{folder}/landing"), f"{folder}/origins"),
+        origins=_land(spark, data_dir, folder),
     )
 
 
@@ -192,16 +232,37 @@ def quarantine_failed_files(
     return spark.read.parquet(f"{folder}/quarantine").drop("source_file")
 
 
+def reopen_snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history, append the portal's archives in a second session, and count the tables in a third.
+
+    Each session knows only the store's folder, and enters its tables in a database of its own.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def reopened() -> CatalogStore:
+        return CatalogStore(sibling_session(spark), f"{folder}/store", f"rollbook_{folders.unique_name()}")
+
+    first, second, third = reopened(), reopened(), reopened()
+    first.append(read_table(first.spark, data_dir, "establishments"), load_id="history")
+    _land_and_load(second.spark, data_dir, folder, second)
+    return third.read().groupBy("table_name", "snapshot_period", "federation").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("id").alias("n_ids")
+    )
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the archives into the store across restarts, and count what each one added."""
+    """Stream the landed archives into the store across a restart, and count what each one added.
+
+    Half of the files are announced before the first start, and all of them before the second.
+    """
     folder = output_folder(spark, output_dir)
-    store = ParquetStore(spark, f"{folder}/store")
+    store, landed = ParquetStore(spark, f"{folder}/store"), _land(spark, data_dir, folder)
     options = ReadOptions(aliases=read_aliases(spark, data_dir))
-    job = IncrementalIngest(store, f"{folder}/state", options, FIXED_CLOCK)
-    archives = spread(read_table(spark, data_dir, "portal_archives"))
-    replay(archives, f"{folder}/replay", lambda stream: job.start(stream, source="body"))
-    return (
-        store.read()
-        .groupBy(F.col("source_file").alias("url"), "snapshot_period", "federation")
-        .agg(F.count("*").alias("n_rows"), F.countDistinct("id").alias("n_ids"))
+    for arrived in (landed.where(F.hash("url") < 0), landed):
+        job = IncrementalIngest(store, f"{folder}/state", options, FIXED_CLOCK)
+        job.announce(arrived)
+        await_all(job.start())
+    counts = store.read().groupBy("source_file", "snapshot_period", "federation").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("id").alias("n_ids")
     )
+    return store.origins().join(counts, "source_file").drop("source_file")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.jobs import FIXED_CLOCK
-from rollbook.operators import repairs, versions
+from rollbook.operators import repairs, run_history, versions
 from rollbook.operators.harmonize import harmonize
-from rollbook.schema import CANONICAL_COLUMNS
 from rollbook.sources.keyed_table import KeyedTable
-from rollbook.sources.store import CatalogStore, write_store
+from rollbook.sources.store import CatalogStore, ParquetStore, write_store
 from rollbook.sources.tables import read_aliases, read_table, spread
 from rollbook.workspace import checkpoint, output_folder, save
 
@@ -34,7 +33,7 @@ def route_snapshot_tables(
 def compact_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the store in few files, without the copies that reruns left behind."""
     compacted = repairs.compact(_stored(spark, data_dir))
-    return write_store(compacted, f"{output_folder(spark, output_dir)}/store", few_files=True)
+    return write_store(compacted, f"{output_folder(spark, output_dir)}/store")
 
 
 def promote_extra_columns(
@@ -79,7 +78,7 @@ def rollback_failed_loads(
 ) -> DataFrame:
     """Rewrite the store without what failed loads left in it, and count each file's rows."""
     stored = _stored(spark, data_dir)
-    kept = repairs.roll_back(stored, read_table(spark, data_dir, "run_reports"))
+    kept = repairs.roll_back(stored, run_history.file_reports(read_table(spark, data_dir, "run_reports")))
     written = write_store(kept, f"{output_folder(spark, output_dir)}/store")
     return (
         _rows_per_file(stored, "rows_before")
@@ -103,18 +102,19 @@ def typed_establishments(
 def replace_reissued_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Let each staged file take the place of all stored rows of its source file, in one commit.
+    """Let each staged file take the place of all stored rows of its source file.
 
-    The store is keyed by file, so a reissue writes only its own rows and can be applied repeatedly.
+    Only the loads that hold those files are rewritten, and applying them again changes no row.
     """
     stored = _stored(spark, data_dir)
-    store = KeyedTable(spark, f"{output_folder(spark, output_dir)}/store", ["source_file"])
-    store.replace(stored, version=0)
+    store = ParquetStore(spark, f"{output_folder(spark, output_dir)}/store")
+    if not store.table_names():
+        store.append(stored, load_id="history")
 
     issues = checkpoint(versions.latest_issues(read_table(spark, data_dir, "raw_files")))
     rows = read_table(spark, data_dir, "raw_rows")
     reissued = harmonize(issues, rows, FIXED_CLOCK, read_aliases(spark, data_dir))
-    store.upsert(reissued.selectExpr(*CANONICAL_COLUMNS), clear=issues)
+    store.replace_files(issues, reissued)
 
     after = store.read().groupBy("source_file").agg(
         F.count("*").alias("rows_after"), F.countDistinct("id").alias("ids_after")

@@ -15,14 +15,14 @@ def stream_new_links(spark: SparkSession, data_dir: str, output_dir: str | None
     """Queue each harvested archive link once as anchors arrive, and return the known links."""
     watcher = LinkWatcher(spark, output_folder(spark, output_dir))
     replay(read_table(spark, data_dir, "page_anchors"), f"{watcher.folder}/replay", watcher.start)
-    return watcher.known.read()
+    return watcher.known()
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise each kind of header drift once as staged files arrive, and return its tally."""
     watcher = DriftWatcher(spark, output_folder(spark, output_dir), read_aliases(spark, data_dir))
     replay(read_table(spark, data_dir, "raw_files"), f"{watcher.folder}/replay", watcher.start)
-    return watcher.tally.read()
+    return watcher.tally()
 
 
 def stream_current_registry(
@@ -31,7 +31,7 @@ def stream_current_registry(
     """Keep each business's newest record as rows arrive, and return that table."""
     registry = CurrentRegistry(spark, output_folder(spark, output_dir))
     replay(read_table(spark, data_dir, "establishments"), f"{registry.folder}/replay", registry.start)
-    return registry.table.read()
+    return registry.read()
 
 
 def stream_load_sessions(

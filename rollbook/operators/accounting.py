@@ -1,25 +1,28 @@
-"""Account for a run: one outcome per file, and the report over all of them.
+"""Account for a run: one outcome per file, their totals, and the log of what went wrong.
 
 An outcome has ``url``, ``source_file``, ``federation``, ``snapshot_period``, ``total_rows``,
 ``written_rows``, ``missing_required_columns``, ``unknown_columns``, and for a failed file its
 ``error`` (``download`` or the archive's fault) and ``message``.
 """
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import string_array
-from rollbook.functions.records import missing_names, resolved_names, unknown_names
+from rollbook.functions.records import missing_names, unknown_names
+from rollbook.operators.headers import Aliases, with_names
 from rollbook.schema import UNKNOWN
 
+log = logging.getLogger(__name__)
+
 DOWNLOAD_FAILED = "download"
 
-# Bounds the size of one JSON record. A run with more files gets a report in several parts.
-FILES_PER_PART = 10_000
+# The process's log repeats this many problems. The saved table has them all.
+LOGGED_PROBLEMS = 20
 
-_FILE_REPORT = (
+FILE_REPORT = (
     "source_file",
     "federation",
     "snapshot_period",
@@ -30,14 +33,14 @@ _FILE_REPORT = (
 )
 
 
-def decoded_outcomes(files: DataFrame, aliases: Mapping[str, str], *keep: str) -> DataFrame:
+def decoded_outcomes(files: DataFrame, aliases: Aliases, *keep: str) -> DataFrame:
     """The outcomes of decoded archives. A faulty one has no written rows and no findings."""
     is_sound = F.isnull("fault")
 
     def if_sound(names: Column) -> Column:
         return F.when(is_sound, F.sort_array(names)).otherwise(string_array([]))
 
-    return files.withColumn("names", resolved_names("header_cells", aliases)).select(
+    return with_names(files, aliases).select(
         *keep,
         "url",
         "source_file",
@@ -69,46 +72,62 @@ def failed_download_outcomes(downloads: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def totals() -> dict[str, Column]:
+    """The aggregates of outcomes that a report shows."""
+    return {
+        "downloaded_files": F.count_if(~F.col("error").eqNullSafe(DOWNLOAD_FAILED)),
+        "processed_files": F.count_if(F.isnull("error")),
+        "expected_files": F.count("*"),
+        "total_rows": F.coalesce(F.sum("total_rows"), F.lit(0)),
+        "written_rows": F.coalesce(F.sum("written_rows"), F.lit(0)),
+    }
+
+
 def summarize(outcomes: DataFrame, *keys: str) -> DataFrame:
     """File and row totals, over all outcomes or per ``keys``."""
-    return outcomes.groupBy(*keys).agg(
-        F.count_if(~F.col("error").eqNullSafe(DOWNLOAD_FAILED)).alias("downloaded_files"),
-        F.count_if(F.isnull("error")).alias("processed_files"),
-        F.count("*").alias("expected_files"),
-        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
-        F.coalesce(F.sum("written_rows"), F.lit(0)).alias("written_rows"),
-    )
+    return outcomes.groupBy(*keys).agg(*(value.alias(name) for name, value in totals().items()))
 
 
-def run_report(
-    run: Mapping[str, object], outcomes: DataFrame, files_per_part: int = FILES_PER_PART
-) -> DataFrame:
-    """The report of a run, with a file report per outcome in the order of their ``link_no``.
-
-    ``run`` holds the fields that outcomes do not tell, ``badge_mismatches`` among them. Up to
-    ``files_per_part`` files make one row. Each further ``part`` repeats the totals and continues
-    the two lists, so that no task ever holds the reports of all files.
-    """
-    fields = {**run, **summarize(outcomes).first().asDict()}
-    failure = F.concat(F.lit("Failed file "), "url", F.lit(": "), "message")
-    report = F.struct(*_FILE_REPORT, F.array_compact(F.array("message")).alias("errors"))
-    entries = outcomes.select(
-        F.expr(f"(link_no - 1) DIV {files_per_part}").alias("part"),
-        F.struct("link_no", report.alias("report"), failure.alias("failure")).alias("entry"),
-    )
-    first_part = outcomes.sparkSession.range(0, 1, 1, 1).toDF("part")
-    mismatch = F.when(
-        (F.col("part") == 0) & F.lit(run["badge_mismatches"] > 0),
-        f"The link count did not match the badge on {run['badge_mismatches']} page(s)",
-    )
-    return (
-        entries.unionByName(first_part, allowMissingColumns=True)
-        .groupBy("part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select(
-            *(F.lit(value).alias(name) for name, value in fields.items()),
-            "part",
-            F.col("entries.report").alias("file_reports"),
-            F.array_compact(F.array_prepend("entries.failure", mismatch)).alias("errors"),
-        )
+def failure_text(message: Column) -> Column:
+    return F.concat(F.lit("Failed file "), "url", F.lit(": "), message)
+
+
+def _problems(rows: DataFrame, kind: str, level: str, message: Column, **known: str) -> DataFrame:
+    details = {"page_id": "bigint", "href": "string", "attempt": "int", "cause": "string"}
+    return rows.select(
+        F.lit(kind).alias("kind"),
+        *(F.expr(known.get(name, "NULL")).cast(column_type).alias(name) for name, column_type in details.items()),
+        F.lit(level).alias("level"),
+        message.alias("message"),
     )
+
+
+def failed_files(outcomes: DataFrame) -> DataFrame:
+    """A problem for each file that could not be downloaded or loaded."""
+    failed = outcomes.where("error IS NOT NULL")
+    return _problems(failed, "file", "ERROR", failure_text(F.col("message")), href="url", cause="error")
+
+
+def failed_attempts(outcomes: DataFrame) -> DataFrame:
+    """A problem for each of the ``request_errors``, even if a later request succeeded."""
+    attempts = outcomes.select("url", F.posexplode("request_errors").alias("earlier", "reason"))
+    message = F.format_string("Attempt %d for %s failed: %s", F.col("earlier") + 1, "url", "reason")
+    return _problems(attempts, "attempt", "WARNING", message, href="url", attempt="earlier + 1")
+
+
+def doubtful_badges(checked_pages: DataFrame) -> DataFrame:
+    """A problem for each page whose badge is unreadable or does not match its links."""
+    unreadable = F.format_string("Page %d has no readable count badge", "page_id")
+    mismatch = F.format_string("Page %d has %d archive links, not %d", "page_id", "n_links", "expected_links")
+    doubtful = checked_pages.where("badge IS NULL OR NOT is_ok")
+    message, cause = F.nvl2("badge", mismatch, unreadable), "nvl2(badge, 'mismatch', 'unreadable')"
+    return _problems(doubtful, "badge", "WARNING", message, page_id="page_id", cause=cause)
+
+
+def log_problems(problems: DataFrame, kept_in: str) -> None:
+    """Repeat the first problems in this process's log, errors first, and say where the others are."""
+    first = problems.orderBy("level", "message").take(LOGGED_PROBLEMS + 1)
+    for problem in first[:LOGGED_PROBLEMS]:
+        log.log(logging.getLevelNamesMapping()[problem.level], "%s", problem.message)
+    if len(first) > LOGGED_PROBLEMS:
+        log.warning("More problems are listed in %s", kept_in)

@@ -3,30 +3,22 @@
 ``files`` has one row per ``file_id`` with its ``header_cells``; ``rows`` has ``file_id`` and ``cells``.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import comma_list, string_array
-from rollbook.functions.records import (
-    canonical_name,
-    missing_names,
-    resolved_names,
-    snake_case,
-    unknown_names,
-)
+from rollbook.functions.records import missing_names, snake_case, unknown_names
+from rollbook.operators.headers import Aliases, alias_table, with_names
+from rollbook.operators.joins import join_lookup
 from rollbook.schema import CANONICAL_COLUMNS, NULL_TOKENS, SOURCE_COLUMNS
 
 ABSENT = "(absent)"
 
-
-def with_names(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Add ``names``, the resolved name of each header cell."""
-    return files.withColumn("names", resolved_names("header_cells", aliases))
+# An unknown name is compared with the known spellings in blocks of about this many.
+SPELLINGS_PER_BLOCK = 10_000
 
 
-def header_columns(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def header_columns(files: DataFrame, aliases: Aliases) -> DataFrame:
     """One row per header cell, with each step from its raw to its resolved name."""
     return (
         with_names(files, aliases)
@@ -42,11 +34,8 @@ def header_columns(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     )
 
 
-def findings(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """One row per file and drifting ``column_name``, whose ``kind`` is ``missing`` or ``unknown``.
-
-    It needs no shuffle, so it works on streams too.
-    """
+def findings(files: DataFrame, aliases: Aliases) -> DataFrame:
+    """One row per file and drifting ``column_name``, whose ``kind`` is ``missing`` or ``unknown``."""
     by_kind = F.create_map(
         F.lit("missing"), missing_names("names"), F.lit("unknown"), unknown_names("names")
     )
@@ -57,7 +46,7 @@ def findings(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     )
 
 
-def drift_report(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def drift_report(files: DataFrame, aliases: Aliases) -> DataFrame:
     """Per file, the required columns that its header lacks and the unknown ones that it brings."""
     missing, unknown = missing_names("names"), unknown_names("names")
     return with_names(files, aliases).select(
@@ -75,7 +64,7 @@ def _with_row_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
     return files.join(counts, "file_id", "left").fillna(0, "n_rows")
 
 
-def layout_census(files: DataFrame, rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def layout_census(files: DataFrame, rows: DataFrame, aliases: Aliases) -> DataFrame:
     """Each distinct set of resolved names, with the files, rows and periods that use it."""
     absent = F.array_except(string_array(SOURCE_COLUMNS), "names")
     return (
@@ -92,28 +81,40 @@ def layout_census(files: DataFrame, rows: DataFrame, aliases: Mapping[str, str])
     )
 
 
-def suggest_aliases(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def suggest_aliases(files: DataFrame, aliases: Aliases) -> DataFrame:
     """The nearest known spelling of each unknown name, suggested if at most a third of it differs."""
     name = F.col("unknown_name")
 
-    def scored(candidate: Column) -> Column:
-        distance = F.levenshtein(name, candidate)
-        return F.struct(distance.alias("edit_distance"), candidate.alias("nearest"))
+    def scored(known: Column) -> Column:
+        return F.struct(F.levenshtein(name, known["nearest"]).alias("edit_distance"), known.alias("known"))
 
-    candidates = string_array(sorted({*SOURCE_COLUMNS, *aliases}))
-    is_near = 3 * F.col("edit_distance") <= F.greatest(F.length(name), F.length("nearest"))
-    return (
+    spark, n_aliases = files.sparkSession, aliases.count() if isinstance(aliases, DataFrame) else len(aliases)
+    n_blocks = n_aliases // SPELLINGS_PER_BLOCK + 1
+    columns = alias_table(spark, {column: column for column in SOURCE_COLUMNS}).withColumn("is_column", F.lit(True))
+    blocks = (
+        columns.unionByName(alias_table(spark, aliases).withColumn("is_column", F.lit(False)))
+        .groupBy(F.pmod(F.hash("alias_name"), n_blocks).alias("block"))
+        .agg(F.expr("collect_list(struct(alias_name AS nearest, is_column, canonical_name)) AS spellings"))
+    )
+    unknown = (
         with_names(files, aliases)
         .select(F.explode(unknown_names("names")).alias("unknown_name"))
         .groupBy("unknown_name")
         .agg(F.count("*").alias("n_files"))
-        .withColumn("best", F.array_min(F.transform(candidates, scored)))
-        .select("unknown_name", "n_files", "best.nearest", "best.edit_distance")
-        .withColumn("suggestion", F.when(is_near, canonical_name(F.col("nearest"), aliases)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    )
+    is_near = 3 * F.col("edit_distance") <= F.greatest(F.length(name), F.length("nearest"))
+    return (
+        join_lookup(unknown, blocks, "block")
+        .groupBy("unknown_name", "n_files")
+        .agg(F.min(F.array_min(F.transform("spellings", scored))).alias("best"))
+        .select("unknown_name", "n_files", "best.known.nearest", "best.edit_distance", "best.known.canonical_name")
+        .withColumn("suggestion", F.when(is_near, F.col("canonical_name")))
+        .drop("canonical_name")
     )
 
 
-def null_token_counts(files: DataFrame, rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def null_token_counts(files: DataFrame, rows: DataFrame, aliases: Aliases) -> DataFrame:
     """Per resolved name and null token, the cells that harmonizing turns into null.
 
     Cells are counted per file and position first, so only those counts meet the headers. Absent

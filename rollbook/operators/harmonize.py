@@ -4,13 +4,14 @@ Headers are treated as data. Each file's header is resolved once into cell posit
 projection then serves every layout, so the plan does not grow with the number of files or layouts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import sql_strings, string_array
-from rollbook.functions.records import resolved_names, unknown_names
+from rollbook.functions.records import unknown_names
+from rollbook.operators.headers import Aliases, with_names
 from rollbook.operators.joins import join_lookup
 from rollbook.schema import (
     CANONICAL_COLUMNS,
@@ -30,7 +31,7 @@ def without_null_token(cell: str, null_tokens: Sequence[str] = NULL_TOKENS) -> s
     return f"if({cell} IN ({sql_strings(null_tokens)}), NULL, {cell})" if null_tokens else cell
 
 
-def _with_layout(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def _with_layout(files: DataFrame, aliases: Aliases) -> DataFrame:
     """Replace ``header_cells`` by the position of each canonical (-1 if absent) and unknown column."""
 
     def positions(wanted: Column) -> Column:
@@ -42,8 +43,7 @@ def _with_layout(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
         "extra_names": extra_names,
         "extra_positions": positions(extra_names),
     }
-    named = files.withColumn("names", resolved_names("header_cells", aliases))
-    return named.withColumns(layout).drop("names", "header_cells")
+    return with_names(files, aliases).withColumns(layout).drop("names", "header_cells")
 
 
 def _canonical_columns(extraction_ts: str, null_tokens: Sequence[str]) -> list[str]:
@@ -68,7 +68,7 @@ def harmonize(
     files: DataFrame,
     rows: DataFrame,
     extraction_ts: str,
-    aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    aliases: Aliases = DEFAULT_ALIASES,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Turn raw records into canonical ones.
@@ -81,7 +81,7 @@ def harmonize(
     Rows are not shuffled as long as the files' layouts are small enough to broadcast.
     """
     layouts = _with_layout(files.select("file_id", "header_cells", *_FILE_LINEAGE), aliases)
-    return join_lookup(rows, layouts, "file_id").selectExpr(
+    return join_lookup(rows, layouts, "file_id", stored=True).selectExpr(
         *(name for name in rows.columns if name != "cells"),
         *_canonical_columns(extraction_ts, null_tokens),
     )
@@ -93,7 +93,7 @@ def conform(
     source_file: str,
     federation: str,
     extraction_ts: str,
-    aliases: Mapping[str, str] = DEFAULT_ALIASES,
+    aliases: Aliases = DEFAULT_ALIASES,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Harmonize an ordinary wide DataFrame, taking its column names as the header."""

@@ -3,70 +3,51 @@
 Input rows have a ``url`` and a ``source`` column, which holds the archive's location or its bytes.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import naming
 from rollbook.functions.expressions import comma_list
-from rollbook.functions.records import resolved_names, split_cells
+from rollbook.functions.records import split_cells
 from rollbook.functions.text import trimmed
+from rollbook.operators.headers import Aliases, with_names
 from rollbook.operators.joins import join_lookup
 from rollbook.schema import DATASET, UNKNOWN
-from rollbook.sources.archives import BAD_ZIP, NO_CSV, member_digest, members, read_records
+from rollbook.sources.archives import BAD_ZIP, NO_CSV, data_digest, members, read_records
 from rollbook.workspace import checkpoint
 
 
-def _position_of_smallest(is_candidate: Callable[[Column], Column]) -> Column:
-    """Where the smallest candidate name first occurs in ``members``; null without a candidate."""
-    names = F.col("members.member")
-    return (F.array_position(names, F.array_min(F.filter(names, is_candidate))) - 1).cast("int")
-
-
-def _with_directory_faults(archives: DataFrame) -> DataFrame:
-    def by_cause(no_directory: str, no_member: str) -> Column:
-        return F.when(F.isnull("members"), no_directory).when(F.isnull("member_pos"), no_member)
-
-    return archives.withColumns(
-        {
-            "fault": by_cause(BAD_ZIP, NO_CSV),
-            "message": by_cause("The file has no ZIP directory", "The archive has no data CSV"),
-        }
-    )
-
-
 def inspect_archives(archives: DataFrame, source: str, dataset: str = DATASET) -> DataFrame:
     """Read each archive's directory and decide how it will be loaded.
 
-    Adds ``members``; ``member_pos``, the position of the data CSV; ``snapshot_period`` and the rule
-    it was ``taken_from``; and a ``fault`` with its ``message`` if there is nothing to load.
+    Adds ``members``, ``snapshot_period`` and the rule it was ``taken_from``, and a ``fault`` if there
+    is nothing to load.
     """
     metadata = F.get(F.filter("members", lambda member: member["is_metadata"]), 0)
     from_name = naming.period_from_name("url")
     from_metadata = naming.period_from_metadata(metadata["first_line"])
     rule = F.when(from_name.isNotNull(), "name").when(from_metadata.isNotNull(), "metadata")
-    decided = archives.withColumn("members", members(source, dataset)).withColumns(
+    has_data = F.array_contains("members.is_data", True)
+    return archives.withColumn("members", members(source, dataset)).withColumns(
         {
-            "member_pos": _position_of_smallest(naming.is_data_member),
             "snapshot_period": F.coalesce(from_name, from_metadata, F.lit(UNKNOWN)),
             "taken_from": rule.otherwise("none"),
+            "fault": F.when(F.isnull("members"), BAD_ZIP).when(~has_data, NO_CSV),
         }
     )
-    return _with_directory_faults(decided)
 
 
 def list_members(archives: DataFrame, source: str, dataset: str = DATASET) -> DataFrame:
     """One row per member, or a single row at position -1 for an archive that shows none."""
     return (
         inspect_archives(archives, source, dataset)
-        .select("url", "member_pos", F.posexplode_outer("members").alias("position", "entry"))
+        .select("url", F.posexplode_outer("members").alias("position", "entry"))
         .select(
             "url",
             F.coalesce("position", F.lit(-1)).alias("member_pos"),
             "entry.member",
             "entry.n_bytes",
-            F.expr("(position = member_pos) IS TRUE").alias("is_data"),
+            F.expr("entry.is_data IS TRUE").alias("is_data"),
             trimmed("entry.first_line").alias("first_line"),
         )
     )
@@ -74,11 +55,7 @@ def list_members(archives: DataFrame, source: str, dataset: str = DATASET) -> Da
 
 def _with_data_digest(archives: DataFrame, source: str) -> DataFrame:
     """The archives whose data member unpacks, with the facts about its bytes as ``digest``."""
-    return (
-        inspect_archives(archives, source)
-        .withColumn("digest", member_digest(source, "member_pos"))
-        .where("digest IS NOT NULL")
-    )
+    return archives.withColumn("digest", data_digest(source)).where("digest IS NOT NULL")
 
 
 def detect_encodings(archives: DataFrame, source: str) -> DataFrame:
@@ -107,31 +84,18 @@ def find_copies(archives: DataFrame, source: str) -> DataFrame:
     return join_lookup(digests, groups, "data_sha256").select("url", *groups.columns)
 
 
-def compare_dictionaries(archives: DataFrame, source: str, aliases: Mapping[str, str]) -> DataFrame:
+def compare_dictionaries(archives: DataFrame, source: str, aliases: Aliases) -> DataFrame:
     """For each sound archive, the columns that only its data, or only its dictionary, names."""
-    wanted = inspect_archives(archives, source).select(
-        "url",
-        source,
-        "members",
-        F.stack(
-            F.lit(2),
-            *(F.lit(True), "member_pos"),
-            *(F.lit(False), _position_of_smallest(naming.is_dictionary_member)),
-        ).alias("is_data", "member_pos"),
-    )
-    requests = _with_directory_faults(wanted).drop("members")
-    decoded = checkpoint(read_records(requests, source, keep_records=~F.col("is_data")))
+    requests = archives.select("url", source, F.explode(F.lit([naming.DATA, naming.DICTIONARY])).alias("content"))
+    is_data = F.col("content") == naming.DATA
+    decoded = checkpoint(read_records(requests, source, content=F.col("content"), keep_records=~is_data))
     sound = decoded.where("row_no = 0 AND file.fault IS NULL").select("file_id", "file.*")
-    delivered = sound.where("is_data").select(
-        "url", resolved_names(split_cells("header"), aliases).alias("delivered")
-    )
+    headers = sound.where(is_data).select("url", split_cells("header").alias("header_cells"))
+    delivered = with_names(headers, aliases).selectExpr("url", "names AS delivered")
     # A dictionary has one record per column. As a set, its resolved names do not depend on order.
-    entries = decoded.groupBy("file_id").agg(F.collect_list(split_cells("record")[0]).alias("cells"))
-    documented = (
-        sound.where("NOT is_data")
-        .join(entries, "file_id")
-        .select("url", resolved_names("cells", aliases).alias("documented"))
-    )
+    entries = decoded.groupBy("file_id").agg(F.collect_list(split_cells("record")[0]).alias("header_cells"))
+    dictionaries = sound.where(~is_data).join(entries, "file_id").select("url", "header_cells")
+    documented = with_names(dictionaries, aliases).selectExpr("url", "names AS documented")
     return delivered.join(documented, "url", "left").select(
         "url",
         F.isnotnull("documented").alias("has_dictionary"),

@@ -44,10 +44,14 @@ def never_received(
     anchors: DataFrame,
     establishments: DataFrame,
     served: DataFrame,
+    origins: DataFrame | None = None,
     mirror_root: str = MIRROR_ROOT,
     dataset: str = DATASET,
 ) -> DataFrame:
-    """Advertised archives without a single stored row, and whether ``served`` still has the url."""
+    """Advertised archives without a single stored row, and whether ``served`` still has the url.
+
+    A stored file is known by its path below ``mirror_root``, or by the store's ``origins(source_file, url)``.
+    """
     advertised = (
         archive_anchors(anchors, dataset)
         .groupBy(without_query("url").alias("url"))
@@ -58,6 +62,9 @@ def never_received(
         )
     )
     received = establishments.select("source_file").distinct()
+    if origins is not None:
+        landed = origins.join(received, "source_file", "left_semi")
+        received = received.union(landed.select(naming.mirrored_path("url", mirror_root)))
     is_received = naming.mirrored_path("url", mirror_root) == F.col("source_file")
     return (
         advertised.join(received, is_received, "left_anti")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import html, naming
@@ -88,11 +88,31 @@ def filter_federations(links: DataFrame, federations: Federations) -> DataFrame:
 def select_links(
     links: DataFrame, federations: Federations = None, max_files: int | None = None
 ) -> DataFrame:
-    """Filter distinct links by federation, add ``link_no`` in page order, then apply the limit."""
+    """Filter distinct links by federation, take the first in page order, and add their ``link_no``."""
     if max_files is not None and max_files < 0:
         raise ValueError(f"max_files must not be negative, got {max_files}")
-    numbered = number_rows(filter_federations(links, federations), ["page_id", "pos"], "link_no")
-    return numbered if max_files is None else numbered.where(F.col("link_no") <= max_files)
+    wanted, order = filter_federations(links, federations), ["page_id", "pos", "href"]
+    if max_files is None:
+        return number_rows(wanted, order, "link_no")
+    # Every task keeps its own first links, and only those meet to be numbered.
+    return wanted.orderBy(order).limit(max_files).withColumn("link_no", F.row_number().over(Window.orderBy(order)))
+
+
+def listed_links(listing: DataFrame, dataset: str = DATASET) -> DataFrame:
+    """The distinct links of a ready list, in the form that :func:`select_links` takes.
+
+    The list has ``href`` or ``url``. It may have ``link_no``, for another order than that of the URLs,
+    and ``snapshot_period``, which becomes ``listed_period``; of a link's periods the greatest counts.
+    """
+    href = F.col("href" if "href" in listing.columns else "url").alias("href")
+    place, period = (name if name in listing.columns else F.lit(None) for name in ("link_no", "snapshot_period"))
+    return (
+        listing.where(href.isNotNull())
+        .groupBy(href)
+        .agg(F.min(place).cast("bigint").alias("pos"), F.max(period).cast("string").alias("listed_period"))
+        .withColumn("page_id", F.lit(0))
+        .withColumn("federation", F.coalesce(naming.url_federation("href", dataset), F.lit(UNKNOWN)))
+    )
 
 
 def discover_links(pages: DataFrame, dataset: str = DATASET, strict: bool = False) -> DataFrame:

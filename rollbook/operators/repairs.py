@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import fields
 from rollbook.functions.expressions import bind, column_array, string_array
-from rollbook.functions.naming import release_date
+from rollbook.functions.naming import release_date, table_name
 from rollbook.functions.overflow import entry_value, json_string_entries
 from rollbook.functions.text import has_content, may_be_garbled, ungarbled
 from rollbook.operators.joins import join_lookup
@@ -36,13 +36,26 @@ V2_PROMOTIONS = {
 
 _EARLIEST_REGISTRATION = 1900
 
+ROWS_PER_COMPACTED_FILE = 1_000_000
+
 
 def compact(establishments: DataFrame) -> DataFrame:
-    """Merge rows that differ only in their load time, keeping the last and counting ``n_copies``."""
+    """Merge rows that differ only in their load time, keeping the last and counting ``n_copies``.
+
+    Rows are shuffled once, by their table and a bucket of their hash. Copies meet there, and each
+    bucket then makes one file. The hash leads the sort, but all columns are compared.
+    """
     content = [name for name in CANONICAL_COLUMNS if name != "extraction_ts"]
     copies = F.sum("n_copies") if "n_copies" in establishments.columns else F.count("*")
+    periods = establishments.groupBy("snapshot_period").agg(
+        table_name("snapshot_period").alias("table"), F.ceil(F.count("*") / ROWS_PER_COMPACTED_FILE).alias("n_files")
+    )
     return (
-        establishments.groupBy(content)
+        join_lookup(establishments, periods, "snapshot_period", "left", stored=True)
+        .withColumn("row_hash", F.expr(f"xxhash64({', '.join(content)})"))
+        .withColumn("bucket", F.pmod("row_hash", "n_files"))
+        .repartition("table", "bucket")
+        .groupBy("row_hash", "table", "bucket", *content)
         .agg(F.max("extraction_ts").alias("extraction_ts"), copies.alias("n_copies"))
         .selectExpr(*CANONICAL_COLUMNS, "n_copies")
     )
@@ -143,13 +156,13 @@ def reroute(establishments: DataFrame, corrections: DataFrame) -> DataFrame:
     keys = ["source_file", "snapshot_period"]
     moves = corrections.where("moved").select("source_file", "old_period", "new_period")
     return (
-        join_lookup(establishments, moves.toDF(*keys, "new_period"), keys, "left")
+        join_lookup(establishments, moves.toDF(*keys, "new_period"), keys, "left", stored=True)
         .withColumn("snapshot_period", F.coalesce("new_period", "snapshot_period"))
         .selectExpr(*establishments.columns)
     )
 
 
-def failed_loads(establishments: DataFrame, run_reports: DataFrame) -> DataFrame:
+def failed_loads(establishments: DataFrame, file_reports: DataFrame) -> DataFrame:
     """The ``(source_file, extraction_ts)`` loaded during a run that reported the file as failed.
 
     This is a range join. Each run is put in the one or two time buckets of about its own length
@@ -157,10 +170,9 @@ def failed_loads(establishments: DataFrame, run_reports: DataFrame) -> DataFrame
     """
     start, end = F.unix_micros("started_at"), F.unix_micros("finished_at")
     failures = (
-        run_reports.where("started_at <= finished_at")
-        .select(start.alias("start"), end.alias("end"), F.explode("file_reports").alias("file"))
-        .where("size(file.errors) > 0")
-        .selectExpr("file.source_file", "start", "end", "length(bin(end - start)) AS bits")
+        file_reports.where("started_at <= finished_at AND size(errors) > 0")
+        .select("source_file", start.alias("start"), end.alias("end"))
+        .withColumn("bits", F.expr("length(bin(end - start))"))
     )
     buckets = failures.withColumn(
         "bucket", F.explode(F.expr("sequence(shiftright(start, bits), shiftright(end, bits))"))
@@ -179,10 +191,10 @@ def failed_loads(establishments: DataFrame, run_reports: DataFrame) -> DataFrame
     return failed.select("source_file", "extraction_ts")
 
 
-def roll_back(establishments: DataFrame, run_reports: DataFrame) -> DataFrame:
+def roll_back(establishments: DataFrame, file_reports: DataFrame) -> DataFrame:
     """The store without the rows that failed loads left in it."""
-    failed = failed_loads(establishments, run_reports)
-    kept = join_lookup(establishments, failed, failed.columns, "left_anti")
+    failed = failed_loads(establishments, file_reports)
+    kept = join_lookup(establishments, failed, failed.columns, "left_anti", stored=True)
     return kept.selectExpr(*establishments.columns)
 
 

@@ -14,10 +14,19 @@ def distinct_runs(run_reports: DataFrame) -> DataFrame:
     return run_reports.dropDuplicates(["run_id"])
 
 
-def _file_reports(run_reports: DataFrame, *wanted: str) -> DataFrame:
-    """Expressions over each file report, once per run and list position."""
-    reports = run_reports.select("run_id", "started_at", F.posexplode("file_reports").alias("pos", "report"))
-    return reports.selectExpr("run_id", "pos", *wanted).distinct()
+def file_reports(run_reports: DataFrame) -> DataFrame:
+    """One row per run and file report of a table of nested reports, with the run's times and its ``link_no``.
+
+    Such reports do not tell a file's ``url``, as those of ``reports.read_file_reports`` do.
+    """
+    run = ["run_id", "started_at", "finished_at"]
+    reports = run_reports.select(*run, F.posexplode("file_reports").alias("pos", "report"))
+    return reports.selectExpr(*run, "pos + 1L AS link_no", "CAST(NULL AS string) AS url", "report.*")
+
+
+def _once_each(reports: DataFrame, *wanted: str) -> DataFrame:
+    """Expressions over each file report, once even if its run was archived twice."""
+    return reports.selectExpr("run_id", "link_no", *wanted).distinct()
 
 
 def monthly_trend(run_reports: DataFrame, trailing_months: int = 12) -> DataFrame:
@@ -54,24 +63,26 @@ def monthly_trend(run_reports: DataFrame, trailing_months: int = 12) -> DataFram
     return trailing.join(durations, "run_month", "left")
 
 
-def failure_streaks(run_reports: DataFrame, mirror_root: str = MIRROR_ROOT) -> DataFrame:
+def failure_streaks(reports: DataFrame, mirror_root: str = MIRROR_ROOT) -> DataFrame:
     """For each file that ever failed: its attempts, its longest streak of failures and its open one.
 
-    A file is named without the landing folder or URL scheme, so that its failed downloads and its
-    landed copies meet. Attempts are numbered, and then the failures among them; the two numbers
-    keep their distance exactly as long as a streak lasts. No file needs a window of its own.
+    ``reports`` has one row per file report. A file is named by its URL or else its mirrored path,
+    without scheme or root, so that its failed downloads and its landed copies meet.
+
+    Attempts are numbered, and then the failures among them; the two numbers keep their distance
+    exactly as long as a streak lasts. No file needs a window of its own.
     """
     file = F.regexp_replace("source_file", rf"^(?:\Q{mirror_root}\E|https://)", "")
-    reports = _file_reports(
-        run_reports,
+    reports = _once_each(
+        reports,
         "started_at",
-        "report.source_file",
-        "(size(report.errors) > 0) IS TRUE AS failed",
-        "get(report.errors, 0) AS error",
+        "coalesce(url, source_file) AS source_file",
+        "(size(errors) > 0) IS TRUE AS failed",
+        "get(errors, 0) AS error",
     )
     attempts = number_rows(
         reports.where("source_file IS NOT NULL").withColumn("file", file).drop("source_file"),
-        ["file", "started_at", "run_id", "pos"],
+        ["file", "started_at", "run_id", "link_no"],
         "attempt_no",
     )
     streaks = (
@@ -100,9 +111,9 @@ def failure_streaks(run_reports: DataFrame, mirror_root: str = MIRROR_ROOT) -> D
     )
 
 
-def reconcile_with_store(run_reports: DataFrame, establishments: DataFrame) -> DataFrame:
+def reconcile_with_store(reports: DataFrame, establishments: DataFrame) -> DataFrame:
     """Per file, the rows reported as written against those stored: ``match``, ``unreported``, ``lost``."""
-    reported = _file_reports(run_reports, "report.source_file", "report.written_rows").selectExpr(
+    reported = _once_each(reports, "source_file", "written_rows").selectExpr(
         "source_file", "coalesce(written_rows, 0) AS reported", "0 AS stored"
     )
     stored = establishments.selectExpr("source_file", "0 AS reported", "1 AS stored")

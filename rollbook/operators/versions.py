@@ -1,6 +1,6 @@
 """Current and past versions of each business, and the updates that staged files bring."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
@@ -53,17 +53,25 @@ def change_feed(establishments: DataFrame) -> DataFrame:
     )
 
 
+def sightings(establishments: DataFrame) -> DataFrame:
+    """Each dated row as a claim to be its business's ``newest`` record, and to be of its ``first_year``."""
+    newest = F.struct("year", "extraction_ts", *_CURRENT).alias("newest")
+    dated = dated_rows(establishments, "extraction_ts", *_CURRENT)
+    return dated.select("id", newest, F.col("year").alias("first_year"))
+
+
+def keep_newest() -> list[Column]:
+    """The aggregates that settle a business's :func:`sightings`, in one step or in several."""
+    return [F.max("newest").alias("newest"), F.min("first_year").alias("first_year")]
+
+
+def as_records(settled: DataFrame) -> DataFrame:
+    return settled.select("id", "newest.year", "first_year", *(f"newest.{name}" for name in _CURRENT))
+
+
 def newest_records(establishments: DataFrame) -> DataFrame:
-    """Each business's record of its latest year and load, and its ``first_year``. Works on streams."""
-    return (
-        dated_rows(establishments, "extraction_ts", *_CURRENT)
-        .groupBy("id")
-        .agg(
-            F.max(F.struct("year", "extraction_ts", *_CURRENT)).alias("newest"),
-            F.min("year").alias("first_year"),
-        )
-        .select("id", "newest.year", "first_year", *(f"newest.{name}" for name in _CURRENT))
-    )
+    """Each business's record of its latest year and load, and its ``first_year``."""
+    return as_records(sightings(establishments).groupBy("id").agg(*keep_newest()))
 
 
 def undated_rows(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""The whole ingest, from stored catalog pages to snapshot tables and a run report.
+"""The whole ingest, from catalog pages or a list of links to snapshot tables and a run report.
 
 A run keeps the result of every step in its own folder::
 
     links/                   every anchor that leads to an archive
+    badges/                  the pages whose count badge is in doubt
     manifest/                the selected links, numbered in page order
     run/                     the run's id, start time and link counts
     waves/<first>-<last>/    a range of links, taken through these steps together:
         downloads/           where each link landed, or why it did not
-        staging/             the decoded records and each archive's verdict
+        staging/             the decoded records and each archive's verdict, until published
         outcomes/            written last, it marks the wave's links as finished
 
 Starting a run again with the same folder skips what is finished. Publishing is the only step that
@@ -17,19 +18,20 @@ stored exactly once.
 
 import logging
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import accounting, manifest
-from rollbook.plans.load import ReadOptions, stage_archives
+from rollbook.plans.load import ReadOptions, Staging, stage_archives
 from rollbook.sources import folders, reports
 from rollbook.sources.downloads import FetchPolicy, fetch_archives
 from rollbook.sources.store import open_store
-from rollbook.workspace import checkpoint, new_folder, once
+from rollbook.workspace import new_folder, once
 
 log = logging.getLogger(__name__)
 
@@ -64,54 +66,83 @@ class IngestOptions:
     read: ReadOptions = ReadOptions()
 
 
-def _landed(downloads: DataFrame) -> DataFrame:
-    """The landed archives, in as many tasks as their size calls for, however few downloaded them."""
+def _packed(downloads: DataFrame) -> DataFrame:
+    """A wave's landed archives, dealt to tasks of equal bytes so that the largest start first.
+
+    The window sees one small row per link of the wave.
+    """
     n_bytes = downloads.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(downloads.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
-    landed = downloads.where("path IS NOT NULL").selectExpr("link_no", "href AS url", "path")
-    return landed.repartition(n_tasks, "link_no")
+    by_size = Window.partitionBy(F.isnull("path")).orderBy(F.desc("n_bytes"), "link_no")
+    before = F.sum("n_bytes").over(by_size) - F.col("n_bytes")
+    return (
+        downloads.where("path IS NOT NULL")
+        .withColumn("task", F.floor(before / (n_bytes + 1) * n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .selectExpr("link_no", "href AS url", "path", "listed_period", "request_errors")
+    )
 
 
 class IngestRun:
-    """One ingest of ``pages``, which has ``page_id``, ``url`` and rendered ``html``.
+    """One ingest of a ``listing``: rendered pages, or a ready list of links.
 
-    Creating it settles the manifest, or picks up the one in ``options.run_dir``. ``portal`` is an
+    Pages have ``page_id``, ``url`` and ``html``. A list is described at ``manifest.listed_links``.
+    Creating the run settles the manifest, or picks up the one in ``options.run_dir``. ``portal`` is an
     optional recording to download from in place of the network.
     """
 
-    def __init__(self, pages: DataFrame, options: IngestOptions, portal: DataFrame | None = None):
-        self.spark = pages.sparkSession
+    def __init__(self, listing: DataFrame, options: IngestOptions, portal: DataFrame | None = None):
+        self.spark = listing.sparkSession
         self.options = options
         self.store = open_store(
             self.spark, options.sink, options.store_dir, options.database, options.read.dataset
         )
         self._portal = portal
         self._folder = options.run_dir or new_folder(self.spark, "run")
-        self._plan(pages, started_at=datetime.now(UTC))
+        self._plan(listing, started_at=datetime.now(UTC))
+
+    def _step(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return once(self.spark, f"{self._folder}/{name}", compute)
 
-    def _plan(self, pages: DataFrame, started_at: datetime) -> None:
-        options, dataset = self.options, self.options.read.dataset
+    def _discover(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The distinct archive links of the pages, and the problems with their badges."""
+        dataset, strict = self.options.read.dataset, self.options.strict_names
 
         def find_links() -> DataFrame:
-            anchors = manifest.extract_anchors(pages)
-            return manifest.archive_anchors(anchors, dataset, options.strict_names)
+            return manifest.archive_anchors(manifest.extract_anchors(pages), dataset, strict)
 
-        def select_links() -> DataFrame:
-            distinct = manifest.dedupe_links(links, dataset)
-            return manifest.select_links(distinct, options.federations, options.max_files)
+        def check_badges() -> DataFrame:
+            return accounting.doubtful_badges(manifest.check_badges(pages, anchors, dataset))
+
+        anchors = self._step("links", find_links)
+        badges = self._step("badges", check_badges)
+        return manifest.dedupe_links(anchors, dataset).withColumn("listed_period", F.lit(None).cast("string")), badges
+
+    def _plan(self, listing: DataFrame, started_at: datetime) -> None:
+        options = self.options
+        if "html" in listing.columns:
+            links, self._badges = self._discover(listing)
+            mismatches = self._badges.agg(F.count_if(F.col("cause") == "mismatch")).scalar()
+        else:
+            links, self._badges, mismatches = manifest.listed_links(listing, options.read.dataset), None, F.lit(0)
 
         def describe_run() -> DataFrame:
-            return manifest.check_badges(pages, links, dataset).agg(
+            return self.manifest.agg(
                 F.lit(secrets.randbits(53)).cast("bigint").alias("run_id"),
                 F.lit(started_at.isoformat()).alias("started_at"),
-                links.agg(F.countDistinct("url")).scalar().alias("discovered_links"),
-                self.manifest.agg(F.count("*")).scalar().alias("selected_links"),
-                F.count_if(~F.col("is_ok")).alias("badge_mismatches"),
+                links.agg(F.count("*")).scalar().alias("discovered_links"),
+                F.count("*").alias("selected_links"),
+                mismatches.alias("badge_mismatches"),
             )
 
-        links = once(self.spark, f"{self._folder}/links", find_links)
-        self.manifest = once(self.spark, f"{self._folder}/manifest", select_links)
-        self._facts = once(self.spark, f"{self._folder}/run", describe_run).first().asDict()
+        self.manifest = self._step(
+            "manifest", lambda: manifest.select_links(links, options.federations, options.max_files)
+        )
+        self._facts = self._step("run", describe_run).first().asDict()
+
+    @property
+    def run_id(self) -> int:
+        return self._facts["run_id"]
 
     @property
     def selected_links(self) -> int:
@@ -133,23 +164,24 @@ class IngestRun:
         """Load all links that are left and write the report. Failed files stop nothing."""
         while self.load_wave():
             pass
-        report_dir, run_id = self.options.report_dir, self._facts["run_id"]
-        if not reports.is_archived(self.spark, report_dir, run_id):
-            times = {
-                "started_at": datetime.fromisoformat(self._facts["started_at"]),
-                "finished_at": datetime.now(UTC),
-            }
-            report = checkpoint(accounting.run_report(self._facts | times, self.outcomes()))
-            reports.write_reports(report, report_dir)
-            reports.archive_report(report, report_dir, run_id)
+        report_dir, run_id = self.options.report_dir, self.run_id
+        if not reports.is_published(self.spark, report_dir, run_id):
+            outcomes = self.outcomes()
+            problems = reports.write_problems(report_dir, run_id, self._problems(outcomes))
+            accounting.log_problems(problems, f"{report_dir}/problems")
+            reports.publish_run(report_dir, self._facts | {"finished_at": datetime.now(UTC).isoformat()}, outcomes)
             log.info("Wrote the report of run %d to %s", run_id, report_dir)
         return self
 
     def outcomes(self) -> DataFrame:
-        """What became of each link that has been taken up, with its ``link_no``."""
+        """What became of each link that has been taken up, with its ``link_no`` and ``request_errors``."""
         waves = self._waves() or [_NO_LINKS]
         return reduce(DataFrame.unionByName, (self._wave_outcomes(*wave) for wave in waves))
 
+    def _problems(self, outcomes: DataFrame) -> DataFrame:
+        problems = accounting.failed_attempts(outcomes).union(accounting.failed_files(outcomes))
+        return problems if self._badges is None else problems.union(self._badges)
+
     def _waves(self) -> list[tuple[int, ...]]:
         names = folders.children(self.spark, f"{self._folder}/waves")
         return sorted(tuple(map(int, name.split("-"))) for name in names)
@@ -170,20 +202,27 @@ class IngestRun:
 
         def download() -> DataFrame:
             links = self.manifest.where(F.col("link_no").between(first, last))
-            links = links.select("link_no", "href", "federation")
-            return fetch_archives(links, options.landing_dir, options.fetch, self._portal)
+            links = links.select("link_no", "href", "federation", "listed_period")
+            resumed = folders.children(self.spark, f"{folder}/downloads")
+            keep_since = datetime.fromisoformat(self._facts["started_at"]) if resumed else None
+            return fetch_archives(links, options.landing_dir, options.fetch, self._portal, keep_since)
 
         def load() -> DataFrame:
             downloads = once(self.spark, f"{folder}/downloads", download)
-            staging = stage_archives(_landed(downloads), "path", f"{folder}/staging", options.read)
-            rows = staging.harmonized(options.extraction_ts or self._facts["started_at"])
-            self.store.append(rows, load_id=f"run-{self._facts['run_id']}-{first}")
-            failures = accounting.failed_download_outcomes(downloads, "link_no")
-            return staging.outcomes("link_no").unionByName(failures)
-
-        return once(self.spark, f"{folder}/outcomes", load)
-
-
-def ingest(pages: DataFrame, options: IngestOptions, portal: DataFrame | None = None) -> IngestRun:
-    """Run an ingest to its end, or resume the one in ``options.run_dir``."""
-    return IngestRun(pages, options, portal).finish()
+            staging = stage_archives(_packed(downloads), "path", f"{folder}/staging", options.read)
+            staged.append(staging)
+            extraction_ts = options.extraction_ts or self._facts["started_at"]
+            staging.publish(self.store, extraction_ts, f"run-{self.run_id}-{first}")
+            failures = accounting.failed_download_outcomes(downloads, "link_no", "request_errors")
+            return staging.outcomes("link_no", "request_errors").unionByName(failures)
+
+        staged: list[Staging] = []
+        outcomes = once(self.spark, f"{folder}/outcomes", load)
+        for published in staged:
+            published.release()
+        return outcomes
+
+
+def ingest(listing: DataFrame, options: IngestOptions, portal: DataFrame | None = None) -> IngestRun:
+    """Run an ingest of pages or links to its end, or resume the one in ``options.run_dir``."""
+    return IngestRun(listing, options, portal).finish()

@@ -6,22 +6,23 @@ archive over the cluster without a shuffle. Staging also settles whether a file
 any of its rows is published.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.naming import url_federation
+from rollbook.functions import naming
 from rollbook.functions.records import split_cells
-from rollbook.operators.accounting import decoded_outcomes
+from rollbook.operators import accounting
 from rollbook.operators.harmonize import harmonize
-from rollbook.operators.inventory import inspect_archives
+from rollbook.operators.headers import Aliases
 from rollbook.schema import DATASET, DEFAULT_ALIASES, NULL_TOKENS, UNKNOWN
+from rollbook.sources import folders
 from rollbook.sources.archives import BLOCK_BYTES, DEFAULT_ENCODING, read_records
 from rollbook.sources.downloads import list_landed
 from rollbook.sources.store import ParquetStore
-from rollbook.workspace import checkpoint, new_folder, once
+from rollbook.workspace import Step, checkpoint, new_folder
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class ReadOptions:
     """How a portal's archives are read. ``block_bytes`` affects memory use, never results."""
 
     dataset: str = DATASET
-    aliases: Mapping[str, str] = field(default_factory=DEFAULT_ALIASES.copy)
+    aliases: Aliases = field(default_factory=DEFAULT_ALIASES.copy)
     null_tokens: Sequence[str] = NULL_TOKENS
     encoding: str = DEFAULT_ENCODING
     block_bytes: int = BLOCK_BYTES
@@ -39,12 +40,14 @@ class ReadOptions:
 class Staging:
     """Decoded archives: ``files`` has one row for each, and ``rows`` their records as ``cells``.
 
-    ``rows`` includes what a faulty file gave before its fault showed.
+    ``rows`` includes what a faulty file gave before its fault showed. ``release`` frees the staged
+    copy once neither is needed any more.
     """
 
     files: DataFrame
     rows: DataFrame
     options: ReadOptions
+    release: Callable[[], None]
 
     def sound_files(self) -> DataFrame:
         return self.files.where("fault IS NULL")
@@ -54,8 +57,13 @@ class Staging:
         aliases, null_tokens = self.options.aliases, self.options.null_tokens
         return harmonize(self.sound_files(), self.rows, extraction_ts, aliases, null_tokens)
 
+    def publish(self, store: ParquetStore, extraction_ts: str, load_id: str) -> None:
+        """Append the sound archives to the store, and tell it which URL each came from."""
+        store.add_origins(self.sound_files(), load_id)
+        store.append(self.harmonized(extraction_ts), load_id)
+
     def outcomes(self, *keep: str) -> DataFrame:
-        return decoded_outcomes(self.files, self.options.aliases, *keep)
+        return accounting.decoded_outcomes(self.files, self.options.aliases, *keep)
 
 
 def stage_archives(
@@ -64,29 +72,29 @@ def stage_archives(
     """Decode each archive's data member into ``staging_dir``, unless that was done before.
 
     ``archives`` has a ``url`` and the column ``source``, with the archive's location or its bytes.
-    The location, or else the url, becomes ``source_file``.
+    The location, or else the url, becomes ``source_file``. Where the url is null, the location stands
+    in for it, but only the file's own name tells period and federation, and not the folders above it.
+    An optional ``listed_period`` overrides the archive's own where it is not null.
     """
-
-    def decode() -> DataFrame:
-        is_location = dict(archives.dtypes)[source] == "string"
-        files = inspect_archives(archives, source, options.dataset).withColumns(
-            {
-                "source_file": F.col(source if is_location else "url"),
-                "federation": F.coalesce(url_federation("url", options.dataset), F.lit(UNKNOWN)),
-            }
-        )
-        return read_records(
-            files.drop("members", "taken_from"), source, options.encoding, options.block_bytes
-        )
-
-    staged = once(archives.sparkSession, staging_dir, decode)
-    files = staged.where("row_no = 0").select(
-        "file_id", "file.*", split_cells("file.header").alias("header_cells")
-    )
-    rows = staged.where("row_no > 0").select(
-        "file_id", "row_no", split_cells("record").alias("cells")
+    is_location = dict(archives.dtypes)[source] == "string"
+    named = archives.withColumn("source_file", F.col(source if is_location else "url"))
+    step = Step(
+        archives.sparkSession,
+        staging_dir,
+        lambda: read_records(named, source, options.dataset, options.encoding, options.block_bytes),
     )
-    return Staging(files.drop("header", "member_pos"), rows, options)
+    files = step.rows.where("row_no = 0").select("file_id", "file.*")
+    name = F.coalesce("url", F.substring_index("source_file", "/", -1))
+    periods = [F.col(column) for column in files.columns if column == "listed_period"]
+    periods += [naming.period_from_name(name), naming.period_from_metadata("first_line"), F.lit(UNKNOWN)]
+    described = {
+        "snapshot_period": F.coalesce(*periods),
+        "federation": F.coalesce(naming.url_federation(name, options.dataset), F.lit(UNKNOWN)),
+        "url": F.coalesce("url", "source_file"),
+        "header_cells": split_cells("header"),
+    }
+    rows = step.rows.where("row_no > 0").select("file_id", "row_no", split_cells("record").alias("cells"))
+    return Staging(files.withColumns(described).drop("header", "first_line"), rows, options, step.release)
 
 
 def load_landed(
@@ -104,12 +112,14 @@ def load_landed(
     """
     landed = list_landed(store.spark, landing_dir)
     if origins is None:
-        archives = landed.withColumn("url", F.col("path"))
+        archives = landed.withColumn("url", F.lit(None).cast("string"))
     else:
-        archives = landed.join(origins, "path", "left").withColumn("url", F.coalesce("url", "path"))
+        archives = landed.join(origins.select("path", "url"), "path", "left")
     staging = stage_archives(archives, "path", new_folder(store.spark, "staging"), options)
-    store.append(staging.harmonized(extraction_ts))
+    staging.publish(store, extraction_ts, folders.unique_name())
     outcomes = checkpoint(staging.outcomes())
+    staging.release()
     faulty = outcomes.where("error IS NOT NULL").select("url", "source_file", "error", "message")
     faulty.write.parquet(quarantine_dir, mode="append")
+    accounting.log_problems(accounting.failed_files(outcomes), quarantine_dir)
     return outcomes

@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Waves and micro-batches repeat their plans, and need not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state lies on the executors' disks and not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -30,3 +35,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Return a new session with the settings that ``spark`` has now, and without its views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -1,19 +1,19 @@
 """Read ZIP archives inside Spark tasks.
 
 Spark has no ZIP reader, so Python does the least it must: list a directory, or unpack one member
-as a stream. Choosing the member, splitting cells and everything after that are Spark expressions.
+as a stream. Splitting cells and everything after that are Spark expressions.
 
-Each function takes a ``source`` column that holds either a file's location or its bytes. Nothing
-is extracted to disk, and memory use does not depend on the size of a member.
+Each function takes a ``source`` column that holds either a file's location or its bytes. It opens
+the archive once and extracts nothing to disk, and its memory does not depend on a member's size.
 """
 
 import codecs
 import hashlib
 import lzma
-import re
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.expressions import ColumnOrName
-from rollbook.functions.naming import metadata_marker
+from rollbook.functions.naming import DATA, csv_content, metadata_marker
 from rollbook.schema import DATASET
+from rollbook.sources.csv_records import BadCsv, checked_records
 from rollbook.sources.task_files import open_seekable
 
 # Why an archive cannot be loaded. Of several faults, the first in this order counts.
@@ -32,9 +33,6 @@ BAD_ZIP, NO_CSV, BAD_CSV = "bad_zip", "no_csv", "bad_csv"
 DEFAULT_ENCODING = "latin-1"
 BLOCK_BYTES = 4 * 1024 * 1024
 
-# A quote that is still open after this many characters is taken never to close.
-_MAX_RECORD_CHARS = 256 * 1024 * 1024
-
 # What zipfile and its codecs raise for damaged, encrypted or unsupported content.
 _UNREADABLE = (
     BadZipFile,
@@ -48,13 +46,10 @@ _UNREADABLE = (
     zlib.error,
 )
 
-# A quote opens a quoted cell only at the start of a cell; anywhere else it is ordinary text.
-_QUOTED = re.compile(r'"(?<![^,\n]")[^"]*+(?:""[^"]*+)*+"')
-_RECORD = re.compile(rf'[^"\n]*+(?:(?:{_QUOTED.pattern}|(?<=[^,\n])")[^"\n]*+)*+')
-_LINE_OR_REST = re.compile(rf"{_RECORD.pattern}\n|.+", re.DOTALL)
-
 _ASCII_BYTES = bytes(range(0x80))
-_MEMBERS = "array<struct<member: string, n_bytes: bigint, first_line: string, is_metadata: boolean>>"
+_MEMBERS = """array<struct<
+    member: string, n_bytes: bigint, content: string, is_data: boolean, is_metadata: boolean, first_line: string
+>>"""
 _DIGEST = """struct<
     sha256: string, n_bytes: bigint, high_bytes: bigint, is_utf8: boolean, has_bom: boolean
 >"""
@@ -64,11 +59,29 @@ class ArchiveFault(Exception):
     """Raised with two arguments: the kind of fault and a message."""
 
 
-def _unpack(source: str | bytes, position: int, block_bytes: int) -> Iterator[bytes]:
+@contextmanager
+def _opened(source: str | bytes) -> Iterator[ZipFile]:
+    with open_seekable(source) as file:
+        try:
+            archive = ZipFile(file)
+        except _UNREADABLE as error:
+            raise ArchiveFault(BAD_ZIP, "The file has no ZIP directory") from error
+        with archive:
+            yield archive
+
+
+def _csv_member(archive: ZipFile, content: str) -> ZipInfo | None:
+    """The first member with the smallest name among the CSV files of that content."""
+    candidates = (info for info in archive.infolist() if csv_content(info.filename) == content)
+    return min(candidates, key=lambda info: info.filename, default=None)
+
+
+def _unpack(archive: ZipFile, content: str, block_bytes: int) -> Iterator[bytes]:
+    if not (info := _csv_member(archive, content)):
+        raise ArchiveFault(NO_CSV, f"The archive has no {content} CSV")
     try:
-        with open_seekable(source) as file, ZipFile(file) as archive:
-            with archive.open(archive.infolist()[position]) as member:
-                yield from iter(lambda: member.read(block_bytes), b"")
+        with archive.open(info) as member:
+            yield from iter(lambda: member.read(block_bytes), b"")
     except _UNREADABLE as error:
         raise ArchiveFault(BAD_ZIP, str(error) or "The member is cut short") from error
 
@@ -87,131 +100,114 @@ def _first_line(archive: ZipFile, info: ZipInfo) -> str | None:
 def members(source: ColumnOrName, dataset: str = DATASET) -> Column:
     """An archive's directory in archive order; null if it has no readable one.
 
-    Each entry has ``member``, ``n_bytes``, ``is_metadata`` and, for readable metadata members,
-    the untrimmed ``first_line``.
+    Each entry has ``member``, ``n_bytes``, the ``content`` of a CSV file, whether it ``is_data`` to be
+    loaded, whether it ``is_metadata`` and, for readable metadata members, the untrimmed ``first_line``.
     """
     marker = metadata_marker(dataset)
 
-    def describe(archive: ZipFile, info: ZipInfo) -> tuple:
+    def describe(archive: ZipFile, info: ZipInfo, data: ZipInfo | None) -> tuple:
         is_metadata = marker in info.filename.lower()
         first_line = _first_line(archive, info) if is_metadata else None
-        return info.filename, info.file_size, first_line, is_metadata
+        return info.filename, info.file_size, csv_content(info.filename), info is data, is_metadata, first_line
 
     def list_members(content: str | bytes) -> list[tuple] | None:
         try:
-            with open_seekable(content) as file, ZipFile(file) as archive:
-                return [describe(archive, info) for info in archive.infolist()]
-        except _UNREADABLE:
+            with _opened(content) as archive:
+                data = _csv_member(archive, DATA)
+                return [describe(archive, info, data) for info in archive.infolist()]
+        except ArchiveFault:
             return None
 
     # Marked non-deterministic so that the optimizer never copies the call into a filter.
     return F.udf(list_members, _MEMBERS, useArrow=True).asNondeterministic()(source)
 
 
-def member_digest(source: ColumnOrName, position: ColumnOrName) -> Column:
-    """Facts about all unpacked bytes of a member; null if it is absent or fails to unpack.
+def _digest(blocks: Iterator[bytes]) -> tuple:
+    sha256, n_bytes, high_bytes, utf8_bytes, has_bom = hashlib.sha256(), 0, 0, 0, False
+    utf8 = codecs.getincrementaldecoder("utf-8")(errors="ignore")
+    for block in blocks:
+        has_bom |= n_bytes == 0 and block.startswith(codecs.BOM_UTF8)
+        sha256.update(block)
+        n_bytes += len(block)
+        high_bytes += len(block.translate(None, _ASCII_BYTES))
+        utf8_bytes += len(utf8.decode(block).encode())
+    return sha256.hexdigest(), n_bytes, high_bytes, utf8_bytes == n_bytes, has_bom
+
+
+def data_digest(source: ColumnOrName) -> Column:
+    """Facts about all unpacked bytes of the data member; null if it is absent or fails to unpack.
 
     They are ``sha256``, ``n_bytes``, ``high_bytes`` (0x80 and above), ``is_utf8`` and ``has_bom``.
     """
 
-    def digest_member(content: str | bytes, member_pos: int | None) -> tuple | None:
-        if member_pos is None:
-            return None
-        sha256, n_bytes, high_bytes, utf8_bytes, has_bom = hashlib.sha256(), 0, 0, 0, False
-        utf8 = codecs.getincrementaldecoder("utf-8")(errors="ignore")
+    def digest_data(content: str | bytes) -> tuple | None:
         try:
-            for block in _unpack(content, member_pos, BLOCK_BYTES):
-                has_bom |= n_bytes == 0 and block.startswith(codecs.BOM_UTF8)
-                sha256.update(block)
-                n_bytes += len(block)
-                high_bytes += len(block.translate(None, _ASCII_BYTES))
-                utf8_bytes += len(utf8.decode(block).encode())
+            with _opened(content) as archive:
+                return _digest(_unpack(archive, DATA, BLOCK_BYTES))
         except ArchiveFault:
             return None
-        return sha256.hexdigest(), n_bytes, high_bytes, utf8_bytes == n_bytes, has_bom
-
-    return F.udf(digest_member, _DIGEST, useArrow=True).asNondeterministic()(source, position)
-
-
-def _cut_records(texts: Iterator[str]) -> Iterator[list[str]]:
-    """Cut a stream of text at the line ends outside quotes, leaving out empty lines."""
 
-    def without_line_ends(lines: list[str]) -> list[str]:
-        return [record for line in lines if (record := line[:-1].removesuffix("\r"))]
+    return F.udf(digest_data, _DIGEST, useArrow=True).asNondeterministic()(source)
 
-    rest = ""
-    for text in texts:
-        *lines, rest = _LINE_OR_REST.findall(rest + text)
-        if len(rest) > _MAX_RECORD_CHARS:
-            raise ArchiveFault(BAD_CSV, "A record does not end")
-        yield without_line_ends(lines)
-    if not _RECORD.fullmatch(rest.removesuffix("\n")):
-        raise ArchiveFault(BAD_CSV, "A quote is never closed")
-    yield without_line_ends([rest if rest.endswith("\n") else rest + "\r\n"])
 
+def _member_records(archive: ZipFile, content: str, encoding: str, block_bytes: int) -> Iterator[list[str]]:
+    def reread() -> Iterator[str]:
+        return codecs.iterdecode(_unpack(archive, content, block_bytes), encoding)
 
-def _count_cells(record: str) -> int:
-    return _QUOTED.sub("", record).count(",") + 1
-
-
-def _checked_records(blocks: Iterator[bytes], encoding: str) -> Iterator[list[str]]:
-    """The records of a CSV member, header first, of which none is wider than the header."""
-    width = 0
+    blocks = _unpack(archive, content, block_bytes)
     try:
-        for records in filter(None, _cut_records(codecs.iterdecode(blocks, encoding))):
-            width = width or _count_cells(records[0])
-            if any(text.count(",") >= width and _count_cells(text) > width for text in records):
-                raise ArchiveFault(BAD_CSV, f"A record has more than the header's {width} cells")
-            yield records
-    except (ArchiveFault, UnicodeError) as error:
+        yield from checked_records(codecs.iterdecode(blocks, encoding), reread)
+    except (BadCsv, UnicodeError) as error:
         for _ in blocks:
             pass  # A failed checksum explains bad text, so it is the fault to report.
-        raise error if isinstance(error, ArchiveFault) else ArchiveFault(BAD_CSV, str(error))
-    if not width:
-        raise ArchiveFault(BAD_CSV, "The file has no header")
+        raise ArchiveFault(BAD_CSV, str(error)) from error
 
 
 def read_records(
     files: DataFrame,
     source: str,
+    dataset: str = DATASET,
     encoding: str = DEFAULT_ENCODING,
     block_bytes: int = BLOCK_BYTES,
+    content: Column | str = DATA,
     keep_records: Column | bool = True,
 ) -> DataFrame:
-    """Stream the CSV member at ``member_pos`` of each archive as unsplit records.
+    """Stream the CSV member with that ``content`` of each archive as unsplit records.
 
     Gives ``(file_id, row_no, record, file)``. Records are numbered from 1 and have a null ``file``.
     They are followed by one closing row, numbered 0, whose ``file`` holds the other input columns
-    along with ``header``, ``n_records``, ``fault`` and ``message``. Archives that come with a
-    ``fault`` and ``message`` are not opened. Records precede the verdict on their file, so a
-    consumer must keep only those of files without a fault. Where ``keep_records`` is false, a
-    member is checked to its end but gives only the closing row.
+    along with ``header``, ``n_records``, the metadata's ``first_line``, ``fault`` and ``message``.
+    Records precede the verdict on their file, so a consumer must keep only those of files without a
+    fault. Where ``keep_records`` is false, a member is checked to its end but gives only the closing row.
     """
     codecs.lookup(encoding)
-    blank = {"header": F.lit(None).cast("string"), "n_records": F.lit(0).cast("bigint")}
+    if block_bytes < 1:
+        raise ValueError("A block needs at least one byte")
+    marker = metadata_marker(dataset)
+    blank = dict.fromkeys(["header", "first_line", "fault", "message"], F.lit(None).cast("string"))
+    blank["n_records"] = F.lit(0).cast("bigint")
     attributes = [name for name in files.columns if name != source] + list(blank)
     tasks = files.withColumns(blank).select(
         F.monotonically_increasing_id().alias("file_id"),
         F.col(source).alias("source"),
+        F.lit(content).alias("content"),
         F.lit(keep_records).alias("keep_records"),
         F.struct(*attributes).alias("file"),
     )
 
-    def read_file(task: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def read_archive(archive: ZipFile, task: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         file = task["file"]
-        blocks = _unpack(task["source"], file["member_pos"], block_bytes)
-        try:
-            for records in _checked_records(blocks, encoding):
-                if file["header"] is None:
-                    file["header"] = records.pop(0)
-                first, count = file["n_records"] + 1, len(records)
-                file["n_records"] += count
-                if task["keep_records"]:
-                    numbers = [pa.repeat(task["file_id"], count), pa.arange(first, first + count)]
-                    no_file = pa.nulls(count, schema.field("file").type)
-                    yield pa.record_batch([*numbers, records, no_file], schema=schema)
-        except ArchiveFault as fault:
-            file["fault"], file["message"] = fault.args
+        metadata = next((info for info in archive.infolist() if marker in info.filename.lower()), None)
+        file["first_line"] = metadata and _first_line(archive, metadata)
+        for records in _member_records(archive, task["content"], encoding, block_bytes):
+            if file["header"] is None:
+                file["header"] = records.pop(0)
+            first, count = file["n_records"] + 1, len(records)
+            file["n_records"] += count
+            if task["keep_records"]:
+                numbers = [pa.repeat(task["file_id"], count), pa.arange(first, first + count)]
+                no_file = pa.nulls(count, schema.field("file").type)
+                yield pa.record_batch([*numbers, records, no_file], schema=schema)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,8 +215,11 @@ def read_records(
             schema = schema.append(batch.schema.field("file").with_nullable(True))
             closing_rows = []
             for task in batch.to_pylist():
-                if task["file"]["fault"] is None:
-                    yield from read_file(task, schema)
+                try:
+                    with _opened(task["source"]) as archive:
+                        yield from read_archive(archive, task, schema)
+                except ArchiveFault as fault:
+                    task["file"]["fault"], task["file"]["message"] = fault.args
                 closing_rows.append({"file_id": task["file_id"], "row_no": 0, "file": task["file"]})
             yield pa.RecordBatch.from_pylist(closing_rows, schema)
 

@@ -1,9 +1,11 @@
 """Fill a landing folder from the executors, and list what it holds."""
 
 import hashlib
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 from http.client import HTTPException
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 from rollbook.functions.naming import file_name
 from rollbook.functions.urls import without_query
 from rollbook.sources import folders
-from rollbook.sources.task_files import list_folder, write_whole
+from rollbook.sources.task_files import list_folder, open_seekable, write_whole, written_since
+
+log = logging.getLogger(__name__)
 
 _BLOCK_BYTES = 1024 * 1024
 _URL_SYNTAX = "%/:?#[]@!$&'()*+,;="
-_OUTCOME = "struct<attempts: int, n_bytes: bigint, sha256: string, download_error: string>"
+_OUTCOME = """struct<
+    attempts: int, n_bytes: bigint, sha256: string, download_error: string, request_errors: array<string>
+>"""
 
 
 class RequestFailed(Exception):
@@ -65,7 +71,7 @@ def _request_recording(response: Row, attempt: int) -> Iterator[bytes]:
 
 def download(request: Callable[[int], Iterator[bytes]], path: str, policy: FetchPolicy) -> dict:
     """Copy the body that ``request(attempt)`` streams to ``path``, and say how it went."""
-    outcome = {}
+    outcome = {"request_errors": []}
 
     def measured(blocks: Iterator[bytes]) -> Iterator[bytes]:
         digest, n_bytes = hashlib.sha256(), 0
@@ -81,20 +87,31 @@ def download(request: Callable[[int], Iterator[bytes]], path: str, policy: Fetch
             write_whole(path, measured(request(attempt)))
             break
         except RequestFailed as failure:
+            log.warning("Attempt %d of %d for %s failed: %s", attempt, policy.attempts, path, failure)
+            outcome["request_errors"].append(str(failure))
             outcome["download_error"] = str(failure)
             if attempt < policy.attempts:
                 time.sleep(policy.first_wait_seconds * 2 ** (attempt - 1))
     return outcome
 
 
+def _already_landed(path: str) -> dict:
+    with open_seekable(path) as file:
+        sha256 = hashlib.file_digest(file, "sha256").hexdigest()
+        return {"attempts": 0, "n_bytes": file.tell(), "sha256": sha256, "request_errors": []}
+
+
 def _landing_path(spark: SparkSession, landing_dir: str, url: str) -> Column:
     """A folder of its own for each URL, so that equal file names never overwrite each other.
 
-    The folders lie in 256 shards, which keeps any one listing short.
+    The folders lie in 256 shards, which keeps any one listing short. The file keeps the URL's name as
+    far as file systems allow, which take no control characters and no more than 255 bytes.
     """
     folders.create(spark, landing_dir)
     # A leading "." or "_" would hide the file, and ".." would lead out of its folder.
-    name = F.regexp_replace(file_name(url), "^[._]", "file$0")
+    name = F.regexp_replace(F.regexp_replace(file_name(url), r"\p{Cntrl}", "-"), "^[._]", "file$0")
+    shortened = F.concat(F.left(name, F.lit(40)), F.lit("~"), F.right(name, F.lit(20)))
+    name = F.when(F.octet_length(name) <= 255, name).otherwise(shortened)
     root, digest = F.lit(folders.qualify(spark, landing_dir)), F.sha2(url, 256)
     return F.concat_ws("/", root, F.substring(digest, 1, 2), F.substring(digest, 3, 30), name)
 
@@ -104,12 +121,14 @@ def fetch_archives(
     landing_dir: str,
     policy: FetchPolicy = FetchPolicy(),
     portal: DataFrame | None = None,
+    keep_since: datetime | None = None,
 ) -> DataFrame:
     """Download each link's ``href`` to the landing folder, with retries.
 
-    Adds ``path``, ``attempts``, ``n_bytes``, ``sha256`` and ``download_error``. A link that fails
-    keeps its last error, has no path and stops nothing. Evaluating the result is what downloads,
-    so save it before using it twice. A repeated task only writes the same files again.
+    Adds ``path``, ``attempts``, ``n_bytes``, ``sha256``, ``download_error`` and all ``request_errors``.
+    A link that fails has no path and stops nothing. Evaluating the result is what downloads, so save
+    it before using it twice. A repeated task only writes the same files again. Files that have landed
+    since ``keep_since`` are not requested again.
 
     ``portal`` is a recording ``(url, failing_requests, body)`` to use in place of the network.
     """
@@ -120,6 +139,8 @@ def fetch_archives(
                 return _request_recording(link, attempt)
             return request_url(link["href"], policy.timeout_seconds)
 
+        if keep_since and written_since(link["path"], keep_since):
+            return _already_landed(link["path"])
         return download(request, link["path"], policy)
 
     spark, columns, inputs = links.sparkSession, links.columns, ["href", "path"]
@@ -138,7 +159,7 @@ def fetch_archives(
 
 
 def land_bodies(archives: DataFrame, landing_dir: str) -> DataFrame:
-    """Export a table of ``(url, body)`` to the landing folder, giving ``(url, path)``.
+    """Export a table of ``(url, body)`` to the landing folder, giving ``(url, path, n_bytes)``.
 
     As with :func:`fetch_archives`, the files are written when the result is evaluated.
     """
@@ -149,27 +170,27 @@ def land_bodies(archives: DataFrame, landing_dir: str) -> DataFrame:
 
     land_body = F.udf(land, "string", useArrow=True).asNondeterministic()
     path = _landing_path(archives.sparkSession, landing_dir, "url")
-    return archives.select("url", land_body(path, "body").alias("path"))
+    return archives.select("url", land_body(path, "body").alias("path"), F.expr("bigint(length(body)) AS n_bytes"))
 
 
 def list_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``path`` of every file below a folder. Its subfolders are listed in parallel.
+    """The ``path`` and ``n_bytes`` of every file below a folder. Its subfolders are listed in parallel.
 
     Spark's ``binaryFile`` source would skip zero-byte files, which must be reported as broken.
     """
-    schema = "path string, is_file boolean"
+    schema = "path string, n_bytes bigint"
 
     def expand(entries: DataFrame, recursive: bool) -> DataFrame:
         def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(batch["is_file"])
+                yield batch.drop_null()
                 for entry in batch.to_pylist():
-                    if not entry["is_file"] and (found := list_folder(entry["path"], recursive)):
+                    if entry["n_bytes"] is None and (found := list_folder(entry["path"], recursive)):
                         yield pa.record_batch(list(zip(*found)), schema=batch.schema)
 
         listed = entries.mapInArrow(list_batches, schema)
         return listed.repartition(spark.sparkContext.defaultParallelism, "path")
 
     root = F.lit(folders.qualify(spark, landing_dir))
-    top = spark.range(0, 1, 1, 1).select(root.alias("path"), F.lit(False).alias("is_file"))
-    return expand(expand(top, recursive=False), recursive=True).where("is_file").select("path")
+    top = spark.range(0, 1, 1, 1).select(root.alias("path"), F.lit(None).cast("bigint").alias("n_bytes"))
+    return expand(expand(top, recursive=False), recursive=True).dropna()

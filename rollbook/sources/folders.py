@@ -1,6 +1,8 @@
 """Folder bookkeeping through the Hadoop file systems that the session is configured for."""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).getLen()
@@ -50,8 +57,7 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 def is_completed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has committed."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def completed(spark: SparkSession, folder: str) -> list[str]:
@@ -61,5 +67,53 @@ def completed(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    destination = _locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+class OwnFolder:
+    """A folder under a new, random name. Only its maker can name it, so only its maker can remove it."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self.path = f"{prefix}-{unique_name()}"
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
+@contextmanager
+def _publishing(spark: SparkSession, path: str) -> Iterator:
+    """A stream to a hidden file, which becomes ``path`` in one rename once it is complete."""
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, qualify(spark, path))
+    hidden = hadoop.Path(location.getParent(), f".{unique_name()}.part")
+    with closing(system.create(hidden)) as stream:
+        yield stream
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(location.toUri(), system.getConf()).rename(hidden, location, replacing)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole or not at all."""
+    with _publishing(spark, path) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream the files of a Spark write into one file, in the order of their tasks."""
+    names = (name for name in children(spark, folder) if name.startswith("part-"))
+    with _publishing(spark, path) as stream:
+        for name in sorted(names, key=lambda name: int(name.split("-")[1])):
+            system, location = _locate(spark, f"{folder}/{name}")
+            with closing(system.open(location)) as part:
+                part.transferTo(stream)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import broadcast_if_small, join_lookup, measured
 from rollbook.sources import folders
 from rollbook.workspace import checkpoint
 
@@ -52,6 +52,31 @@ class KeyedTable:
         else:
             self._write(changes, _CHANGES if live else _FULL, version)
 
+    def merge(self, rows: DataFrame, combine: Sequence[Column], version: int) -> None:
+        """Fold ``rows`` into a table of one row per key, writing only the keys that they touch.
+
+        ``combine`` has one aggregate per other column, which must apply to its own results too. A
+        stream that merges its batches needs no state of its own.
+        """
+        if self.has_version(version):
+            return
+        merged, live = rows.groupBy(self.keys).agg(*combine), self._live_versions()
+        if live:
+            fresh, small = measured(merged)
+            touched = self._scan(live).join(F.broadcast(fresh) if small else fresh, self.keys, "left_semi")
+            newest = touched.groupBy(self.keys).agg(F.max_by(F.struct(*fresh.columns), "_version").alias("row"))
+            merged = fresh.union(newest.select("row.*")).groupBy(self.keys).agg(*combine)
+        self.upsert(merged, version)
+
+    def known_keys(self, rows: DataFrame) -> DataFrame:
+        """Those keys of ``rows`` that a merged table holds. The table is scanned, but not shuffled for a few."""
+        stored = self._scan(self._live_versions()).select(self.keys)
+        return stored.join(broadcast_if_small(rows.select(self.keys)), self.keys, "left_semi")
+
+    def has_version(self, version: int = 0) -> bool:
+        """Whether that version, or a later one, has been committed."""
+        return version < self._next_version()
+
     def read(self) -> DataFrame:
         """The current rows: for each key, those of the newest version that mentions it."""
         live = self._live_versions()
@@ -61,7 +86,7 @@ class KeyedTable:
         columns = rows.drop("_version", "_cleared").columns
         if len(live) > 1:
             newest = self._scan(live[1:]).groupBy(self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_lookup(rows, newest, self.keys, "left").where("(_version < _newest) IS NOT TRUE")
+            rows = join_lookup(rows, newest, self.keys, "left", stored=True).where("(_version < _newest) IS NOT TRUE")
         return rows.where("NOT _cleared").select(columns)
 
     def _scan(self, versions: list[str]) -> DataFrame:
@@ -78,9 +103,12 @@ class KeyedTable:
                     break
         return live
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _next_version(self) -> int:
         live = self._live_versions()
-        following = int(live[-1].removeprefix("_version=").split("-")[0]) + 1 if live else 0
+        return int(live[-1].removeprefix("_version=").split("-")[0]) + 1 if live else 0
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        following = self._next_version()
         version = following if version is None else version
         if version < following:
             # A stream commits its state only for batches that were evaluated.

@@ -1,16 +1,28 @@
-"""Run reports as JSON Lines, with ISO times and the completeness ratio."""
+"""Run reports, with ISO times and the completeness ratio.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+An ingest leaves these in its report folder, whatever its size::
+
+    latest.json           the whole report of the last run, as one JSON document
+    runs/<run>.json       each run's totals; written last, it marks the report as complete
+    files/run-<run>/      each run's file reports as a table, for audits
+    problems/run-<run>/   each run's failed requests, failed files and doubtful badges
+"""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_iso, to_iso
+from rollbook.operators import accounting
 from rollbook.sources import folders
 from rollbook.sources.tables import SCHEMAS
+from rollbook.workspace import new_folder
 
 _TIMES = ("started_at", "finished_at")
 _PUBLISHED_SCHEMA = (
-    SCHEMAS["run_reports"].replace("timestamp", "string")
-    + ", badge_mismatches bigint, part bigint, completeness_ratio double"
+    SCHEMAS["run_reports"].replace("timestamp", "string") + ", badge_mismatches bigint, completeness_ratio double"
 )
 
 
@@ -19,43 +31,99 @@ def completeness(processed: Column, expected: Column) -> Column:
     return F.coalesce(F.try_divide(processed, expected), F.lit(1.0))
 
 
-def completeness_ratio() -> Column:
-    """A report's completeness as published: to four decimals, halves going up."""
-    return F.round(completeness(F.col("processed_files"), F.col("expected_files")), 4)
+def completeness_ratio(totals: Mapping[str, Column] | DataFrame) -> Column:
+    """The completeness of a report's totals as published: to four decimals, halves going up."""
+    return F.round(completeness(totals["processed_files"], totals["expected_files"]), 4)
+
+
+def write_reports(reports: DataFrame, folder: str) -> None:
+    """Publish a table of nested reports as JSON Lines, in place of the previous ones."""
+    fields = {name: to_iso(name) for name in _TIMES} | {"completeness_ratio": completeness_ratio(reports)}
+    reports.withColumns(fields).write.json(folder, mode="overwrite", ignoreNullFields=False)
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports as they were published, with their times as text."""
+    return spark.read.json(folder, _PUBLISHED_SCHEMA, mode="FAILFAST")
 
 
-def _write_json(reports: DataFrame, folder: str) -> None:
-    published = reports.withColumns(
-        {name: to_iso(name) for name in _TIMES} | {"completeness_ratio": completeness_ratio()}
+def _json_lines(summary: Mapping[str, object], files: DataFrame, first_failure: int | None) -> DataFrame:
+    """The lines of one JSON document, in order. Each file report and each error is a row of its own."""
+    mismatches = summary["badge_mismatches"]
+    mismatch = json.dumps(f"The link count did not match the badge on {mismatches} page(s)") if mismatches else ""
+    frame = [json.dumps(summary)[:-1] + ', "file_reports": [', f'], "errors": [{mismatch}', "]}"]
+    report = F.to_json(F.struct(*accounting.FILE_REPORT, "errors"), {"ignoreNullFields": "false"})
+    failure = F.regexp_replace(F.to_json(F.array(accounting.failure_text(F.col("errors")[0]))), r"^\[|\]\z", "")
+
+    def items(rows: DataFrame, section: int, item: Column, first_link: int | None) -> DataFrame:
+        comma = F.when(F.col("link_no").eqNullSafe(first_link), " ").otherwise(",")
+        return rows.select(F.lit(section).alias("section"), "link_no", F.concat(comma, item).alias("line"))
+
+    framing = files.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(frame)))
+    return (
+        items(files, 1, report, first_link=1)
+        .union(items(files.where("size(errors) > 0"), 3, failure, None if mismatches else first_failure))
+        .union(framing.selectExpr("2 * pos", "0", "col"))
+        .orderBy("section", "link_no")
+        .select("line")
+    )
+
+
+def publish_run(report_dir: str, run: Mapping[str, object], outcomes: DataFrame) -> None:
+    """Write the report of a run whose ``outcomes`` have a ``link_no`` that counts from 1.
+
+    ``run`` holds what outcomes do not tell: ``run_id``, both times as ISO text, the link counts and
+    ``badge_mismatches``. Tasks write the document's lines, which are then streamed into one file.
+    """
+    spark, totals, observed = outcomes.sparkSession, accounting.totals(), Observation()
+    totals["completeness_ratio"] = completeness_ratio(totals)
+    totals["first_failure"] = F.min(F.when(F.isnotnull("error"), F.col("link_no")))
+    files_dir, lines_dir = f"{report_dir}/files/run-{run['run_id']}", new_folder(spark, "report")
+    files = outcomes.observe(observed, *(value.alias(name) for name, value in totals.items())).select(
+        F.lit(run["run_id"]).cast("bigint").alias("run_id"),
+        *(from_iso(F.lit(run[name])).alias(name) for name in _TIMES),
+        "link_no",
+        "url",
+        *accounting.FILE_REPORT,
+        F.array_compact(F.array("message")).alias("errors"),
+    )
+    files.write.parquet(files_dir, mode="overwrite")
+    summary = {**run, **observed.get}
+    first_failure = summary.pop("first_failure")
+    _json_lines(summary, spark.read.schema(files.schema).parquet(files_dir), first_failure).write.text(
+        lines_dir, compression="none"
     )
-    writer = published.write.options(**folders.MARK_COMPLETED)
-    writer.json(folder, mode="overwrite", ignoreNullFields=False)
+    folders.join_parts(spark, lines_dir, f"{report_dir}/latest.json")
+    folders.write_text(spark, f"{report_dir}/runs/{run['run_id']}.json", json.dumps(summary) + "\n")
 
 
-def write_reports(reports: DataFrame, report_dir: str) -> None:
-    """Publish ``reports`` under ``<report_dir>/latest``, in place of the previous ones."""
-    _write_json(reports, f"{report_dir}/latest")
+def is_published(spark: SparkSession, report_dir: str, run_id: int) -> bool:
+    return folders.exists(spark, f"{report_dir}/runs/{run_id}.json")
 
 
-def archive_report(report: DataFrame, report_dir: str, run_id: int) -> None:
-    """Keep a run's report for audits, under ``<report_dir>/history``."""
-    _write_json(report, f"{report_dir}/history/run-{run_id}")
+def write_problems(report_dir: str, run_id: int, problems: DataFrame) -> DataFrame:
+    """Keep a run's log of problems, and return it as stored."""
+    folder, stamped = f"{report_dir}/problems/run-{run_id}", problems.withColumn("run_id", F.expr(f"{run_id:d}L"))
+    stamped.write.parquet(folder, mode="overwrite")
+    return problems.sparkSession.read.schema(problems.schema).parquet(folder)
 
 
-def is_archived(spark: SparkSession, report_dir: str, run_id: int) -> bool:
-    return folders.is_completed(spark, f"{report_dir}/history/run-{run_id}")
+def read_latest(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The last run's document as one row. Lists that are not selected are skipped, and not loaded."""
+    return spark.read.json(f"{report_dir}/latest.json", _PUBLISHED_SCHEMA, mode="FAILFAST", multiLine=True)
 
 
-def _read_json(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.json(folder, _PUBLISHED_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+def read_runs(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The totals of every run, ready for ``run_history.monthly_trend``."""
+    runs = read_reports(spark, f"{report_dir}/runs").drop("file_reports", "errors")
+    return runs.withColumns({name: from_iso(name) for name in _TIMES})
 
 
-def read_reports(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The latest reports as they were published, with their times as text."""
-    return _read_json(spark, f"{report_dir}/latest")
+def read_file_reports(spark: SparkSession, report_dir: str) -> DataFrame:
+    """One row per run and link, in the form that ``run_history.file_reports`` gives and the audits take."""
+    return spark.read.parquet(f"{report_dir}/files", recursiveFileLookup=True)
 
 
-def read_history(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The archived reports in the form of the ``run_reports`` table, ready for the audits of runs."""
-    archived = _read_json(spark, f"{report_dir}/history")
-    return archived.withColumns({name: from_iso(name) for name in _TIMES})
+def read_problems(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The problems of every run, with its ``run_id``."""
+    return spark.read.parquet(f"{report_dir}/problems", recursiveFileLookup=True)

@@ -1,10 +1,15 @@
-"""The append-only snapshot store, as a Parquet folder or as catalog tables over that folder.
+"""The snapshot store, as a Parquet folder or as catalog tables over that folder.
 
 Rows lie in ``<folder>/table_name=<period's table>/load_id=<load>/``. One Spark job writes all
 periods of a load, and each load folder appears in one rename. An archive has a single period, so
-any reader sees it whole or not at all.
+any reader sees it whole or not at all. Readers ignore the store's other folders::
+
+    _origins/     the URL that each source file came from
+    _pending/     a replacement of files that is written but not yet in place
+    _superseded/  the loads that replacements have rewritten, kept for as long as their owner likes
 """
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,18 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.naming import table_name
+from rollbook.operators.joins import join_lookup
 from rollbook.schema import CANONICAL_SCHEMA, DATASET
 from rollbook.sources import folders
+from rollbook.workspace import checkpoint
 
-# The longest name that common catalogs and file systems accept.
-_MAX_NAME_LENGTH = 128
+# File systems limit a folder's name. A longer table name keeps its length everywhere but there.
+_MAX_FOLDER_CHARS = 200
 _MAX_ROWS_PER_FILE = 5_000_000
 _PARTITION_FIELDS = [StructField("table_name", StringType()), StructField("load_id", StringType())]
 
 
-def _shortened(name: Column) -> Column:
-    unique = F.concat(F.substring(name, 1, _MAX_NAME_LENGTH - 32), F.md5(name))
-    return F.when(F.length(name) <= _MAX_NAME_LENGTH, name).otherwise(unique)
+def _folder_name(table: Column) -> Column:
+    unique = F.concat(F.substring(table, 1, _MAX_FOLDER_CHARS), F.md5(table))
+    return F.when(F.length(table) <= _MAX_FOLDER_CHARS, table).otherwise(unique)
 
 
 def _quoted(identifier: str) -> str:
@@ -45,40 +52,104 @@ class ParquetStore:
         self.schema = schema
         self.dataset = dataset
 
-    def route(self, rows: DataFrame) -> DataFrame:
-        """The store's columns of ``rows``, matched by name, and each row's ``table_name``."""
-        table = _shortened(table_name("snapshot_period", self.dataset))
-        return rows.selectExpr(*map(_quoted, self.schema.names)).withColumn("table_name", table)
-
-    def append(self, rows: DataFrame, load_id: str | None = None, few_files: bool = False) -> int:
-        """Add ``rows`` to their periods' tables and return how many there were.
-
-        Repeating a ``load_id`` with the same rows takes the place of the earlier attempt, which
-        makes retries safe. Other loads are never touched. ``few_files`` spends a shuffle on
-        gathering each period into files of an even size.
-        """
-        routed = self.route(rows).withColumn("load_id", F.lit(load_id or folders.unique_name()))
-        if few_files:
-            routed = routed.hint("rebalance", "table_name")
+    def _write(self, rows: DataFrame, folder: str, load_id: str) -> int:
         written = Observation()
+        place = {"table_name": _folder_name(table_name("snapshot_period", self.dataset)), "load_id": F.lit(load_id)}
         (
-            routed.observe(written, F.count("*").alias("n_rows"))
-            .write.partitionBy("table_name", "load_id")
+            rows.selectExpr(*map(_quoted, self.schema.names))
+            .withColumns(place)
+            .observe(written, F.count("*").alias("n_rows"))
+            .write.partitionBy(*place)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-            .parquet(self.folder, mode="overwrite")
+            .parquet(folder, mode="overwrite")
         )
         return written.get.get("n_rows", 0)
 
-    def table_names(self) -> list[str]:
-        """The tables that hold rows."""
-        names = folders.children(self.spark, self.folder)
+    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+        """Add ``rows``, matched by column name, to their periods' tables and return how many there were.
+
+        Repeating a ``load_id`` with the same rows takes the place of the earlier attempt, which
+        makes retries safe. Other loads are never touched.
+        """
+        return self._write(rows, self.folder, load_id or folders.unique_name())
+
+    def add_origins(self, files: DataFrame, load_id: str) -> None:
+        """Remember the ``url`` of each ``source_file`` of a load."""
+        files.select("source_file", "url").write.parquet(f"{self.folder}/_origins/loads/{load_id}", mode="append")
+
+    def origins(self) -> DataFrame:
+        """``(source_file, url)`` of the files that were loaded from archives."""
+        folder = f"{self.folder}/_origins/loads"
+        folders.create(self.spark, folder)
+        known = self.spark.read.schema("source_file string, url string").parquet(folder, recursiveFileLookup=True)
+        return known.distinct()
+
+    def replace_files(self, files: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with a ``source_file`` of ``files``.
+
+        Only the loads that hold such rows are rewritten. The change is written aside in full and then
+        swapped in by renames. If a stop interrupts those, the next replacement completes them first.
+        """
+        self._complete_replacements()
+        files, stored = checkpoint(files.select("source_file").distinct()), self._scan(self.folder)
+        touched = join_lookup(stored, files, "source_file", "left_semi", stored=True)
+        loads = [
+            f"table_name={table}/load_id={load}"
+            for table, load in touched.select("table_name", "load_id").distinct().collect()
+        ]
+        rows = rows.selectExpr(*map(_quoted, self.schema.names))
+        if loads:
+            affected = self._scan(*(f"{self.folder}/{load}" for load in loads)).drop("table_name", "load_id")
+            rows = rows.unionByName(join_lookup(affected, files, "source_file", "left_anti", stored=True))
+        change = f"reissue-{folders.unique_name()}"
+        self._write(rows, f"{self.folder}/_pending/{change}/new", change)
+        folders.write_text(self.spark, f"{self.folder}/_pending/{change}/loads.json", json.dumps(loads))
+        self._complete_replacements()
+
+    def _complete_replacements(self) -> None:
+        for change in folders.children(self.spark, f"{self.folder}/_pending"):
+            pending = f"{self.folder}/_pending/{change}"
+            if not folders.exists(self.spark, f"{pending}/loads.json"):
+                continue
+            old = json.loads(folders.read_text(self.spark, f"{pending}/loads.json"))
+            new = [f"table_name={table}/load_id={change}" for table in self._table_folders(f"{pending}/new")]
+            moves = [(f"{self.folder}/{load}", f"{pending}/old/{load}") for load in old]
+            moves += [(f"{pending}/new/{load}", f"{self.folder}/{load}") for load in new]
+            for source, target in [*moves, (pending, f"{self.folder}/_superseded/{change}")]:
+                if folders.exists(self.spark, source):
+                    folders.move(self.spark, source, target)
+
+    def _table_folders(self, folder: str) -> list[str]:
+        names = folders.children(self.spark, folder)
         return [name.removeprefix("table_name=") for name in names if name.startswith("table_name=")]
 
-    def read(self) -> DataFrame:
-        """All stored rows, led by ``table_name``. A filter on it skips the other folders."""
+    def _scan(self, *paths: str) -> DataFrame:
         folders.create(self.spark, self.folder)
         stored = self.spark.read.schema(StructType(self.schema.fields + _PARTITION_FIELDS))
-        return stored.parquet(self.folder).selectExpr("table_name", *map(_quoted, self.schema.names))
+        return stored.option("basePath", self.folder).parquet(*paths)
+
+    def _tables(self) -> dict[str, str]:
+        """Each table's folder and its name. Where the folder's is shortened, any row tells the whole."""
+        tables = {}
+        for folder in self._table_folders(self.folder):
+            if len(folder) <= _MAX_FOLDER_CHARS:
+                tables[folder] = folder
+            else:
+                rows = self._scan(f"{self.folder}/table_name={folder}")
+                tables |= {folder: name for name, in rows.select(table_name("snapshot_period", self.dataset)).take(1)}
+        return tables
+
+    def table_names(self) -> list[str]:
+        return list(self._tables().values())
+
+    def read(self) -> DataFrame:
+        """All stored rows, led by ``table_name``. A filter on it skips the other folders."""
+        name = F.col("table_name")
+        for folder, table in self._tables().items():
+            if folder != table:
+                name = F.when(F.col("table_name") == folder, table).otherwise(name)
+        stored = self._scan(self.folder).withColumn("table_name", name)
+        return stored.selectExpr("table_name", *map(_quoted, self.schema.names))
 
     def read_stream(self) -> DataFrame:
         """The stored rows as a stream, which goes on with those of later loads.
@@ -110,32 +181,51 @@ class CatalogStore(ParquetStore):
     def _table(self, name: str) -> str:
         return f"{_quoted(self.database)}.{_quoted(name)}"
 
-    def append(self, rows: DataFrame, load_id: str | None = None, few_files: bool = False) -> int:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Append as :class:`ParquetStore` does, creating the database and tables that are absent."""
         self._refuse_foreign_tables()
-        n_rows = super().append(rows, load_id, few_files)
+        n_rows = super().append(rows, load_id)
+        self._refresh()
+        return n_rows
+
+    def replace_files(self, files: DataFrame, rows: DataFrame) -> None:
+        self._refuse_foreign_tables()
+        super().replace_files(files, rows)
+        self._refresh()
+
+    def _refresh(self) -> None:
         for name in self.register_tables():
             self.spark.catalog.refreshTable(self._table(name))
-        return n_rows
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query over the bare names of the tables, even if another process wrote them."""
+        self._refuse_foreign_tables()
+        self._refresh()
+        catalog, previous = self.spark.catalog, self.spark.catalog.currentDatabase()
+        catalog.setCurrentDatabase(_quoted(self.database))
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(previous)
 
     def register_tables(self) -> list[str]:
         """Enter the stored tables that the catalog does not know yet, and return the names of all."""
-        names, catalog = self.table_names(), self.spark.catalog
+        tables, catalog = self._tables(), self.spark.catalog
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
             {"location": f"{self.folder}/_database"},
         )
-        for name in names:
+        for folder, name in tables.items():
             if not catalog.tableExists(self._table(name)):
                 catalog.createTable(
                     self._table(name),
-                    path=f"{self.folder}/table_name={name}",
+                    path=f"{self.folder}/table_name={folder}",
                     source="parquet",
                     schema=self.schema,
                     description=self._description,
                     recursiveFileLookup="true",
                 )
-        return names
+        return list(tables.values())
 
     def read(self) -> DataFrame:
         """All stored rows, led by ``table_name``, as the catalog serves them."""
@@ -166,10 +256,10 @@ def open_store(
     raise ValueError(f"Unknown sink {sink!r}: use 'table' or 'parquet'")
 
 
-def write_store(rows: DataFrame, folder: str, few_files: bool = False) -> DataFrame:
+def write_store(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows``, with all their columns, as a new store and return them as stored."""
     store = ParquetStore(rows.sparkSession, folder, rows.schema)
     if store.table_names():
         raise FileExistsError(f"{folder} already holds a store")
-    store.append(rows, few_files=few_files)
+    store.append(rows)
     return store.read().drop("table_name")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.headers import Aliases
 from rollbook.operators.ordering import number_rows
 from rollbook.schema import CANONICAL_SCHEMA
 
@@ -34,7 +35,8 @@ SCHEMAS: dict[str, str | StructType] = {
     """,
 }
 
-MAX_ALIASES = 10_000
+# Up to this many aliases are cheaper as a constant of the plan than as a join.
+CONSTANT_ALIASES = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,9 +66,8 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
 
 
-def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Read the hand-kept header aliases, which become a constant of the plans that use them."""
-    aliases = read_table(spark, data_dir, "column_aliases").take(MAX_ALIASES + 1)
-    if len(aliases) > MAX_ALIASES:
-        raise ValueError(f"column_aliases has more than {MAX_ALIASES} rows")
-    return dict(sorted(aliases))
+def read_aliases(spark: SparkSession, data_dir: str) -> Aliases:
+    """Read the header aliases: as a mapping if they are few, and else as a table to be joined."""
+    table = read_table(spark, data_dir, "column_aliases")
+    first = table.take(CONSTANT_ALIASES + 1)
+    return table if len(first) > CONSTANT_ALIASES else dict(sorted(first))

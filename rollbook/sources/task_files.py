@@ -3,6 +3,7 @@
 import io
 import posixpath
 from collections.abc import Iterable
+from datetime import datetime
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -43,14 +44,20 @@ def write_whole(location: str, blocks: Iterable[bytes]) -> None:
     system.move(hidden, path)
 
 
-def list_folder(location: str, recursive: bool) -> list[tuple[str, bool]]:
-    """Return ``(location, is_file)`` for each entry, skipping those that Spark treats as hidden."""
+def written_since(location: str, instant: datetime) -> bool:
+    system, path = locate(location)
+    info = system.get_file_info(path)
+    return info.is_file and info.mtime >= instant
+
+
+def list_folder(location: str, recursive: bool) -> list[tuple[str, int | None]]:
+    """Return each entry's location and size, None for a folder. What Spark treats as hidden is skipped."""
     system, path = locate(location)
     entries = []
     for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
         inner = info.path.removeprefix(path)
         if "/." not in inner and "/_" not in inner:
-            entries.append((location + inner, info.is_file))
+            entries.append((location + inner, info.size))
     return entries
 
 

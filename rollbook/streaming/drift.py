@@ -1,45 +1,51 @@
 """Raise each new kind of header drift once."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.drift import findings
+from rollbook.operators.headers import Aliases
 from rollbook.schema import DEFAULT_ALIASES
 from rollbook.sources.keyed_table import KeyedTable
-from rollbook.streaming.sinks import start_appending, start_batches
+from rollbook.streaming.sinks import merge_and_log_new, start_batches
 
 _FINDING = ["kind", "column_name"]
 
 
 class DriftWatcher:
-    """Follows staged files: a finding raises one alert when it first shows, and keeps a ``tally``."""
+    """Follows staged files: a finding raises one alert when it first shows, and is tallied."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, aliases: Mapping[str, str] = DEFAULT_ALIASES
+        self, spark: SparkSession, folder: str, aliases: Aliases = DEFAULT_ALIASES
     ):
         self.spark = spark
         self.folder = folder
         self.aliases = aliases
-        self.tally = KeyedTable(spark, f"{folder}/tally", _FINDING)
+        self._tally = KeyedTable(spark, f"{folder}/tally", _FINDING)
 
     def start(self, files: DataFrame) -> list[StreamingQuery]:
-        found = findings(files, self.aliases).select(*_FINDING, "file_id", "staged_at")
-        tally = found.groupBy(_FINDING).agg(
-            F.count("*").alias("n_files"),
-            F.min_by("file_id", F.struct("staged_at", "file_id")).alias("first_file_id"),
-            F.min("staged_at").alias("first_staged_at"),
-            F.max("staged_at").alias("last_staged_at"),
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            found = findings(batch, self.aliases).selectExpr(
+                *_FINDING, "1L AS n_files", "struct(staged_at, file_id) AS first", "staged_at AS last"
+            )
+            combine = [F.sum("n_files").alias("n_files"), F.min("first").alias("first"), F.max("last").alias("last")]
+            merge_and_log_new(self._tally, found, combine, batch_id, f"{self.folder}/alerts")
+
+        headers = files.select("file_id", "staged_at", "header_cells")
+        return [start_batches(headers, merge, f"{self.folder}/checkpoint")]
+
+    def tally(self) -> DataFrame:
+        """Each finding, with the number of its files and the first and last of them."""
+        return self._tally.read().selectExpr(
+            *_FINDING,
+            "n_files",
+            "first.file_id AS first_file_id",
+            "first.staged_at AS first_staged_at",
+            "last AS last_staged_at",
         )
-        alerts = found.dropDuplicates(_FINDING)
-        return [
-            start_appending(alerts, f"{self.folder}/alerts", f"{self.folder}/checkpoints/alerts"),
-            start_batches(tally, self.tally.upsert, f"{self.folder}/checkpoints/tally"),
-        ]
 
     def alerts(self) -> DataFrame:
-        """Each finding, with a file of the batch that first showed it."""
-        schema = "kind string, column_name string, file_id bigint, staged_at timestamp"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts")
+        """Each finding, with the first file of the batch that first showed it."""
+        raised = self.spark.read.parquet(f"{self.folder}/alerts", recursiveFileLookup=True)
+        return raised.select(*_FINDING, "first.file_id", "first.staged_at")

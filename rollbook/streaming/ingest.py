@@ -1,33 +1,38 @@
-"""Ingest archives as they land, each exactly once."""
+"""Ingest archives as they land, each exactly once.
 
+The landing folder is listed in parallel, and its new files are entered in a log of arrivals, which is
+what the stream reads. Spark's own file source would list on one machine and pass over empty files.
+"""
+
+import math
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators import accounting
 from rollbook.plans.load import ReadOptions, stage_archives
 from rollbook.sources import folders
+from rollbook.sources.downloads import list_landed
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.store import ParquetStore
-from rollbook.streaming.sinks import start_batches
-
+from rollbook.streaming.sinks import await_all, start_batches
+from rollbook.workspace import checkpoint_measured
 
-def landed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of the ``path`` of each new file below a folder. The path stands in for its ``url``.
+BATCH_BYTES = 64 * 1024**3
 
-    Spark's file source passes over zero-byte files, and over a file replaced under the same path.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(landing_dir, "binaryFile", schema, recursiveFileLookup=True)
-    return files.select("path", F.col("path").alias("url"))
+_ARRIVAL = "path string, url string"
+# What a file counts for besides its size, so that a batch of tiny files is bounded too.
+_FILE_OVERHEAD_BYTES = 1024 * 1024
 
 
 class IncrementalIngest:
-    """Appends a stream of archives to a store. Faulty ones are recorded and stop nothing.
+    """Appends landed archives to a store in batches of about ``batch_bytes``. Faulty ones stop nothing.
 
-    A batch is staged once and published under a load id of its own, so a replay after a crash
-    takes the place of its first attempt and adds no rows.
+    A batch is published under a load id of its own, so a replay after a crash takes the place of its
+    first attempt and adds no rows. Load ids contain a random name that is kept in the state folder:
+    a stream that starts afresh in the same place overwrites nothing.
     """
 
     def __init__(
@@ -36,22 +41,49 @@ class IncrementalIngest:
         state_dir: str,
         options: ReadOptions = ReadOptions(),
         extraction_ts: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ):
+        self.spark = store.spark
         self.store = store
         self.state_dir = folders.qualify(store.spark, state_dir)
         self.options = options
         self.extraction_ts = extraction_ts
-        self.outcomes = KeyedTable(store.spark, f"{self.state_dir}/outcomes", ["url"])
+        self.batch_bytes = batch_bytes
+        self.outcomes = KeyedTable(store.spark, f"{self.state_dir}/outcomes", ["source_file"])
+        self._arrivals_dir = f"{self.state_dir}/arrivals"
+        folders.create(self.spark, self._arrivals_dir)
 
-    def start(self, archives: DataFrame, source: str = "path") -> list[StreamingQuery]:
-        """Take the new ``archives``: a ``url``, and in ``source`` a location or the bytes."""
-        stream_id = folders.fingerprint(self.state_dir)
+    def announce(self, landed: DataFrame) -> None:
+        """Log the new ones of the files ``(path, n_bytes)``, which may have a ``url``; a log file is a batch."""
+        known = self.spark.read.schema(_ARRIVAL).parquet(self._arrivals_dir)
+        new, n_bytes = checkpoint_measured(
+            landed.join(known, "path", "left_anti"), F.sum(F.col("n_bytes") + _FILE_OVERHEAD_BYTES)
+        )
+        if n_bytes:
+            new.repartition(math.ceil(n_bytes / self.batch_bytes)).write.parquet(self._arrivals_dir, mode="append")
+
+    def start(self) -> list[StreamingQuery]:
+        """Load what has been announced and not loaded yet."""
+        name_file = f"{self.state_dir}/stream_id"
+        if not folders.exists(self.spark, name_file):
+            folders.write_text(self.spark, name_file, folders.unique_name())
+        stream_id = folders.read_text(self.spark, name_file)
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            staging_dir = f"{self.state_dir}/staging/{batch_id}"
-            staging = stage_archives(batch, source, staging_dir, self.options)
-            rows = staging.harmonized(self.extraction_ts or datetime.now(UTC).isoformat())
-            self.store.append(rows, load_id=f"stream-{stream_id}-{batch_id}")
+            if self.outcomes.has_version(batch_id):
+                return
+            archives = batch.repartition(self.spark.sparkContext.defaultParallelism, "path")
+            staging = stage_archives(archives, "path", f"{self.state_dir}/staging/{batch_id}", self.options)
+            extraction_ts = self.extraction_ts or datetime.now(UTC).isoformat()
+            staging.publish(self.store, extraction_ts, f"stream-{stream_id}-{batch_id}")
+            accounting.log_problems(accounting.failed_files(staging.outcomes()), self.outcomes.folder)
             self.outcomes.upsert(staging.outcomes(), batch_id)
+            staging.release()
+
+        arrivals = self.spark.readStream.schema(_ARRIVAL).option("maxFilesPerTrigger", 1).parquet(self._arrivals_dir)
+        return [start_batches(arrivals, load, f"{self.state_dir}/checkpoint")]
 
-        return [start_batches(archives.select("url", source), load, f"{self.state_dir}/checkpoint")]
+    def catch_up(self, landing_dir: str) -> None:
+        """Load the files that have landed below a folder since the last call. A path is loaded only once."""
+        self.announce(list_landed(self.spark, landing_dir))
+        await_all(self.start())

@@ -9,37 +9,40 @@ from rollbook.functions.text import trimmed
 from rollbook.operators.manifest import archive_anchors
 from rollbook.schema import DATASET
 from rollbook.sources.keyed_table import KeyedTable
-from rollbook.streaming.sinks import start_appending, start_batches
+from rollbook.streaming.sinks import merge_and_log_new, start_batches
 
 
 class LinkWatcher:
-    """Follows harvested anchors: each archive link enters the queue once, and ``known`` tracks it.
+    """Follows harvested anchors: each archive link enters the queue once, and a table tracks it.
 
-    There is no watermark, because visits arrive months late. State is one row per distinct link.
+    There is no watermark, because visits arrive months late. The table is the only state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: str = DATASET):
         self.spark = spark
         self.folder = folder
         self.dataset = dataset
-        self.known = KeyedTable(spark, f"{folder}/known", ["url"])
+        self._known = KeyedTable(spark, f"{folder}/known", ["url"])
 
     def start(self, anchors: DataFrame) -> list[StreamingQuery]:
-        links = archive_anchors(anchors, self.dataset)
-        federation = url_federation("url", self.dataset).alias("federation")
-        text = trimmed(F.coalesce("link_text", F.lit("")))
-        known = links.groupBy("url").agg(
-            federation,
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-            F.max_by(text, F.struct("seen_at", "visit_id", "pos")).alias("link_text"),
+        text = trimmed(F.coalesce("link_text", F.lit(""))).alias("link_text")
+        sightings = archive_anchors(anchors, self.dataset).select(
+            "url", F.col("seen_at").alias("first_seen"), F.struct("seen_at", "visit_id", "pos", text).alias("last")
         )
-        new = links.select("url").distinct().select(F.col("url").alias("href"), federation)
-        return [
-            start_appending(new, f"{self.folder}/queue", f"{self.folder}/checkpoints/queue"),
-            start_batches(known, self.known.upsert, f"{self.folder}/checkpoints/known"),
-        ]
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            combine = [F.min("first_seen").alias("first_seen"), F.max("last").alias("last")]
+            merge_and_log_new(self._known, batch, combine, batch_id, f"{self.folder}/queue")
+
+        return [start_batches(sightings, merge, f"{self.folder}/checkpoint")]
+
+    def known(self) -> DataFrame:
+        """Every link, with when it was first and last seen, and its last text."""
+        federation = url_federation("url", self.dataset).alias("federation")
+        last_seen = F.col("last.seen_at").alias("last_seen")
+        return self._known.read().select("url", federation, "first_seen", last_seen, "last.link_text")
 
     def queue(self) -> DataFrame:
-        """``(href, federation)`` of every queued link, ready for ``fetch_archives``."""
-        return self.spark.read.schema("href string, federation string").parquet(f"{self.folder}/queue")
+        """``(href, federation)`` of every queued link, ready for ``ingest`` or ``fetch_archives``."""
+        queued = self.spark.read.schema("url string").parquet(f"{self.folder}/queue", recursiveFileLookup=True)
+        return queued.select(F.col("url").alias("href"), url_federation("url", self.dataset).alias("federation"))

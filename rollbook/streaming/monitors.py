@@ -1,25 +1,29 @@
 """Monitors of the ingest itself: its bursts of loading and the health of its runs.
 
-Neither uses a watermark, since nothing may be dropped for being late. Their state grows with the
+Neither uses a watermark, since nothing may be dropped for being late. What they keep grows with the
 number of loaded files and of runs, not with the number of rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import MICROS_PER_SECOND
+from rollbook.operators.joins import join_lookup
 from rollbook.operators.snapshots import read_fields
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.streaming.sinks import start_batches
+from rollbook.workspace import checkpoint
+
+_SLOT = ["federation", "slot"]
 
 
 class LoadSessions:
     """Groups each federation's arriving rows into ``sessions``, which a long pause separates.
 
-    The stream counts rows per file and time slot. A slot is no longer than the pause, so it never
-    spans two sessions. After each batch the sessions are derived anew from those counts, which is
-    how a late row can join two of them, and a file is counted once in the result.
+    A table counts rows per file and time slot. A slot is as long as the pause, so it never spans two
+    sessions, and a row can only join the sessions of its own slot and the two beside it. Those are
+    derived anew from their counts after each batch, which is how a late row can join two of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 6 * 3600):
@@ -28,25 +32,39 @@ class LoadSessions:
         self.sessions = KeyedTable(spark, f"{folder}/sessions", ["federation", "session_start"])
         self._counts = KeyedTable(spark, f"{folder}/counts", ["federation", "slot", "source_file"])
 
+    def _slot(self, instant: str) -> Column:
+        return F.expr(f"floor(unix_seconds({instant}) / {self.pause_seconds:d})")
+
     def start(self, establishments: DataFrame) -> list[StreamingQuery]:
-        counts = (
+        rows = (
             read_fields(establishments, "federation", "source_file", "id", "load_time")
             .where("load_time IS NOT NULL")
-            .withColumn("slot", F.window("load_time", f"{self.pause_seconds} seconds")["start"])
-            .groupBy(self._counts.keys)
-            .agg(
-                F.min("load_time").alias("first"),
-                F.max("load_time").alias("last"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.isnull("id")).alias("n_without_id"),
+            .withColumn("slot", self._slot("load_time"))
+            .selectExpr(
+                *self._counts.keys,
+                *("load_time AS first", "load_time AS last", "1L AS n_rows", "bigint(id IS NULL) AS n_without_id"),
             )
         )
-
-        def update(changed: DataFrame, batch_id: int) -> None:
-            self._counts.upsert(changed, batch_id)
-            self.sessions.replace(self._merge_slots(self._counts.read()), batch_id)
-
-        return [start_batches(counts, update, f"{self.folder}/checkpoint")]
+        return [start_batches(rows, self._update, f"{self.folder}/checkpoint")]
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sessions.has_version(batch_id):
+            return
+        folds = {"first": F.min, "last": F.max, "n_rows": F.sum, "n_without_id": F.sum}
+        combine = [fold(name).alias(name) for name, fold in folds.items()]
+        counts = checkpoint(batch.groupBy(self._counts.keys).agg(*combine))
+        self._counts.merge(counts, combine, batch_id)
+        if not self.sessions.has_version():
+            self.sessions.upsert(self._merge_slots(counts), batch_id)
+            return
+
+        spanned = F.explode(F.sequence(self._slot("session_start"), self._slot("session_end")))
+        beside = counts.selectExpr("federation", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        sessions = self.sessions.read().select(*self.sessions.keys, "session_end").withColumn("slot", spanned)
+        touched = checkpoint(sessions.join(beside, _SLOT, "left_semi").drop("slot").distinct())
+        slots = touched.select("federation", spanned.alias("slot")).union(counts.select(_SLOT)).distinct()
+        affected = checkpoint(join_lookup(self._counts.read(), slots, _SLOT, "left_semi"))
+        self.sessions.upsert(self._merge_slots(affected), batch_id, clear=touched)
 
     def _merge_slots(self, counts: DataFrame) -> DataFrame:
         # The window sees one row per slot, so the calendar bounds it however busy a federation is.
@@ -75,7 +93,7 @@ class RunHealth:
     """Sums run reports over sliding seven-day ``windows``, one starting at each UTC midnight.
 
     A window raises ``alert`` if fewer than ``min_percent`` of its expected files were processed.
-    A report that is archived twice counts once.
+    A report that is archived twice counts once. The recommended settings keep that state in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_percent: int = 90):

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.versions import newest_records
+from rollbook.operators import versions
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.streaming.sinks import start_batches
 
 
 class CurrentRegistry:
-    """Upserts into ``table`` the businesses that a batch touches, and only those.
+    """Merges into ``table`` the businesses that a batch touches, and only those.
 
     The newest record is a maximum, so neither the order nor the repetition of rows matters, and a
-    back issue loaded late never displaces a newer snapshot. State is one row per business; on a
-    large registry, use Spark's RocksDB state store.
+    back issue loaded late never displaces a newer snapshot. The table is the only state.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -21,5 +20,11 @@ class CurrentRegistry:
         self.table = KeyedTable(spark, f"{folder}/table", ["id"])
 
     def start(self, establishments: DataFrame) -> list[StreamingQuery]:
-        newest = newest_records(establishments)
-        return [start_batches(newest, self.table.upsert, f"{self.folder}/checkpoint")]
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self.table.merge(batch, versions.keep_newest(), batch_id)
+
+        return [start_batches(versions.sightings(establishments), merge, f"{self.folder}/checkpoint")]
+
+    def read(self) -> DataFrame:
+        """Each business's newest record and its ``first_year``."""
+        return versions.as_records(self.table.read())

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.sources import folders
 from rollbook.streaming.sinks import await_all
 
+BATCH_BYTES = 16 * 1024**3
+
 StartQueries = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
@@ -28,7 +30,8 @@ def replay(table: DataFrame, work_dir: str, start: StartQueries, deliveries: int
     pending = [name for name in folders.children(spark, dealt_dir) if name.startswith("delivery=")]
 
     folders.create(spark, inbox)
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    stream = reader.parquet(inbox, recursiveFileLookup=True)
     for name in pending:
         folders.move(spark, f"{dealt_dir}/{name}", f"{inbox}/{name.removeprefix('delivery=')}")
         await_all(start(stream))

@@ -2,24 +2,35 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-
-def _writer(stream: DataFrame, checkpoint_dir: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-
-
-def start_appending(stream: DataFrame, folder: str, checkpoint_dir: str) -> StreamingQuery:
-    """Append each row to a Parquet folder exactly once."""
-    return _writer(stream, checkpoint_dir).format("parquet").start(folder)
+from rollbook.sources.keyed_table import KeyedTable
+from rollbook.workspace import checkpoint
 
 
 def start_batches(
     stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str
 ) -> StreamingQuery:
     """Call ``write`` with each batch's new or changed rows and its id, which a replay repeats."""
-    return _writer(stream, checkpoint_dir).outputMode("update").foreachBatch(write).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    return writer.outputMode("update").foreachBatch(write).start()
+
+
+def merge_and_log_new(
+    table: KeyedTable, batch: DataFrame, combine: Sequence[Column], batch_id: int, log_dir: str
+) -> None:
+    """Merge a batch into the table, and append the keys that are new to it to a log, each exactly once.
+
+    The log is written first, to a folder of the batch's own, which a replay writes again unchanged.
+    """
+    if table.has_version(batch_id):
+        return
+    new = merged = checkpoint(batch.groupBy(table.keys).agg(*combine))
+    if table.has_version():
+        new = merged.join(table.known_keys(merged), table.keys, "left_anti")
+    new.write.parquet(f"{log_dir}/batch-{batch_id}", mode="overwrite")
+    table.merge(merged, combine, batch_id)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

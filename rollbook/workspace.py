@@ -66,13 +66,26 @@ def save(
     return stored.select(rows.columns) if partition_by else stored
 
 
-def once(spark: SparkSession, step_dir: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Return the saved result of a step, computing it only if no earlier attempt completed.
+class Step:
+    """A result that is computed only if no earlier attempt completed it.
 
     Each attempt writes to a folder of its own, so what a stopped one left behind is never read.
     """
-    completed = folders.completed(spark, step_dir)
-    if completed:
-        return spark.read.parquet(f"{step_dir}/{completed[0]}")
-    options = folders.MARK_COMPLETED | _FINE_SPLITS
-    return save(compute(), f"{step_dir}/attempt-{folders.unique_name()}", options=options)
+
+    def __init__(self, spark: SparkSession, step_dir: str, compute: Callable[[], DataFrame]):
+        completed = folders.completed(spark, step_dir)
+        self._attempt = None if completed else folders.OwnFolder(spark, f"{step_dir}/attempt")
+        if self._attempt:
+            self.rows = save(compute(), self._attempt.path, options=folders.MARK_COMPLETED | _FINE_SPLITS)
+        else:
+            self.rows = spark.read.parquet(f"{step_dir}/{completed[0]}")
+
+    def release(self) -> None:
+        """Remove the result if this attempt wrote it. An earlier attempt's is left where it is."""
+        if self._attempt:
+            self._attempt.remove()
+
+
+def once(spark: SparkSession, step_dir: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the saved result of a :class:`Step` that is kept for good."""
+    return Step(spark, step_dir, compute).rows

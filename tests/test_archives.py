@@ -2,7 +2,9 @@ import csv
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import defaultdict
+from itertools import chain, repeat
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,6 +12,7 @@ from pyspark.errors import PythonException
 from rollbook.jobs import archives
 from rollbook.operators.inventory import inspect_archives
 from rollbook.plans.load import ReadOptions, stage_archives
+from rollbook.sources import csv_records
 from tests.support import plain_ingest
 from tests.support.builders import HEADER, damaged, zipped
 from tests.support.compare import assert_same_rows
@@ -122,6 +125,45 @@ def test_any_cells_survive_writing_and_reading_in_any_block_size(spark, tmp_path
     assert_same_rows(records.select("url", "row_no", "cells"), expected)
 
 
+def cut(make_blocks):
+    return list(chain.from_iterable(csv_records.checked_records(make_blocks(), make_blocks)))
+
+
+def test_block_borders_never_change_how_stray_quotes_are_read():
+    def outcome(make_blocks):
+        try:
+            return cut(make_blocks)
+        except csv_records.BadCsv:
+            return None
+
+    pick = random.Random(0)
+    for _ in range(5000):
+        text = "a," * 20 + "\n" + "".join(pick.choices('a,""\n\r', k=pick.randrange(16)))
+        assert outcome(lambda: iter(text)) == outcome(lambda: iter([text])), text
+
+
+def test_no_length_makes_a_sound_record_faulty():
+    block = "x" * (1 << 20)
+    _, record, last = cut(lambda: chain(['h\n"'], repeat(block, 264), ['"\nlast']))
+    assert (len(record), last) == (264 * len(block) + 2, "last")
+
+
+def test_an_unclosed_quote_is_found_without_holding_what_follows_it(monkeypatch):
+    monkeypatch.setattr(csv_records, "LOOK_AHEAD_CHARS", 1 << 18)
+    tracemalloc.start()
+    with pytest.raises(csv_records.BadCsv, match="never closed"):
+        cut(lambda: chain(['h\n"'], repeat("1,2\n" * (1 << 14), 500)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 21
+
+
+def test_a_record_that_spark_cannot_hold_is_an_error_and_no_fault_of_the_file(monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_SPARK_STRING", 100)
+    with pytest.raises(csv_records.RecordTooLarge):
+        cut(lambda: iter("h\n" + "x" * 200))
+
+
 def test_failed_checksum_outranks_an_earlier_bad_record(spark, tmp_path):
     body = damaged(("data.csv", HEADER + "1,2,3,4,5,6\n" + "1,A\n" * 5000 + "FLIP\n"))
     assert stage(spark, tmp_path, {"a": body}, block_bytes=64).files.first().fault == "bad_zip"

@@ -47,16 +47,17 @@ def test_every_link_is_fetched_or_reported(spark, data_dir, tmp_path):
     assert sorted(found) == sorted(landed)
 
 
-def test_retry_starts_the_file_afresh(tmp_path, waits):
+def test_retry_starts_the_file_afresh_and_the_failure_is_logged(tmp_path, waits, caplog):
     outcome = downloads.download(breaks_off(1), str(tmp_path / "a.zip"), FetchPolicy())
     assert (outcome["attempts"], outcome["n_bytes"], outcome["download_error"]) == (2, 23, None)
     assert [path.read_bytes() for path in files_below(tmp_path)] == [b"first half, second half"]
-    assert waits == [2]
+    assert waits == [2] and outcome["request_errors"] == ["cut 1"]
+    assert "WARNING" in caplog.text and "Attempt 1 of 3" in caplog.text and "cut 1" in caplog.text
 
 
 def test_exhausted_attempts_leave_the_last_error_and_no_file(tmp_path, waits):
     outcome = downloads.download(breaks_off(3), str(tmp_path / "a.zip"), FetchPolicy())
-    assert outcome == {"attempts": 3, "download_error": "cut 3"}
+    assert outcome == {"attempts": 3, "download_error": "cut 3", "request_errors": ["cut 1", "cut 2", "cut 3"]}
     assert files_below(tmp_path) == []
     assert waits == [2, 4]
 
@@ -85,12 +86,19 @@ def test_real_urls_with_equal_file_names_do_not_collide(spark, tmp_path):
     assert (one.n_bytes, empty.n_bytes, dead.path, dead.attempts) == (3, 0, None, 3)
     assert "No such file" in dead.download_error
     landed = downloads.list_landed(spark, str(tmp_path / "land ing"))
-    assert_same_rows(landed, [(one.path,), (empty.path,)])
+    assert_same_rows(landed, [(one.path, 3), (empty.path, 0)])
+
+
+def test_names_that_no_file_system_takes_still_land(spark, tmp_path):
+    names = ["padron_09_2024_" + "😀" * 300 + ending for ending in ("a.zip", "b.zip")] + ["nul\x00.zip", ".."]
+    bodies = spark.createDataFrame([(f"https://portal.example/{name}", b"x") for name in names], ["url", "body"])
+    landed = downloads.land_bodies(bodies, str(tmp_path)).collect()
+    assert_same_rows(downloads.list_landed(spark, str(tmp_path)), [(row.path, 1) for row in landed])
 
 
 def test_listing_finds_files_at_any_depth_and_skips_hidden_ones(spark, tmp_path):
     for name in ("top.zip", "a/b/c/deep.zip", "a/.x.part", "_work/x.zip", "a/_SUCCESS"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).touch()
-    expected = [(f"file:{tmp_path}/{name}",) for name in ("top.zip", "a/b/c/deep.zip")]
+    expected = [(f"file:{tmp_path}/{name}", 0) for name in ("top.zip", "a/b/c/deep.zip")]
     assert_same_rows(downloads.list_landed(spark, str(tmp_path)), expected)

@@ -1,10 +1,17 @@
 import json
 
+import pytest
+
+from rollbook.cli import find_jobs
 from rollbook.jobs import FIXED_CLOCK, staging
+from rollbook.jobs.sql import definitions
+from rollbook.operators import drift
 from rollbook.operators.harmonize import conform, harmonize
 from rollbook.schema import CANONICAL_COLUMNS, DEFAULT_ALIASES
+from rollbook.sources import tables
 from rollbook.sources.tables import read_aliases
 from tests.support import plain_ingest
+from tests.support.compare import assert_same_rows, run_sql
 
 
 def harmonized(spark, header, cells, **options):
@@ -43,6 +50,26 @@ def test_null_tokens_can_be_chosen(spark):
     assert harmonized(spark, header, cells, null_tokens=[], aliases={})[1:3] == ("NA", "-")
 
 
+def test_any_number_of_aliases_can_be_joined(spark):
+    aliases = spark.range(50_000).selectExpr("concat('a', id) AS alias_name", "'nom_estab' AS canonical_name")
+    row = harmonized(spark, ["A49999", "ID", "a7"], ["first", "1", "second"], aliases=aliases)
+    assert (row.id, row.nom_estab, row.raw_extra_json) == ("1", "first", '{"nom_estab__2":"second"}')
+
+
+@pytest.mark.parametrize(
+    "name", ["resolve_headers", "schema_drift_report", "suggest_header_aliases", "stream_schema_drift"]
+)
+def test_jobs_give_the_same_results_when_aliases_are_joined(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(tables, "CONSTANT_ALIASES", 0)
+    monkeypatch.setattr(drift, "SPELLINGS_PER_BLOCK", 2)
+    assert_same_rows(find_jobs()[name](spark, odd_dir), run_sql(definitions()[name], odd_dir))
+
+
+def test_a_name_repeated_very_often_is_numbered_quickly(spark):
+    header = spark.range(1).selectExpr("array_repeat('x', 200000) AS header_cells")
+    assert drift.with_names(header, {}).selectExpr("names[0]", "names[199999]").first() == ("x", "x__200000")
+
+
 def test_wide_tables_of_any_types_conform(spark):
     table = spark.createDataFrame([(1, "A", 2.5, None)], "id long, `Nom.Estab` string, x double, y int")
     conformed = conform(table, "2024", "list.csv", "09", FIXED_CLOCK)

@@ -1,14 +1,16 @@
 """Whole runs against a recorded portal give what a plain file-by-file ingest gives."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from rollbook.jobs import ingest
-from rollbook.sources.reports import read_history
+from rollbook.jobs.sql import definitions
+from rollbook.sources.reports import read_latest, read_runs
 from rollbook.sources.store import ParquetStore
 from tests.support import plain_ingest
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plain_ingest import count_ids, federation, table_name
 
 
@@ -62,7 +64,47 @@ def test_report_accounts_for_every_link_and_row(spark, data_dir, tmp_path):
 
 def test_each_link_has_its_outcome(spark, odd_dir):
     expected = [(n, *archive.findings) for n, archive in enumerate(plain_ingest.ingested(odd_dir), 1)]
-    assert_same_rows(ingest.file_stats(spark, odd_dir).drop("total_rows", "message"), expected)
+    stats = ingest.file_stats(spark, odd_dir)
+    assert_same_rows(stats.drop("total_rows", "message"), expected)
+    assert stats.where("total_rows != written_rows AND NOT error <=> 'bad_csv'").isEmpty()
+    decoded = stats.groupBy("federation").sum("total_rows")
+    assert_same_rows(ingest.run_summary(spark, odd_dir).select("federation", "total_rows"), decoded)
+
+
+def test_every_problem_of_a_run_is_logged_once(spark, data_dir):
+    failing = {row["url"]: row["failing_requests"] for row in plain_ingest.table(data_dir, "portal_archives")}
+    expected = [
+        ("badge", page.page_id, None, None, "unreadable" if page.badge is None else "mismatch", "WARNING")
+        for page in plain_ingest.pages(data_dir)
+        if page.badge is None or not page.is_ok
+    ]
+    for archive in plain_ingest.ingested(data_dir):
+        n_failed = min(failing.get(re.split("[?#]", archive.url)[0], 3), 3)
+        expected += [("attempt", None, archive.url, n + 1, None, "WARNING") for n in range(n_failed)]
+        expected += [("file", None, archive.url, None, archive.fault, "ERROR")] * bool(archive.fault)
+    log = ingest.ingest_warning_log(spark, data_dir).collect()
+    assert_same_rows([row[:-1] for row in log], expected)
+    assert all(row.message.startswith(f"Failed file {row.href}: ") == (row.kind == "file") for row in log)
+
+
+def test_backfill_loads_the_missing_archives_under_their_folders_years(spark, data_dir):
+    served = {archive.url: archive for archive in plain_ingest.archives(data_dir)}
+    expected = []
+    for url in run_sql(definitions()["backfill_manifest"], data_dir)["url"].to_pylist():
+        outcome = ("unknown", "download", 0, 0, True)
+        if plain_ingest.response(url, data_dir):
+            rows = served[url].rows
+            outcome = (url.split("/")[-2], served[url].fault or "loaded", len(rows), count_ids(rows), not rows)
+        expected.append((url, federation(url), *outcome))
+    assert_same_rows(ingest.ingest_backfill(spark, data_dir), expected)
+
+
+def test_reopened_tables_hold_the_history_and_the_release(spark, data_dir):
+    rows = [*plain_ingest.table(data_dir, "establishments")]
+    rows += [row for archive in plain_ingest.archives(data_dir) for row in archive.rows]
+    groups = grouped(rows, lambda row: (row["snapshot_period"], row["federation"]))
+    expected = [(table_name(key[0]), *key, len(found), count_ids(found)) for key, found in groups.items()]
+    assert_same_rows(ingest.reopen_snapshot_tables(spark, data_dir), expected)
 
 
 def test_run_is_totalled_per_federation(spark, odd_dir):
@@ -95,7 +137,8 @@ def test_resumed_run_stores_each_link_once(spark, data_dir):
 
 def test_resumed_run_has_one_report_for_both_starts(spark, small_dir, tmp_path):
     ingest.resume_stopped_ingest(spark, small_dir, str(tmp_path))
-    (report,) = read_history(spark, str(tmp_path / "reports")).collect()
+    (report,) = read_latest(spark, str(tmp_path / "reports")).collect()
+    assert read_runs(spark, str(tmp_path / "reports")).count() == 1
     assert len(list(tmp_path.glob("runs/*/waves/*"))) == 2
     assert len(report.file_reports) == len(plain_ingest.manifest(small_dir))
 

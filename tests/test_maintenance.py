@@ -4,6 +4,7 @@ import pytest
 
 from rollbook.jobs import maintenance
 from rollbook.operators import repairs
+from rollbook.operators.run_history import file_reports
 from rollbook.schema import CANONICAL_COLUMNS, SOURCE_COLUMNS
 from rollbook.sources.store import ParquetStore
 from rollbook.sources.tables import read_table
@@ -69,7 +70,7 @@ def test_second_rollback_removes_nothing(spark, odd_dir, stored, tmp_path):
     maintenance.rollback_failed_loads(spark, odd_dir, str(tmp_path))
     store = written(spark, tmp_path)
     assert 0 < store.count() < stored.count() and store.exceptAll(stored).isEmpty()
-    assert_same_rows(repairs.roll_back(store, read_table(spark, odd_dir, "run_reports")), store)
+    assert_same_rows(repairs.roll_back(store, file_reports(read_table(spark, odd_dir, "run_reports"))), store)
 
 
 def test_every_row_is_either_published_or_quarantined_as_it_was(spark, odd_dir, stored, tmp_path):

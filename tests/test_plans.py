@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook import workspace
 from rollbook.cli import find_jobs
-from rollbook.jobs import FIXED_CLOCK, analytics, links
+from rollbook.jobs import FIXED_CLOCK, analytics, links, maintenance
 from rollbook.operators.harmonize import harmonize
 from rollbook.sources.store import ParquetStore
 from rollbook.sources.tables import read_table
@@ -32,10 +32,24 @@ def columns_read(plan):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", find_jobs())
-def test_every_job_accepts_empty_tables_and_plans_no_cross_join(spark, empty_dir, plan_of, name):
-    result = find_jobs()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == (name == "ingest_run_report")
+def test_every_job_accepts_empty_tables(spark, empty_dir, name):
+    assert len(find_jobs()[name](spark, empty_dir).collect()) == (name == "ingest_run_report")
+
+
+def test_a_cross_join_is_seen_even_behind_a_saved_result(spark, event_log, tmp_path):
+    workspace.save(spark.range(3).crossJoin(spark.range(3).toDF("other")), str(tmp_path / "pairs")).collect()
+    assert ["BroadcastNestedLoopJoin" in plan for plan in event_log.new_plans()] == [True, False]
+
+
+def test_compacting_shuffles_the_rows_once(spark, small_dir, event_log):
+    maintenance.compact_snapshots(spark, small_dir)
+    (write,) = (plan for plan in event_log.new_plans() if "WriteFiles" in plan)
+    assert write.count("Exchange") == 1
+
+
+def test_limiting_links_sorts_only_the_first(spark, small_dir, plan_of):
+    plan = plan_of(links.limit_links(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
 def test_harmonizing_shuffles_no_rows(spark, small_dir, plan_of, many_partitions):

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.schema import CANONICAL_COLUMNS
+from rollbook.sources import folders
 from rollbook.sources.keyed_table import KeyedTable
 from rollbook.sources.store import CatalogStore, ParquetStore, open_store, write_store
 from tests.support.builders import stored_rows
@@ -66,10 +68,31 @@ def test_repeated_load_takes_the_place_of_its_first_attempt(spark, tmp_path):
     assert store.read().count() == 4
 
 
-def test_absurdly_long_periods_still_get_tables_of_their_own(spark, tmp_path):
+@pytest.mark.parametrize("sink", ["table", "parquet"])
+def test_long_periods_keep_their_whole_table_names(spark, tmp_path, sink):
+    names, store = ["x" * 140, "x" * 400 + "a", "x" * 400 + "b"], open_store(spark, sink, str(tmp_path))
+    store.append(periods(spark, *names))
+    assert rows_of(store.read().select("table_name", "snapshot_period")) == [(f"padron_{n}", n) for n in names]
+    assert CatalogStore(spark, str(tmp_path)).sql(f"SELECT * FROM padron_{names[1]}").count() == 1
+
+
+def files(spark, *rows):
+    return stored_rows(spark, (dict(zip(("source_file", "snapshot_period", "id"), row)) for row in rows))
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 1, 2, 3])
+def test_replacing_files_rewrites_only_their_loads_and_survives_a_stop(spark, tmp_path, monkeypatch, moves_before_stop):
     store = CatalogStore(spark, str(tmp_path))
-    store.append(periods(spark, "x" * 400 + "a", "x" * 400 + "b"))
-    assert store.read().select("table_name").distinct().count() == 2
+    store.append(files(spark, ("a", "2020", "old"), ("b", "2020", "kept")), "first")
+    store.append(files(spark, ("a", "2020", "rerun"), ("c", "2021", "untouched")), "second")
+    untouched = list(tmp_path.glob("table_name=padron_2021/*/*.parquet"))
+    reissue, moves = files(spark, ("a", "2020", "new")), iter([folders.move] * moves_before_stop)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(folders, "move", lambda *args: next(moves)(*args))
+        store.replace_files(reissue, reissue)
+    store.replace_files(files(spark), files(spark))
+    assert rows_of(store.read().select("source_file", "id")) == [("a", "new"), ("b", "kept"), ("c", "untouched")]
+    assert all(path.exists() for path in untouched) and len(list(tmp_path.glob("_superseded/*/old/*/*"))) == 2
 
 
 def test_new_store_is_never_written_over_an_old_one(spark, tmp_path):
@@ -88,6 +111,14 @@ def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, max_changes):
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("d", 1), ("e", 1), ("e", 1)]
 
 
+@pytest.mark.parametrize("max_changes", [1, 16])
+def test_merges_fold_each_version_in_once(spark, tmp_path, max_changes):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes)
+    for version, keys in ((0, "aab"), (1, "ac"), (1, "ac"), (2, "ab"), (3, "a")):
+        table.merge(pairs(spark, *((key, 1) for key in keys)), [F.sum("value").alias("value")], version)
+    assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1)]
+
+
 def test_replayed_version_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for version, value in ((0, 1), (1, 2), (1, 3), (0, 4)):
