@@ -4,7 +4,6 @@ Features are hashed into vectors of fixed size, so a model does not grow with th
 predicting needs no shuffle.
 """
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline
@@ -12,13 +11,15 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions import fields
 from rollbook.functions.expressions import string_array
 from rollbook.functions.text import without_accents
-from rollbook.operators.drift import with_names
+from rollbook.operators.headers import Aliases, with_names
 from rollbook.operators.snapshots import (
     dated_rows,
     latest_per_year,
@@ -28,13 +29,13 @@ from rollbook.operators.snapshots import (
 from rollbook.schema import NULL_TOKENS, SOURCE_COLUMNS
 from rollbook.workspace import checkpoint, checkpoint_measured
 
-# A column of any length is described by this many traits, and the commonest has this weight.
-_TRAITS_PER_COLUMN = 24
+# All traits of a column are summed into this many buckets, and the fullest has this weight.
+_TRAIT_BUCKETS = 2**14
 _TRAIT_WEIGHT = 8
 
 
-def _classify(examples: DataFrame, label: str, n_features: int) -> DataFrame:
-    """Learn ``label`` from the ``tokens`` of the rows that are not ``is_test``, by naive Bayes.
+def _classify(examples: DataFrame, label: str) -> DataFrame:
+    """Learn ``label`` from the ``features`` of the rows that are not ``is_test``, by naive Bayes.
 
     Adds ``predicted`` and its ``confidence`` to all rows; null and 0 if there was nothing to learn.
     """
@@ -44,11 +45,10 @@ def _classify(examples: DataFrame, label: str, n_features: int) -> DataFrame:
         return examples.selectExpr("*", "CAST(NULL AS string) AS predicted", "0D AS confidence")
     stages = [
         StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features),
         NaiveBayes(smoothing=0.3),
     ]
-    indexer, hasher, bayes = Pipeline(stages=stages).fit(examples.where(is_training)).stages
-    return bayes.transform(hasher.transform(examples)).select(
+    indexer, bayes = Pipeline(stages=stages).fit(examples.where(is_training)).stages
+    return bayes.transform(examples).select(
         *examples.columns,
         F.get(string_array(indexer.labels), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -77,7 +77,8 @@ def sectors_from_names(establishments: DataFrame, first_test_year: int = 2022) -
             F.regexp_extract_all(without_accents("first.name"), F.lit(r"\p{L}+"), 0).alias("tokens"),
         )
     )
-    return _classify(examples, "sector", n_features=2**15).selectExpr(
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**15)
+    return _classify(hasher.transform(examples), "sector").selectExpr(
         "id", "sector", "is_test", "predicted AS predicted_sector"
     )
 
@@ -98,16 +99,23 @@ def _cell_traits(cell: Column) -> Column:
     )
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. JSON is the one way to build a sparse one that stays in the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def columns_from_content(
     files: DataFrame,
     rows: DataFrame,
-    aliases: Mapping[str, str],
+    aliases: Aliases,
     test_from: datetime = datetime(2025, 2, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Recognize the source column at each header position from its cells alone.
 
-    The traits of all cells are counted, and the commonest ones, weighted by their counts, are the
-    column's features.
+    Every trait of every cell is counted into a hashed vector of fixed size, which bounds a column's
+    features however long it is.
     """
     column = ["file_id", "col_pos"]
     counts = (
@@ -115,18 +123,14 @@ def columns_from_content(
         .where(~F.col("cell").isin(*NULL_TOKENS))
         .select(*column, F.explode(_cell_traits(F.col("cell"))).alias("trait"))
         .where("trait IS NOT NULL")
-        .groupBy(*column, "trait")
+        .groupBy(*column, F.pmod("trait", _TRAIT_BUCKETS).alias("bucket"))
         .count()
     )
-    # The limit on the rank is applied ahead of the shuffle too, so a long column never fills a task.
-    by_count = Window.partitionBy(column).orderBy(F.desc("count"), "trait")
-    repeats = f"CAST(ceil({_TRAIT_WEIGHT} * t.count / most) AS int)"
+    weights = F.transform("buckets.count", lambda count: _TRAIT_WEIGHT * count / F.col("most"))
     described = (
-        counts.withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= _TRAITS_PER_COLUMN)
-        .groupBy(column)
-        .agg(F.collect_list(F.struct("trait", "count")).alias("top"), F.max("count").alias("most"))
-        .selectExpr(*column, f"flatten(transform(top, t -> array_repeat(t.trait, {repeats}))) AS tokens")
+        counts.groupBy(column)
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets"), F.max("count").alias("most"))
+        .select(*column, _sparse_vector(_TRAIT_BUCKETS, F.col("buckets.bucket"), weights).alias("features"))
     )
     headers = (
         with_names(files, aliases)
@@ -138,7 +142,7 @@ def columns_from_content(
         )
     )
     examples = described.join(headers, column)
-    return _classify(examples, "known_name", n_features=2**14).selectExpr(
+    return _classify(examples, "known_name").selectExpr(
         *column, "known_name", "is_test", "predicted AS predicted_name", "confidence"
     )
 
