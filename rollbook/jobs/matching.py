@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import identity, mastering, similarity
-from rollbook.sources.tables import read_table, spread
+from rollbook.jobs import FIXED_CLOCK
+from rollbook.operators import identity, linkage, mastering, similarity
+from rollbook.operators.harmonize import harmonize
+from rollbook.operators.joins import join_lookup
+from rollbook.sources.tables import read_aliases, read_table, spread
 from rollbook.workspace import output_folder, save
 
 
@@ -33,3 +36,16 @@ def master_establishments(
     masters, assignments = mastering.resolve(spread(read_table(spark, data_dir, "establishments")))
     save(assignments, f"{folder}/assignments")
     return save(masters, f"{folder}/masters")
+
+
+def match_records_to_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored business behind each staged record without its id, which is shown only for scoring."""
+    files, rows, stored = (read_table(spark, data_dir, name) for name in ("raw_files", "raw_rows", "establishments"))
+    records, key = harmonize(files, rows, FIXED_CLOCK, read_aliases(spark, data_dir)), ["file_id", "row_no"]
+    matches = linkage.match_to_registry(records.drop("id", "clee"), key, spread(stored))
+    known = stored.selectExpr("id", "true AS is_known").distinct()
+    return (
+        join_lookup(records.select(*key, "id"), known, "id", "left")
+        .join(matches, key, "left")
+        .selectExpr(*key, "id AS own_id", "is_known IS TRUE AS is_known", "matched_id", "confidence")
+    )
