@@ -1,6 +1,5 @@
 """The corpus tables, and the readings of a document that several operators share."""
 
-import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,13 +46,6 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(translated)
-
-
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, as text, puts it in that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import document_key
-from rollbook.llm.phrase_index import PhraseIndex, terms_of
+from rollbook.llm.phrase_index import PhraseIndex, as_term, tokens_of
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.workspace import checkpoint
 
@@ -25,9 +25,11 @@ class ContaminationRule:
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``(item_id, terms)`` for each run of ``window`` words. A shorter item is one window, an empty one none."""
-    items = benchmark.select(F.col("item_id").cast("string"), terms_of().alias("words")).where("size(words) > 0")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window - 1), F.lit(1)))
-    return items.select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, window))).alias("terms"))
+    words = F.transform(tokens_of("text"), as_term).alias("words")
+    items = benchmark.select(F.col("item_id").cast("string"), words).where("size(words) > 0")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))
+    runs = F.transform(starts, lambda at: F.array_compact(F.array(*(F.get("words", at + k) for k in range(window)))))
+    return items.select("item_id", F.explode(runs).alias("terms"))
 
 
 def _covered_words(matches: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     enough = 100 * F.col("_overlap.n_hit") >= rule.min_percent * F.col("_n_words")
     return (
         docs.drop("_overlap")
-        .withColumns({"_key": document_key(), "_n_words": F.size(terms_of()).cast("long")})
+        .withColumns({"_key": document_key(), "_n_words": F.size(tokens_of("text")).cast("long")})
         .join(broadcast_if_small(overlaps), "_key", "left")
         .withColumn("_contaminated", enough.eqNullSafe(True))
         .drop("_key")

@@ -7,18 +7,19 @@ document, term and stretch of text, so neither a frequent term nor a copied pass
 Everything here is a built-in Spark operation.
 """
 
+import string
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import lower_ascii, text_or_empty
+from rollbook.llm.corpus import text_or_empty
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.workspace import checkpoint, new_folder, save
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII.
+_TOKEN = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
 # The terms that a candidate has found are the bits of one long.
 MAX_PHRASE_TERMS = 64
@@ -26,9 +27,16 @@ MAX_PHRASE_TERMS = 64
 _STRETCH_BITS = 6
 
 
-def terms_of(text: str = "text") -> Column:
-    """The terms of a text, with A to Z lower-cased; none for null."""
-    return F.regexp_extract_all(lower_ascii(text_or_empty(text)), F.lit(TERM), 0)
+def tokens_of(text: str) -> Column:
+    """The words of a text as they are written; none for null."""
+    return F.regexp_extract_all(text_or_empty(text), F.lit(_TOKEN), 0)
+
+
+def as_term(token: Column) -> Column:
+    """Lower-case A to Z and nothing else. ``translate`` is slow, so it sees only the tokens that need it."""
+    translated = F.translate(token, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(token) == F.length(token)
+    return F.when(is_ascii, F.lower(token)).when(token.rlike("[A-Z]"), translated).otherwise(token)
 
 
 def _meet(probes: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
@@ -77,7 +85,8 @@ class PhraseIndex:
         rows = docs.select(
             F.monotonically_increasing_id().alias("row_no"), "doc_id", F.xxhash64("text").alias("text_hash"), "text"
         )
-        postings = rows.select("*", F.posexplode(terms_of()).alias("position", "term")).drop("text")
+        tokens = rows.select("*", F.posexplode(tokens_of("text")).alias("position", "token"))
+        postings = tokens.withColumn("term", as_term(F.col("token"))).drop("text", "token")
         if vocabulary is not None:
             postings = join_lookup(postings, vocabulary, "term", "left_semi")
         return cls(save(postings, path or new_folder(docs.sparkSession, "postings")))
