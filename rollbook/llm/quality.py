@@ -105,7 +105,10 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once. Equal windows are found by sorting."""
+    """The number of words inside windows that occur more than once.
+
+    Equal windows are found by sorting, unless their hashes already prove that all differ.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -117,14 +120,18 @@ def repeated_words(words: Column) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda s, at: F.least(F.get(starts, at + 1) - s, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, bind(bind(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, ``slice`` would walk the array from its beginning for every window.
+        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
+    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("start")))
+    return (
+        F.when(F.size(words) <= REPEAT_WINDOW, 0)
+        .when(n_hashes > F.size(words) - REPEAT_WINDOW, 0)
+        .otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))
+    )
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
