@@ -51,12 +51,12 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def checked_languages(docs: DataFrame) -> list[str]:
-    """The sorted, non-null values of ``lang``. More than ``MAX_LANGUAGES`` are an error, not a cut."""
-    found = docs.select("lang").dropna().distinct().orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
+def count_languages(docs: DataFrame) -> dict[str, int]:
+    """The number of rows of each non-null ``lang``. More than ``MAX_LANGUAGES`` are an error, not a cut."""
+    counts = dict(docs.select("lang").dropna().groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a language code")
-    return [row.lang for row in found]
+    return counts
 
 
 def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:

@@ -84,6 +84,8 @@ def measure_contamination(
     ``benchmark`` has ``(item_id, text)``. ``n_hit`` counts the words inside any exact occurrence of a
     window, and the ids are sorted as text. Items that share an id are one item; one with a null id
     makes hits but is not listed. A null text has no words, and an empty benchmark hits nothing.
+    Long texts are indexed whole. Every row gets the result of its own text, even if it or its id repeats
+    or the id is null. Columns with the result's names are replaced, and no rows give no rows.
     """
     no_ids = F.array().cast("array<string>")
     found = {

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.llm.corpus import checked_languages, each_text, with_fields
+from rollbook.llm.corpus import count_languages, each_text, with_fields
 from rollbook.llm.ngrams import Block, ngram_buckets, text_blocks
 
 UNDETERMINED = "und"
@@ -152,9 +152,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def train_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of all documents that have a ``lang`` and a letter. Tasks shuffle only their sums."""
-    checked_languages(docs)
     counts = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        docs.where(F.col("lang").isin(list(count_languages(docs))) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text")
         .mapInArrow(_count_ngrams, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
@@ -174,7 +173,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     ``languages`` lists ``(lang, share)``, largest first and ties by name. A further language costs
     ``penalty`` times the logarithm of the text's length. The score is the main language's share times
     the certainty of its identity. A text without a letter, a null text, and any text under a model
-    that learned no language is ``und``, with score 0 and no languages.
+    that learned no language is ``und``, with score 0 and no languages. Long texts are read whole,
+    repeated rows stay, columns with the result's names are replaced, and no rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_RESULT))

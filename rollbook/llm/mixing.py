@@ -109,7 +109,8 @@ def mix_sources(
     ``weights`` has ``(source, weight)``. Null is a source like any other, and one without a positive
     weight gives nothing. No source's target exceeds ``max_epochs`` times its size. ``size`` is the
     number of words unless given; a document of null or zero size is never taken. Repeated rows queue
-    separately. The result depends on the rows and the seed, and not on their order or partitioning.
+    separately. The result depends on the rows and the seed, and not on their order or partitioning;
+    equal finish times go by source. Other columns play no part, and no rows give an empty mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)) if size is None else size
     sized = docs.select(document_key("source").alias("key"), F.greatest(size, F.lit(0)).cast("long").alias("size"))

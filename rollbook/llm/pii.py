@@ -230,7 +230,11 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``spans``: ``(kind, start, end)`` by start and then kind, and empty for a null text."""
+    """Add ``spans``: ``(kind, start, end)`` by start and then kind, and none for a null or empty text.
+
+    Nothing is shuffled. Long texts are read whole, repeated rows stay, a column of that name is
+    replaced, and no rows give no rows.
+    """
 
     @F.arrow_udf(_SPANS)
     def personal_data(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import bind, string_array
-from rollbook.llm.corpus import WORD, checked_languages, text_or_empty, with_fields
+from rollbook.llm.corpus import WORD, count_languages, text_or_empty, with_fields
 from rollbook.workspace import checkpoint
 
 # A character belongs to the first class that fits, and to a last one if none does.
@@ -44,8 +44,9 @@ RESULT_COLUMNS = [
     "word_distance",
 ]
 
-# The most copied texts share the weight of one document. Any other is under 1 / this of all rows.
-_DISCOUNTED_TEXTS = 10_000
+# Copies that make up more than one in so many of a language's rows share the weight of one document.
+# A language has fewer such texts than that, which bounds their table.
+_FLOOD_ONE_IN = 1000
 _DOCUMENT_WEIGHT = 4096
 
 
@@ -146,11 +147,13 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
 
 def _weighted_texts(docs: DataFrame) -> DataFrame:
     """``(lang, text, weight)``, such that no flood of copies can pass for a language's ordinary text."""
-    texts = docs.select("lang", "text", F.xxhash64("lang", "text").alias("text_hash"))
-    copies = texts.groupBy("text_hash").count().where("count > 1")
-    most_copied = checkpoint(copies.orderBy(F.desc("count"), "text_hash").limit(_DISCOUNTED_TEXTS))
+    sizes = count_languages(docs)
+    n_rows = F.map_from_arrays(string_array(sizes), F.lit(list(sizes.values())).cast("array<long>"))[F.col("lang")]
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
+    texts, key = usable.select("lang", "text", F.xxhash64("text").alias("text_hash")), ["lang", "text_hash"]
+    floods = checkpoint(texts.groupBy(key).count().where(F.col("count") * _FLOOD_ONE_IN > n_rows))
     weight = F.ceil(_DOCUMENT_WEIGHT / F.coalesce("count", F.lit(1)))
-    return texts.join(F.broadcast(most_copied), "text_hash", "left").select("lang", "text", weight.alias("weight"))
+    return texts.join(F.broadcast(floods), key, "left").select("lang", "text", weight.alias("weight"))
 
 
 def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
@@ -179,9 +182,7 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
 
 def fit_references(docs: DataFrame, n_common_words: int = 24) -> list[LanguageReference]:
     """Learn a reference for each non-null ``lang`` from all its documents that have a word."""
-    labelled = docs.where(F.col("lang").isNotNull())
-    checked_languages(labelled)
-    texts = _weighted_texts(labelled.where(F.col("text").rlike(WORD)))
+    texts = _weighted_texts(docs)
     class_shares = _median_class_shares(texts)
     references = []
     for lang, (total, common) in sorted(_common_word_counts(texts, n_common_words).items()):
@@ -252,7 +253,8 @@ def judge_quality(
 
     A text is kept if it passes the base rules and is near the reference of any language, so its own
     ``lang`` may be wrong or null. A null or empty text has no words and fails the base rules. With no
-    references the distances are null and the base rules decide.
+    references the distances are null and the base rules decide. Long texts are read whole, repeated
+    rows stay, columns with the result's names are replaced, and no rows give no rows.
     """
     text = text_or_empty()
 

@@ -134,6 +134,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     Rows are told apart by their place and never by their values, so nulls and repeats need no care. A
     table read whole from Parquet is shuffled as it lies, and the same files and seed give the same
     shards on any cluster. Other rows have no lasting place, and are first written to the shared folder.
+    Texts of any length travel whole, columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -79,6 +79,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits can reach; it is null
     only if all those ids are. Texts without words, and null ones, have fingerprint 0 and form a group.
+    Long texts are read whole. Rows are linked by their texts and never by a repeated id, and repeated
+    rows each count. Other columns are ignored, and no rows give no rows.
     """
     prints = checkpoint(_fingerprints(docs, shingle_words))
     members, groups = _group(prints, max_distance)

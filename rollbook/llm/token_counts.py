@@ -134,7 +134,8 @@ class PieceCounter:
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens``, without begin or end marks; 0 for a null or empty text. Nothing is shuffled.
 
-    The vocabulary travels with the job, so executors need no copy of its file.
+    The vocabulary travels with the job, so executors need no copy of its file. Long texts are read
+    whole, repeated rows stay, a column of that name is replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("long")

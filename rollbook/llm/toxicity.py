@@ -173,7 +173,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 6000
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add the column ``name``: a score from 0 to 1 that depends on the text alone. Nothing is shuffled.
 
-    A null or empty text gets the lowest score that the model gives.
+    A null or empty text gets the lowest score that the model gives. Long texts are read whole,
+    repeated rows stay, a column of that name is replaced, and no rows give no rows.
     """
 
     @F.arrow_udf("double")

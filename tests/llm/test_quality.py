@@ -49,6 +49,11 @@ def test_base_measures_equal_a_plain_count(spark, references):
     assert_same_rows(judged, [base_measures(*row) for row in enumerate(texts)])
 
 
+def test_repeats_in_a_text_of_a_million_words_are_found_in_reasonable_time(spark, references):
+    text = " ".join(map(str, [*range(1_000_000), *range(7)]))
+    assert judge_quality(documents(spark, [text]), references).select("n_repeat_words").first() == (14,)
+
+
 def test_word_distance_is_jensen_shannon(spark, references):
     text, reference = prose(1000, 150, "bb"), references[1]
     shares = [words_of(text).count(word) / 150 for word in reference.common_words]
