@@ -108,6 +108,7 @@ def _landing_path(spark: SparkSession, landing_dir: str, url: str) -> Column:
     far as file systems allow, which take no control characters and no more than 255 bytes.
     """
     folders.create(spark, landing_dir)
+    folders.require_shared(spark, landing_dir)
     # A leading "." or "_" would hide the file, and ".." would lead out of its folder.
     name = F.regexp_replace(F.regexp_replace(file_name(url), r"\p{Cntrl}", "-"), "^[._]", "file$0")
     shortened = F.concat(F.left(name, F.lit(40)), F.lit("~"), F.right(name, F.lit(20)))

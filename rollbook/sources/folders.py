@@ -1,10 +1,12 @@
 """Folder bookkeeping through the Hadoop file systems that the session is configured for."""
 
 import hashlib
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Writer options for folders that are later tested for completeness. A cluster may turn it off.
@@ -117,3 +119,21 @@ def join_parts(spark: SparkSession, folder: str, path: str) -> None:
             system, location = _locate(spark, f"{folder}/{name}")
             with closing(system.open(location)) as part:
                 part.transferTo(stream)
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return bool(re.match(r"local(\[|$)", spark.sparkContext.master))
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, refuse a ``file:`` folder unless a task can read what this machine writes there."""
+    if is_one_machine(spark) or not qualify(spark, folder).startswith("file:"):
+        return
+    probe = OwnFolder(spark, f"{folder}/_probe")
+    write_text(spark, f"{probe.path}/marker", "shared")
+    try:
+        spark.read.option("ignoreMissingFiles", False).text(f"{probe.path}/marker").collect()
+    except Py4JJavaError as error:
+        raise RuntimeError(f"The executors cannot read {folder}; name a folder that all machines share") from error
+    finally:
+        probe.remove()

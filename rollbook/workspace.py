@@ -13,6 +13,8 @@ from rollbook.sources import folders
 # Small row groups, so that what one task wrote can be shared among many in the next step.
 _FINE_SPLITS = {"parquet.block.size": 4 * 1024 * 1024}
 
+_proven_shared: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -25,12 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and not in_use.startswith(folders.qualify(spark, configured).rstrip("/") + "/"):
         context.setCheckpointDir(configured)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if not folders.is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="rollbook-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if folder not in _proven_shared:
+        folders.require_shared(spark, folder)
+        _proven_shared.add(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from rollbook import workspace
 from rollbook.cli import find_jobs
 from rollbook.jobs import FIXED_CLOCK, analytics, links, maintenance
 from rollbook.operators.harmonize import harmonize
+from rollbook.sources import folders
 from rollbook.sources.store import ParquetStore
 from rollbook.sources.tables import read_table
 from tests.support.builders import stored_rows
@@ -80,3 +82,18 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_cluster_refuses_a_local_folder_that_its_tasks_cannot_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "is_one_machine", lambda spark: False)
+    folders.require_shared(spark, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+    def listed_here_but_absent_there(reader, path):
+        planned = reader.load(path, "text")
+        Path(path).unlink()
+        return planned
+
+    monkeypatch.setattr(type(spark.read), "text", listed_here_but_absent_there)
+    with pytest.raises(RuntimeError, match="all machines share"):
+        folders.require_shared(spark, str(tmp_path))
