@@ -2,7 +2,8 @@
 
 Every small combination of evidence is a lookup key, and the registry answers each key with the one
 business that had it last. A record thus has a fixed number of candidates, however common its name or
-phone. They are then weighed on all the evidence, and the best is taken if it weighs enough.
+phone. They are then weighed on all the evidence, and the best is taken if it weighs enough. Less will do
+if the business agrees on all that the record says, and no other ever had that key.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from rollbook.schema import SOURCE_COLUMNS
 
 # What agreement on each kind of evidence weighs, what makes a lookup key, and what makes a match.
 WEIGHTS = {"point": 4, "name": 3, "address": 3, "activity": 2, "contact": 2, "registered": 2}
-KEY_WEIGHT = 6
+KEY_WEIGHT = 4
 MATCH_WEIGHT = 8
 
 
@@ -63,7 +64,7 @@ def match_to_registry(records: DataFrame, record_key: Sequence[str], establishme
         .agg(F.max(fields.year()).alias("year"))
         .select("*", _lookup_keys("stored"))
         .groupBy("key")
-        .agg(F.max(F.struct("year", "id", "stored")).alias("business"))
+        .agg(F.max(F.struct("year", "id", "stored")).alias("business"), F.expr("min(id) = max(id) AS is_only"))
     )
 
     def weight_of(condition: str) -> Column:
@@ -73,7 +74,7 @@ def match_to_registry(records: DataFrame, record_key: Sequence[str], establishme
     confidence = (agreement / weight_of("asked.{0} IS NOT NULL")).alias("confidence")
     return (
         join_lookup(asked.select("*", _lookup_keys("asked")), answers, "key")
-        .where(agreement >= MATCH_WEIGHT)
+        .where((agreement >= MATCH_WEIGHT) | (F.col("is_only") & (confidence == 1)))
         .groupBy(*record_key)
         .agg(F.max(F.struct(agreement, "business.year", "business.id", confidence)).alias("best"))
         .select(*record_key, F.col("best.id").alias("matched_id"), "best.confidence")

@@ -13,10 +13,12 @@ def test_a_list_without_ids_is_matched_by_what_it_describes(spark):
         SHOP | {"www": "same", "nom_estab": " panaderia la luna", "cve_ent": "9.0"},
         branch | {"www": "renamed", "nom_estab": "PAN DEL SOL"},
         SHOP | {"www": "new branch", "nom_vial": "PINO", "latitud": "19.5"},
+        {"www": "sparse", "latitud": "19.41", "longitud": "-99.1"},
+        {"www": "any branch", "nom_estab": SHOP["nom_estab"], "codigo_act": SHOP["codigo_act"]},
         {"www": "blank"},
     ]
     matches = match_to_registry(stored_rows(spark, listed).select("www", *SHOP), ["www"], registry)
-    assert_same_rows(matches, [("same", "1", 1.0), ("renamed", "3", 11 / 14)])
+    assert_same_rows(matches, [("same", "1", 1.0), ("renamed", "3", 11 / 14), ("sparse", "3", 1.0)])
 
 
 def test_most_staged_records_find_their_own_business(spark, sample_dir):
