@@ -52,9 +52,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def is_completed(spark: SparkSession, folder: str) -> bool:
