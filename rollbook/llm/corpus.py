@@ -35,10 +35,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the documents. A few small files are dealt out to all cores; anything larger is left as it is."""
-    docs = read_table(spark, data_dir, "documents")
-    files, cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
-    small = len(files) < cores and sum(folders.file_size(spark, f) for f in files) < cores * _BYTES_PER_CORE
+    """Read the documents. A small table is dealt out to all cores; a larger one is left as it is."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    small = folders.total_bytes(spark, table_path(data_dir, "documents")) < cores * _BYTES_PER_CORE
     return docs.repartition(cores) if small else docs
 
 
