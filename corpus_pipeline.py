@@ -3,17 +3,21 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the folder of the corpus tables, which also holds the toxicity labels and the benchmark. Stages
 return the columns of the documents table, and the last adds ``shard`` and ``slot``. Other columns are
-dropped, an empty input gives an empty output, and each stage says what it does with odd rows.
+dropped, texts of any length are read whole, nulls and repeats may stand anywhere, and an empty input
+gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.corpus import read_documents, read_table
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.jobs import N_SHARDS, standard_mix, toxicity_model
-from rollbook.llm.sharding import shuffle_into_shards
+from rollbook.llm.sharding import shuffle_into_shards, write_shards
 from rollbook.llm.simhash import drop_near_duplicates
 from rollbook.llm.toxicity import drop_toxic
+from rollbook.session import build_session
 from rollbook.workspace import new_folder, save
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and shard a corpus.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("shard_dir", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data_dir), args.shard_dir)
+
+
+if __name__ == "__main__":
+    main()
