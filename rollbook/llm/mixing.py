@@ -37,8 +37,9 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``copies``."""
-        uses = self.schedule.groupBy("queue_end", "size").count()
-        return self.queued.join(uses, ["queue_end", "size"], "left").selectExpr(
+        # A run of empty documents shares one place in its queue, so the key is what spreads it.
+        entry = ["key", "queue_end", "size"]
+        return self.queued.join(self.schedule.groupBy(entry).count(), entry, "left").selectExpr(
             "key.doc_id",
             "size",
             "source_size",
