@@ -44,6 +44,20 @@ def _problems(**conditions: str) -> Column:
     return F.array_compact(F.array(*found)).alias("problems")
 
 
+def _with_tool_columns(turns: DataFrame) -> DataFrame:
+    """The columns in use, with a ``conversation`` key under which null equals null."""
+    kinds = dict(turns.dtypes)
+    calls, call_id = (F.col(name) if name in kinds else F.lit(None) for name in TOOL_COLUMNS)
+    if not kinds.get("tool_calls", "").startswith("array<struct"):
+        calls = F.from_json(calls.cast("string"), TOOL_COLUMNS["tool_calls"])
+    return turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+        *("turn", "role", "text"),
+        calls.alias("tool_calls"),
+        call_id.cast("string").alias("tool_call_id"),
+    )
+
+
 def _checked_callers(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_CHECKED_CALLS))
     def checked_calls(listed: pa.Array) -> pa.Array:
@@ -154,18 +168,16 @@ def format_chats(
 ) -> DataFrame:
     """One record per conversation: ``conv_id``, ``segment``, ``part``, two counts, ``problems`` and ``json``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and, if tools were used, ``TOOL_COLUMNS``;
-    other columns are ignored. A result has the role ``tool``. ``tools`` maps each tool's name to the
-    JSON Schema of its arguments. An argument ``{"$ref": <call id>}`` stands for another call's result.
+    ``turns`` has ``conv_id``, ``turn``, ``role``, ``text`` and, if tools were used, ``TOOL_COLUMNS``.
+    The calls may also be JSON text, which holds none unless it is a list of calls. Other columns are
+    ignored. A result has the role ``tool``. ``tools`` maps each tool's name to the JSON Schema of its
+    arguments. An argument ``{"$ref": <call id>}`` stands for another call's result.
 
     No task holds a whole long conversation: it continues in a further ``segment`` every
     ``turns_per_segment`` turn numbers, and in a further ``part`` after ``max_record_chars``.
     No message is ever dropped, repeated rows included. Null ids form one conversation, null turns come
-    first, equal turns are ordered by content, and null roles and texts are JSON nulls.
+    first, equal turns are ordered by content, and null roles and texts are JSON nulls. No rows give no rows.
     """
-    absent = {name: F.lit(None).cast(kind) for name, kind in TOOL_COLUMNS.items() if name not in turns.columns}
-    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
-    turns = turns.withColumns(absent).select(conversation, "turn", "role", "text", *TOOL_COLUMNS)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -174,7 +186,7 @@ def format_chats(
 
     order = ["anchor", "rank", "turn", "role", "text", "call_id", "calls"]
     return (
-        _linked_entries(turns, tools)
+        _linked_entries(_with_tool_columns(turns), tools)
         .selectExpr("*", "conversation.conv_id", f"coalesce(anchor DIV {turns_per_segment:d}, 0) AS segment")
         .drop("conversation")
         .repartition("conv_id", "segment")

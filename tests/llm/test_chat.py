@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.chat import TOOL_COLUMNS, format_chats
 from rollbook.llm.corpus import SCHEMAS, read_table
@@ -113,10 +114,16 @@ def test_a_long_conversation_continues_in_further_records(spark, many_partitions
     assert [one["content"] for row in found for one in json.loads(row.json)["messages"]] == [t[3] for t in turns]
 
 
+def test_calls_may_be_logged_as_json_text(spark):
+    turns = table(spark, [calling(1, 0, call("a")), result(1, 1, "a")], TURNS)
+    as_text = turns.withColumn("tool_calls", F.to_json("tool_calls"))
+    assert format_chats(as_text, TOOLS).collect() == format_chats(turns, TOOLS).collect()
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (None, 1, "user", ""), (2, 0, "user", "b")] + [(2, 0, "user", "a")] * 2
     rows += [(2, None, "system", "\x00" + "x" * 2_000_000)]
-    turns = table(spark, rows, "conversations").selectExpr("*", "1 AS json", "2 AS conversation", "3 AS calls")
+    turns = table(spark, rows, "conversations").selectExpr("*", "1 AS json", "2 AS conversation", "3 AS tool_calls")
     found = {row.conv_id: json.loads(row.json)["messages"] for row in format_chats(turns, TOOLS).collect()}
     assert found[None] == [{"role": None, "content": None}, {"role": "user", "content": ""}]
     assert [message["content"] for message in found[2]] == [rows[-1][3], "a", "a", "b"]
