@@ -63,8 +63,8 @@ def never_received(
     )
     received = establishments.select("source_file").distinct()
     if origins is not None:
-        landed = origins.join(received, "source_file", "left_semi")
-        received = received.union(landed.select(naming.mirrored_path("url", mirror_root)))
+        landed = origins.join(received, "source_file", "left_semi").select(without_query("url").alias("url"))
+        advertised = advertised.join(landed, "url", "left_anti")
     is_received = naming.mirrored_path("url", mirror_root) == F.col("source_file")
     return (
         advertised.join(received, is_received, "left_anti")
