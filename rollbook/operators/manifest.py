@@ -95,7 +95,8 @@ def select_links(
     if max_files is None:
         return number_rows(wanted, order, "link_no")
     # Every task keeps its own first links, and only those meet to be numbered.
-    return wanted.orderBy(order).limit(max_files).withColumn("link_no", F.row_number().over(Window.orderBy(order)))
+    link_no = F.row_number().over(Window.orderBy(order)).cast("bigint")
+    return wanted.orderBy(order).limit(max_files).withColumn("link_no", link_no)
 
 
 def listed_links(listing: DataFrame, dataset: str = DATASET) -> DataFrame:
