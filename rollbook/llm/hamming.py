@@ -7,7 +7,9 @@ fingerprint gets the one that promises it the least work, and skips the partitio
 crowd. Correlated bits share a partition, which confines a crowd to few of them.
 
 A fingerprint that is crowded in every partition looks up its possible neighbours directly, at a fixed
-cost, and stays out of the partitions' buckets. So no crowd is ever compared pair by pair.
+cost, and stays out of the partitions' buckets. So no crowd is ever compared pair by pair. A bucket that
+alone would cost more than that is probed by nobody and is left out of the index, which bounds the rows
+of any join key however large a share of the corpus one bucket holds.
 """
 
 import math
@@ -27,7 +29,7 @@ BITS = 64
 # A probe is a shuffled row, and costs about as much as verifying this many candidates.
 PROBE_COST = 16.0
 
-# Smaller buckets hardly change an allocation, so their sizes are not looked up.
+# A bucket is a crowd if it holds this many times what chance gives it. Others hardly change an allocation.
 _CROWD = 8
 
 
@@ -45,6 +47,20 @@ def _ball(width: int, radius: int) -> int:
     return sum(math.comb(width, flipped) for flipped in range(radius + 1))
 
 
+def _balls(widths: Sequence[int], distance: int) -> np.ndarray:
+    """The number of buckets to probe, by partition and threshold."""
+    return np.array([[_ball(width, radius) for radius in range(distance + 1)] for width in widths], float)
+
+
+def _even_work(n_fingerprints: int, widths: Sequence[int], distance: int) -> np.ndarray:
+    """The cost of probes and chance candidates among evenly spread fingerprints, by partition and threshold."""
+    return _balls(widths, distance) * (PROBE_COST + n_fingerprints / np.exp2(widths))[:, None]
+
+
+def _direct_cost(distance: int) -> float:
+    return _ball(BITS, distance) * float(PROBE_COST)
+
+
 def _count_bit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     both_set = np.zeros((BITS, BITS), np.int64)
     for batch in batches:
@@ -83,19 +99,17 @@ def group_bits(correlations: np.ndarray, n_parts: int) -> list[list[int]]:
     return partitions
 
 
-def allocate_thresholds(
-    bucket_sizes: np.ndarray, widths: Sequence[int], distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest thresholds, and their cost, for each row of bucket sizes by partition.
+def allocate_thresholds(work: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cheapest thresholds, and their cost, for each row of estimated work by partition and threshold.
 
-    Every bucket within a threshold is estimated to hold as many candidates as the row's own. The
-    dynamic program deals out ``distance + 1`` units, and a partition's threshold is its units less one.
+    Thresholds run from 0 to the distance. The dynamic program deals out ``distance + 1`` units, and a
+    partition's threshold is its units less one.
     """
-    n_rows, units = len(bucket_sizes), np.arange(distance + 2)
+    n_rows, distance = len(work), work.shape[2] - 1
+    units = np.arange(distance + 2)
     least = np.tile(np.where(units == 0, 0.0, np.inf), (n_rows, 1))
     choices = []
-    for sizes, width in zip(bucket_sizes.T, widths):
-        costs = np.outer(sizes + PROBE_COST, [float(_ball(width, own - 1)) for own in units.tolist()])
+    for costs in np.insert(work, 0, 0, axis=2).swapaxes(0, 1):
         options = [least[:, total::-1] + costs[:, : total + 1] for total in units]
         least = np.column_stack([option.min(axis=1) for option in options])
         choices.append(np.column_stack([option.argmin(axis=1) for option in options]))
@@ -111,8 +125,8 @@ def count_partitions(n_fingerprints: int, distance: int) -> int:
     """The cheapest number of partitions. A larger corpus takes wider ones, so chance candidates stay few."""
 
     def cost(n_parts: int) -> float:
-        by_chance = np.array([[n_fingerprints / 2**width for width in _widths(n_parts)]])
-        return n_parts * PROBE_COST + allocate_thresholds(by_chance, _widths(n_parts), distance)[1][0]
+        work = _even_work(n_fingerprints, _widths(n_parts), distance)
+        return n_parts * PROBE_COST + allocate_thresholds(work[None])[1][0]
 
     return min(range(1, min(distance + 1, BITS) + 1), key=cost)
 
@@ -123,42 +137,78 @@ def _bucket(partitions: Sequence[Sequence[int]]) -> Column:
     return F.col("fingerprint").bitwiseAND(F.get(masks, "part"))
 
 
-def plan_probes(fingerprints: DataFrame, partitions: Sequence[Sequence[int]], distance: int) -> DataFrame:
-    """``(fingerprint, thresholds)``, with one threshold per partition and a last one for all 64 bits."""
+def _bit_flips(spark: SparkSession, partitions: Sequence[Sequence[int]], radii: Sequence[int]) -> DataFrame:
+    """Each way to flip bits of a partition up to its radius. Their number depends on the distance alone."""
+    flips = [
+        {"part": part, "n_flipped": n_flipped, "flip": _mask(flipped)}
+        for part, (bits, radius) in enumerate(zip(partitions, radii))
+        for n_flipped in range(radius + 1)
+        for flipped in combinations(bits, n_flipped)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(flips), "part int, n_flipped int, flip long")
+
+
+def _crowding(entries: DataFrame, n_fingerprints: int, partitions: Sequence[Sequence[int]], distance: int) -> DataFrame:
+    """``(part, bucket, within)``: for each threshold, the members of the crowds that a probe from there would meet.
+
+    A crowd is reported as far as there are no more buckets than it has members, so the table stays linear
+    in the corpus. One that is too large to be probed is reported to every bucket that could reach it.
+    """
+    widths = [len(bits) for bits in partitions]
+    smallest = _CROWD * max(n_fingerprints / 2 ** min(widths), 1)
+    crowds = entries.groupBy("part", "bucket").count().where(F.col("count") >= smallest)
+    crowds, largest = checkpoint_measured(crowds, F.max("count"))
+    size_to_reach = np.minimum(_balls(widths, distance), _direct_cost(distance))
+    flips = _bit_flips(entries.sparkSession, partitions, (size_to_reach[:, 1:] <= largest).sum(axis=1))
+    within = (F.expr(f"sum(if(n_flipped <= {radius}, count, 0))") for radius in range(distance + 1))
+    return (
+        crowds.join(F.broadcast(flips), "part")
+        .where(F.col("count") >= F.get(F.get(F.lit(size_to_reach.tolist()), "part"), "n_flipped"))
+        .groupBy("part", F.expr("bucket ^ flip AS bucket"))
+        .agg(F.array(*within).alias("within"))
+    )
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
+def plan_probes(
+    fingerprints: DataFrame, n_fingerprints: int, partitions: Sequence[Sequence[int]], distance: int
+) -> DataFrame:
+    """``(fingerprint, thresholds, listed)``.
+
+    There is one threshold per partition and a last one for all 64 bits. ``listed`` says for each
+    partition whether the fingerprint has to stand in its index.
+    """
     widths, parts = [len(bits) for bits in partitions], list(range(len(partitions)))
-    direct_cost = _ball(BITS, distance) * PROBE_COST
+    even_work, direct_cost = _even_work(n_fingerprints, widths, distance), _direct_cost(distance)
 
     def allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["sizes"].flatten().to_numpy().reshape(-1, len(widths))
-            thresholds, cost = allocate_thresholds(sizes, widths, distance)
+            in_crowds = batch["in_crowds"].flatten().to_numpy().reshape(-1, *even_work.shape)
+            thresholds, cost = allocate_thresholds(even_work + in_crowds)
             direct = (cost > direct_cost)[:, None]
             plans = np.hstack([np.where(direct, -1, thresholds), np.where(direct, distance, -1)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * plans.shape[1], plans.ravel())
-            yield pa.record_batch({"fingerprint": batch["fingerprint"], "thresholds": lists})
+            listed = ~direct & (in_crowds[:, :, 0] <= direct_cost)
+            yield pa.record_batch(
+                {"fingerprint": batch["fingerprint"], "thresholds": _as_lists(plans), "listed": _as_lists(listed)}
+            )
 
     entries = fingerprints.withColumn("part", F.explode(F.lit(parts))).withColumn("bucket", _bucket(partitions))
-    crowds = entries.groupBy("part", "bucket").count().where(F.col("count") >= _CROWD)
-    sizes = (F.expr(f"coalesce(max(if(part = {part}, count, NULL)), 1)") for part in parts)
+    crowding = _crowding(entries, n_fingerprints, partitions, distance)
+    in_crowds = (
+        F.expr(f"coalesce(max(if(part = {part}, within[{radius}], NULL)), 0)")
+        for part, radius in np.ndindex(even_work.shape)
+    )
     return (
-        join_lookup(entries, crowds, ["part", "bucket"], "left", stored=True)
+        join_lookup(entries, crowding, ["part", "bucket"], "left", stored=True)
         .groupBy("fingerprint")
-        .agg(F.array(*sizes).alias("sizes"))
-        .mapInArrow(allocate, "fingerprint long, thresholds array<int>")
+        .agg(F.array(*in_crowds).alias("in_crowds"))
+        .mapInArrow(allocate, "fingerprint long, thresholds array<int>, listed array<boolean>")
     )
 
 
-def _bit_flips(spark: SparkSession, partitions: Sequence[Sequence[int]], radii: Sequence[int]) -> DataFrame:
-    """Each way to flip bits of a partition up to its radius. Their number depends on the distance alone."""
-    flips = [
-        {"part": part, "n_flipped": n_flipped, "flip": _mask(flipped)}
-        for part, (bits, radius) in enumerate(zip(partitions, radii))
-        for n_flipped in range(radius + 1)
-        for flipped in combinations(bits, n_flipped)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(flips), "part int, n_flipped int, flip long")
-
-
 def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Edges ``(a, b)`` between all values of the stored, distinct ``fingerprints`` within the distance.
 
@@ -172,13 +222,13 @@ def hamming_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     n_parts = count_partitions(n_fingerprints, distance)
     partitions = group_bits(bit_correlations(fingerprints, n_fingerprints), n_parts)
     plans, radii = checkpoint_measured(
-        plan_probes(fingerprints, partitions, distance),
+        plan_probes(fingerprints, n_fingerprints, partitions, distance),
         F.array(*(F.max(F.col("thresholds")[part]) for part in range(n_parts + 1))),
     )
     partitions, radii = [*partitions, range(BITS)], list(radii)
-    direct, whole = F.col("thresholds")[n_parts] >= 0, F.col("part") == n_parts
+    whole = F.col("part") == n_parts
     entries = plans.select("*", F.posexplode("thresholds").alias("part", "threshold"))
-    index = entries.where(F.when(whole, radii[-1] >= 0).otherwise(~direct)).select(
+    index = entries.where(F.when(whole, radii[-1] >= 0).otherwise(F.get("listed", "part"))).select(
         "part", _bucket(partitions).alias("bucket"), F.col("fingerprint").alias("b")
     )
     probes = (
