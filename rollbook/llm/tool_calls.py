@@ -6,6 +6,8 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import chain, repeat
 from typing import Any, NamedTuple
 
 _TYPES = {
@@ -24,11 +26,15 @@ _BOUNDS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda number, step: Fraction(str(number)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda text, least: len(text) >= least),
     "maxLength": ("string", lambda text, most: len(text) <= most),
     "pattern": ("string", lambda text, pattern: re.search(pattern, text)),
     "minItems": ("array", lambda items, least: len(items) >= least),
     "maxItems": ("array", lambda items, most: len(items) <= most),
+    "uniqueItems": ("array", lambda items, unique: not unique or len(set(map(canonical_json, items))) == len(items)),
+    "minProperties": ("object", lambda members, least: len(members) >= least),
+    "maxProperties": ("object", lambda members, most: len(members) <= most),
     "required": ("object", lambda members, names: members.keys() >= set(names)),
 }
 
@@ -53,6 +59,17 @@ def _number(literal: str) -> int | float:
     return int(number) if math.isfinite(number) and number.is_integer() and abs(number) < 2**53 else number
 
 
+def _object(pairs: list[tuple[str, Any]]) -> dict:
+    if len(members := dict(pairs)) < len(pairs):
+        raise ValueError("An object has a name twice")
+    return members
+
+
+def _parse(text: str) -> Any:
+    """Read JSON such that equal numbers are written alike again, and no member is silently lost."""
+    return json.loads(text, parse_float=_number, object_pairs_hook=_object)
+
+
 def reference_of(value: Any) -> str | None:
     """The call whose result a value of the form ``{"$ref": <call id>}`` stands for."""
     is_reference = isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
@@ -67,39 +84,73 @@ def _references(value: Any) -> Iterator[str]:
             yield from _references(member)
 
 
-def conforms(value: Any, schema: Mapping | bool) -> bool:
-    """Whether a value fits a JSON Schema. A reference fits wherever a value may stand.
+def _definition(root: Mapping, pointer: str) -> Mapping | bool:
+    """The part of a tool's schema that a ``$ref`` such as ``#/$defs/address`` points to."""
+    document, *steps = pointer.split("/")
+    if document != "#":
+        raise LookupError(f"A tool's schema can only refer to its own parts, not to {pointer}")
+    for step in steps:
+        root = root[int(step) if isinstance(root, list) else step.replace("~1", "/").replace("~0", "~")]
+    return root
 
-    The keywords in use are ``type``, ``enum``, ``const``, ``anyOf``, ``items``, ``properties``,
-    ``additionalProperties`` and those of ``_BOUNDS``. Others are ignored, as annotations are.
-    """
-    if isinstance(schema, bool):
-        return schema
-    if reference_of(value) is not None:
-        return True
+
+def _fits_itself(value: Any, schema: Mapping) -> bool:
+    """Whether a value has the type, the bounds and the choices that a schema states directly."""
     kinds = schema.get("type", _TYPES)
     if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
         return False
-    choices = [schema["const"]] if "const" in schema else schema.get("enum")
-    if choices is not None and canonical_json(value) not in map(canonical_json, choices):
-        return False
     for keyword in schema.keys() & _BOUNDS.keys():
         kind, holds = _BOUNDS[keyword]
         if type(value) in _TYPES[kind] and not holds(value, schema[keyword]):
             return False
-    if not any(conforms(value, option) for option in schema.get("anyOf", [True])):
+    choices = [schema["const"]] if "const" in schema else schema.get("enum")
+    return choices is None or canonical_json(value) in map(canonical_json, _parse(json.dumps(choices)))
+
+
+def _further_checks(value: Any, schema: Mapping, root: Mapping) -> Iterator[tuple[Any, Mapping | bool]]:
+    """The value and its members, each with every other schema that it must fit."""
+    yield from ((value, other) for other in schema.get("allOf", ()))
+    if "$ref" in schema:
+        yield value, _definition(root, schema["$ref"])
+    if isinstance(value, list):
+        yield from zip(value, chain(schema.get("prefixItems", ()), repeat(schema.get("items", True))))
+    elif isinstance(value, dict):
+        named, by_pattern = schema.get("properties", {}), schema.get("patternProperties", {})
+        for name, member in value.items():
+            own = [other for pattern, other in by_pattern.items() if re.search(pattern, name)]
+            own += [named[name]] if name in named else []
+            yield from ((member, other) for other in own or [schema.get("additionalProperties", True)])
+
+
+def conforms(value: Any, schema: Mapping | bool, root: Mapping | None = None) -> bool:
+    """Whether a value fits a JSON Schema, or a part of the schema ``root``.
+
+    Another call's result is not known here. So a reference to it fits wherever a value may stand, and a
+    value that holds one is never refused for fitting too much, by ``not`` or ``oneOf``. Conditions
+    (``if``, ``contains``, ``dependent…``, ``unevaluated…``) are ignored, as annotations are.
+    """
+    if isinstance(schema, bool):
+        return schema
+    if reference_of(value) is not None:
+        return True
+    root = root or schema
+
+    def n_fitting(options: Sequence[Mapping | bool]) -> int:
+        return sum(conforms(value, option, root) for option in options)
+
+    n_any, n_one = (n_fitting(schema[keyword]) if keyword in schema else 1 for keyword in ("anyOf", "oneOf"))
+    if not (n_any and n_one and _fits_itself(value, schema)):
+        return False
+    if (n_one > 1 or conforms(value, schema.get("not", False), root)) and next(_references(value), None) is None:
         return False
-    if isinstance(value, dict):
-        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        return all(conforms(member, named.get(name, others)) for name, member in value.items())
-    return not isinstance(value, list) or all(conforms(item, schema.get("items", True)) for item in value)
+    return all(conforms(part, other, root) for part, other in _further_checks(value, schema, root))
 
 
 def _check(call: Mapping, tools: Mapping[str, Mapping]) -> CheckedCall:
     call_id, name, written = call.get("id"), call.get("name"), call.get("arguments")
     problems = ["call_without_id"] * (call_id is None) + ["unknown_tool"] * (name not in tools)
     try:
-        arguments = json.loads(written or "{}", parse_float=_number)
+        arguments = _parse(written or "{}")
         # Fails on what the parser lets through and JSON in UTF-8 cannot hold: NaN and lone surrogates.
         canonical_json(arguments).encode()
         needs = sorted(set(_references(arguments)))

@@ -45,6 +45,17 @@ def records(spark, turns, **options):
         ({"exclusiveMinimum": 0, "maximum": 2}, [2, 0.5, "text"], [0, 3]),
         ({"enum": [1, "a"]}, [1, "a"], [True, 2]),
         ({"const": None}, [None], [0]),
+        ({"enum": [0.5, 1.0]}, [0.5, 1], [2, True]),
+        ({"multipleOf": 0.1}, [0.3, 7], [0.35]),
+        ({"uniqueItems": True}, [[1, True], [[1], [2]]], [[{"a": 1, "b": 2}, {"b": 2, "a": 1}]]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, [[], ["a"]], [[1], ["a", "b"]]),
+        ({"patternProperties": {"^x": {"const": 1}}, "additionalProperties": False}, [{"x1": 1}], [{"x": 2}, {"y": 1}]),
+        ({"allOf": [{"minProperties": 1}, {"maxProperties": 1}]}, [{"a": 1}], [{}, {"a": 1, "b": 2}]),
+        ({"oneOf": [{"minimum": 2}, {"maximum": 3}]}, [1, 4], [2, 3]),
+        ({"oneOf": [{"items": {"const": 1}}, {"items": {"const": 2}}]}, [[1], [{"$ref": "a"}]], [[], [3]]),
+        ({"not": {"items": {"type": "null"}}}, [[1], [{"$ref": "a"}]], [[None]]),
+        ({"$defs": {"a/b": {"type": "integer"}}, "items": {"$ref": "#/$defs/a~1b"}}, [[1]], [["1"]]),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[], [[]]]], [[[1]]]),
         ({"items": {"type": "boolean"}, "maxItems": 1}, [[], [True]], [[1], [True, True]]),
         ({"anyOf": [{"type": "array"}, {"required": ["a"], "type": "object"}]}, [[], {"a": 1}], [{}, 1]),
         ({"properties": {"a": True}, "additionalProperties": {"type": "number"}}, [{"a": "", "b": 1}], [{"b": ""}]),
@@ -63,7 +74,9 @@ def test_calls_follow_what_they_need_and_else_keep_their_order():
     assert [one.needs for one in ordered] == [[], ["old"], [], [], [], []]
 
 
-@pytest.mark.parametrize("arguments", ["{", '{"x": NaN}', '{"x": 1e999}', r'{"x": "\ud800"}', "[" * 100_000])
+@pytest.mark.parametrize(
+    "arguments", ["{", '{"x": NaN}', '{"x": 1e999}', r'{"x": "\ud800"}', '{"x": "a", "x": 1}', "[" * 100_000]
+)
 def test_unreadable_arguments_are_kept_as_text(arguments):
     (checked,) = order_calls([call("a", arguments)], TOOLS)
     assert checked.problems == ["malformed_arguments"] and json.loads(checked.json)["arguments"] == arguments
