@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(identifier: str) -> str:
+    """A column's or table's name in a form that Spark reads as one name, even with dots or backticks in it."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it.
 
@@ -47,7 +52,7 @@ def string_array(texts: Iterable[str]) -> Column:
 
 def column_array(names: Iterable[str]) -> Column:
     """The values of the named columns as one array."""
-    return F.expr("array(" + ", ".join(f"`{name}`" for name in names) + ")")
+    return F.expr("array(" + ", ".join(map(quoted, names)) + ")")
 
 
 def comma_list(texts: ColumnOrName) -> Column:

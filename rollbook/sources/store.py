@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.functions.expressions import quoted
 from rollbook.functions.naming import table_name
 from rollbook.operators.joins import join_lookup
 from rollbook.schema import CANONICAL_SCHEMA, DATASET
@@ -33,10 +34,6 @@ def _folder_name(table: Column) -> Column:
     return F.when(F.length(table) <= _MAX_FOLDER_CHARS, table).otherwise(unique)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 class ParquetStore:
     """Snapshot rows in a Parquet folder, laid out by period."""
 
@@ -56,7 +53,7 @@ class ParquetStore:
         written = Observation()
         place = {"table_name": _folder_name(table_name("snapshot_period", self.dataset)), "load_id": F.lit(load_id)}
         (
-            rows.selectExpr(*map(_quoted, self.schema.names))
+            rows.selectExpr(*map(quoted, self.schema.names))
             .withColumns(place)
             .observe(written, F.count("*").alias("n_rows"))
             .write.partitionBy(*place)
@@ -97,7 +94,7 @@ class ParquetStore:
             f"table_name={table}/load_id={load}"
             for table, load in touched.select("table_name", "load_id").distinct().collect()
         ]
-        rows = rows.selectExpr(*map(_quoted, self.schema.names))
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
         if loads:
             affected = self._scan(*(f"{self.folder}/{load}" for load in loads)).drop("table_name", "load_id")
             rows = rows.unionByName(join_lookup(affected, files, "source_file", "left_anti", stored=True))
@@ -149,7 +146,7 @@ class ParquetStore:
             if folder != table:
                 name = F.when(F.col("table_name") == folder, table).otherwise(name)
         stored = self._scan(self.folder).withColumn("table_name", name)
-        return stored.selectExpr("table_name", *map(_quoted, self.schema.names))
+        return stored.selectExpr("table_name", *map(quoted, self.schema.names))
 
     def read_stream(self) -> DataFrame:
         """The stored rows as a stream, which goes on with those of later loads.
@@ -179,7 +176,7 @@ class CatalogStore(ParquetStore):
         self._description = f"A snapshot of the store at {self.folder}"
 
     def _table(self, name: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(name)}"
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Append as :class:`ParquetStore` does, creating the database and tables that are absent."""
@@ -202,7 +199,7 @@ class CatalogStore(ParquetStore):
         self._refuse_foreign_tables()
         self._refresh()
         catalog, previous = self.spark.catalog, self.spark.catalog.currentDatabase()
-        catalog.setCurrentDatabase(_quoted(self.database))
+        catalog.setCurrentDatabase(quoted(self.database))
         try:
             return self.spark.sql(query)
         finally:
@@ -212,7 +209,7 @@ class CatalogStore(ParquetStore):
         """Enter the stored tables that the catalog does not know yet, and return the names of all."""
         tables, catalog = self._tables(), self.spark.catalog
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
+            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :location",
             {"location": f"{self.folder}/_database"},
         )
         for folder, name in tables.items():
@@ -237,7 +234,7 @@ class CatalogStore(ParquetStore):
 
     def _refuse_foreign_tables(self) -> None:
         """A table of the same name that belongs to another store would hide the new rows."""
-        catalog, database = self.spark.catalog, _quoted(self.database)
+        catalog, database = self.spark.catalog, quoted(self.database)
         if catalog.databaseExists(database):
             for table in catalog.listTables(database, f"{self.dataset}_*"):
                 if not table.isTemporary and table.description != self._description:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.expressions import quoted
 from rollbook.sources import folders
 
 # Small row groups, so that what one task wrote can be shared among many in the next step.
@@ -69,7 +70,7 @@ def save(
     """Write ``rows`` to a new Parquet folder and return them as stored, with the same schema."""
     rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
 class Step:
