@@ -10,9 +10,10 @@ from rollbook.functions.expressions import bind, column_array, string_array
 from rollbook.functions.naming import release_date, table_name
 from rollbook.functions.overflow import entry_value, json_string_entries
 from rollbook.functions.text import has_content, may_be_garbled, ungarbled
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.operators.snapshots import read_fields
 from rollbook.schema import CANONICAL_COLUMNS, OVERFLOW_COLUMN, SOURCE_COLUMNS
+from rollbook.workspace import checkpoint, checkpoint_measured
 
 # The number of digits that each code has when it is published.
 CODE_WIDTHS = {
@@ -38,27 +39,49 @@ _EARLIEST_REGISTRATION = 1900
 
 ROWS_PER_COMPACTED_FILE = 1_000_000
 
+# Rows that are equal in these columns are copies.
+_CONTENT = [name for name in CANONICAL_COLUMNS if name != "extraction_ts"]
+
+
+def _merge_copies(rows: DataFrame, *leading_keys: str) -> DataFrame:
+    return (
+        rows.groupBy(*leading_keys, *_CONTENT)
+        .agg(F.max("extraction_ts").alias("extraction_ts"), F.sum("n_copies").alias("n_copies"))
+        .selectExpr(*CANONICAL_COLUMNS, "n_copies")
+    )
+
+
+def _merge_floods(rows: DataFrame) -> DataFrame:
+    """Merge the copies of any id with more rows in a period than one file takes. Each task reduces its own first."""
+    keyed = rows.withColumn("listing", F.xxhash64("snapshot_period", "id"))
+    floods = keyed.groupBy("listing").count().where(F.col("count") > ROWS_PER_COMPACTED_FILE)
+    floods, n_floods = checkpoint_measured(floods.select("listing"))
+    if not n_floods:
+        return rows
+    floods = broadcast_if_small(floods)
+    merged = checkpoint(_merge_copies(keyed.join(floods, "listing", "left_semi")))
+    return keyed.join(floods, "listing", "left_anti").drop("listing").unionByName(merged)
+
 
 def compact(establishments: DataFrame) -> DataFrame:
     """Merge rows that differ only in their load time, keeping the last and counting ``n_copies``.
 
     Rows are shuffled once, by their table and a bucket of their hash. Copies meet there, and each
-    bucket then makes one file. The hash leads the sort, but all columns are compared.
+    bucket then makes one file. The hash leads the sort, but all columns are compared. A flood of copies
+    would swamp its bucket, so it is merged beforehand.
     """
-    content = [name for name in CANONICAL_COLUMNS if name != "extraction_ts"]
-    copies = F.sum("n_copies") if "n_copies" in establishments.columns else F.count("*")
-    periods = establishments.groupBy("snapshot_period").agg(
+    copies = "n_copies" if "n_copies" in establishments.columns else "1L AS n_copies"
+    rows = _merge_floods(establishments.selectExpr(*CANONICAL_COLUMNS, copies))
+    periods = rows.groupBy("snapshot_period").agg(
         table_name("snapshot_period").alias("table"), F.ceil(F.count("*") / ROWS_PER_COMPACTED_FILE).alias("n_files")
     )
-    return (
-        join_lookup(establishments, periods, "snapshot_period", "left", stored=True)
-        .withColumn("row_hash", F.expr(f"xxhash64({', '.join(content)})"))
+    bucketed = (
+        join_lookup(rows, periods, "snapshot_period", "left", stored=True)
+        .withColumn("row_hash", F.expr(f"xxhash64({', '.join(_CONTENT)})"))
         .withColumn("bucket", F.pmod("row_hash", "n_files"))
         .repartition("table", "bucket")
-        .groupBy("row_hash", "table", "bucket", *content)
-        .agg(F.max("extraction_ts").alias("extraction_ts"), copies.alias("n_copies"))
-        .selectExpr(*CANONICAL_COLUMNS, "n_copies")
     )
+    return _merge_copies(bucketed, "row_hash", "table", "bucket")
 
 
 def repair_codes(establishments: DataFrame, widths: Mapping[str, int] = CODE_WIDTHS) -> DataFrame:

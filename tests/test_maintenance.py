@@ -8,6 +8,7 @@ from rollbook.operators.run_history import file_reports
 from rollbook.schema import CANONICAL_COLUMNS, SOURCE_COLUMNS
 from rollbook.sources.store import ParquetStore
 from rollbook.sources.tables import read_table
+from tests.support.builders import stored_rows
 from tests.support.compare import assert_same_rows
 from tests.support.plain_ingest import table, table_name
 
@@ -27,6 +28,19 @@ def test_compacted_store_has_one_file_per_table_and_nothing_left_to_remove(spark
     assert_same_rows(repairs.compact(compacted), compacted)
 
 
+def test_a_flood_of_copies_is_merged_before_it_can_swamp_a_bucket(spark, monkeypatch, many_partitions, tmp_path):
+    monkeypatch.setattr(repairs, "ROWS_PER_COMPACTED_FILE", 50)
+    rows = [{"id": "hot", "nom_estab": f"name {n % 2}", "extraction_ts": f"{n:04}"} for n in range(1000)]
+    rows += [{"id": None, "extraction_ts": "0001"}] * 100
+    rows += [{"id": str(n % 20), "extraction_ts": f"{n:04}"} for n in range(40)]
+    expected = [("hot", "name 0", "0998", 500), ("hot", "name 1", "0999", 500), (None, None, "0001", 100)]
+    expected += [(str(n), None, f"{n + 20:04}", 2) for n in range(20)]
+    compacted = repairs.compact(stored_rows(spark, rows))
+    assert_same_rows(compacted.select("id", "nom_estab", "extraction_ts", "n_copies"), expected)
+    ParquetStore(spark, str(tmp_path)).append(compacted)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_repaired_codes_are_stored_and_nothing_else_changes(spark, odd_dir, stored, tmp_path):
     result = maintenance.repair_numeric_codes(spark, odd_dir, str(tmp_path)).drop("n_repaired")
     store = written(spark, tmp_path)
