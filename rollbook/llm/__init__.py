@@ -5,8 +5,7 @@ or ``source``. Unless an operator states otherwise:
 
 * it returns one row per input row, including repeated rows and rows with a null or repeated id;
 * a null text counts as empty, and a text is always processed whole, however long;
-* other columns pass through, but one named like a result column is replaced, and names with a
-  leading underscore are reserved;
+* other columns pass through, but one named like a result column is replaced;
 * an empty table gives an empty result.
 
 Nothing else in Rollbook depends on this subpackage.

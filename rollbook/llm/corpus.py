@@ -58,10 +58,19 @@ def count_languages(docs: DataFrame) -> dict[str, int]:
     return counts
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that leaves all columns of ``rows`` as they are."""
+    name, taken = f"_{stem}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
     """Add the named fields of a costly struct as columns, such that a later filter does not recompute it."""
-    added = rows.withColumn("_record", record).drop(*names)
-    return added.select("*", computed_once(*(F.col("_record")[n].alias(n) for n in names))).drop("_record")
+    held = unused_name(rows, "record")
+    added = rows.withColumn(held, record).drop(*names)
+    return added.select("*", computed_once(*(F.col(held)[name].alias(name) for name in names))).drop(held)
 
 
 def document_key(*more: str) -> Column:
@@ -74,9 +83,9 @@ def pick_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
 
     The other columns of ``chosen`` are added. Texts are shuffled once.
     """
-    added = [name for name in chosen.columns if name != "key"]
-    distinct = docs.drop(*added).withColumn("_key", key).dropDuplicates(["_key"])
-    return distinct.join(chosen.withColumnRenamed("key", "_key"), "_key").drop("_key")
+    added, on = [name for name in chosen.columns if name != "key"], unused_name(docs, "key")
+    distinct = docs.drop(*added).withColumn(on, key).dropDuplicates([on])
+    return distinct.join(chosen.withColumnRenamed("key", on), on).drop(on)
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

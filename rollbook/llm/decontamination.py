@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import document_key
+from rollbook.llm.corpus import document_key, unused_name
 from rollbook.llm.phrase_index import PhraseIndex, as_term, tokens_of
 from rollbook.operators.joins import broadcast_if_small, join_lookup
 from rollbook.workspace import checkpoint
@@ -22,6 +22,10 @@ class ContaminationRule:
     min_percent: int = 5
     slop: int = 2
 
+    def is_met(self, n_hit: Column, n_words: Column) -> Column:
+        """Whether a document is contaminated. ``n_words`` is evaluated only where there is a hit."""
+        return F.when(n_hit > 0, 100 * n_hit >= self.min_percent * n_words).otherwise(False)
+
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``(item_id, terms)`` for each run of ``window`` words. A shorter item is one window, an empty one none."""
@@ -54,8 +58,12 @@ def _quoted_items(matches: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """``docs`` with ``_n_words``, ``_overlap`` (null without a match) and ``_contaminated``."""
+def _count_words() -> Column:
+    return F.size(tokens_of("text")).cast("long")
+
+
+def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, name: str) -> DataFrame:
+    """``docs`` with the struct ``name``: ``(n_hit, item_ids, near_item_ids)``, or null without a match."""
     windows = benchmark_windows(benchmark, rule.window)
     phrases = checkpoint(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     index = PhraseIndex.build(docs, phrases.select(F.explode("terms").alias("term")).distinct())
@@ -64,16 +72,11 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
     overlaps = (
         _quoted_items(matches, items)
         .join(_covered_words(matches), "key", "left")
-        .selectExpr("key AS _key", "struct(n_hit, item_ids, near_item_ids) AS _overlap")
-    )
-    enough = 100 * F.col("_overlap.n_hit") >= rule.min_percent * F.col("_n_words")
-    return (
-        docs.drop("_overlap")
-        .withColumns({"_key": document_key(), "_n_words": F.size(tokens_of("text")).cast("long")})
-        .join(broadcast_if_small(overlaps), "_key", "left")
-        .withColumn("_contaminated", enough.eqNullSafe(True))
-        .drop("_key")
+        .select("key", F.struct("n_hit", "item_ids", "near_item_ids"))
     )
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, document_key())
+    return keyed.join(broadcast_if_small(overlaps.toDF(key, name)), key, "left").drop(key)
 
 
 def measure_contamination(
@@ -87,20 +90,22 @@ def measure_contamination(
     Long texts are indexed whole. Every row gets the result of its own text, even if it or its id repeats
     or the id is null. Columns with the result's names are replaced, and no rows give no rows.
     """
-    no_ids = F.array().cast("array<string>")
+    name, no_ids = unused_name(docs, "overlap"), F.array().cast("array<string>")
+    overlap = F.col(name)
     found = {
-        "n_words": F.col("_n_words"),
-        "n_hit": F.coalesce("_overlap.n_hit", F.lit(0)),
-        "item_ids": F.coalesce("_overlap.item_ids", no_ids),
-        "near_item_ids": F.coalesce("_overlap.near_item_ids", no_ids),
-        "contaminated": F.col("_contaminated"),
+        "n_hit": F.coalesce(overlap["n_hit"], F.lit(0)),
+        "item_ids": F.coalesce(overlap["item_ids"], no_ids),
+        "near_item_ids": F.coalesce(overlap["near_item_ids"], no_ids),
+        "contaminated": rule.is_met(overlap["n_hit"], F.col("n_words")),
     }
-    return _with_overlap(docs, benchmark, rule).withColumns(found).drop("_n_words", "_overlap", "_contaminated")
+    counted = docs.withColumn("n_words", _count_words())
+    return _with_overlap(counted, benchmark, rule, name).withColumns(found).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(slop=0)
 ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    clean = _with_overlap(docs, benchmark, rule).where("NOT _contaminated")
-    return clean.drop("_n_words", "_overlap", "_contaminated")
+    name = unused_name(docs, "overlap")
+    contaminated = rule.is_met(F.col(name)["n_hit"], _count_words())
+    return _with_overlap(docs, benchmark, rule, name).where(~contaminated).drop(name)

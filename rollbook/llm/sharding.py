@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.corpus import unused_name
 from rollbook.workspace import new_folder, save
 
 
@@ -142,10 +143,11 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     if files is None:
         rows = save(rows, new_folder(rows.sparkSession, "unsharded"))
         files = _whole_files(rows)
-    routed = rows.withColumn("_route", _route(rows, files, n_shards, seed))
-    in_cell = F.row_number().over(Window.partitionBy("_route.shard", "_route.first_slot").orderBy("_route.draw"))
-    placed = {"shard": F.col("_route.shard").cast("int"), "slot": F.col("_route.first_slot") + in_cell - 1}
-    return routed.withColumns(placed).drop("_route")
+    route = unused_name(rows, "route")
+    shard, first_slot, draw = (F.col(route)[field] for field in ("shard", "first_slot", "draw"))
+    in_cell = F.row_number().over(Window.partitionBy(shard, first_slot).orderBy(draw))
+    placed = {"shard": shard.cast("int"), "slot": first_slot + in_cell - 1}
+    return rows.withColumn(route, _route(rows, files, n_shards, seed)).withColumns(placed).drop(route)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import each_text
+from rollbook.llm.corpus import each_text, unused_name
 from rollbook.llm.logistic import SparseRows, fit_logistic, sigmoid
 from rollbook.llm.ngrams import ngrams_by_text
 from rollbook.workspace import checkpoint, checkpoint_measured
@@ -186,4 +186,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    return score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)

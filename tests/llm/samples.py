@@ -78,6 +78,7 @@ ODD_DOCUMENTS = [
 CLASHING_NAMES = """
     score toxicity toxic spans n_tokens n_words kept weight count words size key queue target epoch mix_offset term
     position row_no text_hash n_hit contaminated languages lang_pred fingerprint component first shard slot path index
+    _key _KEY_ _record _route _overlap _n_words _contaminated _toxicity _metadata a.b
 """.split()
 
 
