@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import ColumnOrName, computed_once
+from rollbook.functions.expressions import ColumnOrName, computed_once, string_array
 from rollbook.sources import folders
+from rollbook.workspace import checkpoint
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,6 +22,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Models hold a fixed amount per language and travel to every task, so this bounds their size.
 MAX_LANGUAGES = 1000
 
+# Copies that make up more than one in so many of a language's rows share the weight of one document.
+# A language has fewer such texts than that, which bounds their table.
+_FLOOD_ONE_IN = 1000
+_DOCUMENT_WEIGHT = 4096
+
 # A table with less than this per core is not cut into enough splits to occupy them all.
 _BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -58,6 +64,17 @@ def count_languages(docs: DataFrame) -> dict[str, int]:
     return counts
 
 
+def weighted_texts(docs: DataFrame) -> DataFrame:
+    """``(lang, text, weight)``, such that no flood of copies can pass for a language's ordinary text."""
+    sizes = count_languages(docs)
+    n_rows = F.map_from_arrays(string_array(sizes), F.lit(list(sizes.values())).cast("array<long>"))[F.col("lang")]
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
+    texts, key = usable.select("lang", "text", F.xxhash64("text").alias("text_hash")), ["lang", "text_hash"]
+    floods = checkpoint(texts.groupBy(key).count().where(F.col("count") * _FLOOD_ONE_IN > n_rows))
+    weight = F.ceil(_DOCUMENT_WEIGHT / F.coalesce("count", F.lit(1)))
+    return texts.join(F.broadcast(floods), key, "left").select("lang", "text", weight.alias("weight"))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that leaves all columns of ``rows`` as they are."""
     name, taken = f"_{stem}", {column.lower() for column in rows.columns}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import bind, string_array
-from rollbook.llm.corpus import WORD, count_languages, text_or_empty, with_fields
+from rollbook.llm.corpus import WORD, text_or_empty, weighted_texts, with_fields
 from rollbook.workspace import checkpoint
 
 # A character belongs to the first class that fits, and to a last one if none does.
@@ -44,11 +44,6 @@ RESULT_COLUMNS = [
     "word_distance",
 ]
 
-# Copies that make up more than one in so many of a language's rows share the weight of one document.
-# A language has fewer such texts than that, which bounds their table.
-_FLOOD_ONE_IN = 1000
-_DOCUMENT_WEIGHT = 4096
-
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -145,17 +140,6 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(1 - _total(F.zip_with(counts, shares, overlap), "double") / 2, F.lit(0.0)))
 
 
-def _weighted_texts(docs: DataFrame) -> DataFrame:
-    """``(lang, text, weight)``, such that no flood of copies can pass for a language's ordinary text."""
-    sizes = count_languages(docs)
-    n_rows = F.map_from_arrays(string_array(sizes), F.lit(list(sizes.values())).cast("array<long>"))[F.col("lang")]
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
-    texts, key = usable.select("lang", "text", F.xxhash64("text").alias("text_hash")), ["lang", "text_hash"]
-    floods = checkpoint(texts.groupBy(key).count().where(F.col("count") * _FLOOD_ONE_IN > n_rows))
-    weight = F.ceil(_DOCUMENT_WEIGHT / F.coalesce("count", F.lit(1)))
-    return texts.join(F.broadcast(floods), key, "left").select("lang", "text", weight.alias("weight"))
-
-
 def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
     """Medians, which junk cannot shift. Shares are rounded, so the exact median holds few distinct values."""
     per_mille = bind(
@@ -182,7 +166,7 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
 
 def fit_references(docs: DataFrame, n_common_words: int = 24) -> list[LanguageReference]:
     """Learn a reference for each non-null ``lang`` from all its documents that have a word."""
-    texts = _weighted_texts(docs)
+    texts = weighted_texts(docs)
     class_shares = _median_class_shares(texts)
     references = []
     for lang, (total, common) in sorted(_common_word_counts(texts, n_common_words).items()):

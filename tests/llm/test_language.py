@@ -48,6 +48,15 @@ def test_expectation_maximization_reaches_the_likeliest_shares():
     assert shares[0, 0] == pytest.approx(share, abs=0.002) and likelihood[0] >= best - 1e-3
 
 
+def test_a_flood_of_mislabelled_copies_does_not_displace_a_language(spark):
+    rows = [document(n, prose(n, 100, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    copied = prose(50, 300, "bb")
+    flooded = train_languages(table(spark, rows + [document(100 + n, copied, "aa") for n in range(2000)]))
+    texts = {copied: "bb", prose(60, 10, "aa"): "aa", prose(61, 10, "bb"): "bb"}
+    mixtures = [mixture for *_, mixture in flooded.identify(list(texts), PENALTY)]
+    assert mixtures == [[(lang, 1.0)] for lang in texts.values()]
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     found = identify_languages(odd_docs, model).select("text", "lang_pred", "lang_score", "languages").collect()
     assert len(found) == len(ODD_DOCUMENTS)
