@@ -1,12 +1,14 @@
 """Find the stored business behind each record of a list that has no usable ids.
 
-Every small combination of evidence is a lookup key, and the registry answers each key with the one
-business that had it last. A record thus has a fixed number of candidates, however common its name or
-phone. They are then weighed on all the evidence, and the best is taken if it weighs enough. Less will do
-if the business agrees on all that the record says, and no other ever had that key.
+Every combination of evidence that weighs enough is a lookup key, and the registry answers each key with
+the business that had it last. All that a record shares with a stored row is one such key, so the heaviest
+key that is answered names the best business of all, without pairs, however common a name or a point is.
+It is taken if that key weighs enough for a match. Less will do if the business agrees on all that the
+record says, and no other ever had one of the record's minimal keys, those that have no part to spare.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +42,28 @@ def _evidence() -> Column:
     return F.struct(*hashes)
 
 
-def _lookup_keys(evidence: str) -> Column:
-    def key(number: int, names: Sequence[str]) -> str:
-        parts = [f"{evidence}.{name}" for name in names]
-        complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        return f"if({complete}, xxhash64({number}, {', '.join(parts)}), NULL)"
+def _with_lookup_keys(rows: DataFrame) -> DataFrame:
+    """One row per key of a row's ``evidence``, which gives way to ``key``, ``weight`` and ``is_minimal``."""
+    minimal = sufficient_evidence(WEIGHTS, KEY_WEIGHT)
 
-    keys = (key(*numbered) for numbered in enumerate(sufficient_evidence(WEIGHTS, KEY_WEIGHT)))
-    return F.expr(f"explode(array_compact(array({', '.join(keys)}))) AS key")
+    def entry(names: tuple[str, ...], weight: int) -> str:
+        uses = ", ".join(f"{name in names} AS {name}" for name in WEIGHTS)
+        return f"struct(struct({uses}) AS uses, {weight} AS weight, {names in minimal} AS is_minimal)"
+
+    entries = (
+        entry(names, weight)
+        for size in range(1, len(WEIGHTS) + 1)
+        for names in combinations(WEIGHTS, size)
+        if (weight := sum(WEIGHTS[name] for name in names)) >= KEY_WEIGHT
+    )
+    # A missing part makes the key null. Keys alone decide a match, and 64 bits would collide in a large registry.
+    parts = ", '/', ".join(f"if(uses.{name}, CAST(evidence.{name} AS string), '')" for name in WEIGHTS)
+    return (
+        rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
+        .select("*", computed_once(F.expr(f"unhex(md5(concat({parts})))").alias("key")))
+        .where("key IS NOT NULL")
+        .drop("evidence", "uses")
+    )
 
 
 def match_to_registry(records: DataFrame, record_key: Sequence[str], establishments: DataFrame) -> DataFrame:
@@ -57,25 +73,31 @@ def match_to_registry(records: DataFrame, record_key: Sequence[str], establishme
     evidence, by weight, on which the business agrees. Of equal candidates the last one listed wins.
     """
     absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS if name not in records.columns}
-    asked = records.withColumns(absent).select(*record_key, computed_once(_evidence().alias("asked")))
+    own_weight = " + ".join(f"if(evidence.{name} IS NULL, 0, {weight})" for name, weight in WEIGHTS.items())
+    asked = (
+        records.withColumns(absent)
+        .select(F.struct(*record_key).alias("record"), computed_once(_evidence().alias("evidence")))
+        .withColumn("own_weight", F.expr(own_weight))
+        .transform(_with_lookup_keys)
+        # Light keys matter only to a record that says too little for a match by weight.
+        .where((F.col("weight") >= MATCH_WEIGHT) | (F.col("own_weight") < MATCH_WEIGHT))
+    )
     answers = (
         establishments.where("id IS NOT NULL")
-        .groupBy("id", _evidence().alias("stored"))
+        .groupBy("id", _evidence().alias("evidence"))
         .agg(F.max(fields.year()).alias("year"))
-        .select("*", _lookup_keys("stored"))
+        .transform(_with_lookup_keys)
         .groupBy("key")
-        .agg(F.max(F.struct("year", "id", "stored")).alias("business"), F.expr("min(id) = max(id) AS is_only"))
+        .agg(F.max(F.struct("year", "id")).alias("business"), F.expr("min(id) = max(id) AS is_only"))
     )
-
-    def weight_of(condition: str) -> Column:
-        return F.expr(" + ".join(f"if({condition.format(name)}, {weight}, 0)" for name, weight in WEIGHTS.items()))
-
-    agreement = weight_of("asked.{0} = business.stored.{0}").alias("agreement")
-    confidence = (agreement / weight_of("asked.{0} IS NOT NULL")).alias("confidence")
+    confidence = (F.col("weight") / F.col("own_weight")).alias("confidence")
     return (
-        join_lookup(asked.select("*", _lookup_keys("asked")), answers, "key")
-        .where((agreement >= MATCH_WEIGHT) | (F.col("is_only") & (confidence == 1)))
-        .groupBy(*record_key)
-        .agg(F.max(F.struct(agreement, "business.year", "business.id", confidence)).alias("best"))
-        .select(*record_key, F.col("best.id").alias("matched_id"), "best.confidence")
+        join_lookup(asked, answers, "key")
+        .groupBy("record")
+        .agg(
+            F.max(F.struct("weight", "business.year", "business.id", confidence)).alias("best"),
+            F.expr("bool_or(is_minimal AND is_only) AS is_only"),
+        )
+        .where((F.col("best.weight") >= MATCH_WEIGHT) | (F.col("is_only") & (F.col("best.confidence") == 1)))
+        .select("record.*", F.col("best.id").alias("matched_id"), "best.confidence")
     )

@@ -21,6 +21,38 @@ def test_a_list_without_ids_is_matched_by_what_it_describes(spark):
     assert_same_rows(matches, [("same", "1", 1.0), ("renamed", "3", 11 / 14), ("sparse", "3", 1.0)])
 
 
+def test_a_shop_that_wins_neither_its_shared_point_nor_its_shared_name_is_found(spark):
+    # The businesses are made up for the test.
+    stall = {"latitud": "19.4", "longitud": "-99.1", "nom_estab": "ABARROTES", "codigo_act": "461110"}
+    neighbour = stall | {"id": "2", "nom_estab": "FLORES", "codigo_act": "466312"}
+    namesake = stall | {"id": "3", "latitud": "20.5"}
+    registry = stored_rows(spark, [stall | {"id": "1"}, neighbour, namesake])
+    listed = stored_rows(spark, [stall | {"www": "stall"}]).select("www", *stall)
+    assert_same_rows(match_to_registry(listed, ["www"], registry), [("stall", "1", 1.0)])
+
+
+def test_the_closest_business_beats_later_ones_that_also_weigh_enough(spark, salted_joins):
+    changes = [{"latitud": "19.5"}, {"nom_estab": "PAN DEL SOL"}, {"nom_vial": "CEDRO"}]
+    rivals = [SHOP | change | {"id": str(n)} for n, change in enumerate(changes, 2)]
+    registry = stored_rows(spark, [SHOP | {"id": "1"}, *rivals])
+    listed = stored_rows(spark, [SHOP | {"www": "same"}]).select("www", *SHOP)
+    assert_same_rows(match_to_registry(listed, ["www"], registry), [("same", "1", 1.0)])
+
+
+def test_a_sparse_record_may_give_a_former_name_of_the_only_business_at_its_point(spark):
+    # The businesses are made up for the test.
+    alone = {"latitud": "19.4", "longitud": "-99.1", "nom_estab": "ABARROTES"}
+    shared = alone | {"latitud": "20.5"}
+    stored = [
+        alone | {"id": "1", "snapshot_period": "2016"},
+        alone | {"id": "1", "snapshot_period": "2020", "nom_estab": "FLORES"},
+        shared | {"id": "2", "nom_estab": "FLORES"},
+        shared | {"id": "3"},
+    ]
+    listed = stored_rows(spark, [alone | {"www": "alone"}, shared | {"www": "shared"}]).select("www", *alone)
+    assert_same_rows(match_to_registry(listed, ["www"], stored_rows(spark, stored)), [("alone", "1", 1.0)])
+
+
 def test_most_staged_records_find_their_own_business(spark, sample_dir):
     found = matching.match_records_to_registry(spark, sample_dir).collect()
     assert len(found) == len(plain_ingest.table(sample_dir, "raw_rows"))
