@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import ColumnOrName, computed_once, string_array
+from rollbook.functions.expressions import ColumnOrName, computed_once
 from rollbook.sources import folders
 from rollbook.workspace import checkpoint
 
@@ -22,10 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Models hold a fixed amount per language and travel to every task, so this bounds their size.
 MAX_LANGUAGES = 1000
 
-# Copies that make up more than one in so many of a language's rows share the weight of one document.
-# A language has fewer such texts than that, which bounds their table.
-_FLOOD_ONE_IN = 1000
-_DOCUMENT_WEIGHT = 4096
+# Rows of 64 bits in the filter of repeated texts. A fuller filter shuffles more texts, with the same result.
+_FILTER_SLOTS = 2**19
 
 # A table with less than this per core is not cut into enough splits to occupy them all.
 _BYTES_PER_CORE = 4 * 1024 * 1024
@@ -64,15 +62,21 @@ def count_languages(docs: DataFrame) -> dict[str, int]:
     return counts
 
 
-def weighted_texts(docs: DataFrame) -> DataFrame:
-    """``(lang, text, weight)``, such that no flood of copies can pass for a language's ordinary text."""
-    sizes = count_languages(docs)
-    n_rows = F.map_from_arrays(string_array(sizes), F.lit(list(sizes.values())).cast("array<long>"))[F.col("lang")]
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
-    texts, key = usable.select("lang", "text", F.xxhash64("text").alias("text_hash")), ["lang", "text_hash"]
-    floods = checkpoint(texts.groupBy(key).count().where(F.col("count") * _FLOOD_ONE_IN > n_rows))
-    weight = F.ceil(_DOCUMENT_WEIGHT / F.coalesce("count", F.lit(1)))
-    return texts.join(F.broadcast(floods), key, "left").select("lang", "text", weight.alias("weight"))
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``(lang, text)`` with a language and a word, once, so that copies cannot pass for ordinary text.
+
+    Hashes that repeat set bits in a broadcast filter, and only the texts that hit one are shuffled and
+    compared in full. Each task merges its own copies first, so that a flood swamps none.
+    """
+    count_languages(docs)  # Refuses a column that cannot be a language code.
+    texts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD)).select("lang", "text")
+    hashed = texts.withColumn("text_hash", F.xxhash64("lang", "text"))
+    slot, bit = F.pmod("text_hash", F.lit(_FILTER_SLOTS)), F.expr("shiftleft(1L, int(text_hash >>> 58))")
+    repeated = hashed.groupBy("text_hash").count().where(F.col("count") > 1)
+    marks = F.broadcast(checkpoint(repeated.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))))
+    is_marked = (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    singles, suspects = (hashed.join(marks, is_marked, how).drop("text_hash") for how in ("left_anti", "left_semi"))
+    return singles.unionByName(suspects.distinct())
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.llm.corpus import each_text, weighted_texts, with_fields
+from rollbook.llm.corpus import distinct_texts, each_text, with_fields
 from rollbook.llm.ngrams import Block, ngram_buckets, text_blocks
 
 UNDETERMINED = "und"
@@ -144,9 +144,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in batch["lang"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["lang"], lang))
             for block in _letter_blocks(each_text(own["text"])):
-                weights = np.repeat(own["weight"].to_numpy()[block.rows], block.lengths)
                 for buckets in ngram_buckets(block, ORDERS, HASH_BITS):
-                    np.add.at(counts[lang], buckets, weights)
+                    np.add.at(counts[lang], buckets, 1)
     for lang, table in counts.items():
         seen = np.flatnonzero(table[:-1])
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": table[seen]})
@@ -155,10 +154,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def train_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of all documents that have a ``lang`` and a letter. Tasks shuffle only their sums.
 
-    A flood of copies weighs about as much as one document, or it would displace its language's ordinary text.
+    Copies of a text count once in their language, or a flood of them would displace its ordinary text.
     """
     counts = (
-        weighted_texts(docs)
+        distinct_texts(docs)
         .where(F.col("text").rlike(r"\p{L}"))
         .mapInArrow(_count_ngrams, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import bind, string_array
-from rollbook.llm.corpus import WORD, text_or_empty, weighted_texts, with_fields
+from rollbook.llm.corpus import WORD, distinct_texts, text_or_empty, with_fields
 from rollbook.workspace import checkpoint
 
 # A character belongs to the first class that fits, and to a last one if none does.
@@ -145,14 +145,14 @@ def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
     per_mille = bind(
         F.length("text"), lambda n: F.transform(class_counts(F.col("text")), lambda c: F.rint(c / n * 1000))
     )
-    medians = (F.percentile(F.col("shares")[k], 0.5, F.col("weight")) for k in range(len(CHARACTER_CLASSES) + 1))
+    medians = (F.percentile(F.col("shares")[k], 0.5) for k in range(len(CHARACTER_CLASSES) + 1))
     return dict(texts.withColumn("shares", per_mille).groupBy("lang").agg(F.array(*medians)).collect())
 
 
 def _common_word_counts(texts: DataFrame, n_words: int) -> dict[str, tuple[int, list[tuple[str, int]]]]:
     """Each language's total, and its commonest words. Tasks cut their own rankings before these meet."""
-    words = texts.select("lang", "weight", F.explode(_words(F.col("text"))).alias("word"))
-    counts = checkpoint(words.groupBy("lang", "word").agg(F.sum("weight").alias("n")))
+    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    counts = checkpoint(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     found = {lang: (total, []) for lang, total in counts.groupBy("lang").sum("n").collect()}
     for lang, word, n, _ in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= n_words).collect()):
@@ -165,8 +165,8 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
 
 
 def fit_references(docs: DataFrame, n_common_words: int = 24) -> list[LanguageReference]:
-    """Learn a reference for each non-null ``lang`` from all its documents that have a word."""
-    texts = weighted_texts(docs)
+    """Learn a reference for each non-null ``lang`` from all its distinct texts that have a word."""
+    texts = distinct_texts(docs)
     class_shares = _median_class_shares(texts)
     references = []
     for lang, (total, common) in sorted(_common_word_counts(texts, n_common_words).items()):

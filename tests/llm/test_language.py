@@ -57,6 +57,13 @@ def test_a_flood_of_mislabelled_copies_does_not_displace_a_language(spark):
     assert mixtures == [[(lang, 1.0)] for lang in texts.values()]
 
 
+@pytest.mark.parametrize("n_copies", [2, 5000])
+def test_copies_count_once_however_few_or_many(spark, n_copies):
+    rows = [document(n, prose(n, 5)) for n in range(4000)] + [document(4000, prose(4000, 50, "bb"))]
+    once, copied = (train_languages(table(spark, rows + rows[-1:] * n)) for n in (0, n_copies))
+    assert np.array_equal(copied.log_probabilities, once.log_probabilities)
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     found = identify_languages(odd_docs, model).select("text", "lang_pred", "lang_score", "languages").collect()
     assert len(found) == len(ODD_DOCUMENTS)

@@ -80,6 +80,11 @@ def test_a_flood_of_copies_does_not_become_the_reference(spark):
     assert [row.kept for row in judged.collect()] == [False, True]
 
 
+def test_copies_count_once_however_small_their_share_of_the_language(spark):
+    rows = [document(n, prose(n, 5)) for n in range(4000)] + [document(4000, prose(4000, 2000, "bb"))]
+    assert fit_references(table(spark, rows + rows[-1:] * 2)) == fit_references(table(spark, rows))
+
+
 def test_odd_rows(odd_docs):
     judged = judge_quality(odd_docs, fit_references(odd_docs)).select(*BASE_COLUMNS, "kept").collect()
     assert_same_rows([row[:-1] for row in judged], [base_measures(*row[:2]) for row in ODD_DOCUMENTS])
