@@ -34,15 +34,20 @@ def shared_key_links(keyed: DataFrame, stored: bool = False) -> DataFrame:
     return join_lookup(keyed, shared, "key", stored=stored).where("a != node").selectExpr("a", "node AS b")
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    """Each node of the edges, with the smallest node that they connect it to."""
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes))
+def smallest_connected(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each position's smallest connected one, given those known so far in ``root`` and further edges."""
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of the edges, with the smallest node that they connect it to."""
+    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
+    root = smallest_connected(np.arange(len(nodes)), a, b)
     return pa.record_batch({"node": nodes, "star": nodes.take(root)})
 
 

@@ -1,11 +1,15 @@
 """Businesses among their neighbours: competitors and commercial districts."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.components import connected_components, with_component
+from rollbook.functions.geo import cell_index, cell_span, chord_m, degrees, on_sphere
+from rollbook.operators.components import connected_components, smallest_connected, with_component
 from rollbook.operators.joins import join_lookup
 from rollbook.operators.proximity import (
     CELL,
@@ -16,12 +20,19 @@ from rollbook.operators.proximity import (
     sites_within,
 )
 from rollbook.operators.snapshots import latest_per_year
-from rollbook.workspace import checkpoint
+from rollbook.workspace import checkpoint, checkpoint_measured
 
 # A cell of the district grid with more sites than this is packed.
 _PACKED_SITES = 24
 _BORDER = "border"
 
+# An area is a square of this many cells a side. It is crowded if a cell in or near it has more businesses than this.
+AREA_CELLS = 32
+CROWDED_CELL = 256
+BUSINESSES_PER_TASK = 100_000
+_AREA = ["year", "area_y", "area_x"]
+_PROBES_AT_A_TIME = 1024
+
 
 def competitors(establishments: DataFrame, radius_m: float = 1000) -> DataFrame:
     """For each business and year, the others of its activity within the radius, and the nearest."""
@@ -114,6 +125,106 @@ def _link_cells(sites: DataFrame, radius_m: float, cell_m: float) -> tuple[DataF
     return links, components
 
 
+def _survey_crowds(
+    businesses: DataFrame, radius_m: float, cell_m: float, min_neighbours: int
+) -> tuple[DataFrame, DataFrame]:
+    """The core cells that each business reaches, as ``node``, and edges that connect those of a district.
+
+    The search goes cell by cell, so no task holds a whole crowd. A full cell holds only cores.
+    """
+    sites = checkpoint(distinct_sites(businesses, ["year"]))
+    sites = in_own_cell(sites, cell_m).withColumn("cell", _cell_label())
+    border = F.concat_ws("/", F.lit(_BORDER), "cell", "site")
+    sites = checkpoint(
+        _mark_cores(sites, radius_m, min_neighbours).withColumn(
+            "node", F.when(F.col("is_core"), F.col("cell")).otherwise(border)
+        )
+    )
+    links, components = _link_cells(sites, radius_m, cell_m)
+    reached = links.where(F.col("a").startswith(_BORDER)).toDF("node", "reached")
+    placed = join_lookup(sites.select("year", "point", "is_core", "node"), reached, "node", "left", stored=True)
+    placed = placed.selectExpr("year", "point", "is_core", "if(is_core, node, reached) AS node")
+    return join_lookup(businesses, placed, ["year", "point"], stored=True), components.toDF("a", "b")
+
+
+def _in_areas_around(rows: DataFrame, margin_m: float, area_m: float) -> DataFrame:
+    """Repeat each row for every area within the margin. One ``is_own``, and a row in several ``is_shared``."""
+    spans = {axis: cell_span("point", axis, margin_m, area_m) for axis in ("lat", "lon")}
+    own = {axis: cell_index(F.col("point")[axis], area_m) for axis in spans}
+    return (
+        rows.withColumn("is_shared", F.size(spans["lat"]) * F.size(spans["lon"]) > 1)
+        .withColumn("area_y", F.explode(spans["lat"]))
+        .withColumn("area_x", F.explode(spans["lon"]))
+        .withColumn("is_own", (F.col("area_y") == own["lat"]) & (F.col("area_x") == own["lon"]))
+    )
+
+
+def _neighbours(visits: pa.Table, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of every two visits of one area that are within reach, a bounded number at a time."""
+    area = np.unique(np.stack([visits[name] for name in _AREA]), axis=1, return_inverse=True)[1].ravel()
+    row, column, west, east = (visits[name].to_numpy() for name in (*CELL, "west", "east"))
+    points = [visits[axis].to_numpy() for axis in "xyz"]
+    height, width = np.ptp(row) + 3, east.max() - west.min() + 1
+    line = (area * height + row) * width
+    order = np.argsort(line + column)
+    cells = (line + column)[order]
+    for probes in np.array_split(order, math.ceil(len(order) / _PROBES_AT_A_TIME)):
+        # The radius is shorter than two cells.
+        for step in range(-2, 3):
+            start = np.searchsorted(cells, line[probes] + step * width + west[probes])
+            count = np.searchsorted(cells, line[probes] + step * width + east[probes], "right") - start
+            a = np.repeat(probes, count)
+            b = order[np.arange(len(a)) + np.repeat(start + count - count.cumsum(), count)]
+            near = sum((axis[a] - axis[b]) ** 2 for axis in points) <= reach**2
+            yield a[near], b[near]
+
+
+def _cluster_visits(visits: pa.Table, reach: float, min_neighbours: int) -> pa.Table:
+    """Each visit once per cluster of cores that it reaches, with a cell of that as ``node``, or else with null."""
+    n = len(visits)
+    in_reach, root, borders = np.zeros(n, dtype=np.int64), np.arange(n), []
+    for a, _ in _neighbours(visits, reach):
+        np.add.at(in_reach, a, 1)
+    is_core = in_reach >= min_neighbours
+    for a, b in _neighbours(visits, reach):
+        inner, outer = is_core[a] & is_core[b] & (a < b), ~is_core[a] & is_core[b]
+        root = smallest_connected(root, a[inner], b[inner])
+        borders.append(np.stack([a[outer], b[outer]]))
+    a, b = np.hstack(borders)
+    border, cluster = np.divmod(np.unique(a * n + root[b]), n)
+    others = np.setdiff1d(np.arange(n), border)
+    at = np.concatenate([border, others])
+    is_alone = np.concatenate([np.zeros(len(border), dtype=bool), ~is_core[others]])
+    nodes = visits["cell"].take(pa.array(np.concatenate([cluster, root[others]]), mask=is_alone))
+    return visits.take(at).append_column("is_core", pa.array(is_core[at])).append_column("node", nodes)
+
+
+def _survey_areas(
+    visits: DataFrame, n_tasks: int, radius_m: float, cell_m: float, min_neighbours: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`_survey_crowds`, for areas that one task can hold. Only cores that areas share give edges."""
+    reach, columns = chord_m(radius_m), cell_span("point", "lon", radius_m, cell_m)
+    # What follows from the point is added after the shuffle, which so stays narrow.
+    visits = in_own_cell(visits.repartition(n_tasks, *_AREA), cell_m).select(
+        *(*_AREA, *CELL, "id", "is_own", "is_shared", *on_sphere("point")),
+        *(_cell_label().alias("cell"), F.array_min(columns).alias("west"), F.array_max(columns).alias("east")),
+    )
+    schema = visits.select("year", "id", "is_own", "is_shared", "cell").schema.toNullable()
+    schema = schema.add("is_core", "boolean").add("node", "string")
+
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if len(batch)]:
+            found = _cluster_visits(pa.Table.from_batches(held), reach, min_neighbours)
+            yield from found.select(schema.names).to_batches()
+
+    surveyed = checkpoint(
+        visits.mapInArrow(cluster, schema)
+        .where("is_own OR is_core")
+        .selectExpr("year", "id", "is_own", "is_core", "node", "if(is_core AND is_shared, cell, NULL) AS cell")
+    )
+    return surveyed, surveyed.where("node != cell").selectExpr("node AS a", "cell AS b").distinct()
+
+
 def districts(
     establishments: DataFrame, radius_m: float = 150, min_neighbours: int = 5
 ) -> DataFrame:
@@ -123,28 +234,40 @@ def districts(
     a district, named by its smallest core id. Any other business takes the smallest district among
     the cores in its reach.
 
-    A cell's diagonal is shorter than the radius. So a full cell holds only cores, with no search,
-    and the cores of one cell always share a district: they are one ``node`` of the graph.
+    A cell's diagonal is shorter than the radius, so the cores of one cell always share a district:
+    they are one ``node`` of the graph. Businesses are shuffled to their area and to those within twice
+    the radius, which is enough to tell whether an area's own businesses and their neighbours are cores.
+    Each area is clustered where it lies, unless it is crowded, and shared cores join the clusters.
     """
     cell_m = 0.999 * radius_m / math.sqrt(2)
-    businesses = checkpoint(latest_per_year(establishments, "point", required=["point"]))
-    sites = checkpoint(distinct_sites(businesses, ["year"]))
-    sites = in_own_cell(sites, cell_m).withColumn("cell", _cell_label())
-    border = F.concat_ws("/", F.lit(_BORDER), "cell", "site")
-    sites = checkpoint(
-        _mark_cores(sites, radius_m, min_neighbours).withColumn(
-            "node", F.when(F.col("is_core"), F.col("cell")).otherwise(border)
-        )
+    area_m, member = AREA_CELLS * cell_m, ["year", "id", "is_core", "node"]
+    businesses, n_businesses = checkpoint_measured(latest_per_year(establishments, "point", required=["point"]))
+    visits = _in_areas_around(businesses, 2 * radius_m, area_m)
+    cells = in_own_cell(businesses, cell_m).groupBy("year", *CELL).count().where(F.col("count") > CROWDED_CELL)
+    corner = F.struct(*((F.col(name) * degrees(cell_m)).alias(axis) for name, axis in zip(CELL, ("lat", "lon"))))
+    crowded, n_crowded = checkpoint_measured(
+        _in_areas_around(cells.withColumn("point", corner), 3 * radius_m, area_m).select(_AREA).distinct()
     )
-    links, components = _link_cells(sites, radius_m, cell_m)
-    core_cells = sites.where("is_core").groupBy(F.col("node").alias("b")).agg(F.min("site").alias("site"))
-    core_cells = with_component(core_cells, "b", components, "component")
-    names = core_cells.groupBy("component").agg(F.min("site").alias("district_id"))
-    assigned = (
-        links.join(join_lookup(core_cells, names, "component"), "b")
-        .groupBy(F.col("a").alias("node"))
+
+    ordinary = join_lookup(visits, crowded, _AREA, "left_anti", stored=True) if n_crowded else visits
+    n_cores = establishments.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_businesses / BUSINESSES_PER_TASK))
+    members, links = _survey_areas(ordinary, n_tasks, radius_m, cell_m, min_neighbours)
+    members = members.where("is_own").select(member)
+    if n_crowded:
+        in_crowds = join_lookup(visits, crowded, _AREA, "left_semi", stored=True)
+        in_crowds = checkpoint(in_crowds.groupBy("year", "id", "point").agg(F.max("is_own").alias("is_own")))
+        more_members, more_links = _survey_crowds(in_crowds, radius_m, cell_m, min_neighbours)
+        members, links = members.union(more_members.where("is_own").select(member)), links.union(more_links)
+
+    placed = members.where("node IS NOT NULL")
+    nodes = checkpoint(placed.groupBy("node").agg(F.expr("min(if(is_core, id, NULL)) AS first_core")))
+    nodes = with_component(nodes, "node", connected_components(links), "component", stored=True)
+    names = nodes.groupBy("component").agg(F.min("first_core").alias("district_id"))
+    named = join_lookup(nodes, names, "component").select("node", "district_id")
+    return (
+        join_lookup(placed, named, "node", stored=True)
+        .unionByName(members.where("node IS NULL"), allowMissingColumns=True)
+        .groupBy("year", "id", "is_core")
         .agg(F.min("district_id").alias("district_id"))
     )
-    placed = join_lookup(sites.select("year", "point", "is_core", "node"), assigned, "node", "left", stored=True)
-    members = join_lookup(businesses, placed.drop("node"), ["year", "point"], stored=True)
-    return members.select("year", "id", "is_core", "district_id")

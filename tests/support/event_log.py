@@ -1,13 +1,13 @@
-"""The plans that a session has executed, read from Spark's event log."""
+"""The plans that a session has executed and what they shuffled, read from Spark's event log."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from pyspark import SparkContext
 
 _UNNEEDED_EVENTS = [
-    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "JobStart")),
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
 
@@ -40,3 +40,16 @@ class EventLog:
         self._position += sum(map(len, lines))
         started = (json.loads(line) for line in lines if b"SQLExecutionStart" in line[:100])
         return [list(_operators(event["sparkPlanInfo"])) for event in started]
+
+    def rows_shuffled(self, work: Callable[[], object]) -> int:
+        """The rows that all stages of ``work`` write to shuffles."""
+        bus, path = SparkContext.getOrCreate()._jsc.sc().listenerBus(), next(self._folder.glob("local-*"))
+        bus.waitUntilEmpty()
+        start = path.stat().st_size
+        work()
+        bus.waitUntilEmpty()
+        with path.open("rb") as log:
+            log.seek(start)
+            stages = [json.loads(line)["Stage Info"] for line in log if b"StageCompleted" in line[:100]]
+        metrics = (metric for stage in stages for metric in stage["Accumulables"])
+        return sum(metric["Value"] for metric in metrics if metric["Name"].endswith("shuffle.write.recordsWritten"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.cli import find_jobs
 from rollbook.functions.geo import degrees
 from rollbook.jobs.sql import definitions
+from rollbook.operators import joins, neighbourhoods
 from rollbook.operators.neighbourhoods import districts
 from rollbook.operators.proximity import nearest_site, sites_within
 from rollbook.operators.similarity import similar_neighbours
@@ -107,3 +108,25 @@ def test_packed_cells_join_through_any_of_their_sites(spark):
     rows = strip("a", 5, 2.4) + strip("b", 315, -2.4) + strip("c", 470, 1)
     found = districts(stored_rows(spark, rows)).select("id", "district_id")
     assert_same_rows(found, [(row["id"], "c00" if row["id"] > "c" else "a00") for row in rows])
+
+
+def scattered_shops(size, side):
+    """Businesses made up for the tests, spread at random over a square of that many degrees."""
+    pick = random.Random(7)
+    points = ((32.5 + pick.uniform(0, side), -117 + pick.uniform(0, side)) for _ in range(size))
+    return [{"id": str(n), "latitud": f"{lat:.6f}", "longitud": f"{lon:.6f}"} for n, (lat, lon) in enumerate(points)]
+
+
+def test_districts_shuffle_each_business_only_a_few_times(spark, event_log, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    shops = stored_rows(spark, scattered_shops(3000, 0.05))
+    assert event_log.rows_shuffled(lambda: districts(shops).collect()) < 10 * 3000
+
+
+def test_districts_reach_across_ordinary_and_crowded_areas(spark, tmp_path, small_dir, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "AREA_CELLS", 4)
+    monkeypatch.setattr(neighbourhoods, "CROWDED_CELL", 4)
+    rows = [LINEAGE | shop for shop in scattered_shops(1500, 0.045)]
+    rows += [row | {"id": f"{n}-{row['id']}"} for row in rows[:4] for n in range(4)]
+    folder, name = odd_tables.write(tmp_path, {"establishments": rows}, like=small_dir), "commercial_districts"
+    assert_same_rows(find_jobs()[name](spark, folder), run_sql(definitions()[name], folder))
