@@ -21,6 +21,9 @@ _MAX_HOT_KEYS = 10_000
 # What a row takes in a join's hash table besides its values, and what any one value takes at least.
 _ROW_BYTES, _VALUE_BYTES = 64, 8
 
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast.
+FILTER_WORDS = 2**19
+
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     match kind:
@@ -96,3 +99,38 @@ def join_lookup(
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
     return join_salted(rows if stored else checkpoint(rows), lookup, keys, how)
+
+
+def possibly_among(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
+    """The ``rows`` whose 64-bit ``key_hash`` is in the one column of ``hashes``, and some others, without a shuffle.
+
+    This is a Bloom filter. It never loses a row, but lets more of the others through as it fills:
+    about one in ten at six million hashes.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, F.lit(FILTER_WORDS))
+
+    def bits(value: Column) -> Column:
+        first, second, third = (
+            F.call_function("shiftleft", F.expr("1L"), F.shiftright(value, at).bitwiseAND(63).cast("int"))
+            for at in (40, 46, 52)
+        )
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    wanted = F.col("hash")
+    words = hashes.toDF("hash").groupBy(word(wanted).alias("_word")).agg(F.bit_or(bits(wanted)).alias("_bits"))
+    passes = (word(key_hash) == F.col("_word")) & (bits(key_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(checkpoint(words)), passes, "left_semi")
+
+
+def join_selective(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_lookup` for ``rows`` that mostly have no partner. Few of those are stored or shuffled."""
+    keys = list(keys)
+    lookup, small = measured(lookup)
+    if small:
+        return rows.join(F.broadcast(lookup), keys)
+    # Equal values of different types have different hashes.
+    if rows.select(keys).dtypes == lookup.select(keys).dtypes:
+        rows = possibly_among(rows, F.xxhash64(*keys), lookup.select(F.xxhash64(*keys)))
+    return join_salted(checkpoint(rows), lookup, keys)

@@ -3,11 +3,12 @@
 Rows with the same id form a *record*; a row without an id forms one with its exact copies. Two
 records are the same business if the evidence on which they agree, in any two snapshots, weighs
 enough. Records are never compared in pairs for that. Every smallest sufficient combination of
-evidence is a match key, and records that share a key are linked through it.
+evidence is a match key, and records that share a key are linked through it. Each key includes one of
+a few *blocks* of evidence, and is made only for the records that share that block with another.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from rollbook.functions.expressions import column_array
 from rollbook.functions.geo import cell_index, degrees
 from rollbook.functions.text import folded, without_accents
 from rollbook.operators.components import connected_components, shared_key_links, with_component
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, possibly_among
 from rollbook.operators.proximity import sites_within
 from rollbook.operators.similarity import similar_neighbours
 from rollbook.operators.snapshots import read_fields
@@ -36,6 +37,9 @@ WEIGHTS = {
 }
 MATCH_WEIGHT = 10
 
+# Whatever weighs enough for a match includes all of one of these.
+BLOCKS = (("clee",), ("point",), ("name", "address"))
+
 # A similar name a few metres away stands in for an equal name and point, and weighs less.
 LOOK_ALIKE_WEIGHT = 5
 LOOK_ALIKE_RADIUS_M = 30
@@ -72,17 +76,42 @@ def sufficient_evidence(weights: Mapping[str, int], needed: int) -> list[tuple[s
     return found
 
 
-def _match_keys(weights: Mapping[str, int], needed: int) -> Column:
-    """One row per sufficient combination: a digest of its values, or null if one is missing."""
-    keys = (
-        f"unhex(md5(concat('{number}', "
-        + ", ".join(f"chr(0), CAST({name} AS string)" for name in names)
-        + ")))"
-        for number, names in enumerate(sufficient_evidence(weights, needed))
-    )
+def block_of(names: Sequence[str], blocks: Sequence[Sequence[str]]) -> int:
+    """The number of the first block that a combination of evidence includes. It is an error if there is none."""
+    return [set(block) <= set(names) for block in blocks].index(True)
+
+
+def _match_keys(weights: Mapping[str, int], needed: int, blocks: Sequence[Sequence[str]] = ()) -> Column:
+    """One row per sufficient combination: a digest of its values, or null if one is missing.
+
+    With ``blocks``, it is also null for the combinations of any other than the row's ``block``.
+    """
+
+    def key(number: int, names: tuple[str, ...]) -> str:
+        parts = ", ".join(f"chr(0), CAST({name} AS string)" for name in names)
+        digest = f"unhex(md5(concat('{number}', {parts})))"
+        return f"if(block = {block_of(names, blocks)}, {digest}, NULL)" if blocks else digest
+
+    keys = (key(number, names) for number, names in enumerate(sufficient_evidence(weights, needed)))
     return F.expr(f"explode(array({', '.join(keys)})) AS key")
 
 
+def _possibly_shared(rows: DataFrame, value_hash: Column) -> DataFrame:
+    """The rows whose value another ``node`` has too, and a few others. The rest could link only to themselves."""
+    holders = rows.groupBy(value_hash).agg(F.expr("min(node) != max(node) AS is_shared"))
+    return possibly_among(rows, value_hash, holders.where("is_shared").drop("is_shared"))
+
+
+def _in_shared_blocks(evidence: DataFrame) -> DataFrame:
+    """Repeat each row for every ``block`` whose values another record may have too."""
+    hashes = (
+        f"if({' OR '.join(f'{name} IS NULL' for name in block)}, NULL, xxhash64({number}, {', '.join(block)}))"
+        for number, block in enumerate(BLOCKS)
+    )
+    blocked = evidence.selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (block, block_hash)")
+    return _possibly_shared(blocked.where("block_hash IS NOT NULL"), F.col("block_hash"))
+
+
 def record_key() -> Column:
     """The record that a stored row belongs to: its id, or else a digest of its values."""
     digest = F.md5(F.to_json(column_array(SOURCE_COLUMNS)))
@@ -128,13 +157,16 @@ def _look_alike_links(evidence: DataFrame) -> DataFrame:
     located = evidence.where("point IS NOT NULL AND length(name) >= 3").withColumn("spot", _spot())
     pairs = similar_neighbours(located.select("spot.*"), [], 2 * LOOK_ALIKE_RADIUS_M, LOOK_ALIKE_SIMILARITY)
     alike = checkpoint(pairs.selectExpr("stack(2, a, b.name, b, a.name) AS (spot, sought)").distinct())
-    scattered = located.groupBy("spot").agg(F.expr("min(point) != max(point) AS varies")).where("varies")
+    varies = F.expr("min(point.lat) != max(point.lat) OR min(point.lon) != max(point.lon) AS varies")
+    spot_hash = F.xxhash64("spot")
+    scattered = located.groupBy(spot_hash).agg(varies).where("varies").drop("varies")
+    # Any other spot is a single point with no similar one in reach, so it gives no edge if it slips through.
+    linkable = possibly_among(located, spot_hash, alike.select(spot_hash).union(scattered))
     others = {name: weight for name, weight in WEIGHTS.items() if name not in ("point", "name")}
+    keyed = linkable.select("spot", "point", "name", "node", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
     # Records with the same point, name and key match exactly, so one of them speaks for all.
     sites = checkpoint(
-        join_lookup(located, alike.select("spot").union(scattered.select("spot")), "spot", "left_semi", stored=True)
-        .select("spot", "point", "name", "node", _match_keys(others, MATCH_WEIGHT - LOOK_ALIKE_WEIGHT))
-        .where("key IS NOT NULL")
+        _possibly_shared(keyed.where("key IS NOT NULL"), F.xxhash64("key"))
         .groupBy("spot", "point", "name", F.hex("key").alias("key"))
         .agg(F.min("node").alias("site"), F.count("*").alias("weight"))
     )
@@ -158,7 +190,8 @@ def match_links(seen: DataFrame) -> DataFrame:
             "registered",
         ).distinct()
     )
-    keyed = checkpoint(evidence.select("node", _match_keys(WEIGHTS, MATCH_WEIGHT)).dropna())
+    keys = _in_shared_blocks(evidence).select("node", _match_keys(WEIGHTS, MATCH_WEIGHT, BLOCKS))
+    keyed = checkpoint(keys.dropna().distinct())
     return shared_key_links(keyed, stored=True).unionByName(_look_alike_links(evidence))
 
 
@@ -168,16 +201,16 @@ def resolve(establishments: DataFrame) -> tuple[DataFrame, DataFrame]:
     A master is named by its smallest record. Each of its values is the newest that is not null.
     """
     seen = checkpoint(observations(establishments))
-    assigned = with_component(seen, "record", connected_components(match_links(seen)), "master_id")
+    assigned = with_component(seen, "record", connected_components(match_links(seen)), "master_id", stored=True)
     newest = (
         F.max(F.when(F.isnotnull(name), F.struct("seen", name)))[name].alias(name)
         for name in _SURVIVING
     )
-    has_id = F.when(~F.col("record").startswith(_NO_ID_PREFIX), F.col("record"))
+    assignments = checkpoint(assigned.select("record", "master_id").distinct())
+    ids = assignments.groupBy("master_id").agg(F.count_if(~F.col("record").startswith(_NO_ID_PREFIX)).alias("n_ids"))
     masters = (
         assigned.groupBy("master_id")
         .agg(
-            F.countDistinct(has_id).alias("n_ids"),
             F.sum("n_rows").alias("n_rows"),
             F.min("first_year").alias("first_year"),
             F.max("seen.year").alias("last_year"),
@@ -186,4 +219,4 @@ def resolve(establishments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumns({"latitude": F.col("point.lat"), "longitude": F.col("point.lon")})
         .drop("point")
     )
-    return masters, assigned.select("record", "master_id").distinct()
+    return ids.join(masters, "master_id"), assignments

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import computed_once
 from rollbook.functions.geo import arc_m, cell_index, cell_span, chord_m, on_sphere
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, join_selective
 from rollbook.workspace import checkpoint_measured
 
 CELL = ["cell_y", "cell_x"]
@@ -65,7 +65,7 @@ def _search_cells(probes: DataFrame, sites: DataFrame, keys: list[str], reach: f
     near = F.expr(f"filter(residents, s -> {chord} <= {reach!r}D) AS near")
     ranked = f"struct(rint({chord} * {_STEPS_PER_METRE}), s.site AS site, {chord} AS chord)"
     return (
-        join_lookup(probes, sites.groupBy(keys).agg(residents), keys)
+        join_selective(probes, sites.groupBy(keys).agg(residents), keys)
         .select(*keys, "probe", "x", "y", "z", computed_once(near))
         .where("size(near) > 0")
         .selectExpr(

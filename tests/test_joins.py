@@ -73,3 +73,17 @@ def test_nested_values_count_towards_the_broadcast_limit(spark, many_partitions,
 )
 def test_jobs_give_the_same_results_when_nothing_can_be_broadcast(spark, odd_dir, salted_joins, name):
     assert_same_rows(find_jobs()[name](spark, odd_dir), run_sql(definitions()[name], odd_dir))
+
+
+@pytest.mark.parametrize(("words", "most"), [(joins.FILTER_WORDS, 1010), (1, 10_000)])
+def test_bloom_filter_loses_no_row_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    wanted = spark.range(0, 10_000, 10).select(F.xxhash64("id"))
+    kept = [row.id for row in joins.possibly_among(spark.range(10_000), F.xxhash64("id"), wanted).collect()]
+    assert set(kept) >= set(range(0, 10_000, 10)) and len(kept) <= most
+
+
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_selective_join_equals_a_plain_one(rows, lookup, salted_joins, kind):
+    lookup = lookup.withColumn("key", F.col("key").cast(kind))
+    assert_same_rows(joins.join_selective(rows, lookup, ["key"]), rows.join(lookup, "key"))

@@ -109,3 +109,18 @@ def test_reissued_ids_are_found_with_their_second_key_held_out(spark, sample_dir
     found = [master[key] == master[first] for key, first in identities.items() if key != first]
     assert len(found) >= 50 and sum(found) >= 0.85 * len(found)
     assert len({master[key] for key in identities}) >= 0.9 * len(set(identities.values()))
+
+
+def unrelated_shops(size):
+    """Businesses made up for the tests, each with every kind of evidence, and no two alike."""
+    return [
+        SHOP
+        | {"id": str(n), "clee": f"K{n}", "nom_estab": f"TIENDA {n}", "numero_ext": str(n), "fecha_alta": "2015-01"}
+        | {"telefono": f"555555{n:04}", "latitud": f"{15 + n / 100:.2f}"}
+        for n in range(size)
+    ]
+
+
+def test_records_that_share_nothing_shuffle_no_match_keys(spark, event_log):
+    seen = mastering.observations(stored_rows(spark, unrelated_shops(1000)))
+    assert event_log.rows_shuffled(lambda: mastering.match_links(seen).collect()) < 16 * 1000
