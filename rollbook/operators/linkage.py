@@ -1,10 +1,12 @@
 """Find the stored business behind each record of a list that has no usable ids.
 
-Every combination of evidence that weighs enough is a lookup key, and the registry answers each key with
-the business that had it last. All that a record shares with a stored row is one such key, so the heaviest
-key that is answered names the best business of all, without pairs, however common a name or a point is.
-It is taken if that key weighs enough for a match. Less will do if the business agrees on all that the
-record says, and no other ever had one of the record's minimal keys, those that have no part to spare.
+The business that agrees with a record on the heaviest evidence is taken if that weighs enough for a match.
+Such evidence always includes one of a few *blocks*, so a record is compared with the stored rows that share
+a block with it. In a crowded block there are no pairs, however common a name or a point is: every
+combination of evidence is a lookup key, and the registry answers each key with the business that had it last.
+
+Less weight will do if the business agrees on all that the record says, and no other ever had one of the
+record's minimal keys, those that have no part to spare. Such sparse records also go by keys.
 """
 
 from collections.abc import Sequence
@@ -16,15 +18,23 @@ from pyspark.sql import functions as F
 from rollbook.functions import fields
 from rollbook.functions.expressions import computed_once
 from rollbook.functions.text import without_accents
-from rollbook.operators.joins import join_lookup
-from rollbook.operators.mastering import street_address, sufficient_evidence
+from rollbook.operators.joins import join_lookup, possibly_among
+from rollbook.operators.mastering import block_of, street_address, sufficient_evidence
 from rollbook.schema import SOURCE_COLUMNS
+from rollbook.workspace import checkpoint, checkpoint_measured
 
 # What agreement on each kind of evidence weighs, what makes a lookup key, and what makes a match.
 WEIGHTS = {"point": 4, "name": 3, "address": 3, "activity": 2, "contact": 2, "registered": 2}
 KEY_WEIGHT = 4
 MATCH_WEIGHT = 8
 
+# Whatever weighs enough for a match includes all of one of these. A block with more stored rows is crowded.
+BLOCKS = (("point",), ("name", "address"), ("activity", "contact", "registered"))
+CROWD = 32
+
+# Stands for the block of the keys that weigh too little for a match.
+_LIGHT = -1
+
 
 def _evidence() -> Column:
     """A hash of each kind of evidence, or null where the record lacks it. Ids and second keys play no part."""
@@ -42,30 +52,63 @@ def _evidence() -> Column:
     return F.struct(*hashes)
 
 
-def _with_lookup_keys(rows: DataFrame) -> DataFrame:
-    """One row per key of a row's ``evidence``, which gives way to ``key``, ``weight`` and ``is_minimal``."""
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``block`` that its ``evidence`` has in full, with the ``block_hash`` of the values."""
+
+    def hashed(number: int, block: tuple[str, ...]) -> str:
+        parts = [f"evidence.{name}" for name in block]
+        return f"if({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({number}, {', '.join(parts)}))"
+
+    hashes = ", ".join(hashed(number, block) for number, block in enumerate(BLOCKS))
+    return rows.selectExpr("*", f"posexplode(array({hashes})) AS (block, block_hash)").where("block_hash IS NOT NULL")
+
+
+def _with_combinations(rows: DataFrame, light: bool) -> DataFrame:
+    """Repeat each row for every light combination of its ``evidence``, or else every heavy one of its ``block``.
+
+    Adds which evidence the combination ``uses``, its ``weight`` and whether it ``is_minimal``.
+    """
     minimal = sufficient_evidence(WEIGHTS, KEY_WEIGHT)
 
     def entry(names: tuple[str, ...], weight: int) -> str:
         uses = ", ".join(f"{name in names} AS {name}" for name in WEIGHTS)
-        return f"struct(struct({uses}) AS uses, {weight} AS weight, {names in minimal} AS is_minimal)"
+        block = _LIGHT if light else block_of(names, BLOCKS)
+        return f"struct(struct({uses}) AS uses, {weight} AS weight, {names in minimal} AS is_minimal, {block} AS owner)"
 
     entries = (
         entry(names, weight)
         for size in range(1, len(WEIGHTS) + 1)
         for names in combinations(WEIGHTS, size)
-        if (weight := sum(WEIGHTS[name] for name in names)) >= KEY_WEIGHT
+        if (weight := sum(WEIGHTS[name] for name in names)) >= KEY_WEIGHT and (weight < MATCH_WEIGHT) == light
     )
-    # A missing part makes the key null. Keys alone decide a match, and 64 bits would collide in a large registry.
-    parts = ", '/', ".join(f"if(uses.{name}, CAST(evidence.{name} AS string), '')" for name in WEIGHTS)
     return (
         rows.selectExpr("*", f"inline(array({', '.join(entries)}))")
-        .select("*", computed_once(F.expr(f"unhex(md5(concat({parts})))").alias("key")))
-        .where("key IS NOT NULL")
-        .drop("evidence", "uses")
+        .where(F.col("owner") == (_LIGHT if light else F.col("block")))
+        .where(" AND ".join(f"(NOT uses.{name} OR evidence.{name} IS NOT NULL)" for name in WEIGHTS))
+        .drop("owner", "block", "block_hash")
     )
 
 
+def _look_up(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each asked combination the ``year`` and ``id`` that had it last, and whether that id ``is_only``."""
+    key_hash = F.expr(f"xxhash64({', '.join(f'if(uses.{name}, evidence.{name}, 0L)' for name in WEIGHTS)})")
+    # Keys alone decide a match, and 64 bits would collide in a large registry.
+    parts = ", '/', ".join(f"if(uses.{name}, CAST(evidence.{name} AS string), '')" for name in WEIGHTS)
+    key = F.expr(f"unhex(md5(concat({parts}))) AS key")
+    answers = (
+        possibly_among(stored, key_hash, asked.select(key_hash))
+        .groupBy(key)
+        .agg(F.max(F.struct("year", "id")).alias("business"), F.expr("min(id) = max(id) AS is_only"))
+        .select("key", "business.*", "is_only")
+    )
+    return join_lookup(asked.select("record", "own_weight", "weight", "is_minimal", key), answers, "key")
+
+
+def _weight_where(condition: str) -> Column:
+    """The weight of the kinds of evidence for which a condition on ``{name}`` holds."""
+    return F.expr(" + ".join(f"if({condition.format(name=name)}, {weight}, 0)" for name, weight in WEIGHTS.items()))
+
+
 def match_to_registry(records: DataFrame, record_key: Sequence[str], establishments: DataFrame) -> DataFrame:
     """``(record_key, matched_id, confidence)`` for each record that describes a stored business.
 
@@ -73,29 +116,41 @@ def match_to_registry(records: DataFrame, record_key: Sequence[str], establishme
     evidence, by weight, on which the business agrees. Of equal candidates the last one listed wins.
     """
     absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS if name not in records.columns}
-    own_weight = " + ".join(f"if(evidence.{name} IS NULL, 0, {weight})" for name, weight in WEIGHTS.items())
-    asked = (
+    listed = checkpoint(
         records.withColumns(absent)
         .select(F.struct(*record_key).alias("record"), computed_once(_evidence().alias("evidence")))
-        .withColumn("own_weight", F.expr(own_weight))
-        .transform(_with_lookup_keys)
-        # Light keys matter only to a record that says too little for a match by weight.
-        .where((F.col("weight") >= MATCH_WEIGHT) | (F.col("own_weight") < MATCH_WEIGHT))
+        .withColumn("own_weight", _weight_where("evidence.{name} IS NOT NULL"))
     )
-    answers = (
+    stored = checkpoint(
         establishments.where("id IS NOT NULL")
         .groupBy("id", _evidence().alias("evidence"))
         .agg(F.max(fields.year()).alias("year"))
-        .transform(_with_lookup_keys)
-        .groupBy("key")
-        .agg(F.max(F.struct("year", "id")).alias("business"), F.expr("min(id) = max(id) AS is_only"))
+    )
+    # Light keys matter only to a record that says too little for a match by weight.
+    is_sparse = F.col("own_weight") < MATCH_WEIGHT
+    by_key = [_with_combinations(rows, light=True) for rows in (listed.where(is_sparse), stored)]
+    by_block = [_in_blocks(rows) for rows in (listed.where(~is_sparse), stored)]
+    crowds, n_crowds = checkpoint_measured(
+        _in_blocks(stored).groupBy("block_hash").count().where(F.col("count") > CROWD).drop("count")
+    )
+    if n_crowds:
+        crowded = (join_lookup(rows, crowds, "block_hash", "left_semi", stored=True) for rows in by_block)
+        by_key = [keys.unionByName(_with_combinations(rows, light=False)) for keys, rows in zip(by_key, crowded)]
+        by_block = [join_lookup(rows, crowds, "block_hash", "left_anti", stored=True) for rows in by_block]
+
+    visitors, residents = by_block
+    # The planner does not see how much the rows have multiplied, and might broadcast them.
+    compared = (
+        visitors.join(residents.selectExpr("block_hash", "year", "id", "evidence AS known").hint("merge"), "block_hash")
+        .select("record", "own_weight", "year", "id", _weight_where("evidence.{name} = known.{name}").alias("weight"))
+        .where(F.col("weight") >= MATCH_WEIGHT)
     )
     confidence = (F.col("weight") / F.col("own_weight")).alias("confidence")
     return (
-        join_lookup(asked, answers, "key")
+        compared.unionByName(_look_up(*by_key), allowMissingColumns=True)
         .groupBy("record")
         .agg(
-            F.max(F.struct("weight", "business.year", "business.id", confidence)).alias("best"),
+            F.max(F.struct("weight", "year", "id", confidence)).alias("best"),
             F.expr("bool_or(is_minimal AND is_only) AS is_only"),
         )
         .where((F.col("best.weight") >= MATCH_WEIGHT) | (F.col("is_only") & (F.col("best.confidence") == 1)))

@@ -1,9 +1,12 @@
+import random
+
 from rollbook.jobs import matching
+from rollbook.operators import linkage
 from rollbook.operators.linkage import match_to_registry
 from tests.support import plain_ingest
 from tests.support.builders import stored_rows
 from tests.support.compare import assert_same_rows
-from tests.test_mastering import SHOP
+from tests.test_mastering import SHOP, unrelated_shops
 
 
 def test_a_list_without_ids_is_matched_by_what_it_describes(spark):
@@ -60,3 +63,38 @@ def test_most_staged_records_find_their_own_business(spark, sample_dir):
     assert n_right >= 0.85 * sum(row.is_known for row in found)
     assert n_right >= 0.92 * sum(None not in (row.own_id, row.matched_id) for row in found)
     assert all(0 < row.confidence <= 1 if row.matched_id else row.confidence is None for row in found)
+
+
+def test_matching_shuffles_each_row_only_a_few_times(spark, event_log):
+    registry = stored_rows(spark, unrelated_shops(1000))
+    listed = registry.withColumnRenamed("id", "line")
+    assert event_log.rows_shuffled(lambda: match_to_registry(listed, ["line"], registry).collect()) < 16 * 1000
+
+
+def test_ordinary_and_crowded_blocks_give_the_best_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "CROWD", 6)
+    pick = random.Random(2)
+    # The values are made up for the test, and few, so that blocks of many sizes arise.
+    kinds = {
+        "point": ("latitud", [f"19.{n}1" for n in range(40)]),
+        "name": ("nom_estab", list("ABCDEF")),
+        "address": ("nom_vial", list("GHIJKL")),
+        "activity": ("codigo_act", ["311812", "461110", "466312"]),
+        "contact": ("telefono", [f"555555010{n}" for n in range(3)]),
+        "registered": ("fecha_alta", [f"2015-0{n}" for n in (1, 2, 3)]),
+    }
+
+    def shop():
+        return SHOP | {name: pick.choice(values) if pick.random() < 0.85 else None for name, values in kinds.values()}
+
+    def agreement(a, b):
+        return sum(linkage.WEIGHTS[kind] for kind, (name, _) in kinds.items() if a[name] and a[name] == b[name])
+
+    stored = [shop() | {"id": str(n)} for n in range(300)]
+    listed = [one | {"www": str(n)} for n in range(200) if agreement(one := shop(), one) >= linkage.MATCH_WEIGHT]
+    expected = []
+    for one in listed:
+        weight, best = max((agreement(one, other), other["id"]) for other in stored)
+        if weight >= linkage.MATCH_WEIGHT:
+            expected.append((one["www"], best, weight / agreement(one, one)))
+    assert_same_rows(match_to_registry(stored_rows(spark, listed), ["www"], stored_rows(spark, stored)), expected)
