@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
@@ -37,7 +37,12 @@ V2_PROMOTIONS = {
 
 _EARLIEST_REGISTRATION = 1900
 
+# One task sorts the rows of a compacted file, so their bytes in memory are bounded as well as their number.
 ROWS_PER_COMPACTED_FILE = 1_000_000
+BYTES_PER_COMPACTED_FILE = 384 * 1024 * 1024
+
+# What a value takes in memory besides its text, on average.
+_VALUE_BYTES = 12
 
 # Rows that are equal in these columns are copies.
 _CONTENT = [name for name in CANONICAL_COLUMNS if name != "extraction_ts"]
@@ -63,25 +68,38 @@ def _merge_floods(rows: DataFrame) -> DataFrame:
     return keyed.join(floods, "listing", "left_anti").drop("listing").unionByName(merged)
 
 
+def _compacted_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """For each period, the ``n_files`` of its table and the number of the ``first_file``; and how many all have."""
+    row_bytes = F.octet_length(F.concat_ws("", *CANONICAL_COLUMNS)) + _VALUE_BYTES * len(CANONICAL_COLUMNS)
+    share = F.greatest(F.count("*") / ROWS_PER_COMPACTED_FILE, F.sum(row_bytes) / BYTES_PER_COMPACTED_FILE)
+    tables = (
+        rows.groupBy("snapshot_period")
+        .agg(share.alias("share"))
+        .groupBy(table_name("snapshot_period").alias("table"))
+        .agg(F.collect_list("snapshot_period").alias("periods"), F.ceil(F.sum("share")).alias("n_files"))
+        .withColumn("first_file", F.sum("n_files").over(Window.orderBy("table")) - F.col("n_files"))
+    )
+    periods = tables.selectExpr("explode(periods) AS snapshot_period", "first_file", "n_files")
+    return checkpoint_measured(periods, F.expr("max(first_file + n_files)"))
+
+
 def compact(establishments: DataFrame) -> DataFrame:
     """Merge rows that differ only in their load time, keeping the last and counting ``n_copies``.
 
     Rows are shuffled once, by their table and a bucket of their hash. Copies meet there, and each
-    bucket then makes one file. The hash leads the sort, but all columns are compared. A flood of copies
-    would swamp its bucket, so it is merged beforehand.
+    bucket has a task of its own, which makes one file. The hash leads the sort, but all columns are
+    compared. A flood of copies would swamp its bucket, so it is merged beforehand.
     """
     copies = "n_copies" if "n_copies" in establishments.columns else "1L AS n_copies"
     rows = _merge_floods(establishments.selectExpr(*CANONICAL_COLUMNS, copies))
-    periods = rows.groupBy("snapshot_period").agg(
-        table_name("snapshot_period").alias("table"), F.ceil(F.count("*") / ROWS_PER_COMPACTED_FILE).alias("n_files")
-    )
+    periods, n_files = _compacted_files(rows)
     bucketed = (
         join_lookup(rows, periods, "snapshot_period", "left", stored=True)
         .withColumn("row_hash", F.expr(f"xxhash64({', '.join(_CONTENT)})"))
-        .withColumn("bucket", F.pmod("row_hash", "n_files"))
-        .repartition("table", "bucket")
+        .withColumn("bucket", F.expr("int(first_file + pmod(row_hash, n_files))"))
+        .repartitionById(max(n_files, 1), "bucket")
     )
-    return _merge_copies(bucketed, "row_hash", "table", "bucket")
+    return _merge_copies(bucketed, "row_hash", "bucket")
 
 
 def repair_codes(establishments: DataFrame, widths: Mapping[str, int] = CODE_WIDTHS) -> DataFrame:

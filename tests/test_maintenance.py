@@ -1,5 +1,7 @@
 """The stores that maintenance jobs write, and what applying a job twice does."""
 
+from collections import Counter
+
 import pytest
 
 from rollbook.jobs import maintenance
@@ -102,3 +104,12 @@ def test_every_row_is_either_published_or_quarantined_as_it_was(spark, odd_dir,
 def test_applying_the_staged_files_again_changes_no_value(spark, odd_dir, tmp_path, job):
     first = job(spark, odd_dir, str(tmp_path)).drop("action").toArrow()
     assert_same_rows(job(spark, odd_dir, str(tmp_path)).drop("action"), first)
+
+
+def test_wide_rows_are_compacted_in_as_many_tasks_as_their_bytes_need(spark, monkeypatch):
+    monkeypatch.setattr(repairs, "BYTES_PER_COMPACTED_FILE", 200_000)
+    rows = [{"id": str(n % 1000), "nom_estab": "x" * 1400} for n in range(2000)]
+    compacted = repairs.compact(stored_rows(spark, rows)).selectExpr("spark_partition_id() AS task", "n_copies")
+    found = compacted.collect()
+    assert [row.n_copies for row in found] == [2] * 1000
+    assert max(Counter(row.task for row in found).values()) < 80
