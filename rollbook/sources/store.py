@@ -10,6 +10,8 @@ any reader sees it whole or not at all. Readers ignore the store's other folders
 """
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +30,31 @@ _MAX_FOLDER_CHARS = 200
 _MAX_ROWS_PER_FILE = 5_000_000
 _PARTITION_FIELDS = [StructField("table_name", StringType()), StructField("load_id", StringType())]
 
+# A task keeps this many files open, and each buffers one small row group, with small pages and dictionaries.
+_OPEN_FILES = 32
+_SMALL_BUFFERS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size": 128 * 1024,
+    "parquet.dictionary.page.size": 512 * 1024,
+}
+
+
+@contextmanager
+def _file_per_table(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write each row straight to its table's file. By default they would first sort all their rows.
+
+    A task that meets more tables than it may open sorts the rest. A session's own choice is kept.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
 
 def _folder_name(table: Column) -> Column:
     unique = F.concat(F.substring(table, 1, _MAX_FOLDER_CHARS), F.md5(table))
@@ -52,14 +79,15 @@ class ParquetStore:
     def _write(self, rows: DataFrame, folder: str, load_id: str) -> int:
         written = Observation()
         place = {"table_name": _folder_name(table_name("snapshot_period", self.dataset)), "load_id": F.lit(load_id)}
-        (
-            rows.selectExpr(*map(quoted, self.schema.names))
-            .withColumns(place)
-            .observe(written, F.count("*").alias("n_rows"))
-            .write.partitionBy(*place)
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-            .parquet(folder, mode="overwrite")
-        )
+        with _file_per_table(rows.sparkSession):
+            (
+                rows.selectExpr(*map(quoted, self.schema.names))
+                .withColumns(place)
+                .observe(written, F.count("*").alias("n_rows"))
+                .write.partitionBy(*place)
+                .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE, **_SMALL_BUFFERS)
+                .parquet(folder, mode="overwrite")
+            )
         return written.get.get("n_rows", 0)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:

@@ -97,3 +97,33 @@ def test_cluster_refuses_a_local_folder_that_its_tasks_cannot_read(spark, tmp_pa
     monkeypatch.setattr(type(spark.read), "text", listed_here_but_absent_there)
     with pytest.raises(RuntimeError, match="all machines share"):
         folders.require_shared(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_release_to_history",
+        "promote_extra_columns",
+        "reopen_snapshot_tables",
+        "repair_garbled_text",
+        "repair_numeric_codes",
+        "replace_reissued_files",
+        "route_snapshot_tables",
+        "ingest_backfill",
+    ],
+)
+def test_rows_are_not_sorted_on_their_way_into_the_store(spark, odd_dir, event_log, monkeypatch, name):
+    class Written(Exception):
+        """Ends the job once it has filled the store."""
+
+    write = ParquetStore._write
+
+    def write_and_stop(*arguments):
+        assert write(*arguments) > 0
+        raise Written
+
+    monkeypatch.setattr(ParquetStore, "_write", write_and_stop)
+    with pytest.raises(Written):
+        find_jobs()[name](spark, odd_dir)
+    assert "Sort" not in [plan for plan in event_log.new_plans() if "WriteFiles" in plan][-1]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
