@@ -11,6 +11,7 @@ from rollbook.functions.expressions import comma_list
 from rollbook.functions.text import first_match
 from rollbook.jobs import FIXED_CLOCK
 from rollbook.operators import accounting
+from rollbook.operators.joins import join_selective
 from rollbook.operators.link_history import never_received
 from rollbook.operators.manifest import Federations
 from rollbook.plans.ingest import IngestOptions, IngestRun
@@ -117,6 +118,19 @@ def ingest_warning_log(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_problems(spark, run.options.report_dir).where(F.col("run_id") == run.run_id).drop("run_id")
 
 
+def _stored_counts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``stored_rows`` and ``stored_ids`` for each ``source_file`` and ``snapshot_period`` of ``files`` that has rows.
+
+    A task holds each distinct id with its file, so only these files are counted, by a number in place of the path.
+    """
+    keys = ["source_file", "snapshot_period"]
+    numbered = checkpoint(files.select(keys).distinct().withColumn("file_no", F.monotonically_increasing_id()))
+    counts = join_selective(rows.select(*keys, "id"), numbered, keys).groupBy("file_no").agg(
+        F.count("*").alias("stored_rows"), F.countDistinct("id").alias("stored_ids")
+    )
+    return numbered.join(counts, "file_no").drop("file_no")
+
+
 def ingest_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the advertised archives that the historical store never received, and tell which are still missing.
 
@@ -132,9 +146,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     listing = missing().withColumn("snapshot_period", first_match("url", r"/([0-9]{4})/[^/]*\z"))
     outcomes = IngestRun(listing, options, portal).finish().outcomes()
-    stored = store.read().groupBy("source_file", "snapshot_period").agg(
-        F.count("*").alias("stored_rows"), F.countDistinct("id").alias("stored_ids")
-    )
+    stored = _stored_counts(store.read(), outcomes)
     return (
         outcomes.join(stored, ["source_file", "snapshot_period"], "left")
         .join(missing().withColumn("still_missing", F.lit(True)), "url", "left")

@@ -9,7 +9,8 @@ from rollbook.jobs import ingest
 from rollbook.jobs.sql import definitions
 from rollbook.sources.reports import read_latest, read_runs
 from rollbook.sources.store import ParquetStore
-from tests.support import plain_ingest
+from tests.support import odd_tables, plain_ingest
+from tests.support.builders import HEADER, LINEAGE, zipped
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plain_ingest import count_ids, federation, table_name
 
@@ -99,6 +100,24 @@ def test_backfill_loads_the_missing_archives_under_their_folders_years(spark, da
     assert_same_rows(ingest.ingest_backfill(spark, data_dir), expected)
 
 
+def test_backfill_does_not_shuffle_the_ids_of_files_that_it_did_not_list(spark, small_dir, tmp_path, event_log):
+    url = "https://portal.example/contenidos/masiva/padron/2024/padron_09_20190520_csv.zip"
+    archive = {"url": url, "failing_requests": 0, "body": zipped(("data.csv", HEADER + "1,A\n1,B\n2,C\n,D\n"))}
+    history = [LINEAGE | {"id": str(number)} for number in range(20_000)]
+    tables = odd_tables.build() | {"establishments": history, "portal_archives": [archive]}
+    report = ingest.ingest_backfill(spark, odd_tables.write(tmp_path, tables, like=small_dir))
+    assert event_log.rows_shuffled(report.collect) < len(history) / 4
+    assert_same_rows(report.where("NOT still_missing").select("url", "stored_rows", "stored_ids"), [(url, 4, 2)])
+
+
+def test_stored_counts_keep_periods_apart_when_the_files_cannot_be_broadcast(spark, salted_joins):
+    schema = "source_file string, snapshot_period string, id string"
+    listed = [("a", "2020", "1"), ("a", "2020", "1"), ("a", "2020", None), ("a", "2021", "1"), (None, "2020", "1")]
+    rows = spark.createDataFrame([*listed, ("a", "2022", "1"), ("b", "2020", "1")], schema)
+    counts = ingest._stored_counts(rows, spark.createDataFrame(listed, schema))
+    assert_same_rows(counts, [("a", "2020", 3, 1), ("a", "2021", 1, 1)])
+
+
 def test_reopened_tables_hold_the_history_and_the_release(spark, data_dir):
     rows = [*plain_ingest.table(data_dir, "establishments")]
     rows += [row for archive in plain_ingest.archives(data_dir) for row in archive.rows]
