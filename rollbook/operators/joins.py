@@ -101,12 +101,8 @@ def join_lookup(
     return join_salted(rows if stored else checkpoint(rows), lookup, keys, how)
 
 
-def possibly_among(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
-    """The ``rows`` whose 64-bit ``key_hash`` is in the one column of ``hashes``, and some others, without a shuffle.
-
-    This is a Bloom filter. It never loses a row, but lets more of the others through as it fills:
-    about one in ten at six million hashes.
-    """
+def _bloom_filter(key_hash: Column, hashes: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of a filter of ``hashes``, marked for broadcast, and the condition that joins ``key_hash`` to them."""
 
     def word(value: Column) -> Column:
         return F.pmod(value, F.lit(FILTER_WORDS))
@@ -121,7 +117,16 @@ def possibly_among(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> Data
     wanted = F.col("hash")
     words = hashes.toDF("hash").groupBy(word(wanted).alias("_word")).agg(F.bit_or(bits(wanted)).alias("_bits"))
     passes = (word(key_hash) == F.col("_word")) & (bits(key_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(checkpoint(words)), passes, "left_semi")
+    return F.broadcast(checkpoint(words)), passes
+
+
+def possibly_among(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
+    """The ``rows`` whose 64-bit ``key_hash`` is in the one column of ``hashes``, and some others, without a shuffle.
+
+    This is a Bloom filter. It never loses a row, but lets more of the others through as it fills:
+    about one in ten at six million hashes.
+    """
+    return rows.join(*_bloom_filter(key_hash, hashes), "left_semi")
 
 
 def join_selective(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,3 +139,17 @@ def join_selective(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     if rows.select(keys).dtypes == lookup.select(keys).dtypes:
         rows = possibly_among(rows, F.xxhash64(*keys), lookup.select(F.xxhash64(*keys)))
     return join_salted(checkpoint(rows), lookup, keys)
+
+
+def without_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti :func:`join_lookup` for stored ``rows`` that mostly have no partner. Few of those are shuffled."""
+    keys = list(keys)
+    lookup, small = measured(lookup.select(keys))
+    if small:
+        return rows.join(F.broadcast(lookup), keys, "left_anti")
+    # Equal values of different types have different hashes.
+    if rows.select(keys).dtypes != lookup.dtypes:
+        return join_salted(rows, lookup, keys, "left_anti")
+    words, passes = _bloom_filter(F.xxhash64(*keys), lookup.select(F.xxhash64(*keys)))
+    doubtful, clear = (rows.join(words, passes, how) for how in ("left_semi", "left_anti"))
+    return join_salted(doubtful, lookup, keys, "left_anti").unionByName(clear)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.expressions import quoted
 from rollbook.functions.naming import table_name
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_selective, without_keys
 from rollbook.schema import CANONICAL_SCHEMA, DATASET
 from rollbook.sources import folders
 from rollbook.workspace import checkpoint
@@ -117,7 +117,7 @@ class ParquetStore:
         """
         self._complete_replacements()
         files, stored = checkpoint(files.select("source_file").distinct()), self._scan(self.folder)
-        touched = join_lookup(stored, files, "source_file", "left_semi", stored=True)
+        touched = join_selective(stored.select("source_file", "table_name", "load_id"), files, ["source_file"])
         loads = [
             f"table_name={table}/load_id={load}"
             for table, load in touched.select("table_name", "load_id").distinct().collect()
@@ -125,7 +125,7 @@ class ParquetStore:
         rows = rows.selectExpr(*map(quoted, self.schema.names))
         if loads:
             affected = self._scan(*(f"{self.folder}/{load}" for load in loads)).drop("table_name", "load_id")
-            rows = rows.unionByName(join_lookup(affected, files, "source_file", "left_anti", stored=True))
+            rows = rows.unionByName(without_keys(affected, files, ["source_file"]))
         change = f"reissue-{folders.unique_name()}"
         self._write(rows, f"{self.folder}/_pending/{change}/new", change)
         folders.write_text(self.spark, f"{self.folder}/_pending/{change}/loads.json", json.dumps(loads))

@@ -87,3 +87,10 @@ def test_bloom_filter_loses_no_row_however_full_it_is(spark, monkeypatch, words,
 def test_selective_join_equals_a_plain_one(rows, lookup, salted_joins, kind):
     lookup = lookup.withColumn("key", F.col("key").cast(kind))
     assert_same_rows(joins.join_selective(rows, lookup, ["key"]), rows.join(lookup, "key"))
+
+
+@pytest.mark.parametrize(("kind", "words"), [("long", joins.FILTER_WORDS), ("long", 1), ("int", joins.FILTER_WORDS)])
+def test_dropping_keys_equals_a_plain_anti_join(rows, lookup, salted_joins, monkeypatch, kind, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows, lookup = rows.union(rows).coalesce(4), lookup.withColumn("key", F.nullif("key", F.lit(1)).cast(kind))
+    assert_same_rows(joins.without_keys(rows, lookup, ["key"]), rows.join(lookup, "key", "left_anti"))

@@ -95,6 +95,14 @@ def test_replacing_files_rewrites_only_their_loads_and_survives_a_stop(spark, tm
     assert all(path.exists() for path in untouched) and len(list(tmp_path.glob("_superseded/*/old/*/*"))) == 2
 
 
+def test_replacing_more_files_than_can_be_broadcast_shuffles_no_other_rows(spark, tmp_path, event_log, salted_joins):
+    store, kept = ParquetStore(spark, str(tmp_path)), [("b", "2020", str(number)) for number in range(2000)]
+    store.append(files(spark, ("a", "2020", "old"), *kept))
+    reissue = files(spark, ("a", "2020", "new"))
+    assert event_log.rows_shuffled(lambda: store.replace_files(reissue, reissue)) < len(kept) / 10
+    assert_same_rows(store.read().select("source_file", "snapshot_period", "id"), [("a", "2020", "new"), *kept])
+
+
 def test_new_store_is_never_written_over_an_old_one(spark, tmp_path):
     write_store(periods(spark, "2020"), str(tmp_path))
     with pytest.raises(FileExistsError):
