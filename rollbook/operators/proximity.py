near_duplicate_establishments: shuffle a business by area, not by cell

Symptom: The query shuffled 482 MB for 0.05 GB of establishments.
Evidence: Each entry went to about four grid cells and again to its own (234 MB), and all businesses were shuffled five more times to find copies and put ids on 19,618 pairs (158 MB).
Fix: Entries are shuffled to an area of 16 by 16 cells and compared there, copies are counted where entries are made distinct, and a Bloom filter of bounded size keeps unpaired businesses out of the id joins. Crowded cells keep their salted join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 633 s, shuffle 5.08 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 3723 -> 2562 s, shuffle 38.92 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 723 -> 656 s, shuffle 5.09 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -24,6 +24,10 @@ from rollbook.workspace import checkpoint_measured
 
 CELL = ["cell_y", "cell_x"]
 
+# An area is a cell of a coarser grid, whose rows are shuffled to one task.
+AREA = ["area_y", "area_x"]
+ROWS_PER_TASK = 50_000
+
 # A cell with more sites than this is crowded.
 CROWD = 64
 TILE_SITES = 32_768
@@ -53,6 +57,24 @@ def in_cells_around(rows: DataFrame, radius_m: float, cell_m: float) -> DataFram
     return rows
 
 
+def lies_in(cell: Sequence[str], cell_m: float) -> Column:
+    """Whether the two columns ``cell`` name the grid cell of the row's ``point``."""
+    y, x = (cell_index(F.col(f"point.{axis}"), cell_m) for axis in ("lat", "lon"))
+    return (F.col(cell[0]) == y) & (F.col(cell[1]) == x)
+
+
+def by_area(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``keys`` and area, after which an area's cells need no shuffle of their own.
+
+    Rows with a null key meet no others, as in a join, and are left out.
+    """
+    for name in (*keys, *AREA):
+        rows = rows.where(F.isnotnull(name))
+    # The rows multiply after the shuffle, so adaptive execution must not merge the tasks by their bytes.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_tasks, math.ceil(n_rows / ROWS_PER_TASK)), *keys, *AREA)
+
+
 def nearest_site() -> Column:
     """Aggregate: the nearest ``site`` and its ``distance_m``, ties going to the smallest label."""
     steps = F.rint(F.col("distance_m") * _STEPS_PER_METRE)

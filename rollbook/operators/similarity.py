@@ -2,7 +2,8 @@
 
 Three filters keep the comparisons few, and none of them can lose a pair:
 
-* An entry meets only those in the grid cells that its radius touches.
+* An entry meets only those in the grid cells that its radius touches. It is shuffled to their area,
+  not to each of them.
 * In a crowded cell, such as a market hall, two entries must also share one of their rarest
   trigrams (the prefix and position filters of Xiao, Wang, Lin and Yu, 2008). A pair is made only at
   the rarest that it shares, and a trigram that many entries of a cell have is cut into slices.
@@ -12,20 +13,26 @@ Three filters keep the comparisons few, and none of them can lose a pair:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import computed_once
-from rollbook.functions.geo import distance_m
+from rollbook.functions.geo import cell_index, distance_m
 from rollbook.functions.text import trigrams, without_accents
-from rollbook.operators.joins import join_lookup, join_salted
-from rollbook.operators.proximity import CELL, in_cells_around, in_own_cell
+from rollbook.operators.joins import join_lookup, join_salted, possibly_among
+from rollbook.operators.proximity import AREA, CELL, by_area, in_cells_around, in_own_cell, lies_in
 from rollbook.operators.snapshots import dated_rows, latest_of
 from rollbook.workspace import checkpoint, checkpoint_measured
 
 # A cell with more entries than this is crowded.
 CROWD = 512
 
+# An area is a square of this many cells a side. Crowded cells are left out of it, which bounds its entries.
+AREA_CELLS = 16
+
+# Two entries are paired in one order only, and an entry with itself only if it repeats.
+_IN_ORDER = "a < b OR (a = b AND a_repeats)"
+
 # Keeps a product such as 0.6 * 5 from counting as more than it is.
 _SLACK = 1e-9
 
@@ -57,30 +64,57 @@ def _side(entries: DataFrame, side: str, on: list[str], *more: str) -> DataFrame
 
 
 def _may_match(shareable: str, radius_m: float, min_similarity: float) -> Column:
-    """The join condition for entries ``a < b`` that have at most ``shareable`` trigrams in common."""
+    """The join condition for entries ``a`` and ``b`` that have at most ``shareable`` trigrams in common."""
     both = F.col("a_size") + F.col("b_size")
     must_share = both * (min_similarity / (1 + min_similarity)) - _SLACK
     return (
         (both - F.expr("bit_count(a_signature ^ b_signature)") >= 2 * must_share)
         & (F.expr(shareable) >= must_share)
-        & F.expr("a < b")
         & (distance_m("a.point", "b.point") <= radius_m)
     )
 
 
+def _pairs_in_areas(
+    entries: DataFrame, keys: Sequence[str], n_entries: int, radius_m: float, cell_m: float, min_similarity: float
+) -> DataFrame:
+    """The candidates among entries of ordinary cells. Each is made in the area and cell where ``b`` lies."""
+    area_m = AREA_CELLS * cell_m
+    near = in_cells_around(entries, radius_m, area_m).withColumnsRenamed(dict(zip(CELL, AREA)))
+    # What follows from the name and the point is added after the shuffle, which so stays narrow.
+    visits = in_cells_around(_signed(by_area(near, keys, n_entries)), radius_m, cell_m)
+    # Entries are ordered by latitude first, so ``b`` is never south of ``a``.
+    visits = visits.where(F.col("cell_y") >= cell_index(F.col("point.lat"), cell_m))
+    resident = F.when(
+        lies_in(AREA, area_m) & lies_in(CELL, cell_m),
+        F.expr("struct(struct(point, name) AS b, size AS b_size, signature AS b_signature)"),
+    )
+    met = visits.withColumn("residents", F.collect_list(resident).over(Window.partitionBy(*keys, *AREA, *CELL)))
+    return (
+        _side(met, "a", [*keys, "residents"], "repeats")
+        .select("*", F.inline("residents"))
+        .where(_may_match("least(a_size, b_size)", radius_m, min_similarity))
+        .where(_IN_ORDER)
+        .select(*keys, "a", "b")
+    )
+
+
 def _pairs_in_crowds(
     visitors: DataFrame, residents: DataFrame, cell: list[str], radius_m: float, min_similarity: float
 ) -> DataFrame:
+    """The candidates with an entry of a crowded cell. A visitor that ``is_ordinary`` is not visited in return."""
     rarest, on = checkpoint(_rarest_trigrams(visitors, min_similarity)), [*cell, "trigram"]
 
-    def by_trigram(entries: DataFrame, side: str) -> DataFrame:
-        ranked = join_lookup(entries, rarest, "name").selectExpr("*", "posexplode(rarest) AS (rank, trigram)")
-        return checkpoint(_side(ranked.withColumn("rarer", F.slice("rarest", 1, "rank")), side, on, "rank", "rarer"))
+    def by_trigram(entries: DataFrame, side: str, *more: str) -> DataFrame:
+        ranked = join_lookup(_signed(entries), rarest, "name").selectExpr("*", "posexplode(rarest) AS (rank, trigram)")
+        ranked = ranked.withColumn("rarer", F.slice("rarest", 1, "rank"))
+        return checkpoint(_side(ranked, side, on, "rank", "rarer", *more))
 
     return (
-        join_salted(by_trigram(visitors, "a"), by_trigram(residents, "b"), on)
+        join_salted(by_trigram(visitors, "a", "repeats", "is_ordinary"), by_trigram(residents, "b"), on)
         .where("NOT arrays_overlap(a_rarer, b_rarer)")
         .where(_may_match("least(a_size - a_rank, b_size - b_rank)", radius_m, min_similarity))
+        .where(f"{_IN_ORDER} OR a_is_ordinary")
+        .select(*cell, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
@@ -90,24 +124,27 @@ def similar_neighbours(
     radius_m: float,
     min_similarity: float,
     crowd: int = CROWD,
+    with_repeats: bool = False,
 ) -> DataFrame:
     """Pairs ``a < b`` among the distinct ``struct<point, name>`` of entries with the same ``keys``.
 
     ``similarity`` is the Jaccard index of the names' trigrams, and ``distance_m`` their distance.
+    ``with_repeats`` adds the pair ``a = b`` for each entry that is given more than once.
     """
     cell_m, cell, pair = 2 * radius_m, [*keys, *CELL], [*keys, "a", "b"]
     usable = entries.where("point IS NOT NULL AND length(name) >= 3")
-    entries = checkpoint(_signed(usable.select(*keys, "point", "name").distinct()))
-    visitors, residents = in_cells_around(entries, radius_m, cell_m), in_own_cell(entries, cell_m)
+    repeats = F.count("*") > 1 if with_repeats else F.lit(False)
+    entries, n_entries = checkpoint_measured(usable.groupBy(*keys, "point", "name").agg(repeats.alias("repeats")))
+    residents = in_own_cell(entries, cell_m)
     crowds, n_crowds = checkpoint_measured(
         residents.groupBy(cell).count().where(F.col("count") > crowd)
     )
 
     ordinary = join_lookup(residents, crowds, cell, "left_anti") if n_crowds else residents
-    # The planner does not see how much the rows have multiplied, and might broadcast them.
-    meetings = _side(visitors, "a", cell).join(_side(ordinary, "b", cell).hint("merge"), cell)
-    candidates = meetings.where(_may_match("least(a_size, b_size)", radius_m, min_similarity)).select(pair)
+    candidates = _pairs_in_areas(ordinary.drop(*CELL), keys, n_entries, radius_m, cell_m, min_similarity)
     if n_crowds:
+        marked = join_lookup(residents, crowds, cell, "left", stored=True).withColumn("is_ordinary", F.isnull("count"))
+        visitors = in_cells_around(marked.drop(*CELL, "count"), radius_m, cell_m)
         crowded = (join_lookup(rows, crowds, cell, "left_semi", stored=True) for rows in (visitors, residents))
         candidates = candidates.union(_pairs_in_crowds(*crowded, cell, radius_m, min_similarity).select(pair))
 
@@ -131,16 +168,13 @@ def near_duplicates(
     rows = dated_rows(establishments, "extraction_ts", "point", "name", required=["point"])
     named = rows.where("length(name) >= 3").withColumn("name", without_accents("name"))
     businesses = checkpoint(latest_of(named))
+    similar = checkpoint(similar_neighbours(businesses, ["year"], radius_m, min_similarity, with_repeats=True))
+    # Most businesses are in no pair, and need not be shuffled for their ids.
+    paired = similar.select(F.explode(F.array(F.xxhash64("year", "a"), F.xxhash64("year", "b"))))
     members = businesses.select("year", F.struct("point", "name").alias("entry"), "id")
-    identical = (
-        members.groupBy("year", "entry")
-        .count()
-        .where("count > 1")
-        .selectExpr("year", "entry AS a", "entry AS b", "1D AS similarity", "0D AS distance_m")
-    )
-    similar = similar_neighbours(businesses, ["year"], radius_m, min_similarity)
+    members = checkpoint(possibly_among(members, F.xxhash64("year", "entry"), paired))
     # The last join is salted by its fan-out, so the pairs of one large group come from many tasks.
-    firsts = join_lookup(members.toDF("year", "a", "one"), similar.union(identical), ["year", "a"], stored=True)
+    firsts = join_lookup(members.toDF("year", "a", "one"), similar, ["year", "a"], stored=True)
     return (
         join_salted(members.toDF("year", "b", "other"), checkpoint(firsts), ["year", "b"])
         .where("a != b OR one < other")

@@ -13,7 +13,7 @@ from rollbook.jobs.sql import definitions
 from rollbook.operators import joins, neighbourhoods
 from rollbook.operators.neighbourhoods import districts
 from rollbook.operators.proximity import nearest_site, sites_within
-from rollbook.operators.similarity import similar_neighbours
+from rollbook.operators.similarity import near_duplicates, similar_neighbours
 from tests.support import odd_tables
 from tests.support.builders import LINEAGE, stored_rows
 from tests.support.compare import assert_same_rows, run_sql
@@ -130,3 +130,53 @@ def test_districts_reach_across_ordinary_and_crowded_areas(spark, tmp_path, smal
     rows += [row | {"id": f"{n}-{row['id']}"} for row in rows[:4] for n in range(4)]
     folder, name = odd_tables.write(tmp_path, {"establishments": rows}, like=small_dir), "commercial_districts"
     assert_same_rows(find_jobs()[name](spark, folder), run_sql(definitions()[name], folder))
+
+
+def test_near_duplicates_shuffle_each_business_only_a_few_times(spark, event_log, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    pick = random.Random(8)
+    shops = stored_rows(spark, [shop | {"nom_estab": shop_name(pick)} for shop in scattered_shops(3000, 0.2)])
+    assert event_log.rows_shuffled(lambda: near_duplicates(shops).collect()) < 5 * 3000
+
+
+@pytest.mark.parametrize("crowd", [10_000, 20, 0])
+def test_pairs_and_repeats_are_made_once_across_areas_and_crowds(spark, monkeypatch, crowd):
+    monkeypatch.setattr("rollbook.operators.similarity.AREA_CELLS", 2)
+    points = town(random.Random(9), 200)
+    repeated = points[::7]
+    entries = spark.createDataFrame([(point, "EL SOL") for point in points + repeated * 2], f"{POINT}, name string")
+    pairs = similar_neighbours(entries, [], 50, 0.6, crowd, with_repeats=True)
+    expected = [(a, b) for a, b in combinations(points, 2) if metres(a, b) <= 50] + list(zip(repeated, repeated))
+    found = pairs.select("a.point.*", "b.point.*").collect()
+    assert sorted(map(tuple, found)) == sorted((*a, *b) for a, b in expected)
+
+
+def odd_shops():
+    """Three businesses at one point and one 0.0005 degrees north, among rows that are spoiled for the test."""
+    shop = {"nom_estab": "EL SOL", "codigo_act": "461110", "latitud": "19", "longitud": "-99"}
+    rows = [shop | {"id": key} for key in ("", "1", "1", "2", None, None)]
+    return rows + [
+        shop | {"id": "3", "latitud": "19.0005"},
+        shop | {"id": "3", "latitud": "25", "extraction_ts": "2020-01-01T00:00:00+00:00"},
+        shop | {"id": "4", "nom_estab": None, "codigo_act": None},
+        shop | {"id": "5", "nom_estab": "", "codigo_act": ""},
+        shop | {"id": "6", "latitud": None},
+        shop | {"id": "7", "snapshot_period": None},
+        shop | {"id": "1", "snapshot_period": "2021"},
+        shop | {"id": "1", "snapshot_period": "2021"},
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_near_duplicates_among_null_empty_and_repeated_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    apart = metres((19, -99), (19.0005, -99))
+    expected = [(2020, a, b, 1.0, apart if b == "3" else 0.0) for a, b in combinations(["", "1", "2", "3"], 2)]
+    assert_same_rows(near_duplicates(stored_rows(spark, odd_shops())), expected)
+    assert near_duplicates(stored_rows(spark, [])).isEmpty()
+
+
+def test_entries_with_a_null_key_are_not_paired(spark):
+    rows = [(key, (19.0, -99.0), name) for key in (1, None) for name in ("EL SOL", "EL SOL I", None)]
+    pairs = similar_neighbours(spark.createDataFrame(rows, f"g int, {POINT}, name string"), ["g"], 50, 0.6)
+    assert_same_rows(pairs.select("g"), [(1,)])
