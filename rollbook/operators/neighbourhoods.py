nearest_competitor: search within areas, and skip the joins back

Symptom: The query shuffled 283 MB for 0.05 GB of establishments.
Evidence: Grouping sites by cell and joining the probes to them took 133 MB, and joining the answers back to all sites and all businesses took 70 MB.
Fix: Sites that search for each other are shuffled once, to an area of 32 by 32 cells, and only visits across its border or from a crowd are joined. A site's answer is that of its first business, so only businesses that share a point are joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 675 s, shuffle 3.27 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 4011 -> 2952 s, shuffle 24.06 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 928 -> 656 s, shuffle 3.27 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.geo import cell_index, cell_span, chord_m, degrees, on_sphere
 from rollbook.operators.components import connected_components, smallest_connected, with_component
-from rollbook.operators.joins import join_lookup
+from rollbook.operators.joins import join_lookup, possibly_among
 from rollbook.operators.proximity import (
     CELL,
     distinct_sites,
@@ -40,28 +40,31 @@ def competitors(establishments: DataFrame, radius_m: float = 1000) -> DataFrame:
     wanted = ["point", "activity"]
     businesses = checkpoint(latest_per_year(establishments, *wanted, required=wanted))
     sites = checkpoint(distinct_sites(businesses, market))
-    around = (
+    # A site is labelled by its first business, so only the others on a shared site have to be joined to it.
+    spot, shared = [*market, "point"], sites.where("weight > 1")
+    sharers = checkpoint(
+        join_lookup(possibly_among(businesses, F.xxhash64(*spot), shared.select(F.xxhash64(*spot))), shared, spot)
+        .where("id != site")
+        .selectExpr("year", "site AS probe", "id AS sharer")
+    )
+    around = checkpoint(
         sites_within(sites, sites, market, radius_m, cell_m=2 * radius_m)
+        .unionByName(sharers, allowMissingColumns=True)
         .groupBy("year", "probe")
-        .agg(F.sum("weight").alias("in_reach"), nearest_site().alias("nearest"))
-        .withColumnRenamed("probe", "site")
+        .agg(F.sum("weight").alias("in_reach"), nearest_site().alias("nearest"), F.min("sharer").alias("second"))
+        .select("year", "probe", "in_reach", "second", "nearest.site", "nearest.distance_m")
     )
     # On a shared site the nearest is its smallest id, and for that business the second smallest.
-    spot = [*market, "point"]
-    seconds = (
-        join_lookup(businesses, sites.where("weight > 1"), spot)
-        .where("id != site")
-        .groupBy("year", "site")
-        .agg(F.min("id").alias("second"))
-    )
-    described = sites.join(around, ["year", "site"]).join(seconds, ["year", "site"], "left")
-    return businesses.join(described, spot).selectExpr(
+    firsts = around.selectExpr(
         "year",
-        "id",
+        "probe AS id",
         "in_reach - 1 AS n_competitors",
-        "if(id != site, site, coalesce(second, nearest.site)) AS nearest_id",
-        "if(weight > 1, 0D, nearest.distance_m) AS nearest_m",
+        "coalesce(second, site) AS nearest_id",
+        "if(second IS NULL, distance_m, 0D) AS nearest_m",
     )
+    around_shared = around.where("second IS NOT NULL").select("year", "probe", "in_reach")
+    others = join_lookup(sharers, around_shared, ["year", "probe"], stored=True)
+    return firsts.union(others.selectExpr("year", "sharer", "in_reach - 1", "probe", "0D"))
 
 
 def _cell_label() -> Column:

@@ -6,6 +6,9 @@ cell, and a *probe* visits the few cells that its circle touches.
 
 A visit gives one summary, never pairs. An ordinary cell holds its few sites in an array, which the
 probe scans. A crowded cell is cut into tiles of bounded size, which NumPy searches in parallel.
+
+Sites that search for each other are shuffled once, to their area, and visit its ordinary cells there.
+Only the visits that cross its border or touch a crowd are joined to their cells.
 """
 
 import math
@@ -14,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import computed_once
@@ -32,6 +35,9 @@ ROWS_PER_TASK = 50_000
 CROWD = 64
 TILE_SITES = 32_768
 
+# An area of sites is a square of this many cells a side. Crowded cells are left out of it, which bounds its sites.
+AREA_CELLS = 32
+
 # Distances are compared to the micrometre, so that equal ones tie whatever the arithmetic.
 _STEPS_PER_METRE = 1_000_000
 _BUNCH_PROBES = 64
@@ -81,14 +87,20 @@ def nearest_site() -> Column:
     return F.min(F.when(F.isnotnull("site"), F.struct(steps, "site", "distance_m")))
 
 
-def _search_cells(probes: DataFrame, sites: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    residents = F.collect_list(F.struct("site", "weight", "x", "y", "z")).alias("residents")
+def _as_probes(visits: DataFrame, keys: list[str]) -> DataFrame:
+    return visits.select(*keys, F.col("site").alias("probe"), *on_sphere("point"))
+
+
+def _as_sites(placed: DataFrame, keys: list[str]) -> DataFrame:
+    return placed.select(*keys, "site", "weight", *on_sphere("point"))
+
+
+def _scan_residents(visits: DataFrame, keys: list[str], reach: float) -> DataFrame:
     chord = "sqrt(pow(s.x - x, 2) + pow(s.y - y, 2) + pow(s.z - z, 2))"
     near = F.expr(f"filter(residents, s -> {chord} <= {reach!r}D) AS near")
     ranked = f"struct(rint({chord} * {_STEPS_PER_METRE}), s.site AS site, {chord} AS chord)"
     return (
-        join_selective(probes, sites.groupBy(keys).agg(residents), keys)
-        .select(*keys, "probe", "x", "y", "z", computed_once(near))
+        visits.select(*keys, "probe", "x", "y", "z", computed_once(near))
         .where("size(near) > 0")
         .selectExpr(
             *keys,
@@ -100,6 +112,48 @@ def _search_cells(probes: DataFrame, sites: DataFrame, keys: list[str], reach: f
     )
 
 
+def _search_cells(visits: DataFrame, placed: DataFrame, keys: list[str], reach: float) -> DataFrame:
+    residents = F.collect_list(F.struct("site", "weight", "x", "y", "z")).alias("residents")
+    cells = _as_sites(placed, keys).groupBy(keys).agg(residents)
+    return _scan_residents(join_selective(_as_probes(visits, keys), cells, keys), keys, reach)
+
+
+def _area_index(cell: Column) -> Column:
+    return F.floor(cell / AREA_CELLS)
+
+
+def _in_own_area(placed: DataFrame) -> DataFrame:
+    return placed.withColumns({area: _area_index(F.col(cell)) for area, cell in zip(AREA, CELL)})
+
+
+def _stays_in_area() -> Column:
+    y, x = (_area_index(F.col(cell)) == F.col(area) for area, cell in zip(AREA, CELL))
+    return y & x
+
+
+def _search_areas(ordinary: DataFrame, keys: Sequence[str], n_sites: int, radius_m: float, cell_m: float) -> DataFrame:
+    """What the sites of ordinary cells find in the ordinary cells of their own area."""
+    cell = [*keys, *CELL]
+    # What follows from the point is added after the shuffle, which so stays narrow.
+    gathered = by_area(_in_own_area(ordinary).drop(*CELL), keys, n_sites)
+    resident = F.when(lies_in(CELL, cell_m), F.struct("site", "weight", "x", "y", "z"))
+    visits = (
+        in_cells_around(gathered.select("*", *on_sphere("point")), radius_m, cell_m)
+        .where(_stays_in_area())
+        .withColumn("residents", F.collect_list(resident).over(Window.partitionBy(*keys, *AREA, *CELL)))
+        .where("size(residents) > 0")
+    )
+    return _scan_residents(visits.withColumnRenamed("site", "probe"), cell, chord_m(radius_m))
+
+
+def _across_borders(ordinary: DataFrame, radius_m: float, cell_m: float) -> tuple[DataFrame, DataFrame]:
+    """The visits that leave their area, and the sites that make one. Reach is mutual, so they can find no others."""
+    visits = in_cells_around(_in_own_area(ordinary), radius_m, cell_m).where(~_stays_in_area()).drop(*AREA)
+    spans = (cell_span("point", axis, radius_m, cell_m) for axis in ("lat", "lon"))
+    y, x = (_area_index(F.array_min(span)) != _area_index(F.array_max(span)) for span in spans)
+    return visits, ordinary.where(y | x)
+
+
 def _squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sum(np.subtract.outer(a[axis], b[axis]) ** 2 for axis in range(3))
 
@@ -202,16 +256,25 @@ def sites_within(
 
     Gives ``(keys, cell_y, cell_x, probe, weight, site, distance_m)`` for each cell, or tile of one,
     in which a probe found something: the weight within the radius, its own included, and the
-    nearest other site, if there is one.
+    nearest other site, if there is one. Passing one DataFrame as both sides saves most of the shuffling.
     """
-    keys, reach = [*keys, *CELL], chord_m(radius_m)
-    probes = probes.select("*", F.col("site").alias("probe"), *on_sphere("point"))
-    probes = in_cells_around(probes, radius_m, cell_m).select(*keys, "probe", "x", "y", "z")
-    sites = in_own_cell(sites, cell_m).select(*keys, "site", "weight", *on_sphere("point"))
-    crowds, n_crowds = checkpoint_measured(sites.groupBy(keys).count().where(F.col("count") > crowd))
-    if n_crowds:
-        found = _search_cells(probes, join_lookup(sites, crowds, keys, "left_anti"), keys, reach)
-        found = found.unionByName(_search_crowds(probes, sites, crowds, keys, reach, tile))
+    cell, reach = [*keys, *CELL], chord_m(radius_m)
+    visits, placed = in_cells_around(probes, radius_m, cell_m), in_own_cell(sites, cell_m)
+    crowds, n_crowds = checkpoint_measured(placed.groupBy(cell).count().where(F.col("count") > crowd))
+    ordinary = join_lookup(placed, crowds, cell, "left_anti") if n_crowds else placed
+    if probes is sites:
+        guests, hosts = _across_borders(ordinary, radius_m, cell_m)
+        if n_crowds:
+            # A crowd belongs to no area, so its edge is a border too.
+            crowded = join_lookup(placed, crowds, cell, "left_semi")
+            guests = guests.unionByName(in_cells_around(crowded, radius_m, cell_m))
+            beside = join_lookup(in_cells_around(ordinary, radius_m, cell_m), crowds, cell, "left_semi")
+            hosts = hosts.unionByName(in_own_cell(beside, cell_m)).distinct()
+        found = _search_areas(ordinary, keys, sites.count(), radius_m, cell_m)
+        found = found.unionByName(_search_cells(guests, hosts, cell, reach))
     else:
-        found = _search_cells(probes, sites, keys, reach)
+        found = _search_cells(visits, ordinary, cell, reach)
+    if n_crowds:
+        in_crowds = _search_crowds(_as_probes(visits, cell), _as_sites(placed, cell), crowds, cell, reach, tile)
+        found = found.unionByName(in_crowds)
     return found.withColumn("distance_m", arc_m(F.col("chord"))).drop("chord")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.cli import find_jobs
 from rollbook.functions.geo import degrees
 from rollbook.jobs.sql import definitions
-from rollbook.operators import joins, neighbourhoods
-from rollbook.operators.neighbourhoods import districts
+from rollbook.operators import joins, neighbourhoods, proximity
+from rollbook.operators.neighbourhoods import competitors, districts
 from rollbook.operators.proximity import nearest_site, sites_within
 from rollbook.operators.similarity import near_duplicates, similar_neighbours
 from tests.support import odd_tables
@@ -180,3 +180,39 @@ def test_entries_with_a_null_key_are_not_paired(spark):
     rows = [(key, (19.0, -99.0), name) for key in (1, None) for name in ("EL SOL", "EL SOL I", None)]
     pairs = similar_neighbours(spark.createDataFrame(rows, f"g int, {POINT}, name string"), ["g"], 50, 0.6)
     assert_same_rows(pairs.select("g"), [(1,)])
+
+
+def test_competitors_shuffle_each_business_only_a_few_times(spark, event_log, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    shops = stored_rows(spark, [shop | {"codigo_act": "461110"} for shop in scattered_shops(3000, 0.5)])
+    assert event_log.rows_shuffled(lambda: competitors(shops, 200).collect()) < 6 * 3000
+
+
+@pytest.mark.parametrize("area_cells", [1, 3])
+def test_competitors_reach_across_areas_and_crowds(spark, tmp_path, small_dir, monkeypatch, area_cells):
+    monkeypatch.setattr(proximity, "AREA_CELLS", area_cells)
+    shops = scattered_shops(900, 0.15) + scattered_shops(150, 0.02)
+    shops += shops[::40] * 2
+    rows = [LINEAGE | shop | {"id": str(n), "codigo_act": "461110"} for n, shop in enumerate(shops)]
+    folder, name = odd_tables.write(tmp_path, {"establishments": rows}, like=small_dir), "nearest_competitor"
+    assert_same_rows(find_jobs()[name](spark, folder), run_sql(definitions()[name], folder))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_competitors_among_null_empty_and_repeated_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    expected = [
+        (2020, "", 3, "1", 0.0),
+        (2020, "1", 3, "", 0.0),
+        (2020, "2", 3, "", 0.0),
+        (2020, "3", 3, "", metres((19, -99), (19.0005, -99))),
+        (2021, "1", 0, None, None),
+    ]
+    assert_same_rows(competitors(stored_rows(spark, odd_shops())), expected)
+    assert competitors(stored_rows(spark, [])).isEmpty()
+
+
+def test_sites_with_a_null_key_or_point_find_nothing(spark):
+    rows = [(1, "a", (19.0, -99.0), 1), (1, "b", None, 1), (None, "c", (19.0, -99.0), 1)]
+    sites = spark.createDataFrame(rows, f"g int, site string, {POINT}, weight long")
+    assert_same_rows(sites_within(sites, sites, ["g"], 120, 240).select("probe", "weight", "site"), [("a", 1, None)])
