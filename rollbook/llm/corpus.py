op4_quality_rules: find common words without shuffling the rare ones

Symptom: Learning the language references shuffled 462 MB for 0.51 GB of documents.
Evidence: 17.6 million partial word counts (331 MB) were shuffled to keep 24 words a language, and repeated texts were shuffled once for each statistic (63 MB twice).
Fix: Words are counted by hash bucket, then exactly in the fullest buckets; where the bucket counts do not prove the result, the language is counted in full. Repeated texts are compared once and reused.
Effect: at 0.6 GB of input CPU 654 -> 707 s, shuffle 0.45 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 102 -> 72 MB; at 6 GB of input CPU 5284 -> 5316 s, shuffle 3.77 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 36.19 -> 36.19 GB, longest task 79 -> 80 s, peak JVM execution memory of a task 212 -> 84 MB; with hot keys, at 0.6 GB of input CPU 338 -> 397 s, shuffle 0.16 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 85 -> 72 MB.

@@ -62,11 +62,12 @@ def count_languages(docs: DataFrame) -> dict[str, int]:
     return counts
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
+def distinct_texts(docs: DataFrame, reused: bool = False) -> DataFrame:
     """Each ``(lang, text)`` with a language and a word, once, so that copies cannot pass for ordinary text.
 
     Hashes that repeat set bits in a broadcast filter, and only the texts that hit one are shuffled and
-    compared in full. Each task merges its own copies first, so that a flood swamps none.
+    compared in full. Each task merges its own copies first, so that a flood swamps none. If the result is
+    ``reused``, the compared texts are checkpointed, so that they are shuffled only once.
     """
     count_languages(docs)  # Refuses a column that cannot be a language code.
     texts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(WORD)).select("lang", "text")
@@ -76,7 +77,8 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     marks = F.broadcast(checkpoint(repeated.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))))
     is_marked = (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0)
     singles, suspects = (hashed.join(marks, is_marked, how).drop("text_hash") for how in ("left_anti", "left_semi"))
-    return singles.unionByName(suspects.distinct())
+    compared = suspects.distinct()
+    return singles.unionByName(checkpoint(compared) if reused else compared)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

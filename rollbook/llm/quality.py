@@ -31,6 +31,10 @@ CHARACTER_CLASSES = {
 }
 REPEAT_WINDOW = 5
 
+# Hash buckets of a language's words, and how many are searched for each common word. Neither changes a result.
+_WORD_BUCKETS = 4096
+_SEARCHED_PER_WORD = 4
+
 RESULT_COLUMNS = [
     "n_words",
     "word_chars",
@@ -149,15 +153,41 @@ def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
     return dict(texts.withColumn("shares", per_mille).groupBy("lang").agg(F.array(*medians)).collect())
 
 
+def _ranked_counts(words: DataFrame, column: str) -> DataFrame:
+    """The count ``n`` of each value of the column, and its ``rank`` in the language."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), column))
+    return checkpoint(words.groupBy("lang", column).agg(F.count("*").alias("n"))).withColumn("rank", rank)
+
+
+def _commonest_words(words: DataFrame, n_words: int) -> dict[str, list[tuple[str, int]]]:
+    """Each language's commonest words with their counts. Tasks cut their own rankings before these meet."""
+    found = {}
+    for lang, word, n, _ in sorted(_ranked_counts(words, "word").where(F.col("rank") <= n_words).collect()):
+        found.setdefault(lang, []).append((word, n))
+    return found
+
+
 def _common_word_counts(texts: DataFrame, n_words: int) -> dict[str, tuple[int, list[tuple[str, int]]]]:
-    """Each language's total, and its commonest words. Tasks cut their own rankings before these meet."""
+    """Each language's total and its commonest words, found exactly without shuffling its many rare words.
+
+    Words are counted by hash bucket first, and then one by one in the fullest buckets. No word is commoner
+    than its bucket, so that settles a language if each word found outnumbers every other bucket. In any
+    other language all words are counted.
+    """
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = checkpoint(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    found = {lang: (total, []) for lang, total in counts.groupBy("lang").sum("n").collect()}
-    for lang, word, n, _ in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= n_words).collect()):
-        found[lang][1].append((word, n))
-    return found
+    words = words.withColumn("bucket", F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)))
+    buckets = _ranked_counts(words, "bucket")
+    is_searched = F.col("rank") <= _SEARCHED_PER_WORD * n_words
+    # A single number as the key keeps the join's table small. A collision only lets more words through.
+    key = F.xxhash64("lang", "bucket")
+    searched = F.broadcast(buckets.where(is_searched).select(key.alias("searched")))
+    common = _commonest_words(words.join(searched, key == F.col("searched"), "left_semi"), n_words)
+
+    languages = buckets.groupBy("lang").agg(F.sum("n"), F.max(F.when(is_searched, 0).otherwise(F.col("n")))).collect()
+    unsettled = [lang for lang, _, fullest_other in languages if any(n <= fullest_other for _, n in common[lang])]
+    if unsettled:
+        common |= _commonest_words(words.where(F.col("lang").isin(unsettled)), n_words)
+    return {lang: (total, common[lang]) for lang, total, _ in languages}
 
 
 def _normalized(amounts: Sequence[float]) -> list[float]:
@@ -166,7 +196,7 @@ def _normalized(amounts: Sequence[float]) -> list[float]:
 
 def fit_references(docs: DataFrame, n_common_words: int = 24) -> list[LanguageReference]:
     """Learn a reference for each non-null ``lang`` from all its distinct texts that have a word."""
-    texts = distinct_texts(docs)
+    texts = distinct_texts(docs, reused=True)
     class_shares = _median_class_shares(texts)
     references = []
     for lang, (total, common) in sorted(_common_word_counts(texts, n_common_words).items()):

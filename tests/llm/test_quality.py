@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from rollbook.llm import corpus, jobs
+from rollbook.llm import corpus, jobs, quality
 from rollbook.llm.quality import RESULT_COLUMNS, class_counts, fit_references, judge_quality
 from tests.llm.samples import ODD_DOCUMENTS, document, documents, prose, stored_rows, table, words_of
 from tests.support.compare import assert_maps, assert_same_rows
@@ -85,6 +85,40 @@ def test_copies_count_once_however_small_their_share_of_the_language(spark):
     assert fit_references(table(spark, rows + rows[-1:] * 2)) == fit_references(table(spark, rows))
 
 
+@pytest.mark.parametrize("n_buckets", [1, 30, 4096])
+def test_common_words_equal_a_plain_count_however_words_share_buckets(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr(quality, "_WORD_BUCKETS", n_buckets)
+    # Besides prose, two made-up languages: one whose words all tie, and one of a single word.
+    tied = document(20, " ".join(f"w{n}" for n in range(500)), "tied")
+    rows = CLEAN + ODD_DOCUMENTS + [tied, document(21, "\t only\r\n", "")]
+    uses = {}
+    for text, lang in {row[1:3] for row in rows if row[2] is not None}:
+        uses.setdefault(lang, Counter()).update(words_of(text))
+
+    found = fit_references(table(spark, rows), n_common_words=5)
+    assert [reference.lang for reference in found] == sorted(uses)
+    for reference in found:
+        counts = uses[reference.lang]
+        common = sorted(sorted(counts, key=lambda word: (-counts[word], word))[:5])
+        shares = [counts[word] / counts.total() for word in common]
+        assert list(reference.common_words) == common
+        assert reference.word_shares == pytest.approx([*shares, 1 - sum(shares)])
+
+
+def test_rare_words_are_not_shuffled(spark, event_log):
+    # Made-up texts, each of 30 words that all have and 500 that no other has.
+    texts = [" ".join([*(f"w{k}" for k in range(30)), *(f"{n}-{k}" for k in range(500))]) for n in range(200)]
+    docs = documents(spark, texts).coalesce(2)
+    assert event_log.rows_shuffled(lambda: fit_references(docs)) < 200 * 500 / 4
+
+
+def test_repeated_texts_are_shuffled_once(spark, event_log):
+    # Made-up texts, each another sequence of the words 0 and 1.
+    docs = documents(spark, [" ".join(f"{n:b}") for n in range(2000)] * 2).coalesce(2)
+    finding_them = event_log.rows_shuffled(lambda: corpus.distinct_texts(docs))
+    assert event_log.rows_shuffled(lambda: fit_references(docs)) - finding_them < 1.5 * docs.count()
+
+
 def test_odd_rows(odd_docs):
     judged = judge_quality(odd_docs, fit_references(odd_docs)).select(*BASE_COLUMNS, "kept").collect()
     assert_same_rows([row[:-1] for row in judged], [base_measures(*row[:2]) for row in ODD_DOCUMENTS])
